@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from adcadence.plans.activity import jobs as activity
 from adcadence.plans.ads import jobs as ads
 from adcadence.plans.feeds import jobs as feeds
+from adcadence.plans.models import jobs as models
 from adcadence.plans.quality import jobs as quality
 from adcadence.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (feeds, ads, quality, activity, streaming)
+    for module in (feeds, ads, quality, activity, models, streaming)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -37,3 +37,8 @@ def floor_div(value: Column | str, divisor: int) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """Sum a column, giving 0 rather than null when there is nothing to sum."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def repeatable_sum(value: Column | str) -> Column:
+    """Sum doubles to nine decimals, so that the order in which rows come can't change a digit."""
+    return F.sum(column(value).cast("decimal(38,9)")).cast("double")
