@@ -53,7 +53,7 @@ def ad_feed_load(
 
 def ad_feed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the records of the valid files as five staging views, and return them together."""
-    records = materialize(parse_files(read_deliveries(spark, data_dir)), partition_by=["feed"])
+    records = materialize(parse_files(read_deliveries(spark, data_dir)))
     views = publish_staging(stage(by_feed(loadable_records(records), "file_id", "record_no")))
     return stack_labelled(views, "feed").select(*_STAGING_COLUMNS)
 

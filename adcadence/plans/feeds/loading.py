@@ -46,7 +46,7 @@ def load_files(files: DataFrame, warehouse: Warehouse, strict: bool = False) ->
     Refused files are kept in a table of their own. If ``strict``, any refusal raises
     ``FilesRefused`` before a raw table is touched.
     """
-    with materialized(parse_files(files), partition_by=["feed"]) as records:
+    with materialized(parse_files(files)) as records:
         verdicts = warehouse.table("file_verdicts").replace(file_verdicts(records))
         refused = warehouse.table(REFUSED_FILES_TABLE).replace(refused_files(files, verdicts))
         if strict and (count := refused.count()):
@@ -87,7 +87,7 @@ def load_build_test(files: DataFrame, warehouse: Warehouse, strict: bool = False
 def apply_report_files(table: StoredTable, files: DataFrame) -> None:
     """Upsert the report records of the valid files; for each key the last one delivered wins."""
     order = ("delivered_at", "file_id", "record_no")
-    with materialized(parse_files(files), partition_by=["feed"]) as records:
+    with materialized(parse_files(files)) as records:
         reports = stack_reports(stage(by_feed(loadable_records(records), *order)))
         table.upsert(
             reports.where(~key_is_incomplete())

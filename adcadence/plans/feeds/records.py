@@ -108,7 +108,7 @@ def _numbered_records(files: DataFrame) -> DataFrame:
     """Cut files into records and deal them out in chunks, so that a large file is typed in parallel.
 
     ``positions`` says where the header has each known column. It is null for a bad header, in which
-    case only the header row is kept.
+    case only the header row is kept. Sorting by feed lets a later read of one feed skip the others.
     """
     declared = F.create_map(
         *(F.lit(item) for feed in AD_FEEDS for item in (feed, sorted(delivered_columns(feed))))
@@ -126,4 +126,5 @@ def _numbered_records(files: DataFrame) -> DataFrame:
         .select(*_FILE, "positions", F.posexplode(kept).alias("record_no", "record"))
         .withColumn("record_no", F.col("record_no").cast("bigint"))
         .repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))
+        .sortWithinPartitions("feed")
     )

@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +18,20 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch folder and read them back, cutting their lineage.
 
     Unlike a checkpointed RDD, Parquet lets later steps prune columns and plan by the true size.
     """
-    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
+    return _written(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
-def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but free the space at the end of the block."""
     folder = OwnFolder(rows.sparkSession, _shared_root(rows.sparkSession))
     try:
-        yield _written(rows, folder, partition_by)
+        yield _written(rows, folder)
     finally:
         folder.remove()
 
@@ -45,16 +45,16 @@ class LoopState:
     def save(self, rows: DataFrame) -> DataFrame:
         """Store the next state and return it; the previous one can no longer be read."""
         previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
-        saved = _written(rows, self._folder, ())
+        saved = _written(rows, self._folder)
         if previous:
             previous.remove()
         return saved
 
 
-def _written(rows: DataFrame, folder: OwnFolder, partition_by: Sequence[str]) -> DataFrame:
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

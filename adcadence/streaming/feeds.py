@@ -30,7 +30,7 @@ def ingest_files(batch: MicroBatch) -> None:
     is_first = F.col("file_id").eqNullSafe(F.col("first_id"))
     copies = lookup(files, firsts, _DELIVERY).withColumn("first_copy", is_first).drop("first_id", "feed")
 
-    with materialized(parse_files(batch.rows), partition_by=["feed"]) as records:
+    with materialized(parse_files(batch.rows)) as records:
         batch.append(ledger, file_verdicts(records).join(copies, "file_id"))
         entries = ledger.last_written()
         batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(batch.rows, entries))
