@@ -1,14 +1,19 @@
 """Iterative graph algorithms on edge lists, with their state on shared storage."""
 
-import math
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import sum_or_zero
 from adcadence.operators.frames import lookup, stack
 from adcadence.sources.scratch import LoopState, materialized
 
 STEPS_PER_SAVE = 6
+MAX_SAVES = 100
+
+_RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_SAVE + 1)]
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -50,52 +55,63 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """Return ``(node, score)``: where a walk along weighted edges spends its time.
 
     ``nodes`` has the column ``node``, and ``edges`` has ``source``, ``target`` and ``weight``. With
-    probability ``damping`` the walk follows an edge; otherwise, and from a dead end, it jumps to any
-    node. Power iteration runs until the errors of all scores add up to at most ``tolerance``.
+    probability ``damping`` the walk follows an edge; otherwise, and from a dead end, it jumps to
+    any node. No score is off by more than ``tolerance`` of its own size.
+
+    Up to scale, a score is 1 plus what flows in, so dead ends need no handling. The residual, what
+    each node lacks of that, is pushed along the edges for a few steps. The blend of these steps
+    with the least residual is kept (reduced rank extrapolation), which about halves their number.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
-    transitions = lookup(edges, outflow, ["source"]).select(
-        F.col("source").alias("node"), "target", share.alias("share")
-    )
-    # An edge without weight from each node to itself keeps nodes that nothing leads to in the sum.
-    stays = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    flows = lookup(edges, outflow, ["source"]).select("source", "target", share.alias("share"))
+    # An empty edge from each node to itself takes the node's own figures along to the next step.
+    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
 
     state = LoopState()
-    scores = state.save(nodes.select("node", F.lit(1.0).alias("score")))
-    count = total = scores.count()
-    if not count:
-        return scores
-    with materialized(stack([transitions, stays])) as moves:
-        jump = 1 - damping
-        for _ in range(math.ceil(4 * math.log(tolerance, damping) / STEPS_PER_SAVE)):
-            for _ in range(STEPS_PER_SAVE):
-                scores = _walk(scores, moves, jump)
-            scores = state.save(scores)
-            total, before, change = scores.agg(
-                F.sum("score"), F.sum("before"), F.sum(F.abs(F.col("score") - F.col("before")))
-            ).first()
-            if 2 * change / total * damping / (1 - damping) <= tolerance:
-                return scores.select("node", (F.col("score") / total).alias("score"))
-            # Any jump mass gives the same scores up to scale. One that makes up for what the last
-            # step lost, dead ends included, removes the slowest part of the error.
-            jump += (before - total) / count
+    estimate = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias(_RESIDUALS[0]))
+    with materialized(stack([flows, stays])) as moves:
+        for _ in range(MAX_SAVES):
+            for residual, following in pairwise(_RESIDUALS):
+                estimate = _push(estimate, moves, residual, following)
+            estimate, residual_length = _best_blend(state.save(estimate))
+            if 2 * residual_length <= tolerance:
+                total = estimate.agg(F.sum("score")).scalar()
+                return estimate.select("node", (F.col("score") / total).alias("score"))
     raise RuntimeError(f"the scores did not settle to within {tolerance}")
 
 
-def _walk(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    """Take one step, keeping each node's previous score in ``before``."""
+def _push(estimate: DataFrame, moves: DataFrame, residual: str, following: str) -> DataFrame:
+    """Add the column ``following``: what flows into each node from ``residual``."""
+    own = [name for name in estimate.columns if name != "node"]
     return (
-        lookup(moves, scores.select("node", "score"), ["node"], "inner")
-        .groupBy("target")
+        lookup(moves, estimate.withColumnRenamed("node", "source"), ["source"], "inner")
+        .groupBy(F.col("target").alias("node"))
         .agg(
-            (F.sum(F.col("score") * F.col("share")) + jump).alias("score"),
-            F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("before"),
+            *(F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in own),
+            sum_or_zero(F.col(residual) * F.col("share")).alias(following),
         )
-        .withColumnRenamed("target", "node")
     )
+
+
+def _best_blend(steps: DataFrame) -> tuple[DataFrame, float]:
+    """Blend the steps with weights that add up to 1; also give the length of what is left over."""
+    products = ", ".join(f"sum({one} * {other})" for one in _RESIDUALS for other in _RESIDUALS)
+    sums = steps.selectExpr(f"array({products})").first()[0]
+    gram = np.array([value or 0.0 for value in sums]).reshape(len(_RESIDUALS), -1)
+    # The nudge keeps the system solvable when steps repeat each other or have died out.
+    gram += np.diag(np.diag(gram) * 1e-13 + 1e-40)
+    weights = np.linalg.solve(gram, np.ones(len(gram)))
+    weights /= weights.sum()
+
+    def blend(factors: np.ndarray) -> Column:
+        return sum(F.col(name) * factor for name, factor in zip(_RESIDUALS, factors.tolist()))
+
+    score = F.col("score") + blend(1 - weights.cumsum())
+    blended = steps.select("node", score.alias("score"), blend(weights).alias(_RESIDUALS[0]))
+    return blended, float(np.sqrt(abs(weights @ gram @ weights)))

@@ -19,36 +19,36 @@ Fold = Callable[[str], Column]
 def running_before(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
+    position: str,
     folds: Mapping[str, Fold],
     block: Column | None = None,
 ) -> DataFrame:
-    """Replace each column in ``folds`` by its aggregate over the key's earlier rows.
+    """Aggregate columns per key and ``position``, and as ``<name>_before`` over earlier positions.
 
-    A fold is ``F.sum``, ``F.min`` or ``F.max``; a key's first row gets null. ``order`` must be
-    unique within a key. ``block`` must never decrease along it, and should bound the size of a
-    block, as a slot of time does. Without one, blocks of even size are found by range partitioning,
-    which suits any ordering but costs a shuffle and a write.
+    A fold is ``F.sum``, ``F.min`` or ``F.max``; before a key's first position it gives null.
+    ``block`` must never decrease along ``position`` and should bound the positions in a block, as a
+    slot of time does. Without one, blocks of even size are found by range partitioning, which suits
+    any ordering but costs a shuffle and a write.
     """
+    aggregates = [fold(name).alias(name) for name, fold in folds.items()]
+    steps = rows.groupBy(*keys, position).agg(*aggregates)
     if block is None:
-        ranged = rows.repartitionByRange(*keys, order)
-        rows = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+        ranged = steps.repartitionByRange(*keys, position)
+        rows = steps = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     else:
-        rows = rows.withColumn("_block", block)
+        rows, steps = rows.withColumn("_block", block), steps.withColumn("_block", block)
 
-    def folded(partition: Sequence[str], *ordering: Column | str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
+    def before(partition: Sequence[str], *order: Column | str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: fold(name).over(earlier) for name, fold in folds.items()}
 
-    carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .withColumns({**folded(keys, "_block"), "_carried": F.lit(True)})
-    )
+    blocks = rows.groupBy(*keys, "_block").agg(*aggregates)
+    carried = blocks.withColumns({**before(keys, "_block"), "_carried": F.lit(True)})
+    running = before([*keys, "_block"], F.desc_nulls_last("_carried"), position)
     return (
-        stack([rows, carried])
-        .withColumns(folded([*keys, "_block"], F.desc_nulls_last("_carried"), order))
+        stack([steps, carried])
+        .withColumns({f"{name}_before": value for name, value in running.items()})
         .where(F.isnull("_carried"))
         .drop("_block", "_carried")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcadence.functions.columns import floor_div
-from adcadence.functions.ordering import greatest_row
 from adcadence.operators.frames import lookup, stack
 from adcadence.operators.running import running_before
 
@@ -34,35 +33,20 @@ def asof_join(
     ``within``, older rows don't count. Only distinct times are sorted, so a window never holds more
     rows than two slots have ticks, however many events share a key or an instant.
     """
-    if within is not None and within > slot:
-        raise ValueError("a slot must be at least as long as the tolerance")
     values = [name for name in right.columns if name not in keys]
-    left = left.withColumn("_at", left_time)
-    asked = _timed(left, keys, left_time).select(*keys, "_at").distinct()
-    offered = (
-        _timed(right, keys, right_time)
-        .groupBy(*keys, "_at")
-        .agg(greatest_row("_at", *values).alias("_match"))
+    asked = _timed(left, keys, left_time).select(*keys, "_at", F.lit(True).alias("_asked"))
+    offered = _timed(right, keys, right_time).select(
+        *keys, "_at", F.struct("_at", *values).alias("_offer")
     )
-    # At equal times the asking row sorts first, which makes the match strictly earlier.
-    order = F.struct("_at", F.isnotnull("_match").alias("offered"))
     if within is None:
-        timeline = stack([asked, offered]).withColumn("_order", order)
-        answered = running_before(timeline, keys, "_order", {"_match": F.max}, floor_div("_at", slot))
-        close_enough = F.isnotnull("_match")
+        folds = {"_asked": F.max, "_offer": F.max}
+        times = running_before(stack([asked, offered]), keys, "_at", folds, floor_div("_at", slot))
     else:
-        asked = asked.withColumn("_slot", floor_div("_at", slot))
-        offered = offered.withColumn("_slot", _slots_reached("_at", within, slot))
-        window = Window.partitionBy(*keys, "_slot").orderBy("_at", F.isnotnull("_match"))
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        answered = stack([asked, offered]).withColumns(
-            {"_order": order, "_match": F.last("_match", ignorenulls=True).over(so_far)}
-        )
-        close_enough = F.col("_at") - F.col("_match._at") <= within
-    matches = answered.where(~F.col("_order.offered") & close_enough).select(
-        *keys, "_at", *(F.col("_match")[name].alias(name) for name in values)
+        times = _recent_offers(asked, offered, keys, slot, within)
+    matches = times.where(F.col("_asked") & F.isnotnull("_offer_before")).select(
+        *keys, "_at", *(F.col("_offer_before")[name].alias(name) for name in values)
     )
-    return lookup(left, matches, [*keys, "_at"], how).drop("_at")
+    return lookup(left.withColumn("_at", left_time), matches, [*keys, "_at"], how).drop("_at")
 
 
 def band_join(
@@ -121,6 +105,27 @@ def band_semi_join(
     )
 
 
+def _recent_offers(
+    asked: DataFrame, offered: DataFrame, keys: Sequence[str], slot: int, within: int
+) -> DataFrame:
+    """With a tolerance, nothing needs carrying: offers near a slot's end are copied to the next."""
+    if within > slot:
+        raise ValueError("a slot must be at least as long as the tolerance")
+    best = offered.groupBy(*keys, "_at").agg(F.max("_offer").alias("_offer"))
+    sides = [
+        asked.distinct().withColumn("_slot", floor_div("_at", slot)),
+        best.withColumn("_slot", _slots_reached("_at", within, slot)),
+    ]
+    # At equal times the asking row sorts first, which makes the match strictly earlier.
+    window = Window.partitionBy(*keys, "_slot").orderBy("_at", F.desc_nulls_last("_asked"))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        stack(sides)
+        .withColumn("_offer_before", F.last("_offer", ignorenulls=True).over(so_far))
+        .where(F.col("_at") - F.col("_offer_before._at") <= within)
+    )
+
+
 def _timed(rows: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
     return rows.withColumn("_at", time).where(F.isnotnull("_at")).dropna(subset=list(keys))
 

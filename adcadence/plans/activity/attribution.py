@@ -4,6 +4,8 @@ Nothing in a play says so. It is taken to come from the challenge that its user
 was at most two seconds before; gaps are measured between times floored to whole milliseconds.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,36 +77,35 @@ def gap_counts(plays: DataFrame, challenges: DataFrame) -> DataFrame:
     A running count then tells every play how many challenges lie further back than that bound.
     """
     played = timed_plays(plays).select(
-        "user_id", epoch_millis("played_at").alias("at"), F.lit("plays").alias("mark")
+        "user_id", epoch_millis("played_at").alias("at"), F.lit(1).alias("plays")
     )
-    delays = F.create_map(*(F.lit(item) for entry in _GAP_CLASSES.items() for item in entry))
+    opened_ms, delay = F.col("opened_ms"), F.col("delay")
     opened = (
         timed_openings(challenges)
-        .select("user_id", "opened_at", F.explode(delays).alias("mark", "delay"))
-        .select("user_id", (epoch_millis("opened_at") + F.col("delay")).alias("at"), "mark")
-    )
-    undelayed = next(iter(_GAP_CLASSES))
-    timeline = (
-        stack([played, opened])
-        .groupBy("user_id", "at")
-        .agg(*(F.count_if(F.col("mark") == mark).alias(mark) for mark in ("plays", *_GAP_CLASSES)))
-        .withColumns(
-            {"challenges": F.col(undelayed), "last_opened": F.when(F.col(undelayed) > 0, F.col("at"))}
+        .withColumn("opened_ms", epoch_millis("opened_at"))
+        .withColumn("delay", F.explode(F.lit(list(_GAP_CLASSES.values()))))
+        .select(
+            "user_id",
+            (opened_ms + delay).alias("at"),
+            F.when(delay == 0, opened_ms).alias("opened"),
+            *(F.when(delay == bound, 1).alias(name) for name, bound in _GAP_CLASSES.items()),
         )
     )
-    folds = {**dict.fromkeys(_GAP_CLASSES, F.sum), "last_opened": F.max}
-    counted = running_before(timeline, ["user_id"], "at", folds, floor_div("at", _HOUR_MS))
-
-    all_pairs = F.sum("plays") * F.sum("challenges")
-    beyond = [sum_or_zero(F.col("plays") * F.col(name)) for name in _GAP_CLASSES]
-    classes = zip(("pairs_not_before", *_GAP_CLASSES), [all_pairs, *beyond], [*beyond, F.lit(0)])
-    nearest = F.min(F.when(F.col("plays") > 0, F.col("at") - F.col("last_opened")))
+    folds = {"plays": F.sum, "opened": F.max, **dict.fromkeys(_GAP_CLASSES, F.sum)}
+    hour = floor_div("at", _HOUR_MS)
+    timeline = running_before(stack([played, opened]), ["user_id"], "at", folds, hour)
+
+    play_count, challenge_count = F.sum("plays"), sum_or_zero("pairs_2s")
+    beyond = [sum_or_zero(F.col("plays") * F.col(f"{name}_before")) for name in _GAP_CLASSES]
+    bounds = pairwise([play_count * challenge_count, *beyond, F.lit(0)])
+    classes = zip(("pairs_not_before", *_GAP_CLASSES), bounds)
+    nearest = F.min(F.when(F.col("plays") > 0, F.col("at") - F.col("opened_before")))
     return (
-        counted.groupBy("user_id")
+        timeline.groupBy("user_id")
         .agg(
-            F.sum("plays").alias("plays"),
-            F.sum("challenges").alias("challenges"),
-            *((wider - narrower).alias(name) for name, wider, narrower in classes),
+            play_count.alias("plays"),
+            challenge_count.alias("challenges"),
+            *((wider - narrower).alias(name) for name, (wider, narrower) in classes),
             nearest.alias("nearest_gap_ms"),
         )
         .where(F.col("plays") > 0)

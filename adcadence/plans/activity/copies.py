@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from adcadence.functions.times import day_of
 from adcadence.plans.activity.events import stack_events
+from adcadence.sources.concurrency import for_each_table
 from adcadence.sources.schemas import CHALLENGES, EVENT_TIME, LOGINS, PLAYS, Tables
 from adcadence.sources.store import Layout, Warehouse
 
@@ -17,13 +18,12 @@ def write_clustered(events: Tables, warehouse: Warehouse) -> Tables:
     Reading some days opens only their folders, and one user's rows sit in few row groups.
     """
 
-    def layout(time: str) -> Layout:
-        return Layout(dated_by=time, period="day", sort_by=("user_id", time))
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        time = EVENT_TIME[name]
+        layout = Layout(dated_by=time, period="day", sort_by=("user_id", time))
+        return warehouse.table(name, layout).replace(rows)
 
-    return {
-        name: warehouse.table(name, layout(EVENT_TIME[name])).replace(rows)
-        for name, rows in events.items()
-    }
+    return for_each_table(events, write)
 
 
 def daily_summary(events: Tables) -> DataFrame:

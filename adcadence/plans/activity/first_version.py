@@ -16,6 +16,7 @@ from adcadence.plans.activity import dimension
 from adcadence.plans.activity.attribution import WINDOW_MS
 from adcadence.plans.activity.events import timed_openings, timed_plays
 from adcadence.sources.schemas import CHALLENGES, LOGINS, PLAYS, Tables
+from adcadence.sources.scratch import materialize
 
 _COMPARED = dict(
     zip(
@@ -58,13 +59,13 @@ def min_attribution(plays: DataFrame, challenges: DataFrame) -> DataFrame:
     )
     at = F.col("at")
     song, challenge, time = dimension.ATTRIBUTION_COLUMNS
-    from_plays = (
-        band_semi_join(played, opened, ["user_id"], at, at, within=WINDOW_MS)
-        .groupBy("user_id")
-        .agg(F.min("song_name").alias(song), F.min("played_at").alias(time))
+    # Few plays have a partner, and only those can be a challenge's.
+    partnered = materialize(band_semi_join(played, opened, ["user_id"], at, at, within=WINDOW_MS))
+    from_plays = partnered.groupBy("user_id").agg(
+        F.min("song_name").alias(song), F.min("played_at").alias(time)
     )
     from_challenges = (
-        band_semi_join(opened, played, ["user_id"], -at, -at, within=WINDOW_MS)
+        band_semi_join(opened, partnered, ["user_id"], -at, -at, within=WINDOW_MS)
         .groupBy("user_id")
         .agg(F.min("challenge_name").alias(challenge))
     )

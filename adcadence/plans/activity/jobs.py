@@ -16,7 +16,7 @@ from adcadence.plans.activity import (
     refresh,
     usage,
 )
-from adcadence.plans.ads.reconciled import reconciled_mart
+from adcadence.plans.ads.reconciled import reconciled_figures
 from adcadence.plans.ads.staging import read_staged
 from adcadence.sources.schemas import CHALLENGES, EVENT_TABLES, LOGINS, PLAYS, Tables
 from adcadence.sources.store import Warehouse
@@ -186,7 +186,7 @@ def top_songs_by_country(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 def cost_per_signup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set weekly ad spend against each country's new users and new players."""
-    mart = reconciled_mart(read_staged(spark, data_dir))
+    mart = reconciled_figures(read_staged(spark, data_dir))
     return cohorts.cost_per_signup(mart, dimension.user_activity(_events(spark, data_dir)))
 
 
@@ -209,10 +209,8 @@ def user_event_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Store the whole histories of a repeatable sample of users as the data folder ``sample``."""
-    warehouse = Warehouse(spark, out_dir)
     sample = copies.sample_users(_events(spark, data_dir), fraction, seed)
-    stored = {name: warehouse.table(f"sample/{name}").replace(rows) for name, rows in sample.items()}
-    return copies.rows_per_user(stored)
+    return copies.rows_per_user(Warehouse(spark, out_dir).within("sample").replace_all(sample))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,20 +40,15 @@ def song_entries(plays: DataFrame) -> DataFrame:
 
     The source is null for plays that open a sitting or repeat the song before.
     """
-    position = nulls_last("played_at", "play_event_id", "song_name")
-    ordered = (
-        timed_plays(plays)
-        .where(F.isnotnull("song_name"))
-        .distinct()
-        .select("user_id", position.alias("play"))
-    )
-    steps = running_before(ordered.withColumn("previous", F.col("play")), ["user_id"], "play", {"previous": F.max})
-    is_move = (F.col("play.song_name") != F.col("previous.song_name")) & (
-        F.col("play.played_at") - F.col("previous.played_at") <= F.lit(SESSION_GAP)
-    )
+    play = nulls_last("played_at", "play_event_id", "song_name")
+    named = timed_plays(plays).where(F.isnotnull("song_name"))
+    ordered = named.select("user_id", play.alias("this"), play.alias("play"))
+    steps = running_before(ordered, ["user_id"], "this", {"play": F.max})
+    this, previous = F.col("this"), F.col("play_before")
+    pause = this["played_at"] - previous["played_at"]
+    is_move = (this["song_name"] != previous["song_name"]) & (pause <= F.lit(SESSION_GAP))
     return steps.groupBy(
-        F.when(is_move, F.col("previous.song_name")).alias("source"),
-        F.col("play.song_name").alias("target"),
+        F.when(is_move, previous["song_name"]).alias("source"), this["song_name"].alias("target")
     ).agg(F.count("*").alias("weight"))
 
 

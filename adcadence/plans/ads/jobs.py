@@ -264,4 +264,4 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciled.reconciled_mart(read_staged(spark, data_dir))
+    return reconciled.reconciled_figures(read_staged(spark, data_dir))

@@ -44,8 +44,9 @@ def country_against_states(current: DataFrame) -> DataFrame:
     """
     is_state = F.col("feed") == STATE_REPORT
     sides = {"country": ~is_state, "state": is_state}
+    # Taking the state rows on their own lets Spark share their shuffle with other uses of them.
     return (
-        current.where(F.col("feed").isin(COUNTRY_REPORT, STATE_REPORT))
+        stack([current.where(F.col("feed") == COUNTRY_REPORT), current.where(is_state)])
         .groupBy(*COUNTRY_DAY)
         .agg(
             F.count_if(is_state).alias("states"),
@@ -75,25 +76,27 @@ def network1_figures(current: DataFrame) -> DataFrame:
     return stack([states, remainders])
 
 
-def reconcile(current: DataFrame, updates: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Build the mart from current report rows and the two staged lookup feeds."""
+def reconcile(current: DataFrame, dictionary: DataFrame, updates: DataFrame | None) -> DataFrame:
+    """Build the mart from current report rows; without ``updates`` network 1 goes unnamed."""
     locations = (
         dictionary.groupBy("location_id")
         .agg(least_row("country_code", "location_name", "location_type").alias("entry"))
         .select("location_id", "entry.*")
     )
-    network1 = attach_geo(attach_name_in_force(network1_figures(current), updates), locations)
+    network1 = network1_figures(current)
+    if updates is not None:
+        network1 = attach_name_in_force(network1, updates)
     network2 = network2_with_geo(current.where(F.col("feed") == NETWORK2_REPORT))
     networks = [
-        network1.withColumn("ad_network", F.lit(NETWORK_1)),
+        attach_geo(network1, locations).withColumn("ad_network", F.lit(NETWORK_1)),
         network2.withColumn("country_code", blank_to_null("country_code")),
     ]
     return add_ad_kpis(stack(networks), cpm_scale=1000).select(*MART_COLUMNS, "country_id", "state_id")
 
 
-def reconciled_mart(feeds: Tables) -> DataFrame:
-    """Build the mart from the five staged feeds."""
-    return reconcile(current_reports(feeds), feeds[CAMPAIGN_UPDATES], feeds[GEO_DICTIONARY])
+def reconciled_figures(feeds: Tables) -> DataFrame:
+    """Build the mart without campaign names, sparing aggregates a join that they don't need."""
+    return reconcile(current_reports(feeds), feeds[GEO_DICTIONARY], None).drop("campaign_name")
 
 
 def verify(mart: DataFrame, current: DataFrame) -> None:
@@ -122,6 +125,6 @@ def publish_reconciled_mart(feeds: Tables, warehouse: Warehouse) -> DataFrame:
     """Store the mart if it verifies, set incomplete report rows aside, and return what is stored."""
     quarantine_incomplete(feeds, warehouse)
     with materialized(current_reports(feeds)) as current:
-        mart = reconcile(current, feeds[CAMPAIGN_UPDATES], feeds[GEO_DICTIONARY])
+        mart = reconcile(current, feeds[GEO_DICTIONARY], feeds[CAMPAIGN_UPDATES])
         table = warehouse.table("ad_mart_reconciled")
         return table.replace(mart, verify=lambda written: verify(written, current))

@@ -51,8 +51,7 @@ def load_files(files: DataFrame, warehouse: Warehouse, strict: bool = False) ->
         refused = warehouse.table(REFUSED_FILES_TABLE).replace(refused_files(files, verdicts))
         if strict and (count := refused.count()):
             raise FilesRefused(f"{count} refused; see {warehouse.path}/{REFUSED_FILES_TABLE}")
-        for feed, rows in raw_feeds(loadable_records(records)).items():
-            warehouse.table(feed).replace(rows)
+        warehouse.replace_all(raw_feeds(loadable_records(records)))
     return verdicts
 
 

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adcadence.plans.activity.dimension import first_login
-from adcadence.plans.ads.reconciled import reconciled_mart
+from adcadence.plans.ads.reconciled import reconciled_figures
 from adcadence.plans.ads.staging import read_staged
 from adcadence.plans.ads.versions import current_reports
 from adcadence.plans.models.attribution_window import attribution_probabilities
@@ -29,13 +29,13 @@ def click_rate_model(
 
 def spend_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 6, 24)) -> DataFrame:
     """Forecast a week of daily spend per network and country, beside what was then reported."""
-    return forecast_week(reconciled_mart(read_staged(spark, data_dir)), start)
+    return forecast_week(reconciled_figures(read_staged(spark, data_dir)), start)
 
 
 def signup_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each network's spend adds to a country's sign-ups, to guide the budget split."""
     signups = first_login(read_table(spark, data_dir, LOGINS))
-    return signup_response(reconciled_mart(read_staged(spark, data_dir)), signups)
+    return signup_response(reconciled_figures(read_staged(spark, data_dir)), signups)
 
 
 def user_return_model(

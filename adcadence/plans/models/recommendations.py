@@ -88,14 +88,18 @@ def _rankings(history: DataFrame, tastes: DataFrame) -> DataFrame:
     """Rank all songs for each taste by the audience they would have if everybody had that taste."""
     own_audience = F.col("players") / F.get(F.lit(_shares(tastes)), F.col("taste"))
     score = own_audience * (1 - POPULARITY_WEIGHT) + F.col("audience") * POPULARITY_WEIGHT
+    order = F.struct((-score).alias("deficit"), "song_name")
     scored = (
         _players_by_taste(lookup(history, tastes, ["user_id"]))
         .select("song_name", "audience", F.posexplode("players").alias("taste", "players"))
-        .select("taste", "song_name", score.alias("score"), F.lit(1).alias("rank"))
-        .withColumn("order", F.struct((-F.col("score")).alias("score"), "song_name"))
+        .select("taste", order.alias("order"), F.lit(1).alias("songs"))
+    )
+    return running_before(scored, ["taste"], "order", {"songs": F.sum}).select(
+        "taste",
+        (F.zeroifnull("songs_before") + 1).alias("rank"),
+        "order.song_name",
+        (-F.col("order.deficit")).alias("score"),
     )
-    ranked = running_before(scored, ["taste"], "order", {"rank": F.sum})
-    return ranked.select("taste", (F.zeroifnull("rank") + 1).alias("rank"), "song_name", "score")
 
 
 def _best_unplayed(history: DataFrame, tastes: DataFrame, rankings: DataFrame, count: int) -> DataFrame:

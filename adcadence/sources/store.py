@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from adcadence.functions.times import day_of, week_start
 from adcadence.operators.frames import stack
+from adcadence.sources.concurrency import for_each_table
 from adcadence.sources.locations import Location
+from adcadence.sources.schemas import Tables
 from adcadence.sources.scratch import scratch_folder
 
 Progress = Mapping[str, Any]
@@ -226,10 +228,18 @@ class Warehouse:
         self.spark = spark
         self.path = path or scratch_folder(spark).path
 
+    def within(self, folder: str) -> "Warehouse":
+        """Return the warehouse in a subfolder of this one."""
+        return Warehouse(self.spark, f"{self.path}/{folder}")
+
     def table(self, name: str, layout: Layout = Layout()) -> StoredTable:
         """Return the named table, which need not exist yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", layout)
 
+    def replace_all(self, tables: Tables) -> Tables:
+        """Replace several tables, each on its own, and return what was stored."""
+        return for_each_table(tables, lambda name, rows: self.table(name).replace(rows))
+
 
 def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
     """Bring a period's rows together in few files, while a crowded period still gets many tasks."""

@@ -8,6 +8,7 @@ from adcadence.functions.rates import MONEY_TOTAL
 from adcadence.operators.frames import lookup, not_matching
 from adcadence.plans.feeds.loading import REFUSED_FILES_TABLE, raw_feeds, refused_files
 from adcadence.plans.feeds.records import LOADED, file_verdicts, parse_files
+from adcadence.sources.concurrency import for_each_table
 from adcadence.sources.scratch import materialized
 from adcadence.streaming.batches import MicroBatch
 
@@ -36,8 +37,8 @@ def ingest_files(batch: MicroBatch) -> None:
         batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(batch.rows, entries))
         accepted = entries.where(F.col("first_copy") & (F.col("status") == LOADED)).select("file_id")
         loadable = lookup(records.where(F.col("record_no") > 0), accepted, ["file_id"], "left_semi")
-        for feed, rows in raw_feeds(loadable).items():
-            batch.append(batch.table(feed), rows)
+        raw = raw_feeds(loadable)
+        for_each_table(raw, lambda feed, rows: batch.append(batch.table(feed), rows))
 
 
 def ingest_summary(ledger: DataFrame) -> DataFrame:

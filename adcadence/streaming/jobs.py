@@ -32,7 +32,7 @@ def stream_feed_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Load each distinct valid feed file exactly once as it lands, and count the outcomes."""
-    warehouse = _own_folder(spark, out_dir, "stream_feed_ingest")
+    warehouse = Warehouse(spark, out_dir).within("stream_feed_ingest")
     if has_file_table(spark, data_dir):
         files = stream_tables(spark, data_dir, [FEED_FILES], pace)[FEED_FILES]
     else:
@@ -45,7 +45,7 @@ def stream_ad_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the reconciled mart current as state detail and restatements stream in."""
-    warehouse = _own_folder(spark, out_dir, "stream_ad_mart")
+    warehouse = Warehouse(spark, out_dir).within("stream_ad_mart")
     updates, dictionary = read_staged(spark, data_dir, CAMPAIGN_UPDATES, GEO_DICTIONARY).values()
     rows = stack_reports(stage(stream_tables(spark, data_dir, AD_REPORTS, pace)))
     run_batches(rows, partial(reports.update_mart, updates=updates, dictionary=dictionary), warehouse, pace)
@@ -56,7 +56,7 @@ def stream_daily_spend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep live daily totals per network, corrected whenever a figure is restated."""
-    warehouse = _own_folder(spark, out_dir, "stream_daily_spend")
+    warehouse = Warehouse(spark, out_dir).within("stream_daily_spend")
     rows = stack_reports(stage(stream_tables(spark, data_dir, [COUNTRY_REPORT, NETWORK2_REPORT], pace)))
     run_batches(rows, reports.update_daily_spend, warehouse, pace)
     return warehouse.table(reports.DAILY_SPEND_TABLE).read()
@@ -66,7 +66,7 @@ def stream_report_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Route arriving report rows to a clean or a quarantine table, with daily failure counts."""
-    warehouse = _own_folder(spark, out_dir, "stream_report_quality")
+    warehouse = Warehouse(spark, out_dir).within("stream_report_quality")
     rows = stack_reports(stage(stream_tables(spark, data_dir, AD_REPORTS, pace)))
     reports.route_by_quality(rows, warehouse, pace)
     return warehouse.table(reports.FAILURE_COUNTS_TABLE).read()
@@ -76,7 +76,7 @@ def stream_play_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Turn the at-least-once stream of plays into a log that holds each play exactly once."""
-    warehouse = _own_folder(spark, out_dir, "stream_play_dedup")
+    warehouse = Warehouse(spark, out_dir).within("stream_play_dedup")
     run_batches(stream_tables(spark, data_dir, [PLAYS], pace)[PLAYS], events.log_plays, warehouse, pace)
     return warehouse.table(events.PLAY_LOG_TABLE).read()
 
@@ -85,7 +85,7 @@ def stream_challenge_attribution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Attribute plays to challenges while both arrive out of order."""
-    warehouse = _own_folder(spark, out_dir, "stream_challenge_attribution")
+    warehouse = Warehouse(spark, out_dir).within("stream_challenge_attribution")
     rows = stack_events(stream_tables(spark, data_dir, [PLAYS, CHALLENGES], pace))
     run_batches(rows, events.attribute_live_plays, warehouse, pace)
     return warehouse.table(events.MATCHES_TABLE).read()
@@ -95,7 +95,7 @@ def stream_user_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the activity dimension equal to a full build while the three event tables stream in."""
-    warehouse = _own_folder(spark, out_dir, "stream_user_activity")
+    warehouse = Warehouse(spark, out_dir).within("stream_user_activity")
     rows = stack_events(stream_tables(spark, data_dir, EVENT_TABLES, pace))
     run_batches(rows, dimension.update_dimension, warehouse, pace)
     return warehouse.table(dimension.DIMENSION_TABLE).read()
@@ -105,7 +105,7 @@ def stream_hourly_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep live counts of logins, plays and challenges, and of their users, per hour."""
-    warehouse = _own_folder(spark, out_dir, "stream_hourly_activity")
+    warehouse = Warehouse(spark, out_dir).within("stream_hourly_activity")
     rows = stack_events(stream_tables(spark, data_dir, EVENT_TABLES, pace))
     run_batches(rows, events.update_hourly_counts, warehouse, pace)
     return warehouse.table(events.HOURLY_TABLE).read()
@@ -115,11 +115,7 @@ def stream_practice_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Group each user's streamed plays and challenges into practice sessions."""
-    warehouse = _own_folder(spark, out_dir, "stream_practice_sessions")
+    warehouse = Warehouse(spark, out_dir).within("stream_practice_sessions")
     rows = stack_events(stream_tables(spark, data_dir, [PLAYS, CHALLENGES], pace))
     run_batches(rows, events.update_sessions, warehouse, pace)
     return warehouse.table(events.SESSIONS_TABLE).read()
-
-
-def _own_folder(spark: SparkSession, out_dir: str | None, job: str) -> Warehouse:
-    return Warehouse(spark, f"{out_dir}/{job}" if out_dir else None)

@@ -15,7 +15,6 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with daylight saving shows up any arithmetic that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
