@@ -23,6 +23,11 @@ def any_null(*names: str) -> Column:
     return any_of(F.isnull(name) for name in names)
 
 
+def all_present(*names: str) -> Column:
+    """Tell whether none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
+    return ~any_null(*names)
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Divide exactly and cut the fraction off, without passing through floating point."""
     return F.call_function("div", dividend, divisor)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import all_present
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames under one another by column name; a column that a frame lacks is null."""
@@ -34,7 +36,7 @@ def lookup(
     Null keys match each other only with ``match_nulls``. The key columns come from ``rows``.
     """
     if not match_nulls:
-        table = table.dropna(subset=list(keys))
+        table = table.where(all_present(*keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

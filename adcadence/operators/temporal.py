@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import floor_div
+from adcadence.functions.columns import all_present, floor_div
 from adcadence.operators.frames import lookup, stack
 from adcadence.operators.running import running_before
 
@@ -127,7 +127,7 @@ def _recent_offers(
 
 
 def _timed(rows: DataFrame, keys: Sequence[str], time: Column) -> DataFrame:
-    return rows.withColumn("_at", time).where(F.isnotnull("_at")).dropna(subset=list(keys))
+    return rows.withColumn("_at", time).where(all_present(*keys, "_at"))
 
 
 def _slots_reached(time: str, reach: int, slot: int) -> Column:

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import floor_div, sum_or_zero
+from adcadence.functions.columns import all_present, floor_div, sum_or_zero
 from adcadence.functions.ordering import least_row
 from adcadence.functions.times import epoch_micros, epoch_millis
 from adcadence.operators.frames import stack
@@ -117,7 +117,7 @@ def delay_to_next_play(plays: DataFrame, challenges: DataFrame) -> DataFrame:
     openings = (
         challenges.select("user_id", "event_id", "instrument", "event_happened_at")
         .withColumnRenamed("event_happened_at", "opened_at")
-        .dropna(subset=["user_id", "opened_at"])
+        .where(all_present("user_id", "opened_at"))
         .distinct()
     )
     played, opened = epoch_micros("played_at"), epoch_micros("opened_at")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import sum_or_zero
+from adcadence.functions.columns import all_present, sum_or_zero
 from adcadence.functions.names import tidy_country_code
 from adcadence.functions.rates import ratio
 from adcadence.functions.times import week_start
@@ -65,7 +65,7 @@ def refresh_funnel(table: StoredTable, dimension: StoredTable) -> None:
 def retention(logins: DataFrame, plays: DataFrame) -> DataFrame:
     """Count how many users of each sign-up week play in that week and in each later one."""
     members = (
-        logins.dropna(subset=["user_id", "login_at"])
+        logins.where(all_present("user_id", "login_at"))
         .groupBy("user_id")
         .agg(week_start(F.min("login_at")).alias("cohort_week"))
     )
@@ -86,7 +86,7 @@ def retention(logins: DataFrame, plays: DataFrame) -> DataFrame:
 def top_songs(dimension: DataFrame, plays: DataFrame, count: int = 10) -> DataFrame:
     """Rank each sign-up country's songs by how many of its users play them."""
     repertoire = (
-        plays.dropna(subset=["user_id", "song_name"])
+        plays.where(all_present("user_id", "song_name"))
         .select("user_id", "event_id", "song_name", "event_happened_at")
         .distinct()
         .groupBy("user_id", "song_name")

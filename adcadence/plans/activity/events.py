@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import all_present
 from adcadence.operators.frames import lookup, stack, stack_labelled
 from adcadence.sources.schemas import EVENT_TIME, Tables
 
@@ -18,7 +19,7 @@ def stack_events(events: Tables) -> DataFrame:
 
 def timed_events(events: Tables) -> DataFrame:
     """Stack the events that have both a user and a time."""
-    return stack_events(events).where(F.isnotnull("user_id") & F.isnotnull("event_at"))
+    return stack_events(events).where(all_present("user_id", "event_at"))
 
 
 def timed_plays(plays: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def timed_openings(challenges: DataFrame) -> DataFrame:
 
 def users_of(events: Tables) -> DataFrame:
     """Return the distinct users that have a row in any of the tables."""
-    return stack(rows.select("user_id") for rows in events.values()).dropna().distinct()
+    users = stack(rows.select("user_id") for rows in events.values())
+    return users.where(F.isnotnull("user_id")).distinct()
 
 
 def restrict_to_users(events: Tables, users: DataFrame) -> Tables:
@@ -43,4 +45,4 @@ def restrict_to_users(events: Tables, users: DataFrame) -> Tables:
 
 
 def _timed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull("user_id") & F.isnotnull("event_happened_at"))
+    return rows.where(all_present("user_id", "event_happened_at"))

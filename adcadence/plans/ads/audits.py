@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import any_of, sum_or_zero
+from adcadence.functions.columns import all_present, any_of, sum_or_zero
 from adcadence.functions.rates import MONEY_TOTAL
 from adcadence.functions.times import day_of
 from adcadence.operators.frames import lookup, stack, stack_labelled
@@ -99,7 +99,8 @@ def report_day_gaps(feeds: Tables) -> DataFrame:
     The days on which a feed reports at all are numbered, so the outage days inside a gap follow
     from the numbers at its two ends and no gap is ever expanded into days.
     """
-    campaign_days = stack_reports(feeds).select("feed", "campaign_id", "date").dropna().distinct()
+    reports = stack_reports(feeds).where(all_present("campaign_id", "date"))
+    campaign_days = reports.select("feed", "campaign_id", "date").distinct()
     feed_days = (
         campaign_days.select("feed", "date")
         .distinct()

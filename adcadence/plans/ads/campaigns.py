@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import sum_or_zero
+from adcadence.functions.columns import all_present, sum_or_zero
 from adcadence.functions.names import blank_to_null, follows_convention, name_attributes
 from adcadence.functions.rates import MONEY_TOTAL
 from adcadence.operators.frames import lookup, stack
@@ -14,7 +14,7 @@ def name_periods(updates: DataFrame) -> DataFrame:
     """Turn campaign edits into gapless periods of one name each; ``valid_to`` is exclusive."""
     history = Window.partitionBy("campaign_id").orderBy("valid_from")
     daily = (
-        updates.dropna(subset=["campaign_id", "update_date", "campaign_name"])
+        updates.where(all_present("campaign_id", "update_date", "campaign_name"))
         .groupBy("campaign_id", F.col("update_date").alias("valid_from"))
         .agg(F.max("campaign_name").alias("campaign_name"))
     )
@@ -97,7 +97,7 @@ def lineage(updates: DataFrame, current_report: DataFrame) -> DataFrame:
 
     members = (
         stack([updates.select("campaign_id"), current_report.select("campaign_id", "spend")])
-        .dropna(subset=["campaign_id"])
+        .where(all_present("campaign_id"))
         .groupBy("campaign_id")
         .agg(sum_or_zero("spend").alias("campaign_spend"))
         .join(families, "campaign_id", "left")

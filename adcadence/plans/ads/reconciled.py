@@ -1,6 +1,6 @@
 """The mart to use for real spend figures: every state kept, nothing lost or counted twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.functions.columns import any_of
@@ -37,17 +37,16 @@ class ReconciliationFailed(RuntimeError):
     """The built mart breaks its grain or doesn't add up to the country report."""
 
 
-def country_against_states(current: DataFrame) -> DataFrame:
+def country_against_states(current: DataFrame, *finer: str) -> DataFrame:
     """Set each current country row beside the sums of its states, either of which may be missing.
 
     Gives ``states``, ``has_country_row`` and the metrics as ``country_*`` and ``state_*``.
     """
     is_state = F.col("feed") == STATE_REPORT
     sides = {"country": ~is_state, "state": is_state}
-    # Taking the state rows on their own lets Spark share their shuffle with other uses of them.
     return (
-        stack([current.where(F.col("feed") == COUNTRY_REPORT), current.where(is_state)])
-        .groupBy(*COUNTRY_DAY)
+        current.where(F.col("feed").isin(COUNTRY_REPORT, STATE_REPORT))
+        .groupBy(*COUNTRY_DAY, *finer)
         .agg(
             F.count_if(is_state).alias("states"),
             F.bool_or(~is_state).alias("has_country_row"),
@@ -61,19 +60,25 @@ def country_against_states(current: DataFrame) -> DataFrame:
 
 
 def network1_figures(current: DataFrame) -> DataFrame:
-    """Return every state row, and a stateless row for whatever the country reports beyond them."""
-    beyond = {
-        metric: F.col(f"country_{metric}") - F.zeroifnull(f"state_{metric}") for metric in METRICS
-    }
-    something_left = any_of(amount != 0 for amount in beyond.values())
-    remainders = (
-        country_against_states(current)
-        .where(F.col("has_country_row") & ((F.col("states") == 0) | something_left))
-        .withColumns({**beyond, "spend": beyond["spend"].cast(MONEY)})
-        .select(*COUNTRY_DAY, *METRICS)
+    """Return every state row, and a stateless row for whatever the country reports beyond them.
+
+    A state row counts once for itself and once against its country, so one pass gives both.
+    """
+    places = F.explode(F.array_distinct(F.array("state_id", F.lit(None))))
+    is_state = F.isnotnull("state_id")
+
+    def figure(metric: str) -> Column:
+        remainder = F.col(f"country_{metric}") - F.zeroifnull(f"state_{metric}")
+        return F.when(is_state, F.col(f"state_{metric}")).otherwise(remainder)
+
+    something_left = any_of(F.col(metric) != 0 for metric in METRICS)
+    return (
+        country_against_states(current.withColumn("state_id", places), "state_id")
+        .withColumns({metric: figure(metric) for metric in METRICS})
+        .where(is_state | (F.col("states") == 0) | something_left)
+        .withColumn("spend", F.col("spend").cast(MONEY))
+        .select(*COUNTRY_DAY, "state_id", *METRICS)
     )
-    states = current.where(F.col("feed") == STATE_REPORT).select(*COUNTRY_DAY, "state_id", *METRICS)
-    return stack([states, remainders])
 
 
 def reconcile(current: DataFrame, dictionary: DataFrame, updates: DataFrame | None) -> DataFrame:

@@ -1,9 +1,9 @@
 """How likely a play came from a challenge, learned from the gaps instead of fixed at two seconds.
 
-The gap from the user's latest challenge to a play is modelled as a mixture of log-normal parts: one
-for plays started from the challenge, and others for later in the sitting, later in the day and on
-another day. Spark reduces all gaps to a histogram of a few hundred bins, which is all that
-expectation maximisation needs, and then scores every play.
+The gap from the user's latest challenge to a play is modelled as a mixture. Plays started from the
+challenge follow it after a log-normal reaction time. Unrelated plays come at a steady rate that
+differs from user to user, which gives exponential gaps on many scales. Spark reduces all gaps to a
+histogram of a few hundred bins, which is all that the fit needs, and then scores every play.
 """
 
 import numpy as np
@@ -19,8 +19,9 @@ from adcadence.sources.scratch import materialize
 BINS_PER_DOUBLING = 8
 # Enough for any gap between two timestamps.
 BINS = 56 * BINS_PER_DOUBLING
-# Where the fit starts its parts: a second, five minutes, three hours and three days.
-START_MEDIANS_MS = (1_000, 300_000, 10_800_000, 259_200_000)
+START_REACTION_MS = 1_000
+# The mean gaps of unrelated plays, from half a minute to many years.
+UNRELATED_MEANS_MS = 30_000 * 4.0 ** np.arange(14)
 ITERATIONS = 200
 
 
@@ -44,21 +45,21 @@ def attribution_probabilities(plays: DataFrame, challenges: DataFrame) -> DataFr
 
 
 def prompt_share(histogram: np.ndarray) -> np.ndarray:
-    """Fit the mixture and return, per bin, the share of its plays that belong to the first part."""
-    position = (np.arange(BINS) + 0.5) / BINS_PER_DOUBLING
-    start = np.log2(START_MEDIANS_MS)[:, None]
-    mean, variance = start, np.ones_like(start)
-    # A last, flat part takes in stray gaps, such as from reset clocks, which would widen the others.
-    weight = np.ones((len(start) + 1, 1))
-    flat = np.full((1, BINS), BINS_PER_DOUBLING / BINS)
+    """Fit the mixture by expectation maximisation; return each bin's share of prompted plays."""
+    log_gap = (np.arange(BINS) + 0.5) / BINS_PER_DOUBLING * np.log(2)
+    relative = np.exp(log_gap) / UNRELATED_MEANS_MS[:, None]
+    # A flat part takes in stray gaps, such as from clock glitches, which would distort the others.
+    others = np.vstack([relative * np.exp(-relative), np.full(BINS, 1 / log_gap[-1])])
+    start = np.log(START_REACTION_MS)
+    mean, variance, weights = start, 1.0, np.ones(1 + len(others))
     for _ in range(ITERATIONS):
-        bells = np.exp(-((position - mean) ** 2) / (2 * variance)) / np.sqrt(2 * np.pi * variance)
-        density = weight * np.vstack([bells, flat])
-        share = density / density.sum(axis=0)
-        plays = share * histogram
-        # One imagined play at its starting point keeps a part without any gaps in place.
-        weight = plays.sum(axis=1, keepdims=True) + 1
-        mean = (plays[:-1] @ position[:, None] + start) / weight[:-1]
-        variance = ((plays[:-1] * (position - mean) ** 2).sum(axis=1, keepdims=True) + 1) / weight[:-1]
+        reaction = np.exp(-((log_gap - mean) ** 2) / (2 * variance)) / np.sqrt(2 * np.pi * variance)
+        density = weights[:, None] * np.vstack([reaction, others])
+        shares = density / density.sum(axis=0)
+        # One imagined play in each part keeps the fit defined when there are few gaps or none.
+        weights = shares @ histogram + 1
+        prompted = shares[0] * histogram
+        mean = (prompted @ log_gap + start) / weights[0]
+        variance = (prompted @ (log_gap - mean) ** 2 + 1) / weights[0]
     # A play is never less likely to come from a challenge for following it sooner.
-    return np.maximum.accumulate(share[0][::-1])[::-1]
+    return np.maximum.accumulate(shares[0][::-1])[::-1]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adcadence.functions.columns import repeatable_sum
 from adcadence.functions.times import day_of
 from adcadence.plans.activity.dimension import join_user_features
-from adcadence.plans.activity.events import stack_events
+from adcadence.plans.activity.events import stack_events, users_of
 from adcadence.sources.schemas import CHALLENGES, LOGINS, PLAYS, Tables
 from adcadence.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def practice_profiles(events: Tables) -> DataFrame:
         rows.groupBy("user_id").agg(F.count_distinct(value).alias(name))
         for name, (rows, value) in counted.items()
     )
-    users = events[LOGINS].select("user_id").dropna().distinct()
+    users = users_of({LOGINS: events[LOGINS]})
     return join_user_features(users, *counts).fillna(0, list(MEASURES))
 
 

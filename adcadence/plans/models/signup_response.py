@@ -11,7 +11,7 @@ networks has a closed form in a few sums, so the whole grid is fitted in one agg
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import repeatable_sum, sum_or_zero
+from adcadence.functions.columns import all_present, repeatable_sum, sum_or_zero
 from adcadence.functions.names import tidy_country_code
 from adcadence.functions.rates import MONEY_TOTAL
 from adcadence.functions.times import day_of
@@ -88,7 +88,7 @@ def _daily_panel(mart: DataFrame, signups: DataFrame) -> DataFrame:
         stack([mart.select("date", "country_code", "ad_network", "spend"), joined])
         .groupBy(tidy_country_code("country_code").alias("country_code"), "date")
         .agg(*spends, F.count_if(F.isnull("ad_network")).alias("signups"), F.count("ad_network").alias("ads"))
-        .dropna(subset=["country_code", "date"])
+        .where(all_present("country_code", "date"))
     )
     advertised = days.where(F.col("ads") > 0)
     first, last = (F.lit(day).cast("date") for day in advertised.agg(F.min("date"), F.max("date")).first())

@@ -1,9 +1,11 @@
 """A landing folder of delivered CSV files, read into the shape of the ``feed_files`` table."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcadence.functions.names import blank_to_null
+from adcadence.operators.frames import stack
 from adcadence.sources.locations import Location
 from adcadence.sources.schemas import AD_FEEDS, FEED_FILES
 from adcadence.sources.tables import read_table
@@ -33,12 +35,22 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file belongs to the feed named in its own name or else in its folder's, such as
     ``net2_report_2024-07-08.csv`` or ``net2_report/week28.csv``. ``network_2`` counts as ``net2``.
     """
-    reader = spark.read.format("binaryFile").options(**_OPTIONS)
-    return _as_feed_files(reader.load(folder))
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    files = spark.read.format("binaryFile").options(**_OPTIONS).load(folder)
+    paths = files.inputFiles()
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds no CSV files")
+    # Spark lists files of no bytes but doesn't scan them. They are deliveries to refuse all the same.
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    empty = listed.subtract(files.select(F.input_file_name())).withColumns(
+        {"modificationTime": F.current_timestamp(), "content": F.lit(b"")}
+    )
+    return _as_feed_files(stack([files, empty]))
 
 
 def stream_feed_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like ``read_feed_folder``, but as a stream that takes up each new file once."""
+    """Like ``read_feed_folder``, but as a stream that takes up each new, non-empty file once."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return _as_feed_files(reader.options(**_OPTIONS, **options).load(folder))
 

@@ -53,12 +53,15 @@ class MicroBatch:
 
     rows: DataFrame
     number: int
-    query_id: str | None
+    query_id: str
     warehouse: Warehouse
 
     def table(self, name: str, layout: Layout = Layout()) -> StoredTable:
         """Return one of the job's tables."""
-        return self.warehouse.table(name, layout)
+        table = self.warehouse.table(name, layout)
+        if table.progress.get("query_id", self.query_id) != self.query_id:
+            raise CheckpointMismatch(f"{table.path} belongs to another streaming query")
+        return table
 
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Append rows, unless the table has this batch already."""
@@ -85,13 +88,10 @@ class MicroBatch:
 
     @property
     def _progress(self) -> Progress:
-        return {"query_id": self.query_id, "batch": self.number} if self.query_id else {}
+        return {"query_id": self.query_id, "batch": self.number}
 
     def _is_new_to(self, table: StoredTable) -> bool:
-        progress = table.progress
-        if progress and progress.get("query_id") != self.query_id:
-            raise CheckpointMismatch(f"{table.path} belongs to another streaming query")
-        return not progress or progress["batch"] < self.number
+        return table.progress.get("batch", -1) < self.number
 
 
 def stream_tables(spark: SparkSession, data_dir: str, names: Iterable[str], pace: Pace) -> Tables:

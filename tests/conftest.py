@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from adcadence.session import build_session
+from adcadence.sources.store import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -23,6 +24,11 @@ def spark():
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of moderate size."""

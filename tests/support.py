@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -63,6 +64,12 @@ def sql_result(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return database(data_dir).sql(plain_sql.standalone(statement))
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """Run SQL over a data folder; ``{name}`` stands for one of the library's statements."""
+    sql = re.sub(r"\{(\w+)}", lambda name: f"({plain_sql.standalone(name[1])})", sql)
+    return database(data_dir).sql(sql).fetchall()
+
+
 def rows_of(frame, *columns: str) -> list[tuple]:
     """Fetch a frame's rows, or some of its columns, in a fixed order."""
     table = (frame.select(*columns) if columns else frame).toArrow()
@@ -102,11 +109,11 @@ def spark_settings(spark, settings: dict[str, str]):
 
 
 def _in_order(rows) -> list[tuple]:
-    def order(row):
-        exact = [(value is None, value) for value in row if not isinstance(value, float)]
-        return repr(exact), [value for value in row if isinstance(value, float)]
-
-    return sorted(map(tuple, rows), key=order)
+    """Sort rows by their exact columns first, so that the last digits of doubles don't matter."""
+    rows = list(map(tuple, rows))
+    inexact = [any(isinstance(value, float) for value in column) for column in zip(*rows)]
+    columns = sorted(range(len(inexact)), key=inexact.__getitem__)
+    return sorted(rows, key=lambda row: [(row[index] is None, row[index]) for index in columns])
 
 
 def _same_value(got, wanted) -> bool:
