@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # A percentile's rank is off by at most 1 / PERCENTILE_ACCURACY of the group.
-PERCENTILE_ACCURACY = 2_000
+PERCENTILE_ACCURACY = 1_000
 # 2 ** 15 HyperLogLog buckets give a standard error of about 0.6 %.
 HLL_PRECISION = 15
+# Sketches of a whole table are merged in this many groups first, so that no task gets them all.
+MERGE_GROUPS = 512
 
 
 def with_percentiles(
@@ -47,13 +49,20 @@ def trailing_distinct(rows: DataFrame, day: str, value: str, spans: Mapping[str,
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """Find the non-null values that hold at least ``share`` of the rows, with an ``estimate`` each.
 
-    Every such value is reported and none below half that share. The frequent-items sketch errs by
-    less than a tenth of the share, and no row is shuffled: only one sketch per task.
+    Every such value is reported and none below half that share, as the frequent-items sketch errs
+    by less than a quarter of it. No row is shuffled, only one sketch per task.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    sketch = F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(tracked))
+    candidates, tracked = math.ceil(2 / share), math.ceil(12 / share)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
-        rows.agg(sketch.alias("top"), F.count("*").alias("total"))
+        rows.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # An ungrouped merge fails on a task without sketches; a grouped one skips it.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.isnotnull("item") & (F.col("count") >= F.col("total") * share * 0.75))
         .select(F.col("item").alias(column), F.col("count").alias("estimate"))

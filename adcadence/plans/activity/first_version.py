@@ -4,7 +4,7 @@ It repeats a user for every login tied for first place. Its attributed song, cha
 three independent minima, so together they may describe a play that never happened.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.functions.columns import any_of
@@ -13,7 +13,7 @@ from adcadence.functions.times import epoch_millis
 from adcadence.operators.frames import lookup
 from adcadence.operators.temporal import band_semi_join
 from adcadence.plans.activity import dimension
-from adcadence.plans.activity.attribution import WINDOW_MS
+from adcadence.plans.activity.attribution import MATCH, WINDOW_MS, nearby_pairs
 from adcadence.plans.activity.events import timed_openings, timed_plays
 from adcadence.sources.schemas import CHALLENGES, LOGINS, PLAYS, Tables
 from adcadence.sources.scratch import materialize
@@ -33,13 +33,29 @@ def first_login_with_ties(logins: DataFrame) -> DataFrame:
     return lookup(timed, earliest, ["user_id", "first_login"], "left_semi")
 
 
-def min_attribution(plays: DataFrame, challenges: DataFrame) -> DataFrame:
-    """Take each user's least song, challenge and play time over their qualifying pairs.
+def min_gap_pairs(plays: DataFrame, challenges: DataFrame) -> DataFrame:
+    """List the pairs of a play and a challenge that the first version counts.
 
     A pair qualifies if its gap is 1 to 2000 ms and is the smallest, negative ones included, among
     the rows with its two event ids. That is always the gap from the latest row of the challenge id
-    to the earliest of the play id. As the minima are independent, it is then enough to know which
-    plays and which challenges have some partner, and no pair is formed.
+    to the earliest row of the play id.
+    """
+
+    def earliest_per_id(rows: DataFrame, time: Column) -> DataFrame:
+        key = ["user_id", "event_id"]
+        earliest = rows.groupBy(*key).agg(F.min(time).alias("at"))
+        return lookup(rows.withColumn("at", time), earliest, [*key, "at"], "left_semi")
+
+    at = epoch_millis("event_happened_at")
+    pairs = nearby_pairs(earliest_per_id(plays, at), earliest_per_id(challenges, -at))
+    return pairs.where(F.col("gap_ms") > 0).select(*MATCH)
+
+
+def min_attribution(plays: DataFrame, challenges: DataFrame) -> DataFrame:
+    """Take each user's least song, challenge and play time over their ``min_gap_pairs``.
+
+    As the minima are independent, it is enough to know which plays and which challenges have some
+    partner, so no pair is formed.
     """
     played = (
         timed_plays(plays)

@@ -140,6 +140,11 @@ def first_attributed_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.first_attributed_play(challenge_attribution(spark, data_dir))
 
 
+def min_gap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the play and challenge pairs behind the first version's attribution."""
+    return first_version.min_gap_pairs(*_plays_and_challenges(spark, data_dir))
+
+
 def min_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every player's attributed song, challenge and time by the first version's rule."""
     return first_version.min_attribution(*_plays_and_challenges(spark, data_dir))

@@ -89,4 +89,7 @@ def _write_run(table: StoredTable, events: Tables, new: Tables | None, progress:
         table.replace(everybody, progress)
     else:
         with materialized(users_of(new)) as users:
-            table.upsert(recomputed(restrict_to_users(events, users)), progress)
+            histories = restrict_to_users(events, users)
+            # The plays are read several times, so the selected users' are picked out only once.
+            with materialized(histories[PLAYS].drop(RECEIVED_AT)) as plays:
+                table.upsert(recomputed({**histories, PLAYS: plays}), progress)

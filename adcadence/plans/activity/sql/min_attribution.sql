@@ -1,15 +1,5 @@
--- uses: user_pairs
-WITH near AS (
-    FROM user_pairs
-    WHERE gap_ms BETWEEN 1 AND 2000 AND play_event_id IS NOT NULL AND challenge_event_id IS NOT NULL
-)
+-- uses: min_gap_pairs
 SELECT user_id, min(song_name) AS first_challenge_song, min(challenge_name) AS first_challenge,
     min(played_at) AS first_song_played_after_challenge_at
-FROM near
-WHERE NOT EXISTS (
-    FROM song_played p JOIN challenge_opened c USING (user_id)
-    WHERE p.user_id = near.user_id AND p.event_id = play_event_id AND c.event_id = challenge_event_id
-        AND floor(epoch_us(p.event_happened_at) * 0.001) - floor(epoch_us(c.event_happened_at) * 0.001)
-            < gap_ms
-)
+FROM min_gap_pairs
 GROUP BY ALL

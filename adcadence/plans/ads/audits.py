@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcadence.functions.columns import all_present, any_of, sum_or_zero
-from adcadence.functions.rates import MONEY_TOTAL
-from adcadence.functions.times import day_of
+from adcadence.functions.ordering import greatest_row
+from adcadence.functions.rates import MONEY_TOTAL, ratio
+from adcadence.functions.times import day_of, epoch_micros
 from adcadence.operators.frames import lookup, stack, stack_labelled
 from adcadence.plans.ads.mart import COUNTRY_DAY, prefer_detailed_geo
-from adcadence.plans.ads.reconciled import country_against_states
-from adcadence.plans.ads.versions import current_reports, stack_reports
+from adcadence.plans.ads.reconciled import country_against_states, one_entry_per_location
+from adcadence.plans.ads.reports import totals
+from adcadence.plans.ads.versions import REPORT_KEY, current_reports, key_is_incomplete, stack_reports
 from adcadence.sources.schemas import CAMPAIGN_UPDATES, GEO_DICTIONARY, LOADED_AT, METRICS, Tables
 
 
@@ -122,3 +124,56 @@ def report_day_gaps(feeds: Tables) -> DataFrame:
         )
         .where(F.col("missing_days") > 0)
     )
+
+
+def restatements(feeds: Tables) -> DataFrame:
+    """Show how long report figures take to settle and how far their spend moves on the way.
+
+    There is a row for each feed and number of days from a figure's first load to its last.
+    ``settled_pct`` is the share of the feed's figures that were not loaded again after that.
+    """
+    # In the first load, as in the last, the greatest of several figures is the one that counts.
+    first = F.max(F.struct(-epoch_micros(LOADED_AT), "spend"))["spend"]
+    last = greatest_row(LOADED_AT, "spend")["spend"]
+    days = F.datediff(day_of(F.max(LOADED_AT)), day_of(F.min(LOADED_AT)))
+    feed = Window.partitionBy("feed")
+    settled = F.sum("figures").over(feed.orderBy("days_to_settle"))
+    return (
+        stack_reports(feeds)
+        .where(~key_is_incomplete())
+        .groupBy(*REPORT_KEY)
+        .agg(days.alias("days_to_settle"), (F.zeroifnull(last) - F.zeroifnull(first)).alias("move"))
+        .groupBy("feed", "days_to_settle")
+        .agg(
+            F.count("*").alias("figures"),
+            F.count_if(F.col("move") != 0).alias("changed_figures"),
+            F.sum("move").cast(MONEY_TOTAL).alias("net_spend_change"),
+            F.sum(F.abs("move")).cast(MONEY_TOTAL).alias("gross_spend_change"),
+        )
+        .withColumn("settled_pct", ratio(settled, F.sum("figures").over(feed), 100))
+    )
+
+
+def location_problems(current: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """List the reported places that the dictionary can't explain, with the spend behind each.
+
+    A place gets the first ``problem`` that applies: an unknown country, an id that isn't a
+    country's, an unknown state, or a state that the dictionary puts in another country.
+    """
+    places = (
+        current.where(F.isnotnull("country_id"))
+        .groupBy("country_id", "state_id")
+        .agg(F.count("*").alias("report_rows"), *totals("spend"), F.max("date").alias("last_date"))
+    )
+    for level in ("country", "state"):
+        entries = one_entry_per_location(dictionary).select(
+            F.col("location_id").alias(f"{level}_id"), F.struct("*").alias(level)
+        )
+        places = lookup(places, entries, [f"{level}_id"])
+    problem = (
+        F.when(F.isnull("country"), "unknown_country")
+        .when(~F.col("country.location_type").eqNullSafe("Country"), "not_a_country")
+        .when(F.isnotnull("state_id") & F.isnull("state"), "unknown_state")
+        .when(F.col("state.country_code") != F.col("country.country_code"), "foreign_state")
+    )
+    return places.withColumn("problem", problem).where(problem.isNotNull()).drop("country", "state")

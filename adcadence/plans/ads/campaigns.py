@@ -8,6 +8,9 @@ from adcadence.functions.names import blank_to_null, follows_convention, name_at
 from adcadence.functions.rates import MONEY_TOTAL
 from adcadence.operators.frames import lookup, stack
 from adcadence.operators.graphs import connected_components
+from adcadence.plans.ads.versions import current_reports
+from adcadence.sources.schemas import CAMPAIGN_UPDATES, COUNTRY_REPORT, Tables
+from adcadence.sources.scratch import materialize
 
 
 def name_periods(updates: DataFrame) -> DataFrame:
@@ -80,29 +83,19 @@ def resolve_country_names(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def lineage(updates: DataFrame, current_report: DataFrame) -> DataFrame:
-    """Group campaigns that are chained by shared names into families, and total their spend.
-
-    Each campaign is linked only to the lowest campaign with the same name. That connects the same
-    families as linking all pairs would, with one link per name use even for a placeholder name.
-    """
-    uses = (
-        updates.where(F.isnotnull("campaign_id") & (F.col("campaign_name") != ""))
-        .select("campaign_id", "campaign_name")
-        .distinct()
-    )
-    lowest = uses.groupBy("campaign_name").agg(F.min("campaign_id").alias("lowest_id"))
-    links = lookup(uses, lowest, ["campaign_name"], "inner")
-    families = connected_components(links, "campaign_id", "lowest_id").toDF("campaign_id", "family_id")
-
+def lineage(feeds: Tables) -> DataFrame:
+    """Group campaigns that are chained by shared names into families, and total their spend."""
+    mentioned = [feeds[feed].select("campaign_id") for feed in (CAMPAIGN_UPDATES, COUNTRY_REPORT)]
+    spent = current_reports({COUNTRY_REPORT: feeds[COUNTRY_REPORT]}).select("campaign_id", "spend")
     members = (
-        stack([updates.select("campaign_id"), current_report.select("campaign_id", "spend")])
-        .where(all_present("campaign_id"))
+        stack([*mentioned, spent])
+        .where(F.isnotnull("campaign_id"))
         .groupBy("campaign_id")
         .agg(sum_or_zero("spend").alias("campaign_spend"))
-        .join(families, "campaign_id", "left")
+        .join(_families(feeds[CAMPAIGN_UPDATES]), "campaign_id", "left")
         .withColumn("family_id", F.coalesce("family_id", "campaign_id"))
     )
+    members = materialize(members)
     totals = members.groupBy("family_id").agg(
         F.count("*").alias("family_size"),
         F.sum("campaign_spend").cast(MONEY_TOTAL).alias("family_spend"),
@@ -110,3 +103,19 @@ def lineage(updates: DataFrame, current_report: DataFrame) -> DataFrame:
     return lookup(members, totals, ["family_id"]).select(
         "campaign_id", "family_id", "family_size", "campaign_spend", "family_spend"
     )
+
+
+def _families(updates: DataFrame) -> DataFrame:
+    """Give the ``family_id`` of each campaign that is related to one with a lower id.
+
+    A campaign is linked only to the lowest campaign with the same name. That connects the same
+    families as linking all pairs would, with one link per use even of a placeholder name.
+    """
+    uses = (
+        updates.where(F.isnotnull("campaign_id") & (F.col("campaign_name") != ""))
+        .select("campaign_id", "campaign_name")
+        .distinct()
+    )
+    lowest = uses.groupBy("campaign_name").agg(F.min("campaign_id").alias("lowest_id"))
+    links = lookup(uses, lowest, ["campaign_name"], "inner")
+    return connected_components(links, "campaign_id", "lowest_id").toDF("campaign_id", "family_id")

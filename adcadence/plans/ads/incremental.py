@@ -5,25 +5,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.operators.frames import lookup, matching, stack
+from adcadence.operators.frames import matching, stack
 from adcadence.plans.ads.mart import ad_mart
+from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2
+from adcadence.plans.ads.versions import network_of_feed, stack_reports
 from adcadence.sources.arrivals import Arrivals
 from adcadence.sources.schemas import (
+    AD_REPORTS,
     CAMPAIGN_UPDATES,
-    COUNTRY_REPORT,
     GEO_DICTIONARY,
     LOADED_AT,
     NETWORK2_REPORT,
-    STATE_REPORT,
     Tables,
 )
+from adcadence.sources.scratch import materialized
 from adcadence.sources.store import Layout, StoredTable
 
 MART_LAYOUT = Layout(key=("ad_network", "date", "campaign_id"))
 
-_CAMPAIGN_DAY = ("date", "campaign_id")
-_NETWORK1_REPORTS = (COUNTRY_REPORT, STATE_REPORT)
-
 
 def refresh_mart(table: StoredTable, feeds: Tables, until: datetime | None = None) -> None:
     """Bring the stored mart level with the staged rows loaded before ``until``, or with all.
@@ -42,20 +41,26 @@ def refresh_mart(table: StoredTable, feeds: Tables, until: datetime | None = Non
         table.require_columns(mart)
         table.replace(mart, progress)
     elif loads.advanced:
-        table.upsert(ad_mart({**loads.seen, **dictionary, **_affected_reports(loads)}), progress)
+        with materialized(_affected_campaign_days(loads)) as affected:
+            reports = {report: _on_days(loads.seen, report, affected) for report in AD_REPORTS}
+            table.upsert(ad_mart({**loads.seen, **dictionary, **reports}), progress)
+
+
+def _affected_campaign_days(loads: Arrivals) -> DataFrame:
+    """List the campaign days with a new report row, and all days of a newly edited campaign."""
 
+    def campaign_days(feeds: Tables) -> DataFrame:
+        return stack_reports(feeds).select(network_of_feed(), "date", "campaign_id")
 
-def _affected_reports(loads: Arrivals) -> Tables:
-    """Narrow the reports to campaign days with a new row, and to all days of an edited campaign."""
+    known = campaign_days(loads.seen).where(F.col("ad_network") == NETWORK_1).distinct()
     edited = loads.new[CAMPAIGN_UPDATES].select("campaign_id").distinct()
-    network1_days = stack(
-        rows.select(*_CAMPAIGN_DAY)
-        for feed in _NETWORK1_REPORTS
-        for rows in (loads.new[feed], lookup(loads.seen[feed], edited, ["campaign_id"], "left_semi"))
-    )
-    days = dict.fromkeys(_NETWORK1_REPORTS, network1_days)
-    days[NETWORK2_REPORT] = loads.new[NETWORK2_REPORT].select(*_CAMPAIGN_DAY)
-    return {feed: matching(loads.seen[feed], affected) for feed, affected in days.items()}
+    return stack([campaign_days(loads.new), known.join(edited, "campaign_id")]).distinct()
+
+
+def _on_days(feeds: Tables, report: str, campaign_days: DataFrame) -> DataFrame:
+    network = NETWORK_2 if report == NETWORK2_REPORT else NETWORK_1
+    own_days = campaign_days.where(F.col("ad_network") == network).drop("ad_network")
+    return matching(feeds[report], own_days)
 
 
 def _checksum(rows: DataFrame) -> str:

@@ -216,8 +216,7 @@ def network2_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group network 1 campaigns relaunched under one another's names, and total their spend."""
-    feeds = read_staged(spark, data_dir, CAMPAIGN_UPDATES, COUNTRY_REPORT)
-    return campaigns.lineage(feeds[CAMPAIGN_UPDATES], versions.current_reports(feeds))
+    return campaigns.lineage(read_staged(spark, data_dir, CAMPAIGN_UPDATES, COUNTRY_REPORT))
 
 
 def campaign_rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +254,17 @@ def report_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.report_day_gaps(read_staged(spark, data_dir, *AD_REPORTS))
 
 
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days figures take to settle and how far restatements move spend."""
+    return audits.restatements(read_staged(spark, data_dir, *AD_REPORTS))
+
+
+def location_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places in network 1's reports that the dictionary lacks or contradicts."""
+    feeds = read_staged(spark, data_dir, GEO_DICTIONARY, COUNTRY_REPORT, STATE_REPORT)
+    return audits.location_problems(versions.current_reports(feeds), feeds[GEO_DICTIONARY])
+
+
 def _staging_view(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return publish_staging(read_staged(spark, data_dir, feed))[feed]
 

@@ -81,13 +81,15 @@ def network1_figures(current: DataFrame) -> DataFrame:
     )
 
 
+def one_entry_per_location(dictionary: DataFrame) -> DataFrame:
+    """Settle on one dictionary row for each id, so that looking it up can't multiply rows."""
+    entry = least_row("country_code", "location_name", "location_type").alias("entry")
+    return dictionary.groupBy("location_id").agg(entry).select("location_id", "entry.*")
+
+
 def reconcile(current: DataFrame, dictionary: DataFrame, updates: DataFrame | None) -> DataFrame:
     """Build the mart from current report rows; without ``updates`` network 1 goes unnamed."""
-    locations = (
-        dictionary.groupBy("location_id")
-        .agg(least_row("country_code", "location_name", "location_type").alias("entry"))
-        .select("location_id", "entry.*")
-    )
+    locations = one_entry_per_location(dictionary)
     network1 = network1_figures(current)
     if updates is not None:
         network1 = attach_name_in_force(network1, updates)

@@ -9,6 +9,7 @@ from adcadence.functions.times import month_start, week_start
 from adcadence.operators.sketches import with_percentiles
 from adcadence.operators.temporal import asof_join
 from adcadence.plans.ads.reports import totals
+from adcadence.sources.scratch import materialize
 
 
 def period_totals(mart: DataFrame) -> DataFrame:
@@ -48,14 +49,13 @@ def geo_rollup(mart: DataFrame) -> DataFrame:
         F.count_distinct("ad_network", "campaign_id").alias("num_campaigns"),
     )
 
-    def spend_at(name: str, among: Column) -> Column:
+    def spend_at(name: str, same: str) -> Column:
         spend = F.when(F.col("level") == name, F.col("total_spend"))
-        return F.max(spend).over(Window.partitionBy(among))
+        return F.max(spend).over(Window.partitionBy(same))
 
-    is_state = F.col("level") == "state"
-    parent = F.when(is_state, spend_at("country", among=F.col("country_code"))).when(
-        F.col("level") == "country", spend_at("all", among=is_state)
-    )
+    # Country rows and the worldwide row meet because none of them has a state.
+    parent = F.when(F.col("level") == "state", spend_at("country", same="country_code"))
+    parent = parent.when(F.col("level") == "country", spend_at("all", same="state_id"))
     return levels.select(
         "level",
         *(name for name in levels.columns if name != "level"),
@@ -120,22 +120,23 @@ def allocate_unlocated_spend(mart: DataFrame) -> DataFrame:
 
 def spend_in_local_currency(mart: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Restate daily spend per network and country at the latest exchange rate known that day."""
-    daily = mart.groupBy("date", "ad_network", "country_code").agg(F.sum("spend").alias("usd_spend"))
-    usable = fx_rates.select("country_code", "rate_date", "per_usd", "currency").dropna()
+    markets = mart.groupBy("date", "ad_network", "country_code")
+    daily = materialize(markets.agg(F.sum("spend").alias("usd_spend")))
+    usable = fx_rates.where((F.col("per_usd") > 0) & F.isnotnull("currency"))
     # The join looks strictly back, so asking from the next day includes the day's own rate.
     converted = asof_join(
         daily,
-        usable.where(F.col("per_usd") > 0),
+        usable.select("country_code", "rate_date", "per_usd", "currency"),
         ["country_code"],
         F.unix_date("date") + 1,
         F.unix_date("rate_date"),
         slot=366,
         how="left",
     )
-    local_spend = (F.col("usd_spend") * F.col("per_usd")).cast("decimal(38,2)")
-    return converted.select(
-        *daily.columns, "rate_date", "currency", "per_usd", local_spend.alias("local_spend")
-    )
+    # With more than 19 digits the product would not fit and Spark would round it a first time.
+    exact = F.col("usd_spend").cast("decimal(19,2)") * F.col("per_usd")
+    local_spend = exact.cast("decimal(38,2)").alias("local_spend")
+    return converted.select(*daily.columns, "rate_date", "currency", "per_usd", local_spend)
 
 
 def cpc_quantiles(mart: DataFrame) -> DataFrame:

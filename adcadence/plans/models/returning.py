@@ -32,11 +32,10 @@ def first_weeks(events: Tables, signed_up_before: datetime) -> DataFrame:
         return F.log1p(F.count_if(observed & condition))
 
     day_bit = F.when(observed, F.call_function("shiftleft", F.lit(1), day))
+    once = timed_events(events).select("user_id", "source_table", "event_id", "event_at").distinct()
     return (
-        lookup(timed_events(events), signups.select("user_id", "first_login"), ["user_id"], "inner")
+        lookup(once, signups.select("user_id", "first_login"), ["user_id"], "inner")
         .where((age >= F.lit(timedelta(0))) & (age < F.lit(timedelta(OUTCOME_DAYS))))
-        .select("user_id", "first_login", "source_table", "event_id", "event_at")
-        .distinct()
         .withColumn("day", F.extract(F.lit("DAY"), age))
         .groupBy("user_id", "first_login")
         .agg(

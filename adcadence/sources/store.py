@@ -13,9 +13,9 @@ reading hides their older rows with one anti join. A table has one writer at a t
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import Any, Literal
 from uuid import uuid4
 
@@ -51,9 +51,9 @@ class Layout:
     period: Literal["day", "week"] = "week"
     sort_by: Sequence[str] = ()
 
-    def period_of(self, day: date) -> date:
-        """Return the first day of the period that ``day`` falls in."""
-        return day - timedelta(day.weekday()) if self.period == "week" else day
+    def period_of(self, time: Column | str) -> Column:
+        """Give the first day of the period that a date or time falls in."""
+        return week_start(time) if self.period == "week" else day_of(time)
 
 
 @dataclass(frozen=True)
@@ -97,20 +97,21 @@ class StoredTable:
         """Read the table as it is, or as it was at an earlier version."""
         return self._rows(self._commit(version))
 
-    def read_days(self, days: Collection[date | None]) -> DataFrame:
-        """Read a dated table's rows of some days, opening only their folders and row groups."""
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """Read a dated table's rows on the days in a one-column frame, opening only their folders.
+
+        The distinct days are fetched to prune by, so their number is bounded by the calendar.
+        """
         commit = self._commit()
-        known = sorted(day for day in days if day)
-        in_period = F.col("_period").isin(*{commit.layout.period_of(day) for day in known})
-        on_day = F.col("_day").isin(*known)
-        if None in days:
-            in_period, on_day = in_period | F.isnull("_period"), on_day | F.isnull("_day")
+        dated = days.toDF("_day").distinct().withColumn("_period", commit.layout.period_of("_day"))
+        wanted = dated.select(*(F.col(name).cast("string") for name in dated.columns)).collect()
+        on_day, in_period = (_one_of(name, {row[name] for row in wanted}) for name in dated.columns)
         return self._rows(commit, in_period & on_day)
 
     def read_range(self, first: date, last: date = date.max) -> DataFrame:
         """Like ``read_days``, for the days from ``first`` to ``last`` inclusive."""
         commit = self._commit()
-        in_period = F.col("_period").between(commit.layout.period_of(first), last)
+        in_period = F.col("_period").between(commit.layout.period_of(F.lit(first)), last)
         return self._rows(commit, in_period & F.col("_day").between(first, last))
 
     def last_written(self) -> DataFrame:
@@ -243,8 +244,8 @@ class Warehouse:
 
 def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
     """Bring a period's rows together in few files, while a crowded period still gets many tasks."""
-    period = week_start if layout.period == "week" else day_of
-    rows = rows.withColumns({"_day": day_of(layout.dated_by), "_period": period(layout.dated_by)})
+    time = layout.dated_by
+    rows = rows.withColumns({"_day": day_of(time), "_period": layout.period_of(time)})
     if layout.sort_by:
         # The source partition is the last range key so that even identical rows can be parted.
         rows = rows.withColumn("_source", F.spark_partition_id())
@@ -252,3 +253,9 @@ def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
     else:
         rows = rows.hint("rebalance", "_period")
     return rows.sortWithinPartitions("_period", "_day", *layout.sort_by)
+
+
+def _one_of(name: str, days: set[str | None]) -> Column:
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
+    listed = F.expr(f"{name} IN ({literals})") if literals else F.lit(False)
+    return listed | F.isnull(name) if None in days else listed

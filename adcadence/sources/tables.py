@@ -58,9 +58,9 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make rows queryable by name in this session without storing them, and return the view."""
+    """Make rows queryable by name in this session without storing them, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def _parsed_or_error(name: str, data_type: str) -> Column:

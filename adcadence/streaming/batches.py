@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adcadence.functions.times import day_of
-from adcadence.operators.frames import not_matching
+from adcadence.operators.frames import matching, not_matching
 from adcadence.sources.schemas import Tables, ddl
 from adcadence.sources.store import Layout, Progress, StoredTable, Warehouse
 
@@ -86,6 +86,10 @@ class MicroBatch:
         self.append(table, unseen)
         return table.last_written()
 
+    def affected(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Narrow stored rows to the keys that this batch touches; the first batch touches all."""
+        return matching(stored, keys) if self.number else stored
+
     @property
     def _progress(self) -> Progress:
         return {"query_id": self.query_id, "batch": self.number}
@@ -138,9 +142,9 @@ def await_all(queries: list[StreamingQuery]) -> None:
             query.stop()
 
 
-def days_of(rows: DataFrame, time: str, margin: timedelta | None = None) -> list[date | None]:
-    """List the calendar days that rows fall on, or come within ``margin`` (under a day) of."""
-    at = F.col(time)
-    moments = [at - F.lit(margin), at, at + F.lit(margin)] if margin else [at]
-    days = rows.select(F.explode(F.array(*map(day_of, moments)))).distinct()
-    return [day for (day,) in days.collect()]
+def days_of(rows: DataFrame, time: str, margin: timedelta | None = None) -> DataFrame:
+    """Give the calendar days that rows fall on, or come within ``margin`` (minutes at most) of."""
+    if not margin:
+        return rows.select(day_of(time))
+    moments = F.col(time) - F.lit(margin), F.col(time) + F.lit(margin)
+    return rows.select(F.explode(F.array(*map(day_of, moments))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcadence.functions.times import MICROSECOND, hour_start, time_slot
-from adcadence.operators.frames import lookup, matching, stack
+from adcadence.operators.frames import lookup, stack
 from adcadence.plans.activity.attribution import REACH_MICROS, closest_openings
 from adcadence.plans.activity.events import OPENING, PLAY
 from adcadence.plans.activity.usage import SESSION_GAP
@@ -54,7 +54,7 @@ def update_matches(batch: MicroBatch, events: DataFrame) -> StoredTable:
     nearby = log.read_days(days_of(fresh, "event_at", 2 * _MATCH_SLOT)).withColumn("slot", own_slot)
 
     def side(table: str, name: str, slots: DataFrame) -> DataFrame:
-        rows = matching(nearby.where(F.col("source_table") == table), slots)
+        rows = batch.affected(nearby.where(F.col("source_table") == table), slots)
         return rows.select("user_id", "event_id", name, "event_at")
 
     plays = side(PLAYS, "song_name", affected).toDF(*PLAY)
@@ -71,7 +71,7 @@ def update_hourly_counts(batch: MicroBatch) -> None:
     hour = hour_start("event_at").alias("hour_start")
     logged = log.read_days(days_of(fresh, "event_at")).select("source_table", hour, "user_id")
     counts = (
-        matching(logged, fresh.select("source_table", hour))
+        batch.affected(logged, fresh.select("source_table", hour))
         .groupBy("source_table", "hour_start")
         .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
     )
@@ -84,8 +84,8 @@ def update_sessions(batch: MicroBatch) -> None:
     fresh = batch.append_unseen(_event_log(batch), events)
     table = batch.table(SESSIONS_TABLE, Layout(key=_SESSION_KEY, dated_by="session_end"))
     stretches = session_stretches(fresh)
-    days = days_of(fresh, "event_at", SESSION_GAP) if table.exists else []
-    if not days:
+    (earliest,) = fresh.agg(F.min("event_at")).first()
+    if not earliest or not table.exists:
         batch.upsert(table, merge_stretches(stretches))
         return
     gap = F.lit(SESSION_GAP)
@@ -93,7 +93,7 @@ def update_sessions(batch: MicroBatch) -> None:
         (F.min("event_at") - gap).alias("earliest"), (F.max("event_at") + gap).alias("latest")
     )
     reopened = (
-        lookup(table.read_range(min(days)), spans, ["user_id"], "inner")
+        lookup(table.read_range((earliest - SESSION_GAP).date()), spans, ["user_id"], "inner")
         .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
         .drop("earliest", "latest")
     )

@@ -38,7 +38,7 @@ def update_mart(batch: MicroBatch, updates: DataFrame, dictionary: DataFrame) ->
     """Rebuild the reconciled rows of every day, campaign and country that the batch mentions."""
     unit = (network_of_feed(), *COUNTRY_DAY)
     touched = batch.rows.where(~key_is_incomplete()).select(*unit).distinct()
-    current = matching(_update_current(batch).select("*", network_of_feed()), touched)
+    current = batch.affected(_update_current(batch).select("*", network_of_feed()), touched)
     rows = reconcile(current, dictionary, updates)
     batch.upsert(batch.table(MART_TABLE, _MART_LAYOUT), rows, remove=touched)
 

@@ -26,6 +26,7 @@ CAMPAIGN_NAMES = [
     "",
 ]
 MOMENTS = [
+    datetime(1, 1, 1),
     datetime(1969, 12, 31, 23, 59, 58),
     datetime(2024, 3, 10, 1, 59, 58),
     datetime(2024, 4, 30, 23, 59, 58),
@@ -63,7 +64,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return random.choice(STAMPS)
 
     def received(row):
-        return (row[-1] or random.choice(MOMENTS)) + random.choice(LAGS)
+        plausible = row[-1] and row[-1].year > 1
+        return (row[-1] if plausible else MOMENTS[-1]) + random.choice(LAGS)
 
     campaigns, countries, states = [1, 1, 2, 3], [10, 10, 20, 99], [11, 12, 13, 98]
     metrics = (SPENDS, COUNTS, COUNTS)
@@ -74,7 +76,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         schemas.CAMPAIGN_UPDATES: draw(14, [1, 1, 2, 4, 5, 6], DAYS, NAMES, stamps=loaded),
         schemas.GEO_DICTIONARY: draw(10, [10, 11, 12, 13, 20], CODES, [*NAMES, "NO_STATE"], kinds),
-        schemas.COUNTRY_REPORT: draw(200, DAYS, campaigns, countries, *metrics, stamps=loaded),
+        schemas.COUNTRY_REPORT: [
+            *draw(200, DAYS, campaigns, countries, *metrics, stamps=loaded),
+            (None, 7, 10, 1, 1, 1, STAMPS[0]),
+        ],
         schemas.STATE_REPORT: draw(200, DAYS, campaigns, countries, states, *metrics, stamps=loaded),
         schemas.NETWORK2_REPORT: draw(90, campaigns, CAMPAIGN_NAMES, DAYS, *metrics, stamps=loaded),
         schemas.FX_RATES: draw(30, DAYS[2:8], CODES, ["AAA", "BBB"], ["0", "0.5", "1.234567", "-1"]),

@@ -138,6 +138,15 @@ def test_leaders_must_exceed_both_thresholds(spark, tmp_path):
     assert leaders.select("category", "campaign_id").collect() == expected
 
 
+def test_local_spend_is_rounded_only_once(spark, tmp_path):
+    tables = {
+        schemas.NETWORK2_REPORT: [(1, "a_US_b", DAY, "0.01", 1, 1, LOADED)],
+        schemas.FX_RATES: [("2019-01-01", "US", "AAA", "0.499999"), ("2024-01-03", "US", "AAA", 9)],
+    }
+    converted = jobs.spend_in_local_currency(spark, write_tables(tmp_path, tables))
+    assert rows_of(converted, "per_usd", "local_spend") == [(Decimal("0.499999"), 0)]
+
+
 def test_an_incremental_run_rewrites_only_what_new_rows_affect(spark, data_dir, warehouse):
     table, feeds = warehouse.table("ad_mart", MART_LAYOUT), read_staged(spark, data_dir)
     refresh_mart(table, feeds, datetime(2024, 1, 5))

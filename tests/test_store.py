@@ -88,11 +88,13 @@ def test_a_commit_is_never_overwritten(spark, tmp_path):
 def test_reading_some_days_leaves_other_folders_unopened(spark, tmp_path, period):
     days = [None, date(2024, 1, 7), date(2024, 1, 8), date(2024, 1, 9), date(2024, 2, 5)]
     table = StoredTable(spark, str(tmp_path), Layout(dated_by="day", period=period))
-    table.replace(spark.createDataFrame([(day,) for day in days], "day date"))
+    rows = spark.createDataFrame([(day,) for day in days], "day date")
+    table.replace(rows)
     # The last day's file is corrupted on purpose, so opening it would fail.
     (file,) = tmp_path.glob("parts/*/*2024-02-05/*.parquet")
     file.write_bytes(b"not a Parquet file")
-    assert_same_rows(rows_of(table.read_days(days[:3])), [(day,) for day in days[:3]])
+    wanted = rows.where("day IS NULL OR day < '2024-01-09'")
+    assert rows_of(table.read_days(wanted)) == rows_of(wanted)
     assert rows_of(table.read_range(days[3], date(2024, 1, 31))) == [(days[3],)]
 
 
