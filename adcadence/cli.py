@@ -67,15 +67,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    option = command.add_argument
     for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
         if isinstance(default, Pace):
-            command.add_argument("--max-bytes", type=int, default=default.max_bytes, help="per batch")
-            command.add_argument("--max-files", type=int, help="per batch, in place of --max-bytes")
-            command.add_argument("--every", help="keep running at this interval, e.g. '5 minutes'")
+            option("--max-bytes", type=int, default=default.max_bytes, help="per batch")
+            option("--max-files", type=int, help="per batch, in place of --max-bytes")
+            option("--every", help="keep running at this interval, such as '5 minutes'")
         elif name == "out_dir":
-            command.add_argument("--out-dir", required=True, help="folder for the stored tables")
+            option("--out-dir", required=True, help="folder for the stored tables")
         elif default is not parameter.empty:
             kind = _OPTION_KINDS.get(parameter.annotation, {})
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, default=default, help="default: %(default)s", **kind)
+            option(flag, default=default, help="default: %(default)s", **kind)

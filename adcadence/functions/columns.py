@@ -1,10 +1,10 @@
 """Small building blocks for column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,11 @@ def all_present(*names: str) -> Column:
     return ~any_null(*names)
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """List the names of the conditions that are true."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+
+
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Divide exactly and cut the fraction off, without passing through floating point."""
     return F.call_function("div", dividend, divisor)
@@ -44,6 +49,23 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def repeatable_sum(value: Column | str) -> Column:
+def repeatable_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
     """Sum doubles to nine decimals, so that the order in which rows come can't change a digit."""
-    return F.sum(column(value).cast("decimal(38,9)")).cast("double")
+    total = F.sum(column(value).cast("decimal(38,9)"))
+    return (total.over(over) if over else total).cast("double")
+
+
+def index_in(array: Column | str, value: Column | str) -> Column:
+    """Give the first position of a column's value or of a text, from 0; -1 if it is not there."""
+    return (F.array_position(array, value) - 1).cast("int")
+
+
+def count_distinct_small(number: Column) -> Column:
+    """Count distinct integers from 0 to 31 with a bit mask, sparing a distinct aggregate."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
+    return F.bit_count(F.bit_or(bit)).cast("bigint")
+
+
+def copies_of(rows: DataFrame) -> Column:
+    """Tell how many equal rows each row stands for: its column ``copies``, if the frame has one."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)

@@ -32,7 +32,8 @@ def split_fields(record: Column | str) -> Column:
     """Split a well-quoted record into the text of its fields."""
     record = column(record)
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
 def parse_value(text: Column | str, data_type: str) -> Column:

@@ -11,9 +11,9 @@ EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 
 
-def instant(moment: datetime) -> Column:
+def instant(moment: datetime | None) -> Column:
     """Make a ``timestamp_ntz`` literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def epoch_micros(time: Column | str) -> Column:

@@ -43,8 +43,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("component").alias("lowest"))
-    mover = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    return lookup(links, lowest, ["node"]).select(mover, "lowest").toDF("node", "component").distinct()
+    mover = F.coalesce(F.nullif("component", "lowest"), "node")
+    moved = lookup(links, lowest, ["node"]).select(mover, "lowest")
+    return moved.toDF("node", "component").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -34,13 +34,14 @@ def trailing_distinct(rows: DataFrame, day: str, value: str, spans: Mapping[str,
     daily = rows.groupBy(day).agg(F.hll_sketch_agg(value, HLL_PRECISION).alias("_sketch"))
     ages = F.explode(F.sequence(F.lit(0), F.lit(max(spans.values()) - 1)))
 
-    def estimate(span: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_age") < span, F.col("_sketch"))))
+    def estimate(name: str) -> Column:
+        in_span = F.when(F.col("_age") < spans[name], F.col("_sketch"))
+        return F.hll_sketch_estimate(F.hll_union_agg(in_span)).alias(name)
 
     return (
         daily.withColumn("_age", ages)
         .groupBy(F.date_add(day, F.col("_age")).alias(day))
-        .agg(F.min("_age").alias("_newest"), *(estimate(span).alias(name) for name, span in spans.items()))
+        .agg(F.min("_age").alias("_newest"), *map(estimate, spans))
         .where(F.col("_newest") == 0)
         .drop("_newest")
     )

@@ -38,9 +38,8 @@ def gap_ms() -> Column:
 def nearby_pairs(plays: DataFrame, challenges: DataFrame) -> DataFrame:
     """Pair each play row with every challenge row of its user in the two seconds before it."""
     played, opened = epoch_micros("played_at"), epoch_micros("opened_at")
-    pairs = band_join(
-        timed_plays(plays), timed_openings(challenges), ["user_id"], played, opened, within=REACH_MICROS
-    )
+    sides = timed_plays(plays), timed_openings(challenges)
+    pairs = band_join(*sides, ["user_id"], played, opened, within=REACH_MICROS)
     return _within_window(pairs).withColumn("within_exact_2s", played - opened <= WINDOW_MS * 1_000)
 
 

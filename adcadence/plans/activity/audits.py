@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import any_null
+from adcadence.functions.columns import any_null, names_where
 from adcadence.functions.times import day_of
 from adcadence.plans.activity.events import stack_events, users_of
 from adcadence.sources.schemas import CHALLENGES, PLAYS, RECEIVED_AT, Tables
@@ -22,9 +22,8 @@ def dimension_violations(dimension: DataFrame, events: Tables) -> DataFrame:
         "unnamed_first_song": F.isnotnull("first_played_at") & F.isnull("first_song_name"),
         "no_login": ~listed,
     }
-    broken = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in rules.items())))
     users = dimension.withColumn("listed", F.lit(True)).join(active, "user_id", "full")
-    return users.select("user_id", F.explode(broken).alias("rule"))
+    return users.select("user_id", F.explode(names_where(rules)).alias("rule"))
 
 
 def delivery_audit(events: Tables, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
@@ -44,7 +43,7 @@ def delivery_audit(events: Tables, late_after: timedelta = timedelta(hours=24))
         F.count_if(F.col(RECEIVED_AT) - F.col("event_at") > F.lit(late_after)).alias("late_rows"),
         F.count_if(F.col(RECEIVED_AT) < F.col("event_at")).alias("early_rows"),
     )
-    repeats = F.col("row_count") - F.zeroifnull("originals")
+    repeats = (F.col("row_count") - F.zeroifnull("originals")).alias("repeat_rows")
     return counts.join(originals, day, "left").select(
-        *day, "row_count", repeats.alias("repeat_rows"), "incomplete_rows", "late_rows", "early_rows"
+        *day, "row_count", repeats, "incomplete_rows", "late_rows", "early_rows"
     )

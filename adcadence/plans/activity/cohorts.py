@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adcadence.functions.columns import all_present, sum_or_zero
 from adcadence.functions.names import tidy_country_code
 from adcadence.functions.rates import ratio
-from adcadence.functions.times import week_start
+from adcadence.functions.times import day_of, week_start
 from adcadence.operators.frames import lookup, stack, top_per_group
 from adcadence.plans.activity.events import timed_plays
 from adcadence.sources.scratch import materialized
@@ -69,9 +69,10 @@ def retention(logins: DataFrame, plays: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(week_start(F.min("login_at")).alias("cohort_week"))
     )
-    active_weeks = timed_plays(plays).select("user_id", week_start("played_at").alias("week")).distinct()
+    active_weeks = timed_plays(plays).select("user_id", week_start("played_at").alias("week"))
     active = (
-        active_weeks.join(members, "user_id")
+        active_weeks.distinct()
+        .join(members, "user_id")
         .withColumn("week_number", (F.datediff("week", "cohort_week") / 7).cast("int"))
         .where(F.col("week_number") >= 0)
         .groupBy("cohort_week", "week_number")
@@ -110,13 +111,17 @@ def top_songs(dimension: DataFrame, plays: DataFrame, count: int = 10) -> DataFr
 
 def cost_per_signup(mart: DataFrame, dimension: DataFrame) -> DataFrame:
     """Set weekly ad spend against the new users and new players of each country."""
-    bought = mart.select(F.col("date").alias("day"), F.col("country_code").alias("country"), "spend", "clicks")
-    joined = dimension.where(F.isnotnull("first_login")).select(
-        F.col("first_login").cast("date").alias("day"), "country", "user_id", "first_played_at"
+    joined = (
+        dimension.where(F.isnotnull("first_login"))
+        .select("user_id", "first_played_at", day_of("first_login").alias("date"), "country")
+        .withColumnRenamed("country", "country_code")
     )
     return (
-        stack([bought, joined])
-        .groupBy(week_start("day").alias("week_start"), tidy_country_code("country").alias("country_code"))
+        stack([mart, joined])
+        .groupBy(
+            week_start("date").alias("week_start"),
+            tidy_country_code("country_code").alias("country_code"),
+        )
         .agg(
             sum_or_zero("spend").alias("total_spend"),
             sum_or_zero("clicks").alias("total_clicks"),

@@ -53,8 +53,5 @@ def sample_users(events: Tables, fraction: float, seed: int) -> Tables:
 def rows_per_user(events: Tables) -> DataFrame:
     """Count each user's rows in the three tables."""
     counters = {"logins": LOGINS, "plays": PLAYS, "challenges": CHALLENGES}
-    return (
-        stack_events(events)
-        .groupBy("user_id")
-        .agg(*(F.count_if(F.col("source_table") == table).alias(name) for name, table in counters.items()))
-    )
+    counts = (F.count_if(F.col("source_table") == counters[name]).alias(name) for name in counters)
+    return stack_events(events).groupBy("user_id").agg(*counts)

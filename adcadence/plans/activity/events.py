@@ -13,7 +13,7 @@ OPENING = ("user_id", "challenge_event_id", "challenge_name", "opened_at")
 
 def stack_events(events: Tables) -> DataFrame:
     """Stack event tables, with their name in ``source_table`` and the time in ``event_at``."""
-    timed = {name: rows.withColumnRenamed(EVENT_TIME[name], "event_at") for name, rows in events.items()}
+    timed = {name: events[name].withColumnRenamed(EVENT_TIME[name], "event_at") for name in events}
     return stack_labelled(timed, "source_table")
 
 
@@ -23,7 +23,7 @@ def timed_events(events: Tables) -> DataFrame:
 
 
 def timed_plays(plays: DataFrame) -> DataFrame:
-    """Return the plays that have a user and a time, named so that they can stand beside openings."""
+    """Return the plays that have a user and a time, under names that no opening uses."""
     return _timed(plays).select("user_id", "event_id", "song_name", "event_happened_at").toDF(*PLAY)
 
 

@@ -7,7 +7,7 @@ three independent minima, so together they may describe a play that never happen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import any_of
+from adcadence.functions.columns import any_of, sum_or_zero
 from adcadence.functions.ordering import least_row
 from adcadence.functions.times import epoch_millis
 from adcadence.operators.frames import lookup
@@ -102,13 +102,14 @@ def user_activity(events: Tables) -> DataFrame:
 def differences(current: DataFrame, first: DataFrame) -> DataFrame:
     """List the users for whom the first version repeats, omits or contradicts the current row."""
     earlier = first.groupBy("user_id", F.struct(*_COMPARED.values()).alias("earlier")).count()
-    flags = [
-        F.bool_or(F.isnotnull("count") & ~F.col(name).eqNullSafe(F.col("earlier")[name])).alias(flag)
-        for flag, name in _COMPARED.items()
-    ]
+
+    def differs(flag: str) -> Column:
+        same = F.col(_COMPARED[flag]).eqNullSafe(F.col("earlier")[_COMPARED[flag]])
+        return F.bool_or(F.isnotnull("count") & ~same).alias(flag)
+
     return (
         current.join(earlier, "user_id", "left")
         .groupBy("user_id")
-        .agg(F.zeroifnull(F.sum("count")).alias("original_rows"), *flags)
+        .agg(sum_or_zero("count").alias("original_rows"), *map(differs, _COMPARED))
         .where((F.col("original_rows") != 1) | any_of(map(F.col, _COMPARED)))
     )

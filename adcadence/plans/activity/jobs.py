@@ -28,14 +28,16 @@ ARRIVAL_CUTOFFS = (datetime(2024, 5, 1), datetime(2024, 6, 1))
 _BY_ARRIVAL_TABLE = "user_activity_by_arrival"
 
 
-def user_activity_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_activity_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build and store each user's sign-up, first and last song, and challenge activity."""
     rows = dimension.user_activity(_events(spark, data_dir))
     return Warehouse(spark, out_dir).table("user_activity").replace(rows)
 
 
 def user_activity_original(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce the dimension's first version, with its tied logins and alphabetical attribution."""
+    """Reproduce the dimension's first version: tied logins and alphabetical attribution."""
     return first_version.user_activity(_events(spark, data_dir))
 
 
@@ -95,7 +97,9 @@ def signup_cohort_funnel(
     return funnel.read()
 
 
-def changed_users(spark: SparkSession, data_dir: str, built_at: datetime = FIRST_BUILD_AT) -> DataFrame:
+def changed_users(
+    spark: SparkSession, data_dir: str, built_at: datetime = FIRST_BUILD_AT
+) -> DataFrame:
     """List the users due for a refresh, and those that selecting by event time would miss."""
     events = _events(spark, data_dir)
     built = dimension.user_activity(refresh.received_before(events, built_at))
@@ -177,7 +181,8 @@ def approx_challenge_to_play_delay(spark: SparkSession, data_dir: str) -> DataFr
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many users of each sign-up week still play in each later week."""
-    return cohorts.retention(read_table(spark, data_dir, LOGINS), read_table(spark, data_dir, PLAYS))
+    logins, plays = read_tables(spark, data_dir, [LOGINS, PLAYS]).values()
+    return cohorts.retention(logins, plays)
 
 
 def top_songs_by_country(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -200,7 +205,9 @@ def event_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_audit(_events(spark, data_dir))
 
 
-def event_tables_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def event_tables_layout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the event tables by day and in user and time order, and summarise the stored days."""
     stored = copies.write_clustered(_events(spark, data_dir), Warehouse(spark, out_dir))
     return copies.daily_summary(stored)

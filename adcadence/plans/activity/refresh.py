@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.functions.times import instant
-from adcadence.operators.frames import stack, stack_labelled
+from adcadence.operators.frames import stack_labelled
 from adcadence.plans.activity.dimension import user_activity
-from adcadence.plans.activity.events import restrict_to_users, users_of
+from adcadence.plans.activity.events import restrict_to_users, stack_events, users_of
 from adcadence.sources.arrivals import Arrivals
 from adcadence.sources.schemas import CHALLENGES, PLAYS, RECEIVED_AT, Tables
 from adcadence.sources.scratch import materialized
@@ -34,7 +34,7 @@ def beyond_stored_times(dimension: DataFrame, events: Tables) -> Tables:
     """Return the plays and challenges that happened after the dimension's latest times."""
     bounds = dimension.agg(*map(F.max, _BOUNDS.values())).first()
     return {
-        name: events[name].where(F.col("event_happened_at") > instant(bound) if bound else F.lit(False))
+        name: events[name].where(F.col("event_happened_at") > instant(bound))
         for name, bound in zip(_BOUNDS, bounds)
     }
 
@@ -60,11 +60,11 @@ def refresh_by_arrival(table: StoredTable, events: Tables, until: datetime | Non
 def changed_users(dimension: DataFrame, events: Tables, built_at: datetime) -> DataFrame:
     """List whom each refresh would select, and whom the one by event time would miss."""
     beyond = beyond_stored_times(dimension, events)
-    arrived = {name: rows.where(F.col(RECEIVED_AT) >= instant(built_at)) for name, rows in events.items()}
+    arrived = stack_events(events).where(F.col(RECEIVED_AT) >= instant(built_at))
     reasons = {
         "new_play": beyond[PLAYS].select("user_id"),
         "new_challenge": beyond[CHALLENGES].select("user_id"),
-        "new_arrival": stack(rows.select("user_id") for rows in arrived.values()),
+        "new_arrival": arrived.select("user_id"),
     }
     return (
         stack_labelled(reasons, "reason")

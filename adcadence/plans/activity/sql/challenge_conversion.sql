@@ -8,6 +8,7 @@ WITH openings AS (
         count(DISTINCT (user_id, challenge_event_id, opened_at)) AS converted
     FROM challenge_attribution GROUP BY 1
 )
-SELECT openings.*, coalesce(plays, 0) AS attributed_plays, coalesce(converted, 0) AS converted_opens,
+SELECT openings.*, coalesce(plays, 0) AS attributed_plays,
+    coalesce(converted, 0) AS converted_opens,
     100 * converted_opens / opens AS conversion_pct, mean_gap_ms
 FROM openings LEFT JOIN outcomes ON name IS NOT DISTINCT FROM challenge_name

@@ -1,7 +1,8 @@
 -- uses: ad_mart_reconciled, first_login, first_and_last_play
 SELECT date_trunc('week', date)::DATE AS week_start,
-    nullif(translate(trim(code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')
-        AS country_code,
+    nullif(
+        translate(trim(code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''
+    ) AS country_code,
     coalesce(sum(spend), 0)::DECIMAL(28, 2) AS total_spend,
     coalesce(sum(clicks), 0)::BIGINT AS total_clicks,
     count(user_id) AS signups, count(first_played_at) AS players,

@@ -6,7 +6,8 @@ SELECT source_table, received_at::DATE AS received_day, count(*) AS row_count,
     count(*) FILTER (received_at < event_at) AS early_rows
 FROM (
     SELECT *, row_number() OVER (
-        PARTITION BY source_table, user_id, country, event_at, event_id, song_name, challenge_name, instrument
+        PARTITION BY source_table, user_id, country, event_at, event_id, song_name, challenge_name,
+            instrument
         ORDER BY received_at
     ) AS copy_number
     FROM all_events

@@ -8,4 +8,5 @@ UNION
 SELECT user_id, 'unnamed_first_song' FROM user_activity_build
 WHERE first_played_at IS NOT NULL AND first_song_name IS NULL
 UNION
-SELECT user_id, 'no_login' FROM all_events ANTI JOIN logins USING (user_id) WHERE user_id IS NOT NULL
+SELECT user_id, 'no_login' FROM all_events ANTI JOIN logins USING (user_id)
+WHERE user_id IS NOT NULL

@@ -23,7 +23,8 @@ SESSION_GAP = timedelta(minutes=30)
 def active_users(events: Tables) -> DataFrame:
     """Estimate the daily, weekly and four-weekly active users of every day with any."""
     visits = timed_events(events).select(day_of("event_at").alias("day"), "user_id")
-    return trailing_distinct(visits, "day", "user_id", {"users_1d": 1, "users_7d": 7, "users_28d": 28})
+    spans = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
+    return trailing_distinct(visits, "day", "user_id", spans)
 
 
 def heavy_hitters(plays: DataFrame, share: float = 0.002) -> DataFrame:

@@ -13,7 +13,12 @@ from adcadence.operators.frames import lookup, stack, stack_labelled
 from adcadence.plans.ads.mart import COUNTRY_DAY, prefer_detailed_geo
 from adcadence.plans.ads.reconciled import country_against_states, one_entry_per_location
 from adcadence.plans.ads.reports import totals
-from adcadence.plans.ads.versions import REPORT_KEY, current_reports, key_is_incomplete, stack_reports
+from adcadence.plans.ads.versions import (
+    REPORT_KEY,
+    current_reports,
+    key_is_incomplete,
+    stack_reports,
+)
 from adcadence.sources.schemas import CAMPAIGN_UPDATES, GEO_DICTIONARY, LOADED_AT, METRICS, Tables
 
 
@@ -65,21 +70,20 @@ def mart_spend_audit(feeds: Tables) -> DataFrame:
 
     The lookups' repeats are counted and multiplied in rather than produced.
     """
-    kept = prefer_detailed_geo(feeds).withColumn("copies", F.lit(1))
+    kept = prefer_detailed_geo(feeds).withColumn("in_mart", F.col("spend"))
     lookups = {
         "campaign_id": feeds[CAMPAIGN_UPDATES],
         "country_id": feeds[GEO_DICTIONARY].withColumnRenamed("location_id", "country_id"),
         "state_id": feeds[GEO_DICTIONARY].withColumnRenamed("location_id", "state_id"),
     }
     for key, table in lookups.items():
-        kept = lookup(kept, table.groupBy(key).count(), [key])
-        kept = kept.withColumn("copies", F.col("copies") * F.coalesce("count", F.lit(1))).drop("count")
+        counted = lookup(kept, table.groupBy(key).count(), [key]).fillna({"count": 1})
+        kept = counted.withColumn("in_mart", F.col("in_mart") * F.col("count")).drop("count")
 
-    # Reconciled rows add up to the country's spend wherever there is one, else to that of its states.
+    # Reconciled rows add up to the country's spend where there is one, else to that of its states.
     reconciled = country_against_states(current_reports(feeds)).select(
         "campaign_id", F.coalesce("country_spend", "state_spend").alias("reconciled")
     )
-    as_built = kept.select("campaign_id", "spend", (F.col("spend") * F.col("copies")).alias("in_mart"))
     right, once, repeated = map(sum_or_zero, ("reconciled", "spend", "in_mart"))
     figures = {
         "reconciled_spend": right,
@@ -89,7 +93,7 @@ def mart_spend_audit(feeds: Tables) -> DataFrame:
         "multiplied_spend": repeated - once,
     }
     return (
-        stack([reconciled, as_built])
+        stack([reconciled, kept])
         .groupBy("campaign_id")
         .agg(*(amount.cast(MONEY_TOTAL).alias(name) for name, amount in figures.items()))
     )

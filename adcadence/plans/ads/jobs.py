@@ -1,6 +1,9 @@
-"""Jobs on the ad tables of a data folder. Those that store tables put them in ``out_dir``."""
+"""Jobs on the ad tables of a data folder. Those that store tables put them in ``out_dir``.
 
-from collections.abc import Sequence
+The standard reports read the folder's stored ``ad_mart`` if it has one, and else its feeds.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,7 @@ from adcadence.sources.schemas import (
     NETWORK1_FEEDS,
     NETWORK2_REPORT,
     STATE_REPORT,
+    Tables,
 )
 from adcadence.sources.store import Warehouse
 from adcadence.sources.tables import publish_view, read_table
@@ -41,7 +45,8 @@ def ad_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def ad_mart_reconciled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, verify and store the mart that neither loses nor multiplies spend."""
-    return reconciled.publish_reconciled_mart(read_staged(spark, data_dir), Warehouse(spark, out_dir))
+    feeds = read_staged(spark, data_dir)
+    return reconciled.publish_reconciled_mart(feeds, Warehouse(spark, out_dir))
 
 
 def ad_mart_incremental(
@@ -51,7 +56,7 @@ def ad_mart_incremental(
     cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
 ) -> DataFrame:
     """Update the stored mart without a rebuild: up to each cut-off in turn, then with all loads."""
-    table = Warehouse(spark, out_dir).table("ad_mart", incremental.MART_LAYOUT)
+    table = Warehouse(spark, out_dir).table(mart.MART_TABLE, incremental.MART_LAYOUT)
     feeds = read_staged(spark, data_dir)
     for until in (*cutoffs, None):
         incremental.refresh_mart(table, feeds, until)
@@ -62,7 +67,7 @@ def mart_preview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
 ) -> DataFrame:
     """Show a few rows of the stored mart, building it first if there is none."""
-    table = Warehouse(spark, out_dir).table("ad_mart")
+    table = Warehouse(spark, out_dir).table(mart.MART_TABLE)
     return (table.read() if table.exists else ad_mart_build(spark, data_dir, out_dir)).limit(count)
 
 
@@ -137,7 +142,7 @@ def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_leaders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List the leading campaigns by spend and by click-through rate."""
-    return reports.campaign_leaders(_mart(spark, data_dir), count)
+    return reports.campaign_leaders(_mart(spark, data_dir, mart.folded_by_campaign), count)
 
 
 def daily_trend(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:
@@ -235,7 +240,8 @@ def feed_freshness(
     spark: SparkSession, data_dir: str, check_date: date = FRESHNESS_CHECK_DATE
 ) -> DataFrame:
     """Tell whether each dated feed is up to date and how much of it arrives late."""
-    return audits.feed_freshness(read_staged(spark, data_dir, CAMPAIGN_UPDATES, *AD_REPORTS), check_date)
+    feeds = read_staged(spark, data_dir, CAMPAIGN_UPDATES, *AD_REPORTS)
+    return audits.feed_freshness(feeds, check_date)
 
 
 def geo_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,8 +275,11 @@ def _staging_view(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return publish_staging(read_staged(spark, data_dir, feed))[feed]
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart.ad_mart(read_staged(spark, data_dir))
+def _mart(
+    spark: SparkSession, data_dir: str, derive: Callable[[Tables], DataFrame] = mart.folded_mart
+) -> DataFrame:
+    stored = Warehouse(spark, data_dir).table(mart.MART_TABLE)
+    return stored.read() if stored.exists else derive(read_staged(spark, data_dir))
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ state survives per day, campaign and country, a row repeats for every edit of it
 ``cpm`` is the cost of a single impression. ``reconciled`` builds the mart without these faults.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adcadence.functions.names import country_in_name
@@ -25,6 +25,7 @@ from adcadence.sources.schemas import (
 from adcadence.sources.store import Warehouse
 from adcadence.sources.tables import publish_view
 
+MART_TABLE = "ad_mart"
 COUNTRY_DAY = ("date", "campaign_id", "country_id")
 MART_COLUMNS = (
     "date",
@@ -91,8 +92,7 @@ def add_ad_kpis(rows: DataFrame, cpm_scale: int) -> DataFrame:
 def network1_unified(feeds: Tables) -> DataFrame:
     """Give network 1's most detailed report rows their campaign and place names."""
     # The campaign lookup multiplies rows the most, so it comes last.
-    located = attach_geo(prefer_detailed_geo(feeds), feeds[GEO_DICTIONARY])
-    return attach_campaign_name(located, feeds[CAMPAIGN_UPDATES]).select(
+    return attach_campaign_name(_located(feeds), feeds[CAMPAIGN_UPDATES]).select(
         "date",
         "campaign_id",
         "campaign_name",
@@ -129,12 +129,40 @@ def ad_mart(feeds: Tables) -> DataFrame:
     return _combined(network1_unified(feeds), network2_with_geo(feeds[NETWORK2_REPORT]))
 
 
+def folded_mart(feeds: Tables) -> DataFrame:
+    """Build the mart without campaign names, counting a row's repeats in ``copies`` instead.
+
+    An aggregate over it costs the same however often campaigns were edited.
+    """
+    network1 = _with_copies(_located(feeds), feeds[CAMPAIGN_UPDATES].groupBy("campaign_id"))
+    network2 = network2_with_geo(feeds[NETWORK2_REPORT]).withColumn("copies", F.lit(1))
+    rows = add_ad_kpis(stack([network1, network2]), cpm_scale=1)
+    return rows.select(*MART_COLUMNS, "copies").drop("campaign_name")
+
+
+def folded_by_campaign(feeds: Tables) -> DataFrame:
+    """Like ``folded_mart`` for totals per campaign name: network 1 is summed before it is named."""
+    sums = _located(feeds).groupBy("campaign_id").agg(*(F.sum(m).alias(m) for m in METRICS))
+    network1 = _with_copies(sums, feeds[CAMPAIGN_UPDATES].groupBy("campaign_id", "campaign_name"))
+    network2 = network2_with_geo(feeds[NETWORK2_REPORT]).withColumn("copies", F.lit(1))
+    return stack([network1, network2.select(*network1.columns)])
+
+
 def publish_mart(feeds: Tables, warehouse: Warehouse) -> DataFrame:
     """Publish the staging and intermediate views, store the mart and return the stored rows."""
     views = publish_staging(feeds)
     network1 = publish_view(network1_unified(views), "network1_unified")
     network2 = publish_view(network2_with_geo(views[NETWORK2_REPORT]), "network2_with_geo")
-    return warehouse.table("ad_mart").replace(_combined(network1, network2))
+    return warehouse.table(MART_TABLE).replace(_combined(network1, network2))
+
+
+def _located(feeds: Tables) -> DataFrame:
+    return attach_geo(prefer_detailed_geo(feeds), feeds[GEO_DICTIONARY])
+
+
+def _with_copies(network1: DataFrame, edits: GroupedData) -> DataFrame:
+    counted = lookup(network1, edits.agg(F.count("*").alias("copies")), ["campaign_id"])
+    return counted.fillna({"copies": 1}).withColumn("ad_network", F.lit(NETWORK_1))
 
 
 def _combined(*networks: DataFrame) -> DataFrame:

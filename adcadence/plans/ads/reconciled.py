@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import any_of
+from adcadence.functions.columns import any_of, sum_or_zero
 from adcadence.functions.names import blank_to_null
 from adcadence.functions.ordering import least_row
 from adcadence.functions.rates import MONEY
@@ -98,7 +98,8 @@ def reconcile(current: DataFrame, dictionary: DataFrame, updates: DataFrame | No
         attach_geo(network1, locations).withColumn("ad_network", F.lit(NETWORK_1)),
         network2.withColumn("country_code", blank_to_null("country_code")),
     ]
-    return add_ad_kpis(stack(networks), cpm_scale=1000).select(*MART_COLUMNS, "country_id", "state_id")
+    rows = add_ad_kpis(stack(networks), cpm_scale=1000)
+    return rows.select(*MART_COLUMNS, "country_id", "state_id")
 
 
 def reconciled_figures(feeds: Tables) -> DataFrame:
@@ -116,7 +117,7 @@ def verify(mart: DataFrame, current: DataFrame) -> None:
         *COUNTRY_DAY,
         *(F.col(metric).alias(f"reported_{metric}") for metric in METRICS),
     )
-    differs = any_of(F.sum(f"reported_{metric}") != F.zeroifnull(F.sum(metric)) for metric in METRICS)
+    differs = any_of(F.sum(f"reported_{metric}") != sum_or_zero(metric) for metric in METRICS)
     repeated, unbalanced = (
         stack([cells, reported])
         .groupBy("ad_network", *COUNTRY_DAY)
@@ -129,7 +130,7 @@ def verify(mart: DataFrame, current: DataFrame) -> None:
 
 
 def publish_reconciled_mart(feeds: Tables, warehouse: Warehouse) -> DataFrame:
-    """Store the mart if it verifies, set incomplete report rows aside, and return what is stored."""
+    """Set incomplete report rows aside, store the mart if it verifies, and return it."""
     quarantine_incomplete(feeds, warehouse)
     with materialized(current_reports(feeds)) as current:
         mart = reconcile(current, feeds[GEO_DICTIONARY], feeds[CAMPAIGN_UPDATES])

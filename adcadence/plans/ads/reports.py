@@ -1,9 +1,13 @@
-"""The marketing team's standard reports. Each takes either mart and aggregates it in one scan."""
+"""The marketing team's standard reports, each one aggregation over a mart.
+
+They take the stored mart, the reconciled one, or a folded one whose rows count ``copies`` times.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.functions.rates import ratio, rounded_ratio
+from adcadence.functions.columns import copies_of, sum_or_zero
+from adcadence.functions.rates import MONEY_TOTAL, ratio, rounded_ratio
 from adcadence.operators.frames import top_per_group
 from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2
 from adcadence.sources.schemas import METRICS
@@ -11,29 +15,23 @@ from adcadence.sources.schemas import METRICS
 
 def totals(*metrics: str, prefix: str = "total") -> list[Column]:
     """Sum the given metrics, or all three, as ``<prefix>_<metric>``."""
-    return [F.sum(metric).alias(f"{prefix}_{metric}") for metric in metrics or METRICS]
-
-
-def blended_cpc() -> Column:
-    """A group's spend per click, to two decimals."""
-    return rounded_ratio(F.sum("spend"), F.sum("clicks"))
-
-
-def blended_ctr() -> Column:
-    """The percentage of a group's impressions that were clicked, to two decimals."""
-    return rounded_ratio(F.sum("clicks"), F.sum("impressions"), 100)
+    return [
+        F.sum(name).cast(MONEY_TOTAL if name == "spend" else "bigint").alias(f"{prefix}_{name}")
+        for name in metrics or METRICS
+    ]
 
 
 def network_performance(mart: DataFrame) -> DataFrame:
     """Compare the networks by reach, totals and blended rates."""
     return (
-        mart.groupBy("ad_network")
+        _weighted(mart)
+        .groupBy("ad_network")
         .agg(
             _num_campaigns(),
             F.count_distinct("country_code").alias("num_countries"),
             *totals(),
-            blended_cpc().alias("blended_cpc"),
-            blended_ctr().alias("blended_ctr"),
+            _blended_cpc().alias("blended_cpc"),
+            _blended_ctr().alias("blended_ctr"),
         )
         .orderBy(*_most_spend_first("ad_network"))
     )
@@ -42,13 +40,14 @@ def network_performance(mart: DataFrame) -> DataFrame:
 def top_countries(mart: DataFrame, count: int = 10) -> DataFrame:
     """List the countries with the most spend. An id that both networks use counts once."""
     return (
-        mart.groupBy("country_code")
+        _weighted(mart)
+        .groupBy("country_code")
         .agg(
             F.max("country_name").alias("country_name"),
             _num_campaigns(),
             *totals(),
-            blended_cpc().alias("cpc"),
-            blended_ctr().alias("ctr"),
+            _blended_cpc().alias("cpc"),
+            _blended_ctr().alias("ctr"),
         )
         .orderBy(*_most_spend_first("country_code"))
         .limit(count)
@@ -59,9 +58,10 @@ def top_states(mart: DataFrame, count: int = 20) -> DataFrame:
     """List the named states with the most spend."""
     state = ("country_code", "state_name", "state_type")
     return (
-        mart.where((F.col("geo_granularity") == "state") & F.isnotnull("state_name"))
+        _weighted(mart)
+        .where((F.col("geo_granularity") == "state") & F.isnotnull("state_name"))
         .groupBy(*state)
-        .agg(_num_campaigns(), *totals("spend", "clicks"), blended_ctr().alias("ctr"))
+        .agg(_num_campaigns(), *totals("spend", "clicks"), _blended_ctr().alias("ctr"))
         .orderBy(*_most_spend_first(*state))
         .limit(count)
     )
@@ -69,14 +69,15 @@ def top_states(mart: DataFrame, count: int = 20) -> DataFrame:
 
 def geo_coverage(mart: DataFrame) -> DataFrame:
     """Show what share of each network's rows and spend is known by state."""
-    network = Window.partitionBy("ad_network")
-    shares = {"pct_records": "num_records", "pct_spend": "total_spend"}
+
+    def share(part: str) -> Column:
+        return rounded_ratio(part, F.sum(part).over(Window.partitionBy("ad_network")), 100)
+
     return (
-        mart.groupBy("ad_network", "geo_granularity")
-        .agg(F.count("*").alias("num_records"), *totals("spend"))
-        .withColumns(
-            {name: rounded_ratio(part, F.sum(part).over(network), 100) for name, part in shares.items()}
-        )
+        _weighted(mart)
+        .groupBy("ad_network", "geo_granularity")
+        .agg(F.sum("copies").alias("num_records"), *totals("spend"))
+        .withColumns({"pct_records": share("num_records"), "pct_spend": share("total_spend")})
         .orderBy("ad_network", "geo_granularity")
     )
 
@@ -91,8 +92,9 @@ def campaign_leaders(
     by_spend, by_rate = "Top by Spend", "Top by CTR"
     campaign = ("campaign_id", "campaign_name", "ad_network")
     entrants = (
-        mart.groupBy(*campaign)
-        .agg(*totals("spend", "clicks"), blended_ctr().alias("ctr"))
+        _weighted(mart)
+        .groupBy(*campaign)
+        .agg(*totals("spend", "clicks"), _blended_ctr().alias("ctr"))
         .where(F.col("total_spend") > min_spend)
         .select(F.explode(F.lit([by_spend, by_rate])).alias("category"), "*")
         .where((F.col("category") == by_spend) | (F.col("total_clicks") > min_clicks))
@@ -109,8 +111,9 @@ def campaign_leaders(
 def daily_trend(mart: DataFrame, count: int = 30) -> DataFrame:
     """List the latest totals by day and network; ``count`` is in rows, not days."""
     return (
-        mart.groupBy("date", "ad_network")
-        .agg(*totals(prefix="daily"), blended_ctr().alias("daily_ctr"))
+        _weighted(mart)
+        .groupBy("date", "ad_network")
+        .agg(*totals(prefix="daily"), _blended_ctr().alias("daily_ctr"))
         .orderBy(F.desc_nulls_last("date"), "ad_network")
         .limit(count)
     )
@@ -125,8 +128,11 @@ def completeness_profile(mart: DataFrame) -> DataFrame:
         "Records with Zero Spend": F.col("spend") == 0,
         "Records with Zero Impressions": F.col("impressions") == 0,
     }
-    counts = mart.agg(*(F.count_if(holds).alias(label) for label, holds in conditions.items()))
-    return counts.unpivot([], list(conditions), "metric", "value")
+    counts = (
+        sum_or_zero(F.when(holds, copies_of(mart))).alias(label)
+        for label, holds in conditions.items()
+    )
+    return mart.agg(*counts).unpivot([], list(conditions), "metric", "value")
 
 
 def cross_network_geo(mart: DataFrame) -> DataFrame:
@@ -135,16 +141,19 @@ def cross_network_geo(mart: DataFrame) -> DataFrame:
     def total(network: str, metric: str) -> Column:
         return F.sum(F.when(F.col("ad_network") == network, F.col(metric)))
 
-    networks = {"network_1": NETWORK_1, "network_2": NETWORK_2}
-    spends = [total(network, "spend").alias(f"{label}_spend") for label, network in networks.items()]
-    rates = [
-        rounded_ratio(total(network, "clicks"), total(network, "impressions"), 100).alias(f"{label}_ctr")
-        for label, network in networks.items()
-    ]
+    def ctr(network: str) -> Column:
+        return rounded_ratio(total(network, "clicks"), total(network, "impressions"), 100)
+
     combined = F.col("network_1_spend") + F.col("network_2_spend")
     return (
-        mart.groupBy("country_code")
-        .agg(*spends, *rates)
+        _weighted(mart)
+        .groupBy("country_code")
+        .agg(
+            total(NETWORK_1, "spend").cast(MONEY_TOTAL).alias("network_1_spend"),
+            total(NETWORK_2, "spend").cast(MONEY_TOTAL).alias("network_2_spend"),
+            ctr(NETWORK_1).alias("network_1_ctr"),
+            ctr(NETWORK_2).alias("network_2_ctr"),
+        )
         .where(combined.isNotNull())
         .orderBy(combined.desc(), F.asc_nulls_last("country_code"))
     )
@@ -152,14 +161,15 @@ def cross_network_geo(mart: DataFrame) -> DataFrame:
 
 def network_mean_ctr(mart: DataFrame) -> DataFrame:
     """Give each network's totals and the unweighted mean of its rows' click-through rates."""
-    return mart.groupBy("ad_network").agg(*totals(), F.avg("ctr").alias("avg_ctr"))
+    return _weighted(mart).groupBy("ad_network").agg(*totals(), _mean_ctr())
 
 
 def top_clicked_countries(mart: DataFrame, count: int = 10) -> DataFrame:
     """List the countries with the most spend on rows that got clicks, with their cost per click."""
     country = ("country_code", "country_name")
     return (
-        mart.where(F.col("clicks") > 0)
+        _weighted(mart)
+        .where(F.col("clicks") > 0)
         .groupBy(*country)
         .agg(*totals("spend", "clicks"))
         .withColumn("blended_cpc", ratio("total_spend", "total_clicks"))
@@ -172,13 +182,33 @@ def state_mean_ctr(mart: DataFrame) -> DataFrame:
     """Give every named state's spend and the unweighted mean of its rows' click-through rates."""
     state = ("country_code", "state_name", "geo_granularity")
     return (
-        mart.where(F.isnotnull("state_name"))
+        _weighted(mart)
+        .where(F.isnotnull("state_name"))
         .groupBy(*state)
-        .agg(*totals("spend"), F.avg("ctr").alias("avg_ctr"))
+        .agg(*totals("spend"), _mean_ctr())
         .orderBy(*_most_spend_first(*state))
     )
 
 
+def _weighted(mart: DataFrame) -> DataFrame:
+    """Multiply each row's metrics by its ``copies``, so that plain sums count all of them."""
+    copies = copies_of(mart)
+    return mart.withColumns({"copies": copies, **{name: F.col(name) * copies for name in METRICS}})
+
+
+def _blended_cpc() -> Column:
+    return rounded_ratio(F.sum("spend"), F.sum("clicks"))
+
+
+def _blended_ctr() -> Column:
+    return rounded_ratio(F.sum("clicks"), F.sum("impressions"), 100)
+
+
+def _mean_ctr() -> Column:
+    rated_rows = F.sum(F.when(F.isnotnull("ctr"), F.col("copies")))
+    return (F.sum(F.col("ctr") * F.col("copies")) / rated_rows).alias("avg_ctr")
+
+
 def _num_campaigns() -> Column:
     return F.count_distinct("campaign_id").alias("num_campaigns")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import sum_or_zero, whole_quotient
+from adcadence.functions.columns import count_distinct_small, sum_or_zero, whole_quotient
 from adcadence.functions.rates import MONEY_TOTAL, ratio
 from adcadence.functions.times import month_start, week_start
 from adcadence.operators.sketches import with_percentiles
@@ -15,13 +15,11 @@ from adcadence.sources.scratch import materialize
 def period_totals(mart: DataFrame) -> DataFrame:
     """Total the mart by week and by month, per network and country."""
     periods = F.create_map(F.lit("week"), week_start("date"), F.lit("month"), month_start("date"))
-    # A period has at most 31 days, so a bit mask counts them without a second distinct aggregate.
-    day_bit = F.call_function("shiftleft", F.lit(1), F.datediff("date", "period_start"))
     return (
         mart.select(F.explode(periods).alias("period", "period_start"), "*")
         .groupBy("period", "period_start", "ad_network", "country_code")
         .agg(
-            F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("active_days"),
+            count_distinct_small(F.datediff("date", "period_start")).alias("active_days"),
             F.count_distinct("campaign_id").alias("num_campaigns"),
             *totals(),
         )

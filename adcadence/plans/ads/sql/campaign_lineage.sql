@@ -5,7 +5,8 @@ WITH RECURSIVE links AS (
     WHERE name <> ''
 ), reachable(campaign_id, other) AS (
     SELECT campaign_id, campaign_id FROM (
-        SELECT campaign_id FROM net1_campaign_updates UNION SELECT campaign_id FROM net1_country_report
+        SELECT campaign_id FROM net1_campaign_updates
+        UNION SELECT campaign_id FROM net1_country_report
     ) WHERE campaign_id IS NOT NULL
     UNION
     SELECT campaign_id, there FROM reachable JOIN links ON here = other

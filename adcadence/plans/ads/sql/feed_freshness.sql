@@ -1,6 +1,7 @@
 -- uses: stacked_reports
 WITH feeds(feed) AS (
-    VALUES ('net1_campaign_updates'), ('net1_country_report'), ('net1_detailed_report'), ('net2_report')
+    VALUES ('net1_campaign_updates'), ('net1_country_report'), ('net1_detailed_report'),
+        ('net2_report')
 ), loads AS (
     SELECT feed, date, loaded_at FROM stacked_reports
     UNION ALL

@@ -1,6 +1,7 @@
 -- uses: ad_mart_build
 WITH networks AS (
-    SELECT ad_network, count(*) AS all_records, sum(spend) AS all_spend FROM ad_mart_build GROUP BY 1
+    SELECT ad_network, count(*) AS all_records, sum(spend) AS all_spend FROM ad_mart_build
+    GROUP BY 1
 )
 SELECT ad_network, geo_granularity, count(*) AS num_records,
     sum(spend)::DECIMAL(28, 2) AS total_spend,

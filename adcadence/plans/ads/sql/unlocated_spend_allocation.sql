@@ -13,7 +13,8 @@ WITH places AS (
     WHERE state_id IS NOT NULL AND cents > 0
 ), amounts AS (
     SELECT month, country_code, state_id, sign(pool) * (share + (
-        row_number() OVER (market ORDER BY cut_off DESC, state_id) <= abs(pool) - sum(share) OVER market
+        row_number() OVER (market ORDER BY cut_off DESC, state_id)
+            <= abs(pool) - sum(share) OVER market
     )::INTEGER) AS allocated
     FROM shares WINDOW market AS (PARTITION BY month, country_code)
 ), result AS (

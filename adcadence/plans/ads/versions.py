@@ -32,8 +32,8 @@ _NOT_IN_EVERY_REPORT = {"country_id": "bigint", "state_id": "bigint", "campaign_
 def stack_reports(feeds: Tables) -> DataFrame:
     """Stack whichever staged reports are among ``feeds``, with their name in ``feed``."""
     rows = stack_labelled({feed: feeds[feed] for feed in _REQUIRED if feed in feeds}, "feed")
-    lacking = {name: kind for name, kind in _NOT_IN_EVERY_REPORT.items() if name not in rows.columns}
-    return rows.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in lacking.items()))
+    nulls = {name: F.lit(None).cast(kind) for name, kind in _NOT_IN_EVERY_REPORT.items()}
+    return rows.withColumns({name: nulls[name] for name in nulls if name not in rows.columns})
 
 
 def key_is_incomplete() -> Column:
@@ -56,7 +56,8 @@ def latest_versions(reports: DataFrame) -> DataFrame:
             greatest_row(LOADED_AT, *METRICS, "campaign_name").alias("latest"),
             F.count("*").alias("versions"),
         )
-        .select(*REPORT_KEY, *(f"latest.{name}" for name in (*REPORT_VALUES, LOADED_AT)), "versions")
+        .select("*", "latest.*")
+        .select(*REPORT_KEY, *REPORT_VALUES, LOADED_AT, "versions")
     )
 
 
@@ -66,5 +67,6 @@ def current_reports(feeds: Tables) -> DataFrame:
 
 
 def quarantine_incomplete(feeds: Tables, warehouse: Warehouse) -> DataFrame:
-    """Store the report rows that ``current_reports`` leaves out, so that they can be followed up."""
-    return warehouse.table(QUARANTINE_TABLE).replace(stack_reports(feeds).where(key_is_incomplete()))
+    """Store the report rows that ``current_reports`` leaves out, for someone to follow up."""
+    incomplete = stack_reports(feeds).where(key_is_incomplete())
+    return warehouse.table(QUARANTINE_TABLE).replace(incomplete)

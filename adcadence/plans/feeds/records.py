@@ -6,6 +6,7 @@ A file loads whole or not at all. Fields are bound by header name, so column ord
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import index_in
 from adcadence.functions.csv_text import is_well_quoted, parse_value, split_fields, split_records
 from adcadence.operators.frames import lookup, stack
 from adcadence.sources.schemas import AD_FEEDS, Tables, delivered_columns
@@ -105,7 +106,7 @@ def list_faults(records: DataFrame) -> DataFrame:
 
 
 def _numbered_records(files: DataFrame) -> DataFrame:
-    """Cut files into records and deal them out in chunks, so that a large file is typed in parallel.
+    """Cut files into records and deal those out in chunks, so a large file is typed in parallel.
 
     ``positions`` says where the header has each known column. It is null for a bad header, in which
     case only the header row is kept. Sorting by feed lets a later read of one feed skip the others.
@@ -117,7 +118,7 @@ def _numbered_records(files: DataFrame) -> DataFrame:
     header_fits = is_well_quoted(first) & (
         F.sort_array("header") == F.try_element_at(declared, F.col("feed"))
     )
-    positions = F.array(*((F.array_position("header", name) - 1).cast("int") for name in _FIELD_TYPES))
+    positions = F.array(*(index_in("header", name) for name in _FIELD_TYPES))
     kept = F.when(F.isnotnull("positions"), F.col("records")).otherwise(F.lit([""]))
     return (
         files.select(*_FILE, split_records("content").alias("records"))

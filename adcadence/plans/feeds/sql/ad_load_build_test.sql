@@ -21,7 +21,8 @@ net1_campaign_updates AS (
 -- include: ad_quality_suite
 ), steps AS (
     SELECT 'load' AS stage, feed AS item, coalesce(sum(loaded_rows), 0)::BIGINT AS row_count,
-        count(*) FILTER (status <> 'loaded') AS failures, sum(loaded_spend)::DECIMAL(28, 2) AS total_spend
+        count(*) FILTER (status <> 'loaded') AS failures,
+        sum(loaded_spend)::DECIMAL(28, 2) AS total_spend
     FROM (VALUES
         ('net1_campaign_updates'), ('net1_geo_dictionary'), ('net1_country_report'),
         ('net1_detailed_report'), ('net2_report')

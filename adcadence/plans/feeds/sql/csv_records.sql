@@ -1,10 +1,12 @@
 -- One row per record of each file, the header being record 0.
 WITH texts AS (
-    SELECT file_id, feed, unnest(records) AS record, generate_subscripts(records, 1) - 1 AS record_no
+    SELECT file_id, feed, unnest(records) AS record,
+        generate_subscripts(records, 1) - 1 AS record_no
     FROM (
         SELECT *, list_filter(
             list_transform(
-                regexp_extract_all(regexp_replace(content, '^\x{FEFF}', ''), '(?:"[^"]*"?|[^"\n])+\n?'),
+                regexp_extract_all(regexp_replace(content, '^\x{FEFF}', ''),
+                    '(?:"[^"]*"?|[^"\n])+\n?'),
                 lambda line: regexp_replace(line, '\r?\n$', '')
             ),
             lambda line: line <> ''

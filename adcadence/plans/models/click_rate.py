@@ -20,16 +20,24 @@ PRIOR_CLICKS = 20
 MIN_CTR, MAX_CTR = 1e-6, 100 - 1e-6
 
 _CELL = ["campaign_id", "country_id", "weekday"]
-_FACTORS = (["weekday"], ["country_id"], ["campaign_id"], ["country_id"], ["campaign_id", "country_id"])
+_FACTORS = (
+    ["weekday"],
+    ["country_id"],
+    ["campaign_id"],
+    ["country_id"],
+    ["campaign_id", "country_id"],
+)
 
 
 def expected_click_rates(current: DataFrame, scored_from: date) -> DataFrame:
-    """Learn from current country report rows before ``scored_from`` and score those from then on."""
+    """Learn from current country report rows before ``scored_from`` and score the others."""
     rows = current.where(
         (F.col("impressions") > 0) & F.col("clicks").between(0, F.col("impressions"))
     ).select(*COUNTRY_DAY, "impressions", "clicks", F.weekday("date").alias("weekday"))
     is_past = F.col("date") < scored_from
-    history = [sum_or_zero(F.when(is_past, F.col(name))).alias(name) for name in ("impressions", "clicks")]
+    history = (
+        sum_or_zero(F.when(is_past, F.col(name))).alias(name) for name in ("impressions", "clicks")
+    )
     rates = _fit(rows.groupBy(*_CELL).agg(*history))
     expected = F.least(F.greatest(F.col("rate") * 100, F.lit(MIN_CTR)), F.lit(MAX_CTR))
     return lookup(rows.where(~is_past), rates, _CELL).select(
@@ -46,6 +54,7 @@ def _fit(cells: DataFrame) -> DataFrame:
     expected_clicks = repeatable_sum(F.col("rate") * F.col("impressions"))
     factor = (F.sum("clicks") + PRIOR_CLICKS) / (expected_clicks + PRIOR_CLICKS)
     for keys in _FACTORS:
-        adjusted = lookup(cells, cells.groupBy(*keys).agg(factor.alias("factor")), keys)
-        cells = state.save(adjusted.withColumn("rate", F.col("rate") * F.col("factor")).drop("factor"))
+        factors = cells.groupBy(*keys).agg(factor.alias("factor"))
+        adjusted = lookup(cells, factors, keys).withColumn("rate", F.col("rate") * F.col("factor"))
+        cells = state.save(adjusted.drop("factor"))
     return cells.select(*_CELL, "rate")

@@ -1,9 +1,9 @@
 """A week's forecast of daily spend per network and country.
 
 Spend is forecast from the bottom up: every campaign that is still running goes on at its recent
-median level, which single spikes can't move, shaped by the weekly pattern of all campaigns. The same
-forecast is made for earlier weeks, and its typical error there, such as from launches and spikes in
-large markets or pauses in small ones, is corrected for.
+median level, which single spikes can't move, shaped by the weekly pattern of all campaigns. The
+same forecast is made for earlier weeks, and its typical error there, such as from launches and
+spikes in large markets or pauses in small ones, is corrected for.
 """
 
 from datetime import date
@@ -41,9 +41,10 @@ def forecast_week(mart: DataFrame, start: date) -> DataFrame:
     forecasts = guesses.select(
         *_SERIES, "day", (F.col("guess") * F.coalesce(correction, F.lit(1.0))).alias("forecast")
     )
-    wanted = daily.where(F.col("day") < 0).select(*_SERIES).distinct().withColumn("day", _week_from(F.lit(0)))
+    series = daily.where(F.col("day") < 0).select(*_SERIES).distinct()
     return (
-        wanted.join(actuals, [*_SERIES, "day"], "left")
+        series.withColumn("day", _week_from(F.lit(0)))
+        .join(actuals, [*_SERIES, "day"], "left")
         .join(forecasts, [*_SERIES, "day"], "left")
         .select(
             *_SERIES,
@@ -55,7 +56,7 @@ def forecast_week(mart: DataFrame, start: date) -> DataFrame:
 
 
 def _weekly_pattern(daily: DataFrame) -> Column:
-    """Learn each weekday's spend relative to its week, every full campaign week counting equally."""
+    """Learn each weekday's spend relative to its week; all full campaign weeks count equally."""
     weekday = F.pmod("day", F.lit(WEEK))
     week = Window.partitionBy(*_CAMPAIGN, floor_div("day", WEEK))
     relative = F.col("spend").cast("double") * WEEK / F.sum("spend").over(week)
@@ -74,6 +75,7 @@ def _bottom_up(daily: DataFrame, pattern: Column) -> DataFrame:
     """Guess each day of the coming week and the trial weeks from the days before that week."""
     origins = F.lit([-weeks * WEEK for weeks in range(TRIAL_WEEKS + 1)])
     age = F.col("origin") - F.col("day")
+    size_class = F.floor(F.log2(F.count("*")) / 2)
     return (
         daily.withColumn("origin", F.explode(origins))
         .where(age.between(1, LEVEL_DAYS))
@@ -81,7 +83,7 @@ def _bottom_up(daily: DataFrame, pattern: Column) -> DataFrame:
         .agg(F.median(F.col("spend") / pattern).alias("level"), F.min(age).alias("silent_for"))
         .where(F.col("silent_for") <= RUNNING_DAYS)
         .groupBy(*_SERIES, "origin")
-        .agg(repeatable_sum("level").alias("level"), F.floor(F.log2(F.count("*")) / 2).alias("size_class"))
+        .agg(repeatable_sum("level").alias("level"), size_class.alias("size_class"))
         .withColumn("day", _week_from(F.col("origin")))
         .select(*_SERIES, "day", "size_class", (F.col("level") * pattern).alias("guess"))
     )

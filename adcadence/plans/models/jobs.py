@@ -27,13 +27,15 @@ def click_rate_model(
     return expected_click_rates(current, scored_from)
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 6, 24)) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 6, 24)
+) -> DataFrame:
     """Forecast a week of daily spend per network and country, beside what was then reported."""
     return forecast_week(reconciled_figures(read_staged(spark, data_dir)), start)
 
 
 def signup_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what each network's spend adds to a country's sign-ups, to guide the budget split."""
+    """Estimate what each network's spend adds to a country's sign-ups, to guide the budget."""
     signups = first_login(read_table(spark, data_dir, LOGINS))
     return signup_response(reconciled_figures(read_staged(spark, data_dir)), signups)
 
@@ -45,7 +47,8 @@ def user_return_model(
     scored_until: datetime = datetime(2024, 6, 3),
 ) -> DataFrame:
     """Predict from each recent user's first week whether they will play in the following three."""
-    return return_probabilities(read_tables(spark, data_dir, EVENT_TABLES), scored_from, scored_until)
+    events = read_tables(spark, data_dir, EVENT_TABLES)
+    return return_probabilities(events, scored_from, scored_until)
 
 
 def user_segments(spark: SparkSession, data_dir: str, count: int = 4, seed: int = 0) -> DataFrame:
@@ -54,7 +57,10 @@ def user_segments(spark: SparkSession, data_dir: str, count: int = 4, seed: int
 
 
 def song_recommendations(
-    spark: SparkSession, data_dir: str, history_until: datetime = datetime(2024, 6, 1), count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    history_until: datetime = datetime(2024, 6, 1),
+    count: int = 10,
 ) -> DataFrame:
     """Suggest unplayed songs to every player, from what users of the same taste play."""
     return recommend_songs(read_table(spark, data_dir, PLAYS), history_until, count)

@@ -1,7 +1,7 @@
 """Suggesting songs from what users of the same taste play.
 
 Users are sorted into a fixed number of tastes by label propagation over who played what. Each taste
-then has one ranking of the whole catalogue, and a user gets its best songs that they haven't played.
+then has one ranking of all songs, and a user gets its best songs that are new to them.
 No pair of users or of songs is ever formed: the work is linear in the distinct plays.
 """
 
@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import index_in
 from adcadence.functions.times import instant
 from adcadence.operators.frames import lookup, top_per_group
 from adcadence.operators.running import running_before
@@ -21,7 +22,6 @@ PASSES = 3
 # The part of a song's score that comes from its popularity among all users.
 POPULARITY_WEIGHT = 0.1
 
-_NO_TASTE = -1
 _VOTE_UNITS = 1_000_000
 
 
@@ -37,13 +37,15 @@ def recommend_songs(plays: DataFrame, history_until: datetime, count: int) -> Da
     history = pairs.where("known").select("user_id", "song_name")
     tastes = assign_tastes(history)
     suggestions = _best_unplayed(history, tastes, materialize(_rankings(history, tastes)), count)
-    return suggestions.join(pairs, ["user_id", "song_name"], "left").select(
-        "user_id", "position", "song_name", "score", F.col("played_later").eqNullSafe(True).alias("played_later")
+    return (
+        suggestions.join(pairs.where("played_later"), ["user_id", "song_name"], "left")
+        .select("user_id", "position", "song_name", "score", "played_later")
+        .fillna({"played_later": False})
     )
 
 
 def assign_tastes(history: DataFrame) -> DataFrame:
-    """Give each user a ``taste``.
+    """Give each user a ``taste``, and count their ``songs``.
 
     Tastes start as the audiences of the most played songs. In each pass a user then moves to the
     taste in which their songs are most common. Their own plays are left out of that, or everybody
@@ -51,17 +53,18 @@ def assign_tastes(history: DataFrame) -> DataFrame:
     """
     audiences = history.groupBy("song_name").count()
     anchors = [name for name, _ in audiences.orderBy(F.desc("count"), "song_name").head(TASTES)]
-    anchor = F.array_position(F.lit(anchors).cast("array<string>"), F.col("song_name")) + _NO_TASTE
+    rarest_anchor = F.max(index_in(F.lit(anchors).cast("array<string>"), F.col("song_name")))
+    songs = F.count("*").alias("songs")
     state = LoopState()
-    tastes = state.save(history.groupBy("user_id").agg(F.max(anchor).cast("int").alias("taste"), F.count("*").alias("songs")))
+    tastes = state.save(history.groupBy("user_id").agg(songs, rarest_anchor.alias("taste")))
     for _ in range(PASSES):
-        labelled = lookup(history, tastes, ["user_id"])
+        labelled = lookup(history, tastes.drop("songs"), ["user_id"])
         votes = F.array(*(_vote(taste, share) for taste, share in enumerate(_shares(tastes))))
         tastes = state.save(
             lookup(labelled, _players_by_taste(labelled), ["song_name"])
-            .groupBy("user_id", "songs")
-            .agg(votes.alias("votes"))
-            .select("user_id", (F.array_position("votes", F.array_max("votes")) - 1).cast("int").alias("taste"), "songs")
+            .groupBy("user_id")
+            .agg(songs, votes.alias("votes"))
+            .select("user_id", "songs", index_in("votes", F.array_max("votes")).alias("taste"))
         )
     return tastes
 
@@ -81,7 +84,8 @@ def _shares(tastes: DataFrame) -> list[float]:
 
 def _players_by_taste(labelled: DataFrame) -> DataFrame:
     players = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(TASTES)))
-    return labelled.groupBy("song_name").agg(players.alias("players"), F.count("*").alias("audience"))
+    audience = F.count("*").alias("audience")
+    return labelled.groupBy("song_name").agg(players.alias("players"), audience)
 
 
 def _rankings(history: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -102,15 +106,17 @@ def _rankings(history: DataFrame, tastes: DataFrame) -> DataFrame:
     )
 
 
-def _best_unplayed(history: DataFrame, tastes: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+def _best_unplayed(
+    history: DataFrame, tastes: DataFrame, rankings: DataFrame, count: int
+) -> DataFrame:
     """Find each user's first ``count`` ranks that they haven't played.
 
     Someone with n songs has them among the first n + ``count`` ranks, so this is exact.
     """
-    taken = lookup(lookup(history, tastes, ["user_id"]), rankings, ["taste", "song_name"])
-    free = (
-        tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("songs") + count)))
-        .join(taken.select("user_id", "rank"), ["user_id", "rank"], "left_anti")
-    )
+    last_needed = F.col("songs") + count
+    played = lookup(lookup(history, tastes, ["user_id"]), rankings, ["taste", "song_name"])
+    taken = played.where(F.col("rank") <= last_needed).select("user_id", "rank")
+    leading = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), last_needed)))
+    free = leading.join(taken, ["user_id", "rank"], "left_anti")
     best = top_per_group(free, ["user_id"], [F.asc("rank")], count, "position")
     return lookup(best, rankings, ["taste", "rank"], "inner")

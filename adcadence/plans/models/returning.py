@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import count_distinct_small
 from adcadence.functions.times import instant
 from adcadence.operators.frames import lookup
 from adcadence.plans.activity.dimension import first_login
@@ -31,7 +32,6 @@ def first_weeks(events: Tables, signed_up_before: datetime) -> DataFrame:
     def volume(condition: Column) -> Column:
         return F.log1p(F.count_if(observed & condition))
 
-    day_bit = F.when(observed, F.call_function("shiftleft", F.lit(1), day))
     once = timed_events(events).select("user_id", "source_table", "event_id", "event_at").distinct()
     return (
         lookup(once, signups.select("user_id", "first_login"), ["user_id"], "inner")
@@ -44,13 +44,15 @@ def first_weeks(events: Tables, signed_up_before: datetime) -> DataFrame:
             volume(source == PLAYS).alias("plays"),
             volume(source == CHALLENGES).alias("challenges"),
             volume((source == PLAYS) & (day >= OBSERVED_DAYS // 2)).alias("late_plays"),
-            F.bit_count(F.bit_or(day_bit)).alias("active_days"),
+            count_distinct_small(F.when(observed, day)).alias("active_days"),
             F.max(F.when(observed, day)).alias("last_active_day"),
         )
     )
 
 
-def return_probabilities(events: Tables, scored_from: datetime, scored_until: datetime) -> DataFrame:
+def return_probabilities(
+    events: Tables, scored_from: datetime, scored_until: datetime
+) -> DataFrame:
     """Learn from users who signed up before ``scored_from``; score those until ``scored_until``."""
     users = materialize(first_weeks(events, scored_until))
     is_past = F.col("first_login") < instant(scored_from)
@@ -70,5 +72,6 @@ def _fit_log_odds(users: DataFrame) -> Column:
     )
     model = LogisticRegression(regParam=0.01).fit(examples)
     # Dropping the last digits removes the noise from the order in which tasks were summed.
-    terms = (F.col(name) * round(float(weight), 6) for name, weight in zip(_FEATURES, model.coefficients))
+    weights = model.coefficients.toArray().round(6).tolist()
+    terms = (F.col(name) * weight for name, weight in zip(_FEATURES, weights))
     return sum(terms, F.lit(round(model.intercept, 6)))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import repeatable_sum
+from adcadence.functions.columns import index_in, repeatable_sum
 from adcadence.functions.times import day_of
 from adcadence.plans.activity.dimension import join_user_features
 from adcadence.plans.activity.events import stack_events, users_of
@@ -20,7 +20,7 @@ POINTS_PER_PARTITION = 500_000
 
 
 def practice_profiles(events: Tables) -> DataFrame:
-    """Count the distinct plays, challenges, songs and active days of everyone who has logged in."""
+    """Count the distinct plays, challenges, songs and active days of all who have logged in."""
     counted = {
         "plays": (events[PLAYS], "event_id"),
         "challenges": (events[CHALLENGES], "event_id"),
@@ -36,7 +36,7 @@ def practice_profiles(events: Tables) -> DataFrame:
 
 
 def segment_users(events: Tables, count: int, seed: int) -> DataFrame:
-    """Cluster the standardised logarithms of the measures by k-means; segment 0 is the least active."""
+    """Cluster the measures' standardised logarithms by k-means; segment 0 is the least active."""
     profiles = materialize(practice_profiles(events))
     points = profiles.groupBy(*MEASURES).count()
     size = points.count()
@@ -55,19 +55,26 @@ def segment_users(events: Tables, count: int, seed: int) -> DataFrame:
     ]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
     centres = sorted((centre.round(9).tolist() for centre in best.clusterCenters()), key=sum)
-    distances = F.array(*(sum((x - c) ** 2 for x, c in zip(coordinates, centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return profiles.withColumn("segment", nearest.cast("int"))
+    distances = F.array(*(_squared_distance(coordinates, centre) for centre in centres))
+    return profiles.withColumn("segment", index_in(distances, F.array_min(distances)))
+
+
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((coordinate - middle) ** 2 for coordinate, middle in zip(point, centre))
 
 
 def _standardised(points: DataFrame) -> list[Column]:
-    """Give ln(1 + x) of each measure with mean 0 and variance 1 over all users, or 0 if constant."""
+    """Give ln(1 + x) of each measure with mean 0 and variance 1 over all users; 0 if constant."""
 
     def mean(value: Column) -> Column:
         return repeatable_sum(value * F.col("count")) / F.sum("count")
 
+    def moments(value: Column) -> Column:
+        deviation = F.sqrt(mean(value * value) - mean(value) ** 2)
+        return F.struct(mean(value), F.when(F.min(value) < F.max(value), deviation))
+
     logs = [F.log1p(name) for name in MEASURES]
-    moments = points.agg(
-        *(F.struct(mean(x), F.when(F.min(x) < F.max(x), F.sqrt(mean(x * x) - mean(x) ** 2))) for x in logs)
-    ).first()
-    return [(x - centre) / spread if spread else F.lit(0.0) for x, (centre, spread) in zip(logs, moments)]
+    return [
+        (value - middle) / deviation if deviation else F.lit(0.0)
+        for value, (middle, deviation) in zip(logs, points.agg(*map(moments, logs)).first())
+    ]

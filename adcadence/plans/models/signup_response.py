@@ -5,7 +5,8 @@
 Pressure is a weighted mean of recent spend, a day's weight shrinking by ``carry_over`` for each day
 of age. An elasticity below 1 gives diminishing returns. These two are shared by all countries and
 picked from a grid. Effects are fitted per country by non-negative least squares, which for two
-networks has a closed form in a few sums, so the whole grid is fitted in one aggregation.
+networks has a closed form in a few sums, so the whole grid is fitted in one aggregation. Where a
+country's own days say little, its effects lean on those typical for a market of its size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +25,17 @@ ELASTICITIES = [0.3, 0.5, 0.7, 0.9]
 MEMORY_DAYS = 28
 HELD_OUT_DAYS = 14
 
-_NETWORKS = {"1": NETWORK_1, "2": NETWORK_2}
+_NETWORKS = {1: NETWORK_1, 2: NETWORK_2}
 _SHAPE = ["carry_over", "elasticity"]
+# The covariances that least squares needs; x1 and x2 are the networks' saturated pressures.
+_COVARIANCES = {
+    "s11": ("x1", "x1"),
+    "s12": ("x1", "x2"),
+    "s22": ("x2", "x2"),
+    "t1": ("x1", "signups"),
+    "t2": ("x2", "signups"),
+    "variance": ("signups", "signups"),
+}
 
 
 def signup_response(mart: DataFrame, signups: DataFrame) -> DataFrame:
@@ -37,44 +47,12 @@ def signup_response(mart: DataFrame, signups: DataFrame) -> DataFrame:
     error on them, and ``constant_error`` that of always predicting the earlier mean.
     """
     panel = materialize(_with_pressure(_daily_panel(mart, signups)))
-    fits = _least_squares(panel.where(~F.col("held_out")))
-    best_shape = (
-        fits.groupBy(*_SHAPE).agg(repeatable_sum("merit").alias("merit")).orderBy(F.desc("merit"), *_SHAPE)
-    ).limit(1)
-    chosen = panel.join(fits.join(best_shape, _SHAPE, "left_semi"), ["country_code", *_SHAPE])
-
-    def error(prediction: Column) -> Column:
-        squares = F.when(F.col("held_out"), (F.col("signups") - prediction) ** 2)
-        return F.sqrt(F.try_divide(repeatable_sum(squares), F.count_if("held_out")))
-
-    def gained(network: str) -> Column:
-        return F.col(f"effect{network}") * F.col(f"x{network}")
-
-    def appeal(network: str) -> Column:
-        return F.col(f"effect{network}") ** (1 / (1 - F.col("elasticity")))
-
-    def figures(network: str) -> Column:
-        effect, spend = F.col(f"effect{network}"), F.sum(f"spend{network}")
-        daily_spend = F.when(spend > 0, spend.cast("double") / F.count("*"))
-        slope = effect * F.col("elasticity") * daily_spend ** (F.col("elasticity") - 1)
-        return F.struct(
-            F.lit(_NETWORKS[network]).alias("ad_network"),
-            spend.cast(MONEY_TOTAL).alias("total_spend"),
-            effect.alias("effect"),
-            repeatable_sum(gained(network)).alias("attributed_signups"),
-            F.try_divide(F.lit(1), slope).alias("marginal_cost_per_signup"),
-            F.try_divide(appeal(network), appeal("1") + appeal("2")).alias("suggested_spend_share"),
-        )
-
-    countries = chosen.groupBy("country_code", *_SHAPE, "effect1", "effect2").agg(
-        F.array(*map(figures, _NETWORKS)).alias("networks"),
-        F.sum("signups").alias("country_signups"),
-        error(F.col("organic") + gained("1") + gained("2")).alias("held_out_error"),
-        error(F.col("mean_signups")).alias("constant_error"),
-    )
-    return countries.select(
-        "country_code", F.inline("networks"), "country_signups", *_SHAPE, "held_out_error", "constant_error"
-    )
+    moments = materialize(_moments(panel.where(~F.col("held_out"))))
+    # The noise in a count grows with its mean, so dividing by it gives small countries their say.
+    merit = repeatable_sum(F.try_divide(_solution()["explained"], "mean_signups")).alias("merit")
+    best_shape = moments.groupBy(*_SHAPE).agg(merit).orderBy(F.desc("merit"), *_SHAPE).limit(1)
+    fits = _with_prior(moments.join(best_shape, _SHAPE, "left_semi")).withColumn("fit", _solution())
+    return _advice(panel.join(fits.select("*", "fit.*"), ["country_code", *_SHAPE]))
 
 
 def _daily_panel(mart: DataFrame, signups: DataFrame) -> DataFrame:
@@ -83,16 +61,18 @@ def _daily_panel(mart: DataFrame, signups: DataFrame) -> DataFrame:
         sum_or_zero(F.when(F.col("ad_network") == name, F.col("spend"))).alias(f"spend{network}")
         for network, name in _NETWORKS.items()
     ]
-    joined = signups.select(day_of("first_login").alias("date"), F.col("country").alias("country_code"))
+    joined = signups.select(day_of("first_login"), "country", F.lit(1))
     days = materialize(
-        stack([mart.select("date", "country_code", "ad_network", "spend"), joined])
+        stack([mart, joined.toDF("date", "country_code", "signups")])
         .groupBy(tidy_country_code("country_code").alias("country_code"), "date")
-        .agg(*spends, F.count_if(F.isnull("ad_network")).alias("signups"), F.count("ad_network").alias("ads"))
+        .agg(*spends, F.count("signups").alias("signups"), F.count("ad_network").alias("ads"))
         .where(all_present("country_code", "date"))
     )
     advertised = days.where(F.col("ads") > 0)
-    first, last = (F.lit(day).cast("date") for day in advertised.agg(F.min("date"), F.max("date")).first())
-    calendar = advertised.select("country_code").distinct().withColumn("date", F.explode(F.sequence(first, last)))
+    span = advertised.agg(F.min("date"), F.max("date")).first()
+    first, last = (F.lit(day).cast("date") for day in span)
+    countries = advertised.select("country_code").distinct()
+    calendar = countries.withColumn("date", F.explode(F.sequence(first, last)))
     return calendar.join(days, ["country_code", "date"], "left").select(
         "country_code",
         "date",
@@ -106,60 +86,110 @@ def _with_pressure(panel: DataFrame) -> DataFrame:
     recent = Window.partitionBy("country_code").orderBy("date").rowsBetween(1 - MEMORY_DAYS, 0)
     kept = F.col("carry_over")
 
-    def pressure(spends: str) -> Column:
-        return F.aggregate(spends, F.lit(0.0), lambda level, spend: level * kept + spend * (1 - kept))
-
-    def spend(network: str) -> Column:
-        return F.greatest(F.col(f"spend{network}").cast("double"), F.lit(0.0))
+    def next_pressure(pressure: Column, spend: Column) -> Column:
+        return pressure * kept + F.greatest(spend.cast("double"), F.lit(0.0)) * (1 - kept)
 
     return (
-        panel.withColumns({f"x{n}": F.collect_list(spend(n)).over(recent) for n in _NETWORKS})
+        panel.withColumns({f"x{n}": F.collect_list(f"spend{n}").over(recent) for n in _NETWORKS})
         .withColumn("carry_over", F.explode(F.lit(CARRY_OVERS)))
-        .withColumns({f"x{n}": pressure(f"x{n}") for n in _NETWORKS})
+        .withColumns({f"x{n}": F.aggregate(f"x{n}", F.lit(0.0), next_pressure) for n in _NETWORKS})
         .withColumn("elasticity", F.explode(F.lit(ELASTICITIES)))
         .withColumns({f"x{n}": F.col(f"x{n}") ** F.col("elasticity") for n in _NETWORKS})
     )
 
 
-def _least_squares(panel: DataFrame) -> DataFrame:
-    """Fit each country and shape: the best of both networks, either one or none that isn't negative."""
-
+def _moments(panel: DataFrame) -> DataFrame:
     def mean(value: Column | str) -> Column:
         return repeatable_sum(value) / F.count("*")
 
     def covariance(left: str, right: str) -> Column:
         return mean(F.col(left) * F.col(right)) - mean(left) * mean(right)
 
-    moments = panel.groupBy("country_code", *_SHAPE).agg(
+    return panel.groupBy("country_code", *_SHAPE).agg(
+        F.count("*").alias("days"),
         *(mean(name).alias(f"mean_{name}") for name in ("x1", "x2", "signups")),
-        *(covariance(f"x{a}", f"x{b}").alias(f"s{a}{b}") for a, b in ("11", "12", "22")),
-        *(covariance(f"x{n}", "signups").alias(f"t{n}") for n in _NETWORKS),
+        *(covariance(*pair).alias(name) for name, pair in _COVARIANCES.items()),
     )
+
+
+def _solution() -> Column:
+    """Take the best fit without a negative effect: that of both networks, either one or none."""
     s11, s12, s22, t1, t2 = map(F.col, ("s11", "s12", "s22", "t1", "t2"))
+
+    def candidate(one: Column, two: Column) -> Column:
+        explained = (one * t1 + two * t2).alias("explained")
+        fit = F.struct(explained, one.alias("effect1"), two.alias("effect2"))
+        return F.when((one >= 0) & (two >= 0), fit)
+
     # Spends that move almost in step can't be told apart, so they are not fitted together.
     determinant = F.when(s12 * s12 < 0.999 * s11 * s22, s11 * s22 - s12 * s12)
     none = F.lit(0.0)
-    solutions = [
-        ((t1 * s22 - t2 * s12) / determinant, (t2 * s11 - t1 * s12) / determinant),
-        (F.when(s11 > 0, t1 / s11), none),
-        (none, F.when(s22 > 0, t2 / s22)),
-        (none, none),
-    ]
-    candidates = [
-        F.when(
-            (one >= 0) & (two >= 0),
-            F.struct((one * t1 + two * t2).alias("explained"), one.alias("effect1"), two.alias("effect2")),
+    return F.greatest(
+        candidate((t1 * s22 - t2 * s12) / determinant, (t2 * s11 - t1 * s12) / determinant),
+        candidate(F.when(s11 > 0, t1 / s11), none),
+        candidate(none, F.when(s22 > 0, t2 / s22)),
+        candidate(none, none),
+    )
+
+
+def _with_prior(moments: DataFrame) -> DataFrame:
+    """Add the belief that a country's effects differ from the typical ones by about their size.
+
+    Typical effects come from fitting all countries at once, with spend measured against market
+    size. There is one row per country, so a window can take them all.
+    """
+    size, everywhere = F.col("mean_signups"), Window.partitionBy(*_SHAPE)
+    scale = size ** (1 - F.col("elasticity"))
+
+    def pooled(name: str) -> Column:
+        rescaled = F.col(name) * scale ** sum(side != "signups" for side in _COVARIANCES[name])
+        return repeatable_sum(F.try_divide(rescaled, size), over=everywhere)
+
+    beliefs = moments.withColumns({name: pooled(name) for name in _COVARIANCES}).select(
+        "country_code", *((_solution()[f"effect{n}"] * scale).alias(f"usual{n}") for n in _NETWORKS)
+    )
+    noise = (F.col("variance") - _solution()["explained"]) / F.col("days")
+    spread = (F.col("usual1") + F.col("usual2")) / 2
+    pull = F.col("pull")
+    return (
+        moments.join(beliefs, "country_code")
+        .withColumn("pull", noise / (spread**2 + 1e-12))
+        .withColumns({f"s{n}{n}": F.col(f"s{n}{n}") + pull for n in _NETWORKS})
+        .withColumns({f"t{n}": F.col(f"t{n}") + pull * F.col(f"usual{n}") for n in _NETWORKS})
+    )
+
+
+def _advice(fitted_days: DataFrame) -> DataFrame:
+    """Sum each country's days up into a row per network."""
+    effect = {n: F.col(f"effect{n}") for n in _NETWORKS}
+    elasticity, constant = F.col("elasticity"), F.col("mean_signups")
+    appeal = {n: effect[n] ** (1 / (1 - elasticity)) for n in _NETWORKS}
+    lift = sum(effect[n] * (F.col(f"x{n}") - F.col(f"mean_x{n}")) for n in _NETWORKS)
+
+    def error(prediction: Column) -> Column:
+        squares = F.when(F.col("held_out"), (F.col("signups") - prediction) ** 2)
+        return F.sqrt(F.try_divide(repeatable_sum(squares), F.count_if("held_out")))
+
+    def figures(n: int) -> Column:
+        spend = F.sum(f"spend{n}")
+        daily_spend = F.when(spend > 0, spend.cast("double") / F.count("*"))
+        slope = effect[n] * elasticity * daily_spend ** (elasticity - 1)
+        return F.struct(
+            F.lit(_NETWORKS[n]).alias("ad_network"),
+            spend.cast(MONEY_TOTAL).alias("total_spend"),
+            effect[n].alias("effect"),
+            repeatable_sum(effect[n] * F.col(f"x{n}")).alias("attributed_signups"),
+            F.try_divide(F.lit(1), slope).alias("marginal_cost_per_signup"),
+            F.try_divide(appeal[n], sum(appeal.values())).alias("suggested_spend_share"),
         )
-        for one, two in solutions
-    ]
-    paid = F.col("effect1") * F.col("mean_x1") + F.col("effect2") * F.col("mean_x2")
-    return moments.withColumn("best", F.greatest(*candidates)).select("*", "best.*").select(
-        "country_code",
-        *_SHAPE,
-        "effect1",
-        "effect2",
-        "mean_signups",
-        (F.col("mean_signups") - paid).alias("organic"),
-        # The noise in a count grows with its mean, so this lets small countries have their say.
-        F.try_divide("explained", "mean_signups").alias("merit"),
+
+    per_country = {
+        "country_signups": F.sum("signups"),
+        "held_out_error": error(constant + lift),
+        "constant_error": error(constant),
+    }
+    countries = fitted_days.groupBy("country_code", *_SHAPE, *effect.values()).agg(
+        F.array(*map(figures, _NETWORKS)).alias("networks"),
+        *(value.alias(name) for name, value in per_country.items()),
     )
+    return countries.select("country_code", F.inline("networks"), *_SHAPE, *per_country)

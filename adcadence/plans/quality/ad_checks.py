@@ -65,7 +65,9 @@ COUNTRY_EXTRACTED = RowCheck(
     shown=(*_CAMPAIGN_DAY, "campaign_name", "country_code"),
 )
 GRAIN = UniqueCheck(
-    MART, "grain", (*_CAMPAIGN_DAY, "country_code", "coalesce(state_name, 'NO_STATE') AS state_name")
+    MART,
+    "grain",
+    key=(*_CAMPAIGN_DAY, "country_code", "coalesce(state_name, 'NO_STATE') AS state_name"),
 )
 
 AD_CHECKS = (

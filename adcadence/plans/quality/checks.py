@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import any_null, copies_of, names_where
 from adcadence.operators.frames import stack
 from adcadence.sources.schemas import Tables
 
@@ -35,8 +36,8 @@ class UniqueCheck:
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """List the repeated keys with their ``record_count``."""
-        keys = rows.where(self.among).selectExpr(*self.key)
-        return _counted(keys).where(F.col("record_count") > 1)
+        keys = _counted(rows.where(self.among), *map(F.expr, self.key))
+        return keys.where(F.col("record_count") > 1)
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class AcceptedValuesCheck:
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """List each unexpected ``value`` with its ``record_count``."""
-        values = rows.select(F.col(self.column).alias("value"))
-        return _counted(values.where(~F.col("value").isin(*self.accepted)))
+        value = F.col(self.column)
+        return _counted(rows.where(~value.isin(*self.accepted)), value.alias("value"))
 
 
 Check = RowCheck | UniqueCheck | AcceptedValuesCheck
@@ -72,10 +73,9 @@ def unique(model: str, column: str) -> UniqueCheck:
 
 
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """List each row's required columns once for every one that is null, named in ``column_name``."""
-    missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in required)))
-    incomplete = rows.where(" OR ".join(f"`{name}` IS NULL" for name in required))
-    return incomplete.select(F.explode(missing).alias("column_name"), *required)
+    """List a row's required columns once for each that is null, named in ``column_name``."""
+    missing = F.explode(names_where({name: F.isnull(name) for name in required}))
+    return rows.where(any_null(*required)).select(missing.alias("column_name"), *required)
 
 
 def run_checks(models: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -106,5 +106,5 @@ def _result(check: Check, failures: Column) -> Column:
     )
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("record_count"))
+def _counted(rows: DataFrame, *keys: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum(copies_of(rows)).alias("record_count"))

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcadence.operators.frames import stack
-from adcadence.plans.ads.mart import ad_mart, network1_unified, network2_with_geo, publish_mart
+from adcadence.plans.ads.mart import (
+    ad_mart,
+    folded_mart,
+    network1_unified,
+    network2_with_geo,
+    publish_mart,
+)
 from adcadence.plans.ads.staging import read_staged
 from adcadence.plans.quality import ad_checks
 from adcadence.plans.quality.checks import missing_values, run_checks
@@ -33,7 +39,7 @@ def check_unique_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the location types, networks and granularities that are not on their declared lists."""
     feeds = read_staged(spark, data_dir)
-    models = {**feeds, ad_checks.MART: ad_mart(feeds)}
+    models = {**feeds, ad_checks.MART: folded_mart(feeds)}
     return stack(
         check.violations(models[check.model]).select(
             F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), "*"
@@ -66,4 +72,4 @@ def check_country_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days, campaigns and places that have more than one mart row."""
-    return ad_checks.GRAIN.violations(ad_mart(read_staged(spark, data_dir)))
+    return ad_checks.GRAIN.violations(folded_mart(read_staged(spark, data_dir)))

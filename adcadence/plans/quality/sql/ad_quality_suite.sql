@@ -23,11 +23,13 @@ WITH null_counts AS (
     ])) AS '\0'
     FROM ad_mart_build
 ), results(check_name, failures) AS (
-    SELECT model || '.not_null.' || name, value FROM (UNPIVOT null_counts ON COLUMNS(* EXCLUDE (model)))
+    SELECT model || '.not_null.' || name, value
+    FROM (UNPIVOT null_counts ON COLUMNS(* EXCLUDE (model)))
     UNION ALL
     SELECT model || '.accepted_values.' || column_name, count(record_count)
     FROM (
-        VALUES ('net1_geo_dictionary', 'location_type'), ('mart', 'ad_network'), ('mart', 'geo_granularity')
+        VALUES ('net1_geo_dictionary', 'location_type'), ('mart', 'ad_network'),
+            ('mart', 'geo_granularity')
     ) declared(model, column_name)
     LEFT JOIN check_accepted_values USING (model, column_name) GROUP BY 1
     UNION ALL SELECT 'net1_geo_dictionary.unique.location_id', count(*) FROM check_unique_location

@@ -3,7 +3,8 @@ SELECT model, column_name, value, count(*) AS record_count
 FROM (
     SELECT 'net1_geo_dictionary', 'location_type', location_type FROM net1_geo_dictionary
     WHERE location_type NOT IN (
-        'Country', 'State', 'City', 'District', 'Postal Code', 'Union Territory', 'Province', 'Region'
+        'Country', 'State', 'City', 'District', 'Postal Code', 'Union Territory', 'Province',
+        'Region'
     )
     UNION ALL
     SELECT 'mart', 'ad_network', ad_network FROM ad_mart_build

@@ -2,7 +2,8 @@
 FROM (
     SELECT unnest([
         if(date IS NULL, 'date', NULL), if(ad_network IS NULL, 'ad_network', NULL),
-        if(campaign_id IS NULL, 'campaign_id', NULL), if(country_code IS NULL, 'country_code', NULL),
+        if(campaign_id IS NULL, 'campaign_id', NULL),
+        if(country_code IS NULL, 'country_code', NULL),
         if(spend IS NULL, 'spend', NULL), if(impressions IS NULL, 'impressions', NULL),
         if(clicks IS NULL, 'clicks', NULL)
     ]) AS column_name, date, ad_network, campaign_id, country_code, spend, impressions, clicks

@@ -17,7 +17,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with the recommended settings; sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("adcadence").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

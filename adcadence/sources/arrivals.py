@@ -30,9 +30,8 @@ class Arrivals:
         cls, bounds: Mapping[str, str] | None, tables: Tables, stamp: str, until: datetime | None
     ) -> Self:
         """Go on from an earlier run's ``bounds`` to just before ``until``, or to the last row."""
-        start = {
-            name: datetime.fromisoformat(bounds[name]) if bounds else datetime.min for name in tables
-        }
+        earlier = {name: datetime.fromisoformat(bound) for name, bound in (bounds or {}).items()}
+        start = {name: earlier.get(name, datetime.min) for name in tables}
         target = dict.fromkeys(tables, until) if until else _beyond_last_stamp(tables, stamp)
         end = {name: max(start[name], target.get(name, datetime.min)) for name in tables}
         seen = {name: tables[name].where(F.col(stamp) < instant(end[name])) for name in tables}

@@ -1,7 +1,7 @@
 """A landing folder of delivered CSV files, read into the shape of the ``feed_files`` table."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcadence.functions.names import blank_to_null
@@ -41,7 +41,7 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     paths = files.inputFiles()
     if not paths:
         raise FileNotFoundError(f"{folder} holds no CSV files")
-    # Spark lists files of no bytes but doesn't scan them. They are deliveries to refuse all the same.
+    # Spark lists files of no bytes but doesn't scan them. They must be refused all the same.
     listed = spark.createDataFrame(pa.table({"path": paths}))
     empty = listed.subtract(files.select(F.input_file_name())).withColumns(
         {"modificationTime": F.current_timestamp(), "content": F.lit(b"")}
@@ -56,13 +56,16 @@ def stream_feed_folder(spark: SparkSession, folder: str, **options: str) -> Data
 
 
 def _as_feed_files(files: DataFrame) -> DataFrame:
-    steps = F.split("path", "/")
-    file_name, folder_name = F.element_at(steps, -1), F.element_at(steps, -2)
-    named = [blank_to_null(F.regexp_extract(name, _FEED_IN_NAME, 1)) for name in (file_name, folder_name)]
+    file_name, folder_name = (F.element_at(F.split("path", "/"), step) for step in (-1, -2))
+    feed = F.coalesce(_feed_in(file_name), _feed_in(folder_name), F.lit(UNKNOWN_FEED))
     return files.select(
         F.xxhash64("path").alias("file_id"),
-        F.coalesce(F.concat(F.lit("net"), F.coalesce(*named)), F.lit(UNKNOWN_FEED)).alias("feed"),
+        feed.alias("feed"),
         file_name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.col("content").cast("string"),
     )
+
+
+def _feed_in(name: Column) -> Column:
+    return F.concat(F.lit("net"), blank_to_null(F.regexp_extract(name, _FEED_IN_NAME, 1)))

@@ -1,8 +1,8 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half written.
 
 Spark's overwrite mode deletes a table before it writes the new one, and plain Parquet has no
-``MERGE``. So every write here goes to a new folder, a *part*, and takes effect when a small numbered
-*commit* file names it::
+``MERGE``. So every write here goes to a new folder, a *part*, and takes effect when a small
+numbered *commit* file names it::
 
     <table>/commits/0000000002.json
     <table>/parts/_part=0000000001-<id>/...
@@ -126,7 +126,7 @@ class StoredTable:
         progress: Progress | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Replace the contents and return them. ``verify`` sees them first and may raise to veto."""
+        """Replace the rows and return them. ``verify`` sees them first and may raise to veto."""
         version = self.version + 1
         part = self._write_part(rows, version, self.layout)
         commit = Commit(version, dict(rows.dtypes), self.layout, [part], [], progress or {})
@@ -156,7 +156,8 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the table as one part. This happens by itself once it has ``MAX_PARTS``."""
         commit = self._commit()
-        StoredTable(self.spark, self.path, commit.layout).replace(self._rows(commit), commit.progress)
+        same_layout = StoredTable(self.spark, self.path, commit.layout)
+        same_layout.replace(self._rows(commit), commit.progress)
 
     def _extend(
         self, rows: DataFrame, remove: DataFrame | None, progress: Progress | None, supersedes: bool
@@ -172,14 +173,17 @@ class StoredTable:
             rows = stack([rows, remove.select(*last.layout.key, F.lit(True).alias("_removed"))])
         version = last.version + 1
         part = self._write_part(rows, version, last.layout)
+        parts = [*last.parts, part]
         upserts = [*last.upserts, part] if supersedes else last.upserts
         progress = last.progress if progress is None else progress
-        self._publish(Commit(version, last.columns, last.layout, [*last.parts, part], upserts, progress))
+        self._publish(Commit(version, last.columns, last.layout, parts, upserts, progress))
 
     def _write_part(self, rows: DataFrame, version: int, layout: Layout) -> str:
         part = f"{version:010d}-{uuid4().hex[:12]}"
-        writer = _arranged(rows, layout).write.partitionBy("_period") if layout.dated_by else rows.write
-        writer.parquet(self._part_path(part))
+        if layout.dated_by:
+            _arranged(rows, layout).write.partitionBy("_period").parquet(self._part_path(part))
+        else:
+            rows.write.parquet(self._part_path(part))
         return part
 
     def _rows(self, commit: Commit, days: Column | None = None) -> DataFrame:

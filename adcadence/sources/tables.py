@@ -53,7 +53,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     text = spark.read.csv(path, ", ".join(f"{column} string" for column in columns), **_STRICT_CSV)
     typed = [_parsed_or_error(column, data_type) for column, data_type in columns.items()]
     if LOADED_AT in COLUMNS[name]:
-        typed.append(F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(LOADED_AT))
+        modified = F.col("_metadata.file_modification_time")
+        typed.append(modified.cast("timestamp_ntz").alias(LOADED_AT))
     return text.select(*typed)
 
 

@@ -117,8 +117,9 @@ def batch_writer(
     def handle(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
         query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = MicroBatch(rows.persist(), number, query_id, Warehouse(session, warehouse.path))
         try:
-            process(MicroBatch(rows.persist(), number, query_id, Warehouse(session, warehouse.path)))
+            process(batch)
         finally:
             rows.unpersist()
 
@@ -129,7 +130,8 @@ def run_batches(
     stream: DataFrame, process: Callable[[MicroBatch], None], warehouse: Warehouse, pace: Pace
 ) -> None:
     """Process a stream batch by batch, with the checkpoint beside the tables."""
-    await_all([pace.start(batch_writer(stream, process, warehouse), f"{warehouse.path}/checkpoint")])
+    writer = batch_writer(stream, process, warehouse)
+    await_all([pace.start(writer, f"{warehouse.path}/checkpoint")])
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

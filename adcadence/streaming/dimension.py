@@ -52,6 +52,7 @@ def _update_summaries(batch: MicroBatch, events: DataFrame) -> DataFrame:
     openings = events.where(F.col("instrument") == COUNTED_INSTRUMENT).select("user_id", "event_id")
     new_openings = batch.append_unseen(batch.table("counted_challenges"), openings)
     source, play_order = F.col("source_table"), ("event_at", "event_id", "song_name")
+    counts = F.isnotnull("event_id").cast("bigint")
     contributions = [
         events.select(
             "user_id",
@@ -59,7 +60,7 @@ def _update_summaries(batch: MicroBatch, events: DataFrame) -> DataFrame:
             F.when(source == PLAYS, nulls_last(*play_order)).alias("first_play"),
             F.when(source == PLAYS, F.struct(*play_order)).alias("last_play"),
         ),
-        new_openings.select("user_id", F.isnotnull("event_id").cast("bigint").alias("challenge_times")),
+        new_openings.select("user_id", counts.alias("challenge_times")),
     ]
     table = batch.table("user_summaries", _PER_USER)
     if table.exists:

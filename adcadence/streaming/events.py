@@ -1,11 +1,11 @@
 """Streams of app events. Except for ``log_plays``, batches are in the shape of ``stack_events``."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.functions.times import MICROSECOND, hour_start, time_slot
+from adcadence.functions.times import MICROSECOND, day_of, hour_start, time_slot
 from adcadence.operators.frames import lookup, stack
 from adcadence.plans.activity.attribution import REACH_MICROS, closest_openings
 from adcadence.plans.activity.events import OPENING, PLAY
@@ -49,16 +49,16 @@ def update_matches(batch: MicroBatch, events: DataFrame) -> StoredTable:
 
     own_slot = time_slot("event_at", _MATCH_SLOT)
     reached_slot = time_slot(F.col("event_at") + F.lit(REACH_MICROS * MICROSECOND), _MATCH_SLOT)
-    affected = fresh.select("user_id", F.explode(F.sequence(own_slot, reached_slot)).alias("slot"))
-    needed = fresh.select("user_id", F.explode(F.sequence(own_slot - 1, reached_slot)).alias("slot"))
     nearby = log.read_days(days_of(fresh, "event_at", 2 * _MATCH_SLOT)).withColumn("slot", own_slot)
 
-    def side(table: str, name: str, slots: DataFrame) -> DataFrame:
-        rows = batch.affected(nearby.where(F.col("source_table") == table), slots)
-        return rows.select("user_id", "event_id", name, "event_at")
+    def side(table: str, name: str, first_slot: Column) -> DataFrame:
+        slots = F.explode(F.sequence(first_slot, reached_slot)).alias("slot")
+        rows = nearby.where(F.col("source_table") == table)
+        affected = batch.affected(rows, fresh.select("user_id", slots))
+        return affected.select("user_id", "event_id", name, "event_at")
 
-    plays = side(PLAYS, "song_name", affected).toDF(*PLAY)
-    openings = side(CHALLENGES, "challenge_name", needed).toDF(*OPENING)
+    plays = side(PLAYS, "song_name", own_slot).toDF(*PLAY)
+    openings = side(CHALLENGES, "challenge_name", own_slot - 1).toDF(*OPENING)
     matches = batch.table(MATCHES_TABLE, Layout(key=PLAY))
     batch.upsert(matches, closest_openings(plays, openings))
     return matches
@@ -80,23 +80,12 @@ def update_hourly_counts(batch: MicroBatch) -> None:
 
 def update_sessions(batch: MicroBatch) -> None:
     """Add new events to the stored sessions, merging those that a late event bridges."""
-    events = _live_events(batch, need_user=True).select("source_table", "user_id", "event_id", "event_at")
+    identity = ("source_table", "user_id", "event_id", "event_at")
+    events = _live_events(batch, need_user=True).select(*identity)
     fresh = batch.append_unseen(_event_log(batch), events)
     table = batch.table(SESSIONS_TABLE, Layout(key=_SESSION_KEY, dated_by="session_end"))
     stretches = session_stretches(fresh)
-    (earliest,) = fresh.agg(F.min("event_at")).first()
-    if not earliest or not table.exists:
-        batch.upsert(table, merge_stretches(stretches))
-        return
-    gap = F.lit(SESSION_GAP)
-    spans = fresh.groupBy("user_id").agg(
-        (F.min("event_at") - gap).alias("earliest"), (F.max("event_at") + gap).alias("latest")
-    )
-    reopened = (
-        lookup(table.read_range((earliest - SESSION_GAP).date()), spans, ["user_id"], "inner")
-        .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
-        .drop("earliest", "latest")
-    )
+    reopened = _sessions_near(table, fresh) if table.exists else stretches.limit(0)
     batch.upsert(table, merge_stretches(stack([stretches, reopened])), remove=reopened)
 
 
@@ -136,6 +125,19 @@ def merge_stretches(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _sessions_near(table: StoredTable, events: DataFrame) -> DataFrame:
+    """Read the stored sessions that come within a gap of the span of their user's new events."""
+    earliest = F.min("event_at") - F.lit(SESSION_GAP)
+    latest = F.max("event_at") + F.lit(SESSION_GAP)
+    (first_day,) = events.agg(day_of(earliest)).first()
+    spans = events.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    return (
+        lookup(table.read_range(first_day or date.max), spans, ["user_id"], "inner")
+        .where("session_end >= earliest AND session_start <= latest")
+        .drop("earliest", "latest")
+    )
+
+
 def _event_log(batch: MicroBatch) -> StoredTable:
     return batch.table("event_log", Layout(dated_by="event_at"))
 

@@ -10,6 +10,7 @@ from adcadence.plans.feeds.loading import REFUSED_FILES_TABLE, raw_feeds, refuse
 from adcadence.plans.feeds.records import LOADED, file_verdicts, parse_files
 from adcadence.sources.concurrency import for_each_table
 from adcadence.sources.scratch import materialized
+from adcadence.sources.store import StoredTable
 from adcadence.streaming.batches import MicroBatch
 
 LEDGER_TABLE = "file_ledger"
@@ -24,19 +25,13 @@ def ingest_files(batch: MicroBatch) -> None:
     batch follows the same decisions.
     """
     ledger = batch.table(LEDGER_TABLE)
-    files = batch.rows.select("file_id", "feed", "file_name", F.sha2("content", 256).alias("digest"))
-    firsts = files.groupBy(*_DELIVERY).agg(F.min("file_id").alias("first_id"))
-    if ledger.exists:
-        firsts = not_matching(firsts, ledger.read().where("first_copy").select(*_DELIVERY))
-    is_first = F.col("file_id").eqNullSafe(F.col("first_id"))
-    copies = lookup(files, firsts, _DELIVERY).withColumn("first_copy", is_first).drop("first_id", "feed")
-
     with materialized(parse_files(batch.rows)) as records:
-        batch.append(ledger, file_verdicts(records).join(copies, "file_id"))
+        batch.append(ledger, file_verdicts(records).join(_copies(batch.rows, ledger), "file_id"))
         entries = ledger.last_written()
         batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(batch.rows, entries))
-        accepted = entries.where(F.col("first_copy") & (F.col("status") == LOADED)).select("file_id")
-        loadable = lookup(records.where(F.col("record_no") > 0), accepted, ["file_id"], "left_semi")
+        accepted = entries.where(F.col("first_copy") & (F.col("status") == LOADED))
+        data = records.where(F.col("record_no") > 0)
+        loadable = lookup(data, accepted.select("file_id"), ["file_id"], "left_semi")
         raw = raw_feeds(loadable)
         for_each_table(raw, lambda feed, rows: batch.append(batch.table(feed), rows))
 
@@ -53,3 +48,13 @@ def ingest_summary(ledger: DataFrame) -> DataFrame:
         sum_or_zero(F.when(loaded, F.col("loaded_rows"))).alias("loaded_rows"),
         F.sum(F.when(loaded, F.col("loaded_spend"))).cast(MONEY_TOTAL).alias("loaded_spend"),
     )
+
+
+def _copies(files: DataFrame, ledger: StoredTable) -> DataFrame:
+    """Tell for each file whether it is the ``first_copy`` of its feed and content ever seen."""
+    digests = files.withColumn("digest", F.sha2("content", 256)).drop("content")
+    firsts = digests.groupBy(*_DELIVERY).agg(F.min("file_id").alias("first_id"))
+    if ledger.exists:
+        firsts = not_matching(firsts, ledger.read().where("first_copy").select(*_DELIVERY))
+    is_first = F.col("file_id").eqNullSafe(F.col("first_id")).alias("first_copy")
+    return lookup(digests, firsts, _DELIVERY).select("file_id", "file_name", "digest", is_first)

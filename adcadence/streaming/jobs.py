@@ -44,11 +44,16 @@ def stream_feed_ingest(
 def stream_ad_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the reconciled mart current as state detail and restatements stream in."""
+    """Keep the reconciled mart current as state detail and restatements stream in.
+
+    The dictionary and the campaign updates are read once at the start. A later change to them shows
+    only in the rows that are revised afterwards.
+    """
     warehouse = Warehouse(spark, out_dir).within("stream_ad_mart")
     updates, dictionary = read_staged(spark, data_dir, CAMPAIGN_UPDATES, GEO_DICTIONARY).values()
     rows = stack_reports(stage(stream_tables(spark, data_dir, AD_REPORTS, pace)))
-    run_batches(rows, partial(reports.update_mart, updates=updates, dictionary=dictionary), warehouse, pace)
+    update = partial(reports.update_mart, updates=updates, dictionary=dictionary)
+    run_batches(rows, update, warehouse, pace)
     return warehouse.table(reports.MART_TABLE).read()
 
 
@@ -57,8 +62,8 @@ def stream_daily_spend(
 ) -> DataFrame:
     """Keep live daily totals per network, corrected whenever a figure is restated."""
     warehouse = Warehouse(spark, out_dir).within("stream_daily_spend")
-    rows = stack_reports(stage(stream_tables(spark, data_dir, [COUNTRY_REPORT, NETWORK2_REPORT], pace)))
-    run_batches(rows, reports.update_daily_spend, warehouse, pace)
+    streams = stream_tables(spark, data_dir, [COUNTRY_REPORT, NETWORK2_REPORT], pace)
+    run_batches(stack_reports(stage(streams)), reports.update_daily_spend, warehouse, pace)
     return warehouse.table(reports.DAILY_SPEND_TABLE).read()
 
 
@@ -77,7 +82,8 @@ def stream_play_dedup(
 ) -> DataFrame:
     """Turn the at-least-once stream of plays into a log that holds each play exactly once."""
     warehouse = Warehouse(spark, out_dir).within("stream_play_dedup")
-    run_batches(stream_tables(spark, data_dir, [PLAYS], pace)[PLAYS], events.log_plays, warehouse, pace)
+    plays = stream_tables(spark, data_dir, [PLAYS], pace)[PLAYS]
+    run_batches(plays, events.log_plays, warehouse, pace)
     return warehouse.table(events.PLAY_LOG_TABLE).read()
 
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from adcadence.functions.columns import any_null, any_of
+from adcadence.functions.columns import any_null, any_of, names_where
 from adcadence.functions.rates import ratio
 from adcadence.operators.frames import matching, stack
 from adcadence.plans.ads.mart import COUNTRY_DAY
@@ -55,7 +56,7 @@ def update_daily_spend(batch: MicroBatch) -> None:
 
 
 def route_by_quality(reports: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
-    """Stream rows to the Parquet folders ``clean`` and ``quarantine``, and count failures per day."""
+    """Stream rows to the Parquet folders ``clean`` and ``quarantine``; count failures per day."""
     checked = reports.withColumn("broken_rules", _broken_rules())
     is_bad = F.size("broken_rules") > 0
     counts = checked.groupBy("feed", F.col(LOADED_AT).cast("date").alias("load_day")).agg(
@@ -68,15 +69,18 @@ def route_by_quality(reports: DataFrame, warehouse: Warehouse, pace: Pace) -> No
     )
 
     def store_counts(batch: MicroBatch) -> None:
-        batch.upsert(batch.table(FAILURE_COUNTS_TABLE, Layout(key=("feed", "load_day"))), batch.rows)
+        table = batch.table(FAILURE_COUNTS_TABLE, Layout(key=("feed", "load_day")))
+        batch.upsert(table, batch.rows)
 
-    routes = {"clean": checked.where(~is_bad).drop("broken_rules"), "quarantine": checked.where(is_bad)}
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", f"{warehouse.path}/{name}")
-        for name, rows in routes.items()
+    def to_folder(name: str, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", f"{warehouse.path}/{name}")
+
+    sinks = {
+        "clean": to_folder("clean", checked.where(~is_bad).drop("broken_rules")),
+        "quarantine": to_folder("quarantine", checked.where(is_bad)),
+        "counts": batch_writer(counts, store_counts, warehouse).outputMode("update"),
     }
-    writers["counts"] = batch_writer(counts, store_counts, warehouse).outputMode("update")
-    await_all([pace.start(writer, f"{warehouse.path}/checkpoint/{name}") for name, writer in writers.items()])
+    await_all([pace.start(sinks[name], f"{warehouse.path}/checkpoint/{name}") for name in sinks])
 
 
 def _update_current(batch: MicroBatch) -> DataFrame:
@@ -86,7 +90,8 @@ def _update_current(batch: MicroBatch) -> DataFrame:
     contenders = batch.rows.where(~key_is_incomplete())
     days = days_of(contenders, "date")
     if table.exists:
-        contenders = stack([contenders, matching(table.read_days(days), contenders.select(*REPORT_KEY))])
+        holders = matching(table.read_days(days), contenders.select(*REPORT_KEY))
+        contenders = stack([contenders, holders])
     batch.upsert(table, latest_versions(contenders).drop("versions"))
     return table.read_days(days)
 
@@ -98,4 +103,4 @@ def _broken_rules() -> Column:
         "negative_metric": any_of(F.col(metric) < 0 for metric in METRICS),
         "excess_clicks": F.col("clicks") > F.col("impressions"),
     }
-    return F.array_compact(F.array(*(F.when(fails[rule], rule) for rule in _RULE_COUNTERS)))
+    return names_where(fails)

@@ -3,7 +3,8 @@ WITH practice AS (
     SELECT DISTINCT source_table, user_id, event_id, event_at
     FROM live_events WHERE source_table <> 'logins' AND user_id IS NOT NULL
 ), paused AS (
-    SELECT *, event_at > lag(event_at) OVER (PARTITION BY user_id ORDER BY event_at) + INTERVAL 30 MINUTE
+    SELECT *, event_at > lag(event_at) OVER (PARTITION BY user_id ORDER BY event_at)
+        + INTERVAL 30 MINUTE
         AS after_pause
     FROM practice
 ), numbered AS (

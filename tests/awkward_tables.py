@@ -14,6 +14,7 @@ STAMPS = [datetime(2024, 5, 30), datetime(2024, 6, 1), datetime(2024, 6, 24), da
 CODES = ["US", "US", "NA", "us", " US", "", "\u00e9"]
 NAMES = ["Alto", "alto", "Alto ", "", "\u00e9", "e\u0301", "\uffee", "\U0001f3b8", 'a,"b"\r\nc\\']
 SPENDS = ["0", "0.004", "-0.005", "1.005", "2.5", "12.34", "12.34", "-7", "100", "950.555"]
+RATES = ["0", "0.5", "1.234567", "-1"]
 COUNTS = [0, 1, 8, 50, 400, -5]
 CAMPAIGN_NAMES = [
     "ad_network_2_iOS_US_Teens_Broad",
@@ -45,7 +46,8 @@ GOOD_TEXT = {
     "date": ["2024-05-27", " 2024-05-28 ", "2024-02-29", ""],
     "string": [*NAMES, "NA", " ", "x_US_y", "Country", "\n\n", '"'],
 }
-BAD_TEXT = ["1e3", "+1", ".5", "5.", " ", "2023-02-29", "2024-1-01", "9" * 19 + ".5", "1\n", "\u0661"]
+BAD_NUMBERS = ["1e3", "+1", ".5", "5.", " ", "9" * 19 + ".5", "1\n", "\u0661"]
+BAD_TEXT = [*BAD_NUMBERS, "2023-02-29", "2024-1-01"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -68,7 +70,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return (row[-1] if plausible else MOMENTS[-1]) + random.choice(LAGS)
 
     campaigns, countries, states = [1, 1, 2, 3], [10, 10, 20, 99], [11, 12, 13, 98]
-    metrics = (SPENDS, COUNTS, COUNTS)
+    country_day, metrics = (DAYS, campaigns, countries), (SPENDS, COUNTS, COUNTS)
     users, ids = [1] * 8 + list(range(2, 16)), range(30)
     times = [moment + offset * TICK for moment in MOMENTS for offset in OFFSETS_US]
     kinds = ["Country", "Country", "State", "state", "Canton"]
@@ -77,12 +79,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         schemas.CAMPAIGN_UPDATES: draw(14, [1, 1, 2, 4, 5, 6], DAYS, NAMES, stamps=loaded),
         schemas.GEO_DICTIONARY: draw(10, [10, 11, 12, 13, 20], CODES, [*NAMES, "NO_STATE"], kinds),
         schemas.COUNTRY_REPORT: [
-            *draw(200, DAYS, campaigns, countries, *metrics, stamps=loaded),
+            *draw(200, *country_day, *metrics, stamps=loaded),
             (None, 7, 10, 1, 1, 1, STAMPS[0]),
         ],
-        schemas.STATE_REPORT: draw(200, DAYS, campaigns, countries, states, *metrics, stamps=loaded),
+        schemas.STATE_REPORT: draw(200, *country_day, states, *metrics, stamps=loaded),
         schemas.NETWORK2_REPORT: draw(90, campaigns, CAMPAIGN_NAMES, DAYS, *metrics, stamps=loaded),
-        schemas.FX_RATES: draw(30, DAYS[2:8], CODES, ["AAA", "BBB"], ["0", "0.5", "1.234567", "-1"]),
+        schemas.FX_RATES: draw(30, DAYS[2:8], CODES, ["AAA", "BBB"], RATES),
         schemas.LOGINS: draw(40, users[:-2], CODES, times[::9], stamps=received),
         schemas.PLAYS: draw(320, ids, users, NAMES, times, stamps=received),
         schemas.CHALLENGES: draw(240, ids, users, NAMES, instruments, times, stamps=received),
@@ -103,10 +105,9 @@ def _feed_files(random: Random) -> list[tuple]:
 def _csv_text(random: Random, feed: str) -> str:
     kinds = schemas.delivered_columns(feed)
     header = random.sample(list(kinds), len(kinds))
-    records = [
-        [random.choice(BAD_TEXT if random.random() < 0.02 else GOOD_TEXT[kinds[name]]) for name in header]
-        for _ in range(random.randrange(6))
-    ]
+
+    def value(name):
+        return random.choice(BAD_TEXT if random.random() < 0.02 else GOOD_TEXT[kinds[name]])
 
     def field(text):
         needs_quotes = any(char in text for char in ',"\r\n') or random.random() < 0.2
@@ -115,6 +116,7 @@ def _csv_text(random: Random, feed: str) -> str:
     def damaged(line):
         return random.choice([line + ",", line + '"', '"' + line, line.rpartition(",")[0]])
 
+    records = [list(map(value, header)) for _ in range(random.randrange(6))]
     lines = [",".join(map(field, record)) for record in [header, *records]]
     lines = [damaged(line) if random.random() < 0.07 else line for line in lines]
     ending = random.choice(["\n", "\r\n", "\n\r\n"])

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from adcadence.session import build_session
+from adcadence.sources.scratch import CHECKPOINT_SETTING
 from adcadence.sources.store import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
@@ -21,6 +22,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

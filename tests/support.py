@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -64,10 +63,8 @@ def sql_result(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return database(data_dir).sql(plain_sql.standalone(statement))
 
 
-def query(data_dir: str, sql: str) -> list[tuple]:
-    """Run SQL over a data folder; ``{name}`` stands for one of the library's statements."""
-    sql = re.sub(r"\{(\w+)}", lambda name: f"({plain_sql.standalone(name[1])})", sql)
-    return database(data_dir).sql(sql).fetchall()
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    return sql_result(data_dir, statement).fetchall()
 
 
 def rows_of(frame, *columns: str) -> list[tuple]:

@@ -1,5 +1,6 @@
 """The activity dimension on a case small enough to work out by hand, and its stored forms."""
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from adcadence.plans.activity.dimension import user_activity
 from adcadence.sources.schemas import CHALLENGES, EVENT_TABLES, LOGINS, PLAYS
 from adcadence.sources.store import SchemaChanged
 from adcadence.sources.tables import read_tables
-from tests.support import assert_same_rows, at, rows_of, sql_result, write_tables
+from tests.support import assert_same_rows, at, rows_of, sql_rows, write_tables
 
 ON_TIME, LATE = at("12:00"), at("12:00", "2024-06-20")
 CUTOFF = datetime(2024, 6, 1)
@@ -130,11 +131,14 @@ def test_the_layout_keeps_every_row_in_user_and_time_order(spark, awkward_dir, w
 
 
 def test_a_sample_holds_whole_histories_and_follows_its_seed(spark, sample_dir, warehouse):
-    chosen = {user for user, *_ in rows_of(jobs.user_event_sample(spark, sample_dir, warehouse.path))}
-    everybody = sql_result(sample_dir, "all_events").df()["user_id"].nunique()
+    counted = rows_of(jobs.user_event_sample(spark, sample_dir, warehouse.path))
+    chosen = {user for user, *_ in counted}
+    sizes = Counter(row[:2] for row in sql_rows(sample_dir, "all_events") if row[1] is not None)
+    assert all(row[1:] == tuple(sizes[table, row[0]] for table in EVENT_TABLES) for row in counted)
+    everybody = len({user for _, user in sizes})
     assert abs(len(chosen) - everybody / 10) <= 1.5 * everybody**0.5 + 1
 
-    whole = sql_result(sample_dir, "user_activity_build").fetchall()
+    whole = sql_rows(sample_dir, "user_activity_build")
     sampled = jobs.user_activity_build(spark, f"{warehouse.path}/sample")
     assert_same_rows(rows_of(sampled), [row for row in whole if row[0] in chosen])
     for seed, same in [(0, True), (1, False)]:

@@ -112,6 +112,12 @@ def test_network_performance_comes_in_order_of_spend(spark, data_dir):
     ]
 
 
+@pytest.mark.parametrize("job", ["campaign_leaders", "geo_coverage", "network_mean_ctr"])
+def test_reports_read_a_stored_mart_if_there_is_one(spark, awkward_dir, warehouse, job):
+    jobs.ad_mart_build(spark, awkward_dir, warehouse.path)
+    assert_matches_sql(getattr(jobs, job)(spark, warehouse.path), awkward_dir, job)
+
+
 def test_the_suite_runs_every_check_and_names_the_failed_ones(spark, data_dir):
     results = ad_quality_suite(spark, data_dir).collect()
     assert len(results) == 38
@@ -133,7 +139,8 @@ def test_leaders_must_exceed_both_thresholds(spark, tmp_path):
         (2, "at the click limit", DAY, "100.01", 100, 50, LOADED),
         (3, "above both", DAY, "100.01", 100, 51, LOADED),
     ]
-    leaders = jobs.campaign_leaders(spark, write_tables(tmp_path, {schemas.NETWORK2_REPORT: report}))
+    folder = write_tables(tmp_path, {schemas.NETWORK2_REPORT: report})
+    leaders = jobs.campaign_leaders(spark, folder)
     expected = [("Top by Spend", 2), ("Top by Spend", 3), ("Top by CTR", 3)]
     assert leaders.select("category", "campaign_id").collect() == expected
 

@@ -5,11 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from adcadence.catalog import JOBS
 from adcadence.operators.sketches import frequent_values, trailing_distinct
-from tests.support import query, rows_of
+from tests.support import rows_of, sql_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -27,72 +26,44 @@ def assert_near_quantiles(estimates, quantiles, values):
 
 
 def test_active_users(spark, data_dir):
-    exact = query(
-        data_dir,
-        """WITH visits AS (
-            SELECT DISTINCT event_at::DATE AS day, user_id FROM {all_events} WHERE user_id IS NOT NULL
-        )
-        SELECT today, [count(DISTINCT user_id) FILTER (day = today),
-            count(DISTINCT user_id) FILTER (today - day < 7), count(DISTINCT user_id)]
-        FROM (SELECT DISTINCT day AS today FROM visits) JOIN visits ON today - day BETWEEN 0 AND 27
-        GROUP BY 1 ORDER BY 1""",
-    )
+    exact = sql_rows(data_dir, "exact_active_users")
     estimated = rows_of(JOBS["approx_active_users"](spark, data_dir))
-    assert [row[0] for row in estimated] == [day for day, _ in exact]
-    for (_, *estimates), (_, counts) in zip(estimated, exact):
-        assert estimates == pytest.approx(counts, rel=0.05, abs=2)
-
-
-def test_cpc_quantiles(spark, data_dir):
-    exact = query(
-        data_dir,
-        """SELECT ad_network, country_code, list(cpc ORDER BY cpc) FROM {ad_mart_reconciled}
-        WHERE clicks > 0 AND spend >= 0 GROUP BY ALL ORDER BY 1, 2""",
-    )
-    estimated = rows_of(JOBS["approx_cpc_quantiles"](spark, data_dir))
-    assert [row[:3] for row in estimated] == [(*group, len(values)) for *group, values in exact]
-    for row, (*_, values) in zip(estimated, exact):
-        assert_near_quantiles(row[3:], [0.1, 0.5, 0.9, 0.99], values)
-
-
-def test_delay_from_challenge_to_play(spark, data_dir):
-    exact = query(
-        data_dir,
-        """SELECT instrument, count(*), list(delay ORDER BY delay) FILTER (delay IS NOT NULL)
-        FROM (
-            SELECT DISTINCT user_id, event_id, instrument, event_happened_at, (
-                SELECT epoch_us(min(p.event_happened_at)) - epoch_us(c.event_happened_at)
-                FROM song_played p
-                WHERE p.user_id = c.user_id AND p.event_happened_at > c.event_happened_at
-            ) / 1000 AS delay
-            FROM challenge_opened c WHERE user_id IS NOT NULL AND event_happened_at IS NOT NULL
-        ) GROUP BY 1 ORDER BY 1""",
-    )
-    estimated = rows_of(JOBS["approx_challenge_to_play_delay"](spark, data_dir))
-    assert [row[:3] for row in estimated] == [(*group, len(delays or [])) for *group, delays in exact]
-    for row, (*_, delays) in zip(estimated, exact):
-        if delays:
-            assert_near_quantiles(row[3:], [0.25, 0.5, 0.75, 0.95], delays)
+    for (day, *estimates), (exact_day, *counts) in zip(estimated, exact, strict=True):
+        assert day == exact_day and estimates == pytest.approx(counts, rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize(
+    "job, statement, percentiles",
+    [
+        ("approx_cpc_quantiles", "exact_cpc_values", [10, 50, 90, 99]),
+        ("approx_challenge_to_play_delay", "exact_challenge_to_play_delays", [25, 50, 75, 95]),
+    ],
+)
+def test_percentiles_are_within_one_percent_in_rank(spark, data_dir, job, statement, percentiles):
+    estimated = rows_of(JOBS[job](spark, data_dir))
+    for row, (*group, values) in zip(estimated, sql_rows(data_dir, statement), strict=True):
+        assert list(row[:3]) == group
+        if values:
+            assert_near_quantiles(row[3:], [percentile / 100 for percentile in percentiles], values)
         else:
             assert row[3:] == (None,) * 4
 
 
 def test_heavy_hitters(spark, data_dir):
-    found = JOBS["approx_heavy_hitters"](spark, data_dir).collect()
-    for kind, column in [("user", "user_id"), ("song", "song_name")]:
-        exact = dict(query(data_dir, f"SELECT {column}, count(*) FROM song_played GROUP BY 1"))
-        tenth_percent = sum(exact.values()) / 1000
-        estimates = {row[column]: row.estimated_plays for row in found if row.kind == kind}
-        required = {value for value, count in exact.items() if count >= 2 * tenth_percent}
-        allowed = {value for value, count in exact.items() if count >= tenth_percent}
-        assert required - {None} <= set(estimates) <= allowed - {None}
-        assert all(abs(count - exact[value]) <= tenth_percent for value, count in estimates.items())
+    counts = sql_rows(data_dir, "exact_play_counts")
+    tenth_percent = sum(plays for kind, *_, plays in counts if kind == "user") / 1000
+    exact = {row[:3]: row[3] for row in counts if row[1:3] != (None, None)}
+    found = {row[:3]: row[3] for row in rows_of(JOBS["approx_heavy_hitters"](spark, data_dir))}
+    required = {item for item, plays in exact.items() if plays >= 2 * tenth_percent}
+    allowed = {item for item, plays in exact.items() if plays >= tenth_percent}
+    assert required <= set(found) <= allowed
+    assert all(abs(plays - exact[item]) <= tenth_percent for item, plays in found.items())
 
 
 def test_sketches_hold_beyond_the_sizes_that_they_count_exactly(spark):
-    rows = spark.range(1_000_000).select(
-        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 2).cast("int")).alias("day"),
-        F.when(F.col("id") % 500 == 0, -1).when(F.col("id") % 1100 == 1, -2).otherwise(F.col("id")).alias("value"),
+    rows = spark.range(1_000_000).selectExpr(
+        "DATE '2024-01-01' + int(id % 2) AS day",
+        "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1100 = 1 THEN -2 ELSE id END AS value",
     )
     assert rows_of(frequent_values(rows, "value", 0.002)) == [(-1, pytest.approx(2000, abs=200))]
     distinct = [count for _, count in rows_of(trailing_distinct(rows, "day", "value", {"both": 2}))]
@@ -100,15 +71,7 @@ def test_sketches_hold_beyond_the_sizes_that_they_count_exactly(spark):
 
 
 def test_song_flow_rank(spark, data_dir):
-    steps = query(
-        data_dir,
-        """SELECT song_name, if(
-            event_happened_at <= lag(event_happened_at) OVER history + INTERVAL 30 MINUTE,
-            nullif(lag(song_name) OVER history, song_name), NULL)
-        FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM song_played)
-        WHERE user_id IS NOT NULL AND song_name IS NOT NULL AND event_happened_at IS NOT NULL
-        WINDOW history AS (PARTITION BY user_id ORDER BY event_happened_at, event_id, song_name)""",
-    )
+    steps = sql_rows(data_dir, "song_moves")
     songs = pd.Index(sorted({song for song, _ in steps}))
     moves = [step for step in steps if step[1] is not None]
     targets, sources = (songs.get_indexer([move[end] for move in moves]) for end in (0, 1))

@@ -84,8 +84,9 @@ def test_a_missing_folder_fails_the_command(spark, warehouse, capsys):
 
 
 def test_the_command_passes_options_and_writes_the_result(spark, awkward_dir, tmp_path):
-    assert main(["daily_trend", awkward_dir, "--count", "3", "--result", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    result = str(tmp_path / "out")
+    assert main(["daily_trend", awkward_dir, "--count", "3", "--result", result]) == 0
+    assert spark.read.parquet(result).count() == 3
 
 
 def test_a_file_sent_again_under_another_name_streams_in_once(spark, landing, warehouse, tmp_path):
@@ -101,7 +102,7 @@ def test_the_mart_builds_the_same_from_csv_folders(spark, awkward_dir, tmp_path)
     (tmp_path / "parquet").mkdir()
     for name, columns in schemas.COLUMNS.items():
         # CSV has no way to tell empty text from null.
-        fields = [f"nullif({c}, '') AS {c}" if kind == "string" else c for c, kind in columns.items()]
+        fields = [f"nullif({c}, '') AS {c}" if columns[c] == "string" else c for c in columns]
         rows = f"SELECT {', '.join(fields)} FROM {name}"
         tables.execute(f"COPY ({rows}) TO '{tmp_path}/parquet/{name}.parquet'")
         (tmp_path / name).mkdir()
@@ -112,7 +113,10 @@ def test_the_mart_builds_the_same_from_csv_folders(spark, awkward_dir, tmp_path)
 
 @pytest.mark.parametrize(
     "text, complaint",
-    [(HEADER + "1,x,2024-07,1,1,1\n", "not a valid date"), ("x" + HEADER + "1,x,,1,1,1\n", "header")],
+    [
+        (HEADER + "1,x,2024-07,1,1,1\n", "not a valid date"),
+        ("x" + HEADER + "1,x,,1,1,1\n", "header"),
+    ],
 )
 def test_a_malformed_export_fails_the_read(spark, tmp_path, text, complaint):
     (tmp_path / "net2_report.csv").write_text(text)

@@ -40,21 +40,24 @@ def test_times_are_floored_whatever_the_session_zone(spark):
     skipped_by_daylight_saving = datetime(2024, 3, 10, 2, 30, 0, 1_999)
     moments = [skipped_by_daylight_saving, datetime(1969, 12, 31, 23, 59, 59, 999_999)]
     rows = spark.createDataFrame(pa.table({"at": moments}), "at timestamp_ntz")
-    for moment, millis, hour in rows_of(rows, "at", times.epoch_millis("at"), times.hour_start("at")):
+    floored = rows_of(rows, "at", times.epoch_millis("at"), times.hour_start("at"))
+    for moment, millis, hour in floored:
         assert moment in moments
         assert millis == (moment - times.EPOCH) // timedelta(milliseconds=1)
         assert hour == moment.replace(minute=0, second=0, microsecond=0)
 
 
 def test_country_code_needs_an_underscore_on_both_sides(spark):
-    expected = {"a_US_CA_": "US", "a_US": "", "a_us_b": "", "_ÉS_": "", "_USA_NA_": "NA", None: None}
+    expected = {"a_US_CA_": "US", "_USA_NA_": "NA", None: None}
+    expected |= dict.fromkeys(["a_US", "a_us_b", "_\u00c9S_"], "")
     assert evaluate(spark, names.country_in_name("value"), expected) == list(expected.values())
 
 
 def test_counts_are_plain_numbers_that_fit(spark):
     expected = {"12.0": 12, " 8.5 ": 9, "-8.5": -9, "0.4" + "9" * 60: 0, str(2**63 - 1): 2**63 - 1}
-    expected |= dict.fromkeys([f"{2**63 - 1}.5", "1e3", "+1", ".5", "5.", "1\n", "\t1", " ", "", "1,000"])
-    assert evaluate(spark, csv_text.parse_value("value", "bigint"), expected) == list(expected.values())
+    malformed = [f"{2**63 - 1}.5", "1e3", "+1", ".5", "5.", "1\n", "\t1", " ", "", "1,000"]
+    parsed = evaluate(spark, csv_text.parse_value("value", "bigint"), [*expected, *malformed])
+    assert parsed == list(expected.values()) + [None] * len(malformed)
 
 
 def test_dates_are_real_and_written_in_full(spark):
@@ -76,7 +79,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, files):
         return text.getvalue()
 
     records = csv_text.split_records("value")
-    fields = F.when(F.forall(records, csv_text.is_well_quoted), F.transform(records, csv_text.split_fields))
+    well_quoted = F.forall(records, csv_text.is_well_quoted)
+    fields = F.when(well_quoted, F.transform(records, csv_text.split_fields))
     assert evaluate(spark, fields, list(map(written, files))) == files
 
 

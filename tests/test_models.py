@@ -10,7 +10,7 @@ from adcadence.catalog import JOBS
 from adcadence.plans.models import attribution_window
 from adcadence.plans.models.signup_response import signup_response
 from adcadence.sources import schemas
-from tests.support import assert_same_rows, database, query, rows_of
+from tests.support import assert_same_rows, database, rows_of, sql_rows
 
 MODELS = [name for name, job in JOBS.items() if ".models." in job.__module__]
 
@@ -41,39 +41,43 @@ def test_no_input_gives_no_rows(spark, empty_dir, job):
         ("attribution_window_model", {}, "challenge_probability", 0, 1),
     ],
 )
-def test_awkward_input_gives_predictions_in_range(spark, awkward_dir, job, options, column, low, high):
+def test_awkward_input_gives_predictions_in_range(
+    spark, awkward_dir, job, options, column, low, high
+):
     predictions = rows_of(JOBS[job](spark, awkward_dir, **options), column)
     assert predictions and all(low <= value <= high for (value,) in predictions)
 
 
 def test_click_rates_beat_the_overall_rate(spark, sample_dir, tmp_path):
-    usable = """FROM {ad_reports_current}
-        WHERE feed = 'net1_country_report' AND impressions > 0 AND clicks BETWEEN 0 AND impressions"""
-    [(overall,)] = query(sample_dir, f"SELECT 100 * sum(clicks) / sum(impressions) {usable} AND date < '2024-06-17'")
-    recent = f"SELECT date, campaign_id, country_id, impressions, clicks {usable} AND date >= '2024-06-17'"
+    usable = sql_rows(sample_dir, "rateable_report_rows")
+    past = [row for row in usable if row[0] < date(2024, 6, 17)]
+    overall = 100 * sum(row[4] for row in past) / sum(row[3] for row in past)
     scored = rows_of(JOBS["click_rate_model"](spark, sample_dir))
-    assert_same_rows([row[:5] for row in scored], query(sample_dir, recent))
+    assert_same_rows([row[:5] for row in scored], set(usable) - set(past))
     impressions, clicks, expected = np.array([row[3:] for row in scored]).T
 
     def error(prediction):
         return np.average((100 * clicks / impressions - prediction) ** 2, weights=impressions)
 
     assert error(expected) < 0.6 * error(overall)
-    unclicked = "SELECT * REPLACE (if(date >= '2024-06-17', 0, clicks) AS clicks) FROM net1_country_report"
-    blind = JOBS["click_rate_model"](spark, altered_copy(sample_dir, tmp_path, net1_country_report=unclicked))
+    unclicked = """SELECT * REPLACE (if(date >= '2024-06-17', 0, clicks) AS clicks)
+        FROM net1_country_report"""
+    altered = altered_copy(sample_dir, tmp_path, net1_country_report=unclicked)
+    blind = JOBS["click_rate_model"](spark, altered)
     assert {(*row[:3], row[5]) for row in scored} <= {(*row[:3], row[5]) for row in rows_of(blind)}
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
-    totals = "SELECT (ad_network, country_code, date), sum(spend) FROM {ad_mart_reconciled} GROUP BY 1"
-    spend = {key: total or 0 for key, total in query(sample_dir, totals) if key[1] is not None}
+    spend = {row[:3]: row[3] for row in sql_rows(sample_dir, "daily_market_spend")}
     forecast = rows_of(JOBS["spend_forecast"](spark, sample_dir))
     start = date(2024, 6, 24)
-    wanted = {(*key[:2], start + timedelta(day)) for key in spend if key[2] < start for day in range(7)}
+    markets = {key[:2] for key in spend if key[2] < start}
+    wanted = [(*market, start + timedelta(day)) for market in markets for day in range(7)]
     assert_same_rows([row[:4] for row in forecast], [(*key, spend.get(key, 0)) for key in wanted])
 
     error = sum(abs(float(actual) - predicted) for *_, actual, predicted in forecast)
-    naive = sum(abs(actual - spend.get((*series, day - timedelta(7)), 0)) for *series, day, actual, _ in forecast)
+    last_week = [spend.get((*row[:2], row[2] - timedelta(7)), 0) for row in forecast]
+    naive = sum(abs(row[3] - earlier) for row, earlier in zip(forecast, last_week))
     assert error < 0.8 * float(naive)
     negated = "SELECT * REPLACE (if(date >= '2024-06-24', -spend, spend) AS spend) FROM net2_report"
     blind = JOBS["spend_forecast"](spark, altered_copy(sample_dir, tmp_path, net2_report=negated))
@@ -81,32 +85,24 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, tmp_path):
 
 
 def test_return_probabilities_rank_users_and_are_calibrated(spark, sample_dir, tmp_path):
-    outcomes = """SELECT user_id, first_login, EXISTS (
-            FROM song_played p WHERE p.user_id = u.user_id
-            AND event_happened_at >= first_login + INTERVAL 7 DAY
-            AND event_happened_at < first_login + INTERVAL 28 DAY
-        ) FROM {first_login} u WHERE first_login >= '2024-04-01' AND first_login < '2024-06-03'"""
     scored = rows_of(JOBS["user_return_model"](spark, sample_dir))
-    assert_same_rows([row[:3] for row in scored], query(sample_dir, outcomes))
+    assert_same_rows([row[:3] for row in scored], sql_rows(sample_dir, "return_outcomes"))
     came_back, chance = np.array([row[2] for row in scored]), np.array([row[3] for row in scored])
     assert (chance[came_back, None] > chance[~came_back]).mean() >= 0.7
     assert abs(chance.mean() - came_back.mean()) <= 0.1
 
     first_weeks_only = """FROM song_played p WHERE NOT EXISTS (
         SELECT 1 FROM logins WHERE user_id = p.user_id
-        HAVING min(login_at) >= '2024-04-01' AND p.event_happened_at >= min(login_at) + INTERVAL 7 DAY)"""
+        HAVING min(login_at) >= '2024-04-01'
+            AND p.event_happened_at >= min(login_at) + INTERVAL 7 DAY)"""
     twice = "FROM logins UNION ALL FROM logins"
     blind = altered_copy(sample_dir, tmp_path, song_played=first_weeks_only, logins=twice)
     assert [row[3] for row in rows_of(JOBS["user_return_model"](spark, blind))] == list(chance)
 
 
 def test_segments_are_tight_and_repeatable(spark, sample_dir, tmp_path):
-    profiles = """SELECT user_id, count(DISTINCT event_id) FILTER (source_table = 'song_played'),
-            count(DISTINCT event_id) FILTER (source_table = 'challenge_opened'),
-            count(DISTINCT song_name), count(DISTINCT event_at::DATE)
-        FROM {all_events} SEMI JOIN logins USING (user_id) GROUP BY 1"""
     users = rows_of(JOBS["user_segments"](spark, sample_dir))
-    assert_same_rows([row[:5] for row in users], query(sample_dir, profiles))
+    assert_same_rows([row[:5] for row in users], sql_rows(sample_dir, "practice_profiles"))
     points, segment = np.log1p([row[1:5] for row in users]), np.array([row[5] for row in users])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[segment == number].mean(axis=0) for number in range(4)])
@@ -118,22 +114,20 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("folder, least_lift", [("sample_dir", 2), ("awkward_dir", 1)])
 def test_recommendations_are_new_and_beat_popularity(spark, request, folder, least_lift):
     data_dir = request.getfixturevalue(folder)
-    played = """SELECT user_id, list(DISTINCT song_name) FROM song_played
-        WHERE user_id IS NOT NULL AND song_name IS NOT NULL AND event_happened_at %s '2024-06-01' GROUP BY 1"""
-    history, later = ({user: set(songs) for user, songs in query(data_dir, played % side)} for side in ("<", ">="))
-    players = pd.Series([song for songs in history.values() for song in songs]).value_counts()
+    repertoires = sql_rows(data_dir, "repertoires")
+    players = pd.Series([song for _, known, _ in repertoires for song in known]).value_counts()
     popular = sorted(players.index, key=lambda song: (-players[song], song))
     suggested = JOBS["song_recommendations"](spark, data_dir).toPandas().sort_values("position")
 
     popular_hits = 0
-    for user, known in history.items():
+    for user, known, later in repertoires:
         unplayed = [song for song in popular if song not in known]
         own = suggested[suggested.user_id == user]
         assert list(own.position) == list(range(1, min(10, len(unplayed)) + 1))
         assert own.song_name.is_unique and set(own.song_name) <= set(unplayed)
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
-        assert list(own.played_later) == [song in later.get(user, ()) for song in own.song_name]
-        popular_hits += len(later.get(user, set()) & set(unplayed[:10]))
+        assert list(own.played_later) == [song in later for song in own.song_name]
+        popular_hits += len(set(later) & set(unplayed[:10]))
     assert suggested.played_later.sum() >= least_lift * popular_hits
 
 
@@ -147,11 +141,11 @@ def test_a_planted_signup_response_is_recovered(spark):
             spend = random.integers(0, 20, len(days)) ** 2
             expected += effect * np.convolve(spend, 0.4 * 0.6 ** np.arange(28))[: len(days)] ** 0.5
             ads += [(day.date(), network, country, int(amount)) for day, amount in zip(days, spend)]
-        signups += [(day.date(), f" {country.lower()}") for day in days.repeat(expected.round().astype(int))]
-    fits = signup_response(
-        spark.createDataFrame(ads, "date date, ad_network string, country_code string, spend bigint"),
-        spark.createDataFrame(signups, "first_login date, country string"),
-    ).toPandas().sort_values(["country_code", "ad_network"])
+        signup_days = days.repeat(expected.round().astype(int))
+        signups += [(day.date(), f" {country.lower()}") for day in signup_days]
+    mart = spark.createDataFrame(ads, ["date", "ad_network", "country_code", "spend"])
+    users = spark.createDataFrame(signups, ["first_login", "country"])
+    fits = signup_response(mart, users).toPandas().sort_values(["country_code", "ad_network"])
     assert set(zip(fits.carry_over, fits.elasticity)) == {(0.6, 0.5)}
     assert list(fits.effect) == pytest.approx([3, 1, 0, 2], abs=0.05)
     assert list(fits.suggested_spend_share) == pytest.approx([0.9, 0.1, 0, 1], abs=0.02)
@@ -161,10 +155,12 @@ def test_a_planted_signup_response_is_recovered(spark):
 def test_a_planted_gap_mixture_is_told_apart_better_than_by_two_seconds():
     random = np.random.default_rng(0)
     prompted = random.random(40_000) < 0.2
-    gaps = np.where(prompted, random.lognormal(np.log(2_500), 0.7, 40_000), random.exponential(400_000, 40_000))
+    reactions = random.lognormal(np.log(2_500), 0.7, 40_000)
+    gaps = np.where(prompted, reactions, random.exponential(400_000, 40_000))
     bins = (np.log2(gaps + 1) * attribution_window.BINS_PER_DOUBLING).astype(int)
     learned, held_out = slice(0, 20_000), slice(20_000, None)
-    share = attribution_window.prompt_share(np.bincount(bins[learned], minlength=attribution_window.BINS))
+    histogram = np.bincount(bins[learned], minlength=attribution_window.BINS)
+    share = attribution_window.prompt_share(histogram)
     mistakes = ((share[bins] > 0.5) != prompted)[held_out].mean()
     assert mistakes < 0.25 * ((gaps <= 2_000) != prompted)[held_out].mean()
     assert share[bins[held_out]].mean() == pytest.approx(0.2, abs=0.02)
@@ -172,9 +168,7 @@ def test_a_planted_gap_mixture_is_told_apart_better_than_by_two_seconds():
 
 def test_every_play_is_scored_and_longer_gaps_never_score_higher(spark, sample_dir):
     scored = JOBS["attribution_window_model"](spark, sample_dir).toPandas().sort_values("gap_ms")
-    plays = """SELECT DISTINCT * EXCLUDE (received_at) FROM song_played
-        WHERE user_id IS NOT NULL AND event_happened_at IS NOT NULL"""
-    assert len(scored) == len(query(sample_dir, plays))
+    assert len(scored) == len(sql_rows(sample_dir, "distinct_timed_plays"))
     assert scored.challenge_probability.is_monotonic_decreasing
     assert scored[scored.within_two_seconds].challenge_probability.min() > 0.9
     assert scored[scored.gap_ms > 60_000].challenge_probability.max() < 0.01

@@ -19,7 +19,7 @@ WITHIN = 5
 def random_events(seed, count):
     random = Random(seed)
     keys, times = [1, 1, 1, 2, 3, None], [*range(-60, 60), None]
-    events = [(random.choice(keys), random.choice(times), random.choice("ab")) for _ in range(count)]
+    events = [tuple(map(random.choice, (keys, times, "ab"))) for _ in range(count)]
     return events + events[:10] + [(1, 7, None), (1, 7, "c"), (4, 0, None)]
 
 
@@ -71,10 +71,11 @@ def test_running_sums_carry_over_blocks(spark, width):
     marks = [(key, time, 1) for key, time, _ in LEFT if time is not None]
     rows = spark.createDataFrame(marks, "key bigint, time bigint, n bigint")
     block = floor_div("time", width) if width else None
-    expected = {
-        (key, time, marks.count((key, time, 1)), sum(k == key and t < time for k, t, _ in marks) or None)
-        for key, time, _ in marks
-    }
+
+    def earlier(key, time):
+        return sum(mark[0] == key and mark[1] < time for mark in marks) or None
+
+    expected = {(*mark[:2], marks.count(mark), earlier(*mark[:2])) for mark in marks}
     assert_same_rows(rows_of(running_before(rows, ["key"], "time", {"n": F.sum}, block)), expected)
 
 

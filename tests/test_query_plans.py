@@ -32,12 +32,13 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def test_no_cross_join_forced_broadcast_or_python_step(spark, awkward_dir, job):
     with spark_settings(spark, NO_BROADCASTS):
         plan = final_plan(JOBS[job](spark, awkward_dir))
-    assert not [step for step in ("CartesianProduct", "Broadcast", "Python", "InPandas") if step in plan]
+    for unwanted in ("CartesianProduct", "Broadcast", "Python", "InPandas"):
+        assert unwanted not in plan
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    hot_third = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(300_000, numPartitions=8).select(hot_third.alias("key"), F.xxhash64("id").alias("value"))
+    numbers = spark.range(300_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS value")
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -70,4 +71,5 @@ def test_many_counts_share_one_scan(spark, awkward_dir):
     assert final_plan(reports.completeness_profile(mart)).count("FileScan") == 1
     assert final_plan(reports.campaign_leaders(mart)).count("FileScan") == 1
     checks = not_null(STATE_REPORT, *COLUMNS[STATE_REPORT])
-    assert final_plan(run_checks(read_tables(spark, awkward_dir, [STATE_REPORT]), checks)).count("FileScan") == 1
+    results = run_checks(read_tables(spark, awkward_dir, [STATE_REPORT]), checks)
+    assert final_plan(results).count("FileScan") == 1

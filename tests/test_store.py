@@ -99,7 +99,8 @@ def test_reading_some_days_leaves_other_folders_unopened(spark, tmp_path, period
 
 
 def test_scratch_data_goes_under_the_checkpoint_setting(spark):
-    root = Path(urlparse(spark.conf.get(CHECKPOINT_SETTING)).path)
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = Path(urlparse(shared).path)
     assert all(file.is_relative_to(root) for file in local_files(materialize(spark.range(3))))
 
 

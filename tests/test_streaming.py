@@ -39,8 +39,12 @@ def stop_after_each_commit(patch):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_batches_and_stops_give_the_batch_result(spark, job, tmp_path, warehouse, monkeypatch):
-    tables = {name: Random(0).sample(rows, len(rows)) for name, rows in awkward_tables(seed=2).items()}
+def test_shuffled_batches_and_stops_give_the_batch_result(
+    spark, job, tmp_path, warehouse, monkeypatch
+):
+    tables = awkward_tables(seed=2)
+    for rows in tables.values():
+        Random(0).shuffle(rows)
     lookups = {name: tables[name] for name in (CAMPAIGN_UPDATES, GEO_DICTIONARY)}
 
     def deliver(third):
@@ -59,7 +63,9 @@ def test_shuffled_batches_and_stops_give_the_batch_result(spark, job, tmp_path,
     assert_matches_sql(result, write_tables(tmp_path / "whole", tables), job)
 
 
-def test_state_detail_removes_a_remainder_and_a_restatement_brings_it_back(spark, tmp_path, warehouse):
+def test_state_detail_removes_a_remainder_and_a_restatement_brings_it_back(
+    spark, tmp_path, warehouse
+):
     def mart_after(label, feed, row):
         landing = land_files(tmp_path / "landing", {feed: [("2024-01-01", 1, 10, *row)]}, label)
         return rows_of(jobs.stream_ad_mart(spark, landing, warehouse.path), "state_id", "spend")
@@ -84,7 +90,10 @@ def test_a_delayed_event_bridges_two_sessions(spark, tmp_path, warehouse):
 
 
 def test_report_rows_go_to_exactly_one_of_two_tables(spark, tmp_path, warehouse):
-    report = [("2024-01-01", 1, 10, "-0.004", 5, 5, at("04:00")), ("2024-01-01", 2, None, 1, -1, 0, at("04:00"))]
+    report = [
+        ("2024-01-01", 1, 10, "-0.004", 5, 5, at("04:00")),
+        ("2024-01-01", 2, None, 1, -1, 0, at("04:00")),
+    ]
     landing = land_files(tmp_path / "landing", {COUNTRY_REPORT: report}, "only")
     for _ in range(2):
         jobs.stream_report_quality(spark, landing, warehouse.path)
