@@ -11,8 +11,9 @@ from adcadence.functions.rates import ratio
 from adcadence.functions.times import day_of, week_start
 from adcadence.operators.frames import lookup, stack, top_per_group
 from adcadence.plans.activity.events import timed_plays
+from adcadence.sources.layout import Layout
 from adcadence.sources.scratch import materialized
-from adcadence.sources.store import Layout, StoredTable
+from adcadence.sources.store import StoredTable
 
 COHORT = ("cohort_week", "country")
 FUNNEL_LAYOUT = Layout(key=COHORT)

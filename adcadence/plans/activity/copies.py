@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from adcadence.functions.times import day_of
 from adcadence.plans.activity.events import stack_events
 from adcadence.sources.concurrency import for_each_table
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import CHALLENGES, EVENT_TIME, LOGINS, PLAYS, Tables
-from adcadence.sources.store import Layout, Warehouse
+from adcadence.sources.store import Warehouse
 
 _LOTS = 1_000_000
 

@@ -15,9 +15,10 @@ from adcadence.operators.frames import stack_labelled
 from adcadence.plans.activity.dimension import user_activity
 from adcadence.plans.activity.events import restrict_to_users, stack_events, users_of
 from adcadence.sources.arrivals import Arrivals
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import CHALLENGES, PLAYS, RECEIVED_AT, Tables
 from adcadence.sources.scratch import materialized
-from adcadence.sources.store import Layout, Progress, StoredTable
+from adcadence.sources.store import Progress, StoredTable
 
 DIMENSION_LAYOUT = Layout(key=("user_id",))
 
@@ -85,7 +86,7 @@ def _write_run(table: StoredTable, events: Tables, new: Tables | None, progress:
 
     if new is None:
         everybody = recomputed(events)
-        table.require_columns(everybody)
+        table.require_schema(everybody)
         table.replace(everybody, progress)
     else:
         with materialized(users_of(new)) as users:

@@ -10,6 +10,7 @@ from adcadence.plans.ads.mart import ad_mart
 from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2
 from adcadence.plans.ads.versions import network_of_feed, stack_reports
 from adcadence.sources.arrivals import Arrivals
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import (
     AD_REPORTS,
     CAMPAIGN_UPDATES,
@@ -19,7 +20,7 @@ from adcadence.sources.schemas import (
     Tables,
 )
 from adcadence.sources.scratch import materialized
-from adcadence.sources.store import Layout, StoredTable
+from adcadence.sources.store import StoredTable
 
 MART_LAYOUT = Layout(key=("ad_network", "date", "campaign_id"))
 
@@ -38,7 +39,7 @@ def refresh_mart(table: StoredTable, feeds: Tables, until: datetime | None = Non
 
     if progress["dictionary"] != before.get("dictionary"):
         mart = ad_mart({**loads.seen, **dictionary})
-        table.require_columns(mart)
+        table.require_schema(mart)
         table.replace(mart, progress)
     elif loads.advanced:
         with materialized(_affected_campaign_days(loads)) as affected:

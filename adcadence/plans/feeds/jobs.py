@@ -13,9 +13,10 @@ from adcadence.plans.ads.versions import REPORT_KEY, REPORT_VALUES, current_repo
 from adcadence.plans.feeds import loading
 from adcadence.plans.feeds.records import by_feed, list_faults, loadable_records, parse_files
 from adcadence.sources.deliveries import read_deliveries
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import AD_REPORTS, METRICS
 from adcadence.sources.scratch import materialize, materialized
-from adcadence.sources.store import Layout, Warehouse
+from adcadence.sources.store import Warehouse
 
 _STAGING_COLUMNS = (
     "file_id",

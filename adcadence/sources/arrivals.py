@@ -17,7 +17,8 @@ class Arrivals:
     """One run's view of append-only tables whose rows carry an arrival stamp.
 
     ``seen`` holds all rows up to this run's bounds and ``new`` those beyond the previous run's.
-    Each table has its own bound, so one that lags behind the others loses nothing.
+    Each table has its own bound, so one that lags behind the others loses nothing. Within a table,
+    rows must become visible in stamp order, those with one stamp together.
     """
 
     seen: Tables

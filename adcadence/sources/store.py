@@ -9,63 +9,47 @@ numbered *commit* file names it::
     <table>/parts/_part=0000000002-<id>/...
 
 A stopped job leaves at most an unnamed part behind. An upsert writes only the changed keys, and
-reading hides their older rows with one anti join. A table has one writer at a time.
+reading hides their older rows with one join. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import Any, Literal
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcadence.functions.times import day_of, week_start
-from adcadence.operators.frames import stack
+from adcadence.operators.frames import lookup, matching, stack
 from adcadence.sources.concurrency import for_each_table
+from adcadence.sources.layout import Layout
 from adcadence.sources.locations import Location
 from adcadence.sources.schemas import Tables
 from adcadence.sources.scratch import scratch_folder
 
 Progress = Mapping[str, Any]
+Narrowing = Callable[[DataFrame], DataFrame]
 
-MAX_PARTS = 64
+# This many parts that each hold the same number of writes are merged into one. Both the number of
+# parts and the number of times a row is rewritten then grow only with the logarithm of the writes.
+MERGE_AT = 8
 
 
 class SchemaChanged(ValueError):
     """The rows to merge in don't have the stored table's columns."""
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are keyed and laid out.
-
-    An upsert replaces all rows that share a ``key``. With ``dated_by``, a date or timestamp column,
-    rows go to one folder per ``period`` and are sorted by day and then ``sort_by``.
-    """
-
-    key: Sequence[str] = ()
-    dated_by: str | None = None
-    period: Literal["day", "week"] = "week"
-    sort_by: Sequence[str] = ()
-
-    def period_of(self, time: Column | str) -> Column:
-        """Give the first day of the period that a date or time falls in."""
-        return week_start(time) if self.period == "week" else day_of(time)
-
-
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``upserts`` are those of its parts that supersede older rows."""
+    """One version of a table. ``parts`` go from old to new, each with the writes it holds."""
 
     version: int
     columns: dict[str, str]
     layout: Layout
-    parts: list[str]
-    upserts: list[str]
-    progress: Progress
+    parts: dict[str, int] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
 
 
 class StoredTable:
@@ -97,28 +81,25 @@ class StoredTable:
         """Read the table as it is, or as it was at an earlier version."""
         return self._rows(self._commit(version))
 
-    def read_days(self, days: DataFrame) -> DataFrame:
-        """Read a dated table's rows on the days in a one-column frame, opening only their folders.
-
-        The distinct days are fetched to prune by, so their number is bounded by the calendar.
-        """
+    def read_range(self, first: date, last: date = date.max) -> DataFrame:
+        """Read a dated table from ``first`` to ``last`` inclusive, opening only those folders."""
         commit = self._commit()
-        dated = days.toDF("_day").distinct().withColumn("_period", commit.layout.period_of("_day"))
-        wanted = dated.select(*(F.col(name).cast("string") for name in dated.columns)).collect()
-        on_day, in_period = (_one_of(name, {row[name] for row in wanted}) for name in dated.columns)
-        return self._rows(commit, in_period & on_day)
+        return self._rows(commit, lambda rows: rows.where(commit.layout.between(first, last)))
 
-    def read_range(self, first: date, last: date = date.max) -> DataFrame:
-        """Like ``read_days``, for the days from ``first`` to ``last`` inclusive."""
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """Like ``read_range``, for the days in a one-column frame."""
         commit = self._commit()
-        in_period = F.col("_period").between(commit.layout.period_of(F.lit(first)), last)
-        return self._rows(commit, in_period & F.col("_day").between(first, last))
+        wanted = commit.layout.on_days(days)
+        return self._rows(commit, lambda rows: rows.where(wanted))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Read the rows that match ``keys``, which has some or all of the key columns."""
+        return self._rows(self._commit(), lambda rows: matching(rows, keys))
 
     def last_written(self) -> DataFrame:
         """Read only the rows of the latest write."""
         commit = self._commit()
-        rows = self._scan(commit, commit.parts[-1:])
-        return rows.where(F.isnull("_removed")).select(*commit.columns)
+        return _without_removals(self._scan(commit, list(commit.parts)[-1:]), commit)
 
     def replace(
         self,
@@ -127,9 +108,7 @@ class StoredTable:
         verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace the rows and return them. ``verify`` sees them first and may raise to veto."""
-        version = self.version + 1
-        part = self._write_part(rows, version, self.layout)
-        commit = Commit(version, dict(rows.dtypes), self.layout, [part], [], progress or {})
+        commit = self._write(Commit(self.version, dict(rows.dtypes), self.layout), rows, progress)
         written = self._rows(commit)
         if verify:
             verify(written)
@@ -137,8 +116,10 @@ class StoredTable:
         return written
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows, creating the table if need be."""
-        self._extend(rows, None, progress, supersedes=False)
+        """Add rows to a table without a key, creating it if need be."""
+        if self.layout.key:
+            raise ValueError(f"{self.path} has a key and can only be upserted into")
+        self._extend(rows, progress, None)
 
     def upsert(
         self, rows: DataFrame, progress: Progress | None = None, remove: DataFrame | None = None
@@ -146,68 +127,71 @@ class StoredTable:
         """Replace the stored rows of every key that occurs in ``rows`` or in ``remove``."""
         if not self.layout.key:
             raise ValueError(f"{self.path} has no key to upsert on")
-        self._extend(rows, remove, progress, supersedes=True)
+        self._extend(rows, progress, remove)
 
-    def require_columns(self, rows: DataFrame) -> None:
+    def require_schema(self, rows: DataFrame) -> None:
         """Raise ``SchemaChanged`` if the table exists with other columns than ``rows``."""
         if self.exists and (stored := self._commit().columns) != dict(rows.dtypes):
             raise SchemaChanged(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
 
-    def compact(self) -> None:
-        """Rewrite the table as one part. This happens by itself once it has ``MAX_PARTS``."""
-        commit = self._commit()
-        same_layout = StoredTable(self.spark, self.path, commit.layout)
-        same_layout.replace(self._rows(commit), commit.progress)
-
-    def _extend(
-        self, rows: DataFrame, remove: DataFrame | None, progress: Progress | None, supersedes: bool
-    ) -> None:
+    def _extend(self, rows: DataFrame, progress: Progress | None, remove: DataFrame | None) -> None:
         if not self.exists:
             self.replace(rows, progress)
             return
-        self.require_columns(rows)
-        if len(self._commit().parts) >= MAX_PARTS:
-            self.compact()
-        last = self._commit()
+        self.require_schema(rows)
+        commit = self._commit()
+        if list(commit.layout.key) != list(self.layout.key):
+            raise SchemaChanged(f"{self.path} has the key {commit.layout.key}")
         if remove is not None:
-            rows = stack([rows, remove.select(*last.layout.key, F.lit(True).alias("_removed"))])
-        version = last.version + 1
-        part = self._write_part(rows, version, last.layout)
-        parts = [*last.parts, part]
-        upserts = [*last.upserts, part] if supersedes else last.upserts
-        progress = last.progress if progress is None else progress
-        self._publish(Commit(version, last.columns, last.layout, parts, upserts, progress))
-
-    def _write_part(self, rows: DataFrame, version: int, layout: Layout) -> str:
+            rows = stack([rows, remove.select(*self.layout.key, F.lit(True).alias("_removed"))])
+        self._publish(self._write(self._merge_newest_parts(commit), rows, progress))
+
+    def _merge_newest_parts(self, commit: Commit) -> Commit:
+        parts = list(commit.parts.items())
+        older, newest = dict(parts[:-MERGE_AT]), dict(parts[-MERGE_AT:])
+        if len(newest) < MERGE_AT or len(set(newest.values())) > 1:
+            return commit
+        rows = self._current(commit, list(newest)).select(*commit.columns, "_removed")
+        if not older:
+            rows = _without_removals(rows, commit)
+        base = Commit(commit.version, commit.columns, commit.layout, older)
+        merged = self._write(base, rows, commit.progress, writes=sum(newest.values()))
+        self._publish(merged)
+        return self._merge_newest_parts(merged)
+
+    def _write(
+        self, base: Commit, rows: DataFrame, progress: Progress | None, writes: int = 1
+    ) -> Commit:
+        """Write a part on top of ``base`` and return the commit that would publish it."""
+        version = base.version + 1
         part = f"{version:010d}-{uuid4().hex[:12]}"
-        if layout.dated_by:
-            _arranged(rows, layout).write.partitionBy("_period").parquet(self._part_path(part))
-        else:
-            rows.write.parquet(self._part_path(part))
-        return part
-
-    def _rows(self, commit: Commit, days: Column | None = None) -> DataFrame:
-        layout = commit.layout
-        wanted = F.lit(True) if days is None else days
-        rows = self._scan(commit, commit.parts).where(wanted)
-        if commit.upserts:
-            newer = (
-                self._scan(commit, commit.upserts)
-                .where(wanted if layout.dated_by in layout.key else F.lit(True))
-                .groupBy(F.struct(*layout.key).alias("_key"))
-                .agg(F.max("_part").alias("_newest"))
-            )
-            hidden = (F.struct(*layout.key) == F.col("_key")) & (F.col("_part") < F.col("_newest"))
-            rows = rows.where(F.isnull("_removed")).join(newer, hidden, "left_anti")
-        return rows.select(*commit.columns)
-
-    def _scan(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
-        columns = {**commit.columns, "_removed": "boolean", "_part": "string"}
-        if commit.layout.dated_by:
-            columns |= {"_day": "date", "_period": "date"}
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+        base.layout.writer(rows).parquet(self._part_path(part))
+        parts = {**base.parts, part: writes}
+        return Commit(version, base.columns, base.layout, parts, progress or base.progress)
+
+    def _rows(self, commit: Commit, narrow: Narrowing | None = None) -> DataFrame:
+        return _without_removals(self._current(commit, list(commit.parts), narrow), commit)
+
+    def _current(
+        self, commit: Commit, parts: Sequence[str], narrow: Narrowing | None = None
+    ) -> DataFrame:
+        """Read the rows and removal marks of some parts that no later one among them supersedes."""
+        rows = self._scan(commit, parts, narrow)
+        if not commit.layout.key or len(parts) == 1:
+            return rows
+        later = self._scan(commit, parts[1:], narrow)
+        newest = later.groupBy(*commit.layout.key).agg(F.max("_part").alias("_newest"))
+        compared = lookup(rows, newest, commit.layout.key, match_nulls=True)
+        return compared.where("_newest IS NULL OR _part = _newest")
+
+    def _scan(
+        self, commit: Commit, parts: Sequence[str], narrow: Narrowing | None = None
+    ) -> DataFrame:
+        extra = {"_removed": "boolean", "_part": "string", **commit.layout.date_columns}
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in (commit.columns | extra).items())
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/parts")
-        return reader.parquet(*map(self._part_path, parts))
+        rows = reader.parquet(*map(self._part_path, parts))
+        return narrow(rows) if narrow else rows
 
     def _commit(self, version: int | None = None) -> Commit:
         version = version or self.version
@@ -246,20 +230,5 @@ class Warehouse:
         return for_each_table(tables, lambda name, rows: self.table(name).replace(rows))
 
 
-def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Bring a period's rows together in few files, while a crowded period still gets many tasks."""
-    time = layout.dated_by
-    rows = rows.withColumns({"_day": day_of(time), "_period": layout.period_of(time)})
-    if layout.sort_by:
-        # The source partition is the last range key so that even identical rows can be parted.
-        rows = rows.withColumn("_source", F.spark_partition_id())
-        rows = rows.repartitionByRange("_day", *layout.sort_by, "_source").drop("_source")
-    else:
-        rows = rows.hint("rebalance", "_period")
-    return rows.sortWithinPartitions("_period", "_day", *layout.sort_by)
-
-
-def _one_of(name: str, days: set[str | None]) -> Column:
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
-    listed = F.expr(f"{name} IN ({literals})") if literals else F.lit(False)
-    return listed | F.isnull(name) if None in days else listed
+def _without_removals(rows: DataFrame, commit: Commit) -> DataFrame:
+    return rows.where(F.isnull("_removed")).select(*commit.columns)

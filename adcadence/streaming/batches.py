@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adcadence.functions.times import day_of
 from adcadence.operators.frames import matching, not_matching
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import Tables, ddl
-from adcadence.sources.store import Layout, Progress, StoredTable, Warehouse
+from adcadence.sources.store import Progress, StoredTable, Warehouse
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.functions.ordering import nulls_last
-from adcadence.operators.frames import lookup, matching, stack
+from adcadence.operators.frames import stack
 from adcadence.plans.activity.attribution import one_per_play_id
 from adcadence.plans.activity.dimension import (
     COUNTED_INSTRUMENT,
     first_attributed_play,
     join_user_features,
 )
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import LOGINS, PLAYS
-from adcadence.sources.store import Layout
 from adcadence.streaming.batches import MicroBatch
 from adcadence.streaming.events import update_matches
 
@@ -30,9 +30,9 @@ def update_dimension(batch: MicroBatch) -> None:
     """Upsert the row of every user in the batch who has logged in by now."""
     events = batch.rows.where(F.isnotnull("user_id"))
     timed = events.where((F.col("source_table") != LOGINS) & F.isnotnull("event_at"))
-    matches = update_matches(batch, timed).read()
+    matches = update_matches(batch, timed)
     users = _update_summaries(batch, events).where(F.isnotnull("login"))
-    own_matches = lookup(matches, users.select("user_id"), ["user_id"], "left_semi")
+    own_matches = matches.read_keys(users.select("user_id"))
     facts = users.select(
         "user_id",
         "login.country",
@@ -64,7 +64,7 @@ def _update_summaries(batch: MicroBatch, events: DataFrame) -> DataFrame:
     ]
     table = batch.table("user_summaries", _PER_USER)
     if table.exists:
-        contributions.append(matching(table.read(), events.select("user_id")))
+        contributions.append(table.read_keys(events.select("user_id")))
     folded = (fold(name).alias(name) for name, fold in _FOLDS.items())
     batch.upsert(table, stack(contributions).groupBy("user_id").agg(*folded))
     return table.last_written()

@@ -10,8 +10,9 @@ from adcadence.operators.frames import lookup, stack
 from adcadence.plans.activity.attribution import REACH_MICROS, closest_openings
 from adcadence.plans.activity.events import OPENING, PLAY
 from adcadence.plans.activity.usage import SESSION_GAP
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import CHALLENGES, PLAYS, RECEIVED_AT
-from adcadence.sources.store import Layout, StoredTable
+from adcadence.sources.store import StoredTable
 from adcadence.streaming.batches import MicroBatch, days_of
 
 PLAY_LOG_TABLE = "plays"

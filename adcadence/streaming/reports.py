@@ -17,8 +17,9 @@ from adcadence.plans.ads.versions import (
     latest_versions,
     network_of_feed,
 )
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import LOADED_AT, METRICS, NETWORK2_REPORT
-from adcadence.sources.store import Layout, Warehouse
+from adcadence.sources.store import Warehouse
 from adcadence.streaming.batches import MicroBatch, Pace, await_all, batch_writer, days_of
 
 MART_TABLE = "ad_mart_reconciled"

@@ -15,7 +15,8 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving shows up any arithmetic that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from adcadence.sources import store
+from adcadence.sources.layout import Layout
 from adcadence.sources.locations import Location
 from adcadence.sources.scratch import CHECKPOINT_SETTING, LoopState, materialize, materialized
-from adcadence.sources.store import Layout, SchemaChanged, StoredTable
+from adcadence.sources.store import SchemaChanged, StoredTable
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,31 +42,40 @@ def test_upsert_replaces_whole_keys_and_writes_only_those(table, frame):
     table.replace(frame((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     table.upsert(frame((1, "f"), (None, "g"), (4, "h")), remove=frame((3, None), (1, None)))
     assert_same_rows(rows_of(table.last_written()), [(1, "f"), (None, "g"), (4, "h")])
-    table.append(frame((3, "back"), (4, "again")))
-    expected = [(1, "f"), (2, "c"), (3, "back"), (4, "h"), (4, "again"), (None, "g")]
-    assert_same_rows(rows_of(table.read()), expected)
+    assert rows_of(table.read()) == [(1, "f"), (2, "c"), (4, "h"), (None, "g")]
+    table.upsert(frame((3, "back"), (3, "twice")))
+    wanted = frame((3, None), (None, None)).select("key")
+    assert rows_of(table.read_keys(wanted)) == [(3, "back"), (3, "twice"), (None, "g")]
 
 
-def test_compaction_changes_neither_rows_nor_progress(table, frame, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 2)
-    for run in range(4):
-        table.upsert(frame((run, "own"), (9, f"run {run}")), {"run": run}, frame((run - 2, None)))
-    expected = [(2, "own"), (3, "own"), (9, "run 3")]
-    assert rows_of(table.read()) == expected
-    assert rows_of(table.last_written()) == expected[1:]
-    table.compact()
-    assert rows_of(table.read()) == expected and table.progress == {"run": 3}
-    assert len({file.parent for file in local_files(table.read())}) == 1
+def test_only_a_table_without_a_key_is_appended_to(table, frame, warehouse):
+    log = warehouse.table("log")
+    for _ in range(2):
+        log.append(frame((1, "a")))
+    assert rows_of(log.read()) == [(1, "a")] * 2
+    for wrong in (table.append, log.upsert, warehouse.table("log", table.layout).upsert):
+        with pytest.raises(ValueError, match="key"):
+            wrong(frame((1, "b")))
 
 
-@pytest.mark.parametrize("write", ["replace", "append", "upsert"])
+def test_merging_parts_changes_no_row_and_revives_none(table, frame, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_AT", 2)
+    for run in range(1, 10):
+        table.upsert(frame((run, "own"), (0, f"run {run}")), {"run": run}, frame((run - 2, None)))
+        written = [(0, f"run {run}"), (run, "own")]
+        assert rows_of(table.last_written()) == written and table.progress == {"run": run}
+        assert_same_rows(rows_of(table.read()), written + [(run - 1, "own")] * (run > 1))
+    assert len({file.parent for file in local_files(table.read())}) == 2
+
+
+@pytest.mark.parametrize("write", ["replace", "upsert"])
 def test_a_failed_write_leaves_the_table_as_it_was(table, frame, write):
     table.replace(frame((1, "kept")))
     failing = frame((1, "x")).withColumn("value", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
         getattr(table, write)(failing)
     assert rows_of(table.read()) == [(1, "kept")]
-    table.append(frame((2, "next")))
+    table.upsert(frame((2, "next")))
     assert rows_of(table.read()) == [(1, "kept"), (2, "next")]
 
 

@@ -51,6 +51,7 @@ def test_shuffled_batches_and_stops_give_the_batch_result(
         share = {name: rows[third::3] for name, rows in tables.items() if name not in lookups}
         return land_files(tmp_path / "landing", share if third else share | lookups, str(third))
 
+    monkeypatch.setattr("adcadence.sources.store.MERGE_AT", 2)
     deliver(0)
     JOBS[job](spark, deliver(1), warehouse.path, Pace(max_files=1))
     landing, result = deliver(2), None
