@@ -20,6 +20,7 @@ from adcadence.plans.ads import (
     versions,
 )
 from adcadence.plans.ads.staging import publish_staging, read_staged
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import (
     AD_REPORTS,
     CAMPAIGN_UPDATES,
@@ -38,9 +39,15 @@ LOAD_CUTOFFS = (datetime(2024, 6, 1), datetime(2024, 6, 24))
 FRESHNESS_CHECK_DATE = date(2024, 7, 1)
 
 
-def ad_mart_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the daily ad performance mart as existing dashboards know it."""
-    return mart.publish_mart(read_staged(spark, data_dir), Warehouse(spark, out_dir))
+def ad_mart_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, by_week: bool = False
+) -> DataFrame:
+    """Build and store the daily ad performance mart as existing dashboards know it.
+
+    ``by_week`` stores it in a folder per week, which costs a shuffle and makes date ranges cheap.
+    """
+    layout = Layout(dated_by="date" if by_week else None)
+    return mart.publish_mart(read_staged(spark, data_dir), Warehouse(spark, out_dir), layout)
 
 
 def ad_mart_reconciled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

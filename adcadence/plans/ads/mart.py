@@ -13,6 +13,7 @@ from adcadence.functions.ordering import least_row
 from adcadence.functions.rates import ratio_or_zero
 from adcadence.operators.frames import lookup, stack
 from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2, publish_staging
+from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import (
     CAMPAIGN_UPDATES,
     COUNTRY_REPORT,
@@ -148,12 +149,12 @@ def folded_by_campaign(feeds: Tables) -> DataFrame:
     return stack([network1, network2.select(*network1.columns)])
 
 
-def publish_mart(feeds: Tables, warehouse: Warehouse) -> DataFrame:
+def publish_mart(feeds: Tables, warehouse: Warehouse, layout: Layout = Layout()) -> DataFrame:
     """Publish the staging and intermediate views, store the mart and return the stored rows."""
     views = publish_staging(feeds)
     network1 = publish_view(network1_unified(views), "network1_unified")
     network2 = publish_view(network2_with_geo(views[NETWORK2_REPORT]), "network2_with_geo")
-    return warehouse.table(MART_TABLE).replace(_combined(network1, network2))
+    return warehouse.table(MART_TABLE, layout).replace(_combined(network1, network2))
 
 
 def _located(feeds: Tables) -> DataFrame:

@@ -11,6 +11,8 @@ from adcadence.operators.temporal import asof_join
 from adcadence.plans.ads.reports import totals
 from adcadence.sources.scratch import materialize
 
+_MARKET = ["month", "country_code"]
+
 
 def period_totals(mart: DataFrame) -> DataFrame:
     """Total the mart by week and by month, per network and country."""
@@ -67,22 +69,8 @@ def allocate_unlocated_spend(mart: DataFrame) -> DataFrame:
     Shares follow the states' own positive spend, and the cents left over go to the largest
     remainders. Where no state can take it, the pool stays on a row without a state.
     """
-    market = ["month", "country_code"]
-    in_market = Window.partitionBy(*market)
+    in_market = Window.partitionBy(*_MARKET)
     is_pool = F.isnull("state_id")
-    # The market's subtotal becomes its pool row, so there is one even without unlocated spend.
-    places = (
-        mart.where(F.isnotnull("country_code"))
-        .withColumns({"month": month_start("date"), "unlocated": F.when(is_pool, F.col("spend"))})
-        .groupingSets([[*market, "state_id"], market], *market, "state_id")
-        .agg(
-            (F.grouping("state_id") == 1).alias("subtotal"),
-            F.when(is_pool, 0).otherwise(_cents(sum_or_zero("spend"))).alias("located"),
-            _cents(sum_or_zero("unlocated")).alias("pool"),
-        )
-        .where(F.col("subtotal") == is_pool)
-    )
-
     weight = F.greatest("located", F.lit(0))
     claim = F.abs("pool").cast("decimal(19,0)") * weight
     by_remainder = in_market.orderBy(F.desc("remainder"), F.asc_nulls_last("state_id"))
@@ -92,7 +80,8 @@ def allocate_unlocated_spend(mart: DataFrame) -> DataFrame:
         F.zeroifnull(F.when(F.col("pool") < 0, -amount).otherwise(amount))
     )
     return (
-        places.withColumns(
+        _states_and_pools(mart)
+        .withColumns(
             {
                 "pool": F.sum("pool").over(in_market),
                 "total_weight": F.sum(F.when(weight > 0, weight)).over(in_market),
@@ -107,7 +96,7 @@ def allocate_unlocated_spend(mart: DataFrame) -> DataFrame:
         )
         .withColumn("allocated", allocated)
         .select(
-            *market,
+            *_MARKET,
             "state_id",
             _money(F.col("located")).alias("located_spend"),
             _money(F.col("allocated")).alias("allocated_spend"),
@@ -148,6 +137,23 @@ def cpc_quantiles(mart: DataFrame) -> DataFrame:
     )
 
 
+def _states_and_pools(mart: DataFrame) -> DataFrame:
+    """Give each state its ``located`` cents, and each market a stateless row with its ``pool``."""
+    stateless = F.isnull("state_id")
+    # The market's subtotal becomes its pool row, so there is one even without unlocated spend.
+    return (
+        mart.where(F.isnotnull("country_code"))
+        .withColumns({"month": month_start("date"), "unlocated": F.when(stateless, F.col("spend"))})
+        .groupingSets([[*_MARKET, "state_id"], _MARKET], *_MARKET, "state_id")
+        .agg(
+            (F.grouping("state_id") == 1).alias("subtotal"),
+            F.when(stateless, 0).otherwise(_cents(sum_or_zero("spend"))).alias("located"),
+            _cents(sum_or_zero("unlocated")).alias("pool"),
+        )
+        .where(F.col("subtotal") == stateless)
+    )
+
+
 def _cents(money: Column) -> Column:
     return (money * 100).cast("bigint")
 

@@ -63,8 +63,8 @@ def test_the_mart_keeps_one_state_and_repeats_renamed_campaigns(spark, data_dir,
         ("promo_iOS_Worldwide", "", None, 0, 0.0, 0.0, 0.0),
         (None, None, None, 6, 0.02, 2.0, 1.0),
     ]
-    for _ in range(2):
-        jobs.ad_mart_build(spark, data_dir, warehouse.path)
+    for by_week in (False, True):
+        jobs.ad_mart_build(spark, data_dir, warehouse.path, by_week)
     assert_same_rows(rows_of(warehouse.table("ad_mart").read(), *SHOWN), expected)
     assert_same_rows(rows_of(jobs.mart_preview(spark, data_dir, warehouse.path), *SHOWN), expected)
     views = [f"stg_{feed}" for feed in schemas.AD_FEEDS] + ["network1_unified", "network2_with_geo"]
