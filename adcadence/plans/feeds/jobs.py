@@ -73,6 +73,5 @@ def ad_report_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
         current = current_reports(read_staged(spark, data_dir, *AD_REPORTS))
         no_file = F.lit(None).cast("bigint").alias("source_file_id")
         table.replace(current.select(*REPORT_KEY, *REPORT_VALUES, no_file))
-    files = read_deliveries(spark, data_dir)
-    loading.apply_report_files(table, files.where(F.col("feed").isin(*AD_REPORTS)))
+    loading.apply_report_files(table, read_deliveries(spark, data_dir))
     return table.read()

@@ -18,6 +18,7 @@ from adcadence.plans.feeds.records import (
 )
 from adcadence.plans.quality.ad_checks import AD_CHECKS, MART
 from adcadence.plans.quality.checks import run_checks
+from adcadence.sources.deliveries import Deliveries
 from adcadence.sources.schemas import AD_FEEDS, LOADED_AT, Tables
 from adcadence.sources.scratch import materialized
 from adcadence.sources.store import StoredTable, Warehouse
@@ -34,13 +35,13 @@ def raw_feeds(records: DataFrame) -> Tables:
     return by_feed(records, F.col("delivered_at").alias(LOADED_AT), "file_id", "record_no")
 
 
-def refused_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Return the files that don't load, whole and with their status."""
+def refused_files(deliveries: Deliveries, verdicts: DataFrame) -> DataFrame:
+    """Return the files that don't load with their status and, unless large, their content."""
     refusals = verdicts.where(F.col("status") != LOADED).select("file_id", "status")
-    return files.join(refusals, "file_id")
+    return deliveries.files.join(refusals, "file_id")
 
 
-def load_files(files: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def load_files(files: Deliveries, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the five raw tables by the records of the valid files; return each file's verdict.
 
     Refused files are kept in a table of their own. If ``strict``, any refusal raises
@@ -55,7 +56,7 @@ def load_files(files: DataFrame, warehouse: Warehouse, strict: bool = False) ->
     return verdicts
 
 
-def load_build_test(files: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def load_build_test(files: Deliveries, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Load the files, build the mart from them, check what was stored, and return the run's log.
 
     A failed load or build raises. Failed checks only show in the log, which is stored too.
@@ -83,7 +84,7 @@ def load_build_test(files: DataFrame, warehouse: Warehouse, strict: bool = False
     return warehouse.table("run_log").replace(stack([steps, tests]))
 
 
-def apply_report_files(table: StoredTable, files: DataFrame) -> None:
+def apply_report_files(table: StoredTable, files: Deliveries) -> None:
     """Upsert the report records of the valid files; for each key the last one delivered wins."""
     order = ("delivered_at", "file_id", "record_no")
     with materialized(parse_files(files)) as records:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from adcadence.functions.columns import index_in
 from adcadence.functions.csv_text import is_well_quoted, parse_value, split_fields, split_records
 from adcadence.operators.frames import lookup, stack
+from adcadence.sources.deliveries import Deliveries
 from adcadence.sources.schemas import AD_FEEDS, Tables, delivered_columns
 
 BAD_HEADER = "bad_header"
@@ -27,13 +28,13 @@ _FILE = ("file_id", "feed", "file_name", "delivered_at")
 _FIELD_TYPES = {name: kind for feed in AD_FEEDS for name, kind in delivered_columns(feed).items()}
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Turn rows of ``feed_files`` into one row per record, the header being ``record_no`` 0.
+def parse_files(deliveries: Deliveries) -> DataFrame:
+    """Turn delivered files into one row per record, the header being ``record_no`` 0.
 
     A record has a typed column for each field of any feed, a ``fault`` if it is malformed, and the
     fields to blame in ``bad_values``. Every file gives at least its header row.
     """
-    records = _numbered_records(files).withColumn("fields", split_fields("record"))
+    records = _numbered_records(deliveries).withColumn("fields", split_fields("record"))
     is_data = F.col("record_no") > 0
     shape_fault = (
         F.when(F.isnull("positions"), BAD_HEADER)
@@ -105,27 +106,45 @@ def list_faults(records: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_records(files: DataFrame) -> DataFrame:
-    """Cut files into records and deal those out in chunks, so a large file is typed in parallel.
+def _numbered_records(deliveries: Deliveries) -> DataFrame:
+    """Cut files into records and deal those out in chunks, so that any file is typed in parallel.
 
-    ``positions`` says where the header has each known column. It is null for a bad header, in which
-    case only the header row is kept. Sorting by feed lets a later read of one feed skip the others.
+    Of a file with a bad header only the header row is kept. Sorting by feed lets a later read of
+    one feed skip the others.
     """
-    declared = F.create_map(
-        *(F.lit(item) for feed in AD_FEEDS for item in (feed, sorted(delivered_columns(feed))))
-    )
-    first = F.get("records", 0)
-    header_fits = is_well_quoted(first) & (
-        F.sort_array("header") == F.try_element_at(declared, F.col("feed"))
-    )
-    positions = F.array(*(index_in("header", name) for name in _FIELD_TYPES))
     kept = F.when(F.isnotnull("positions"), F.col("records")).otherwise(F.lit([""]))
-    return (
-        files.select(*_FILE, split_records("content").alias("records"))
-        .withColumn("header", split_fields(first))
-        .withColumn("positions", F.when(header_fits, positions))
+    records = (
+        deliveries.files.where(F.isnotnull("content"))
+        .select(*_FILE, split_records("content").alias("records"))
+        .transform(_with_positions, F.get("records", 0))
         .select(*_FILE, "positions", F.posexplode(kept).alias("record_no", "record"))
         .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_CHUNK))
-        .sortWithinPartitions("feed")
     )
+    if deliveries.large_file_records is not None:
+        records = stack([records, _large_file_records(deliveries).select(*records.columns)])
+    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
+    return records.repartition("file_id", chunk).sortWithinPartitions("feed")
+
+
+def _large_file_records(deliveries: Deliveries) -> DataFrame:
+    records = deliveries.large_file_records
+    headers = (
+        deliveries.files.where(F.isnull("content"))
+        .select(*_FILE, F.lit(0).alias("record_no"))
+        .join(records.where(F.col("record_no") == 0), ["file_id", "record_no"], "left")
+        .transform(_with_positions, F.col("record"))
+    )
+    readable = headers.where(F.isnotnull("positions")).select(*_FILE, "positions")
+    data = lookup(records.where(F.col("record_no") > 0), readable, ["file_id"], "inner")
+    return stack([headers, data])
+
+
+def _with_positions(files: DataFrame, header: Column) -> DataFrame:
+    """Add where each file's header has each known column, or null if the header is bad."""
+    declared = F.create_map(
+        *(F.lit(item) for feed in AD_FEEDS for item in (feed, sorted(delivered_columns(feed))))
+    )
+    as_declared = F.sort_array("names") == F.try_element_at(declared, F.col("feed"))
+    positions = F.array(*(index_in("names", name) for name in _FIELD_TYPES))
+    named = files.withColumn("names", split_fields(header))
+    return named.withColumn("positions", F.when(is_well_quoted(header) & as_declared, positions))

@@ -1,4 +1,6 @@
-"""A landing folder of delivered CSV files, read into the shape of the ``feed_files`` table."""
+"""Delivered CSV files, from the table ``feed_files`` or from a landing folder."""
+
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -6,31 +8,47 @@ from pyspark.sql import functions as F
 
 from adcadence.functions.names import blank_to_null
 from adcadence.operators.frames import stack
+from adcadence.sources.large_files import read_records
 from adcadence.sources.locations import Location
 from adcadence.sources.schemas import AD_FEEDS, FEED_FILES
 from adcadence.sources.tables import read_table
 
 UNKNOWN_FEED = "unknown"
+# A file above this size is never held in one row.
+LARGE_FILE_BYTES = 64 * 2**20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 _FEED_IN_NAME = "net(?:work_)?(" + "|".join(feed.removeprefix("net") for feed in AD_FEEDS) + ")"
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """``files`` has the columns of ``feed_files``.
+
+    A large file has no ``content`` there. Its records are in ``large_file_records`` instead.
+    """
+
+    files: DataFrame
+    large_file_records: DataFrame | None = None
+
+
 def has_file_table(spark: SparkSession, data_dir: str) -> bool:
     """Tell whether the deliveries come as the table ``feed_files`` rather than as CSV files."""
     return Location(spark, f"{data_dir}/{FEED_FILES}.parquet").exists()
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     """Read the table ``feed_files`` of a folder, or else the CSV files in it."""
     if has_file_table(spark, data_dir):
-        return read_table(spark, data_dir, FEED_FILES)
+        return Deliveries(read_table(spark, data_dir, FEED_FILES))
     return read_feed_folder(spark, data_dir)
 
 
-def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Return one row per CSV file anywhere under ``folder``.
+def read_feed_folder(
+    spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES
+) -> Deliveries:
+    """Read the CSV files anywhere under ``folder``.
 
     A file belongs to the feed named in its own name or else in its folder's, such as
     ``net2_report_2024-07-08.csv`` or ``net2_report/week28.csv``. ``network_2`` counts as ``net2``.
@@ -41,26 +59,37 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     paths = files.inputFiles()
     if not paths:
         raise FileNotFoundError(f"{folder} holds no CSV files")
+    small = _with_address(files.where(F.col("length") <= large_bytes))
+    large = _with_address(files.where(F.col("length") > large_bytes)).drop("content")
     # Spark lists files of no bytes but doesn't scan them. They must be refused all the same.
-    listed = spark.createDataFrame(pa.table({"path": paths}))
-    empty = listed.subtract(files.select(F.input_file_name())).withColumns(
+    listed = spark.createDataFrame(pa.table({"address": paths}))
+    empty = listed.subtract(_with_address(files).select("address")).withColumns(
         {"modificationTime": F.current_timestamp(), "content": F.lit(b"")}
     )
-    return _as_feed_files(stack([files, empty]))
+    described = _as_feed_files(stack([small, large, empty]))
+    if large.isEmpty():
+        return Deliveries(described)
+    lines = spark.read.options(**_OPTIONS).text(folder, lineSep="\n")
+    large_lines = lines.where(F.col("_metadata.file_size") > large_bytes)
+    return Deliveries(described, read_records(large_lines, F.xxhash64(F.input_file_name())))
 
 
 def stream_feed_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like ``read_feed_folder``, but as a stream that takes up each new, non-empty file once."""
+    """Stream a folder in the shape of ``feed_files``: each new, non-empty file once and whole."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_feed_files(reader.options(**_OPTIONS, **options).load(folder))
+    return _as_feed_files(_with_address(reader.options(**_OPTIONS, **options).load(folder)))
+
+
+def _with_address(files: DataFrame) -> DataFrame:
+    return files.withColumn("address", F.input_file_name())
 
 
 def _as_feed_files(files: DataFrame) -> DataFrame:
-    file_name, folder_name = (F.element_at(F.split("path", "/"), step) for step in (-1, -2))
-    feed = F.coalesce(_feed_in(file_name), _feed_in(folder_name), F.lit(UNKNOWN_FEED))
+    steps = F.split(F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B"))), "/")
+    file_name, folder_name = F.element_at(steps, -1), F.element_at(steps, -2)
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        feed.alias("feed"),
+        F.xxhash64("address").alias("file_id"),
+        F.coalesce(_feed_in(file_name), _feed_in(folder_name), F.lit(UNKNOWN_FEED)).alias("feed"),
         file_name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.col("content").cast("string"),

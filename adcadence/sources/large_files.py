@@ -1,0 +1,83 @@
+"""Cutting a CSV file of any size into numbered records, with many tasks.
+
+A task that starts in the middle of a file can't know whether it is inside quotes. So each split
+counts its record starts for both cases, and the quotes in the splits before it decide which holds.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adcadence.functions.csv_text import is_well_quoted
+from adcadence.operators.frames import lookup
+from adcadence.sources.scratch import materialize, materialized
+
+_SPLIT = ["file_id", "split"]
+
+
+def read_records(text: DataFrame, file_id: Column) -> DataFrame:
+    """Turn files read as text, split at line feeds, into ``(file_id, record_no, record)``.
+
+    The first record is number 0, and empty lines outside quotes don't count. In a badly quoted file
+    a stray quote could swallow any number of lines, so there a record keeps only its first line,
+    which still shows the fault.
+    """
+    with materialized(_counted_in_splits(text, file_id)) as counted:
+        lines = _placed_in_files(counted)
+        ends_in_quotes = F.max_by("continues", F.struct("split", "line_no"))
+        is_broken = (F.bool_or(~_fits()) | ends_in_quotes).alias("broken")
+        broken = lines.groupBy("file_id").agg(is_broken).where("broken")
+        pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
+        return materialize(
+            lookup(lines, broken, ["file_id"])
+            .where(F.isnull("broken") | ~F.col("continued"))
+            .groupBy("file_id", "record_no")
+            .agg(F.array_join(pieces["line"], "\n").alias("record"))
+        )
+
+
+def _counted_in_splits(text: DataFrame, file_id: Column) -> DataFrame:
+    """Count up to each line the ``starts`` for a split that begins outside and inside quotes."""
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    starts = [F.count_if(_has_text() & (F.col("parity") == case)).over(so_far) for case in (0, 1)]
+    return (
+        text.select(
+            file_id.alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+            F.regexp_count("value", F.lit('"')).alias("quotes"),
+        )
+        .withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+        .withColumn("starts", F.array(*starts))
+    )
+
+
+def _placed_in_files(counted: DataFrame) -> DataFrame:
+    """Give each line its record, and whether it is ``continued`` from or ``continues`` a field."""
+    so_far = Window.partitionBy("file_id").orderBy("split")
+    starts = F.get("starts", F.col("case").cast("int"))
+    splits = (
+        counted.groupBy(*_SPLIT)
+        .agg(F.sum("quotes").alias("quotes"), F.max("starts").alias("starts"))
+        .withColumn("case", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+        .select(*_SPLIT, "case", (F.sum(starts).over(so_far) - starts).alias("records_before"))
+    )
+    continued = F.col("parity") != F.col("case")
+    continues = continued != (F.col("quotes") % 2 == 1)
+    line = F.when(continues, F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
+    return (
+        counted.join(splits, _SPLIT)
+        .where(continued | _has_text())
+        .withColumn("record_no", F.col("records_before") + starts - 1)
+        .withColumns({"continued": continued, "continues": continues, "line": line})
+    )
+
+
+def _has_text() -> Column:
+    return ~F.col("line").isin("", "\r")
+
+
+def _fits() -> Column:
+    """Tell whether a line is well quoted once the quotes that it lies within are put around it."""
+    opening, closing = (F.when(F.col(side), '"') for side in ("continued", "continues"))
+    return is_well_quoted(F.concat_ws("", opening, "line", closing))

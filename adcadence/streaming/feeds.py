@@ -9,6 +9,7 @@ from adcadence.operators.frames import lookup, not_matching
 from adcadence.plans.feeds.loading import REFUSED_FILES_TABLE, raw_feeds, refused_files
 from adcadence.plans.feeds.records import LOADED, file_verdicts, parse_files
 from adcadence.sources.concurrency import for_each_table
+from adcadence.sources.deliveries import Deliveries
 from adcadence.sources.scratch import materialized
 from adcadence.sources.store import StoredTable
 from adcadence.streaming.batches import MicroBatch
@@ -25,10 +26,11 @@ def ingest_files(batch: MicroBatch) -> None:
     batch follows the same decisions.
     """
     ledger = batch.table(LEDGER_TABLE)
-    with materialized(parse_files(batch.rows)) as records:
+    files = Deliveries(batch.rows)
+    with materialized(parse_files(files)) as records:
         batch.append(ledger, file_verdicts(records).join(_copies(batch.rows, ledger), "file_id"))
         entries = ledger.last_written()
-        batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(batch.rows, entries))
+        batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(files, entries))
         accepted = entries.where(F.col("first_copy") & (F.col("status") == LOADED))
         data = records.where(F.col("record_no") > 0)
         loadable = lookup(data, accepted.select("file_id"), ["file_id"], "left_semi")

@@ -102,7 +102,10 @@ def spark_settings(spark, settings: dict[str, str]):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _in_order(rows) -> list[tuple]:

@@ -7,10 +7,14 @@ import pytest
 from adcadence.cli import main
 from adcadence.plans.ads.jobs import ad_mart_build
 from adcadence.plans.feeds import jobs
+from adcadence.plans.feeds.records import file_verdicts, list_faults, loadable_records, parse_files
 from adcadence.sources import schemas
+from adcadence.sources.deliveries import read_feed_folder
+from adcadence.sources.scratch import materialize
 from adcadence.sources.tables import read_table
 from adcadence.streaming.jobs import stream_feed_ingest
-from tests.support import assert_matches_sql, assert_same_rows, database, rows_of
+from tests.awkward_tables import awkward_tables
+from tests.support import assert_matches_sql, assert_same_rows, database, rows_of, spark_settings
 
 HEADER = "id,campaign_name,date,spend,impressions,clicks\n"
 # These files are made up for the test, and all but the first two are corrupted on purpose.
@@ -66,6 +70,28 @@ def test_the_quarantine_points_at_records_and_fields(spark, landing):
     )
 
 
+def test_files_read_in_many_splits_give_the_same_as_whole_ones(spark, tmp_path):
+    files = [file for seed in (3, 4) for file in awkward_tables(seed)[schemas.FEED_FILES]]
+    for number, (_, feed, *_, content) in enumerate(files):
+        (tmp_path / f"{feed} +{number}%.csv").write_bytes(content.encode())
+
+    def outcome(large_bytes):
+        records = materialize(parse_files(read_feed_folder(spark, str(tmp_path), large_bytes)))
+        return [rows_of(step(records)) for step in (file_verdicts, loadable_records, list_faults)]
+
+    whole = outcome(large_bytes=10**6)
+    assert len(whole[0]) == len(files)
+    assert all((tmp_path / fault[4]).exists() for fault in whole[2])
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "50",
+        "spark.sql.files.maxPartitionNum": "8",
+        # Reading any file whole would now fail.
+        "spark.sql.sources.binaryFile.maxLength": "0",
+    }
+    with spark_settings(spark, small_splits):
+        assert outcome(large_bytes=0) == whole
+
+
 def test_only_a_failed_load_fails_the_command(spark, landing, warehouse, capsys):
     command = ["ad_load_build_test", landing, "--out-dir", warehouse.path]
     assert main([*command, "--strict"]) == 1
