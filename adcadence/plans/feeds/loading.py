@@ -52,7 +52,7 @@ def load_files(files: Deliveries, warehouse: Warehouse, strict: bool = False) ->
         refused = warehouse.table(REFUSED_FILES_TABLE).replace(refused_files(files, verdicts))
         if strict and (count := refused.count()):
             raise FilesRefused(f"{count} refused; see {warehouse.path}/{REFUSED_FILES_TABLE}")
-        warehouse.replace_all(raw_feeds(loadable_records(records)))
+        warehouse.replace_all(raw_feeds(loadable_records(records, verdicts)))
     return verdicts
 
 

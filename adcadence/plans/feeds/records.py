@@ -11,6 +11,7 @@ from adcadence.functions.csv_text import is_well_quoted, parse_value, split_fiel
 from adcadence.operators.frames import lookup, stack
 from adcadence.sources.deliveries import Deliveries
 from adcadence.sources.schemas import AD_FEEDS, Tables, delivered_columns
+from adcadence.sources.scratch import materialize
 
 BAD_HEADER = "bad_header"
 BAD_QUOTING = "bad_quoting"
@@ -73,10 +74,12 @@ def file_verdicts(records: DataFrame) -> DataFrame:
     )
 
 
-def loadable_records(records: DataFrame) -> DataFrame:
-    """Keep the data records of the files without any fault."""
-    refused = records.where(F.isnotnull("fault")).select("file_id").distinct()
-    return lookup(records.where(F.col("record_no") > 0), refused, ["file_id"], "left_anti")
+def loadable_records(records: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """Keep the data records of the files that load, going by stored ``verdicts`` if given."""
+    if verdicts is None:
+        verdicts = materialize(file_verdicts(records))
+    loading = verdicts.where(F.col("status") == LOADED).select("file_id")
+    return lookup(records.where(F.col("record_no") > 0), loading, ["file_id"], "left_semi")
 
 
 def by_feed(records: DataFrame, *extra: Column | str) -> Tables:
@@ -128,7 +131,7 @@ def _numbered_records(deliveries: Deliveries) -> DataFrame:
 
 def _large_file_records(deliveries: Deliveries) -> DataFrame:
     records = deliveries.large_file_records
-    headers = (
+    headers = materialize(
         deliveries.files.where(F.isnull("content"))
         .select(*_FILE, F.lit(0).alias("record_no"))
         .join(records.where(F.col("record_no") == 0), ["file_id", "record_no"], "left")

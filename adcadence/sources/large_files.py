@@ -25,7 +25,7 @@ def read_records(text: DataFrame, file_id: Column) -> DataFrame:
         lines = _placed_in_files(counted)
         ends_in_quotes = F.max_by("continues", F.struct("split", "line_no"))
         is_broken = (F.bool_or(~_fits()) | ends_in_quotes).alias("broken")
-        broken = lines.groupBy("file_id").agg(is_broken).where("broken")
+        broken = materialize(lines.groupBy("file_id").agg(is_broken).where("broken"))
         pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
         return materialize(
             lookup(lines, broken, ["file_id"])
@@ -66,7 +66,7 @@ def _placed_in_files(counted: DataFrame) -> DataFrame:
     continues = continued != (F.col("quotes") % 2 == 1)
     line = F.when(continues, F.col("line")).otherwise(F.regexp_replace("line", r"\r\z", ""))
     return (
-        counted.join(splits, _SPLIT)
+        counted.join(materialize(splits), _SPLIT)
         .where(continued | _has_text())
         .withColumn("record_no", F.col("records_before") + starts - 1)
         .withColumns({"continued": continued, "continues": continues, "line": line})

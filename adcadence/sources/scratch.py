@@ -21,7 +21,8 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch folder and read them back, cutting their lineage.
 
-    Unlike a checkpointed RDD, Parquet lets later steps prune columns and plan by the true size.
+    Unlike a checkpointed RDD, Parquet lets later steps prune columns and plan by the true size, so
+    a small summary can be joined to the large table it came from without shuffling that table.
     """
     return _written(rows, scratch_folder(rows.sparkSession))
 

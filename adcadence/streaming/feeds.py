@@ -7,7 +7,7 @@ from adcadence.functions.columns import sum_or_zero
 from adcadence.functions.rates import MONEY_TOTAL
 from adcadence.operators.frames import lookup, not_matching
 from adcadence.plans.feeds.loading import REFUSED_FILES_TABLE, raw_feeds, refused_files
-from adcadence.plans.feeds.records import LOADED, file_verdicts, parse_files
+from adcadence.plans.feeds.records import LOADED, file_verdicts, loadable_records, parse_files
 from adcadence.sources.concurrency import for_each_table
 from adcadence.sources.deliveries import Deliveries
 from adcadence.sources.scratch import materialized
@@ -31,10 +31,7 @@ def ingest_files(batch: MicroBatch) -> None:
         batch.append(ledger, file_verdicts(records).join(_copies(batch.rows, ledger), "file_id"))
         entries = ledger.last_written()
         batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(files, entries))
-        accepted = entries.where(F.col("first_copy") & (F.col("status") == LOADED))
-        data = records.where(F.col("record_no") > 0)
-        loadable = lookup(data, accepted.select("file_id"), ["file_id"], "left_semi")
-        raw = raw_feeds(loadable)
+        raw = raw_feeds(loadable_records(records, entries.where("first_copy")))
         for_each_table(raw, lambda feed, rows: batch.append(batch.table(feed), rows))
 
 
