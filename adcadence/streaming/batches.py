@@ -29,10 +29,11 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, str]:
-        """The options that limit a file source's batches."""
+        """A file source's options. By default it would skip files dated a week before others."""
+        any_age = {"maxFileAge": "36500d"}
         if self.max_files:
-            return {"maxFilesPerTrigger": str(self.max_files)}
-        return {"maxBytesPerTrigger": str(self.max_bytes)}
+            return {**any_age, "maxFilesPerTrigger": str(self.max_files)}
+        return {**any_age, "maxBytesPerTrigger": str(self.max_bytes)}
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query, or resume it from its checkpoint."""

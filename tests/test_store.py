@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from adcadence.sources import store
+from adcadence.sources import scratch, store
 from adcadence.sources.layout import Layout
 from adcadence.sources.locations import Location
 from adcadence.sources.scratch import CHECKPOINT_SETTING, LoopState, materialize, materialized
@@ -114,6 +115,12 @@ def test_scratch_data_goes_under_the_checkpoint_setting(spark):
     assert all(file.is_relative_to(root) for file in local_files(materialize(spark.range(3))))
 
 
+def test_a_cluster_gets_no_machine_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_data_is_freed_once_it_is_done_with(spark):
     with materialized(spark.range(3)) as rows:
         freed = local_files(rows)

@@ -1,6 +1,10 @@
 """Streaming results don't depend on arrival order, batch sizes or where a run was stopped."""
 
+import os
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -105,6 +109,35 @@ def test_report_rows_go_to_exactly_one_of_two_tables(spark, tmp_path, warehouse)
     ]
 
 
+def test_a_running_stream_takes_up_a_file_however_old_it_looks(spark, tmp_path, warehouse):
+    def land(number):
+        play = (number, 1, "Alto", at("10:00"), at("10:00"))
+        drafts = land_files(tmp_path / "drafts", {PLAYS: [play]}, str(number))
+        file = Path(drafts, f"{PLAYS}.parquet", f"{number}.parquet")
+        os.utime(file, (10**9 // number,) * 2)
+        os.renames(file, tmp_path / "landing" / file.parent.name / file.name)
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while log.version < version and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    log = warehouse.table("stream_play_dedup/plays")
+    land(1)
+    with ThreadPoolExecutor(1) as pool:
+        folders = str(tmp_path / "landing"), warehouse.path
+        running = pool.submit(jobs.stream_play_dedup, spark, *folders, Pace(every="1 second"))
+        try:
+            wait_for(version=1)
+            land(2)
+            wait_for(version=2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "event_id") == [(1,), (2,)]
+
+
 def test_a_table_from_another_checkpoint_is_refused(spark, awkward_dir, warehouse):
     foreign = {"query_id": "another", "batch": 5}
     warehouse.table("stream_play_dedup/plays").replace(spark.range(1), foreign)
