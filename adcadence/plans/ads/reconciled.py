@@ -7,7 +7,7 @@ from adcadence.functions.columns import any_of, sum_or_zero
 from adcadence.functions.names import blank_to_null
 from adcadence.functions.ordering import least_row
 from adcadence.functions.rates import MONEY
-from adcadence.operators.frames import stack
+from adcadence.operators.frames import stack, stack_labelled
 from adcadence.plans.ads.campaigns import attach_name_in_force
 from adcadence.plans.ads.mart import (
     COUNTRY_DAY,
@@ -109,24 +109,19 @@ def reconciled_figures(feeds: Tables) -> DataFrame:
 
 def verify(mart: DataFrame, current: DataFrame) -> None:
     """Raise unless the mart is unique on its grain and adds up to every current country row."""
-    cells = mart.groupBy(*GRAIN).agg(
-        F.count("*").alias("copies"), *(F.sum(metric).alias(metric) for metric in METRICS)
-    )
+    built = mart.where(F.col("ad_network") == NETWORK_1)
     reported = current.where(F.col("feed") == COUNTRY_REPORT).select(
-        F.lit(NETWORK_1).alias("ad_network"),
-        *COUNTRY_DAY,
-        *(F.col(metric).alias(f"reported_{metric}") for metric in METRICS),
+        *COUNTRY_DAY, *(F.col(metric).alias(f"reported_{metric}") for metric in METRICS)
     )
     differs = any_of(F.sum(f"reported_{metric}") != sum_or_zero(metric) for metric in METRICS)
-    repeated, unbalanced = (
-        stack([cells, reported])
-        .groupBy("ad_network", *COUNTRY_DAY)
-        .agg(F.count_if(F.col("copies") > 1).alias("repeated"), differs.alias("unbalanced"))
-        .agg(F.sum("repeated"), F.count_if("unbalanced"))
-        .first()
-    )
-    if repeated or unbalanced:
-        raise ReconciliationFailed(f"{repeated} repeated keys, {unbalanced} country totals off")
+    balances = stack([built, reported]).groupBy(*COUNTRY_DAY).agg(differs.alias("differs"))
+    faults = {
+        "repeated keys": mart.groupBy(*GRAIN).count().where("count > 1"),
+        "country totals off": balances.where("differs"),
+    }
+    found = stack_labelled(faults, "fault").groupBy("fault").count().collect()
+    if found:
+        raise ReconciliationFailed(", ".join(f"{count} {fault}" for fault, count in found))
 
 
 def publish_reconciled_mart(feeds: Tables, warehouse: Warehouse) -> DataFrame:

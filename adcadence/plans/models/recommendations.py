@@ -1,8 +1,8 @@
 """Suggesting songs from what users of the same taste play.
 
 Users are sorted into a fixed number of tastes by label propagation over who played what. Each taste
-then has one ranking of all songs, and a user gets its best songs that are new to them.
-No pair of users or of songs is ever formed: the work is linear in the distinct plays.
+then has one ranking of all songs, and a user gets its best songs that are new to them. No pair of
+users or of songs is ever formed: the work is linear in the distinct plays.
 """
 
 from datetime import datetime
@@ -111,7 +111,8 @@ def _best_unplayed(
 ) -> DataFrame:
     """Find each user's first ``count`` ranks that they haven't played.
 
-    Someone with n songs has them among the first n + ``count`` ranks, so this is exact.
+    Someone with n songs has them among the first n + ``count`` ranks, so this is exact, and
+    even a shared account adds no more ranks than there are songs.
     """
     last_needed = F.col("songs") + count
     played = lookup(lookup(history, tastes, ["user_id"]), rankings, ["taste", "song_name"])

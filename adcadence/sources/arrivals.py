@@ -30,7 +30,10 @@ class Arrivals:
     def since(
         cls, bounds: Mapping[str, str] | None, tables: Tables, stamp: str, until: datetime | None
     ) -> Self:
-        """Go on from an earlier run's ``bounds`` to just before ``until``, or to the last row."""
+        """Go on from an earlier run's ``bounds`` to just before ``until``, or to the last row.
+
+        All rows stamped before ``until`` must have arrived, since no later run looks for them.
+        """
         earlier = {name: datetime.fromisoformat(bound) for name, bound in (bounds or {}).items()}
         start = {name: earlier.get(name, datetime.min) for name in tables}
         target = dict.fromkeys(tables, until) if until else _beyond_last_stamp(tables, stamp)
