@@ -69,6 +69,12 @@ def attribute_plays(plays: DataFrame, challenges: DataFrame) -> DataFrame:
     return one_per_play_id(closest_openings(timed_plays(plays), timed_openings(challenges)))
 
 
+def earliest_per_user(attributed: DataFrame) -> DataFrame:
+    """Reduce rows of ``attribute_plays`` to each user's earliest play and its challenge."""
+    earliest = least_row("played_at", "play_event_id", "song_name", "challenge_name")
+    return attributed.groupBy("user_id").agg(earliest.alias("first")).select("user_id", "first.*")
+
+
 def gap_counts(plays: DataFrame, challenges: DataFrame) -> DataFrame:
     """Count all of each player's play and challenge pairs by their gap, without forming them.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adcadence.functions.ordering import greatest_row, least_row
-from adcadence.plans.activity.attribution import attribute_plays
+from adcadence.plans.activity.attribution import attribute_plays, earliest_per_user
 from adcadence.sources.schemas import CHALLENGES, LOGINS, PLAYS, Tables
 
 COUNTED_INSTRUMENT = "guitar"
@@ -56,12 +56,9 @@ def count_challenges(challenges: DataFrame, instrument: str = COUNTED_INSTRUMENT
 
 def first_attributed_play(attributed: DataFrame) -> DataFrame:
     """Give the song, challenge and time of each user's earliest row of ``attribute_plays``."""
-    earliest = least_row("played_at", "play_event_id", "song_name", "challenge_name")
-    return (
-        attributed.groupBy("user_id")
-        .agg(earliest.alias("first"))
-        .select("user_id", "first.song_name", "first.challenge_name", "first.played_at")
-        .toDF("user_id", *ATTRIBUTION_COLUMNS)
+    first = earliest_per_user(attributed)
+    return first.select("user_id", "song_name", "challenge_name", "played_at").toDF(
+        "user_id", *ATTRIBUTION_COLUMNS
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.functions.ordering import nulls_last
-from adcadence.operators.frames import stack
-from adcadence.plans.activity.attribution import one_per_play_id
+from adcadence.operators.frames import lookup, stack
+from adcadence.plans.activity.attribution import earliest_per_user, one_per_play_id
 from adcadence.plans.activity.dimension import (
     COUNTED_INSTRUMENT,
     first_attributed_play,
@@ -17,6 +17,7 @@ from adcadence.plans.activity.dimension import (
 )
 from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import LOGINS, PLAYS
+from adcadence.sources.store import StoredTable
 from adcadence.streaming.batches import MicroBatch
 from adcadence.streaming.events import update_matches
 
@@ -30,9 +31,9 @@ def update_dimension(batch: MicroBatch) -> None:
     """Upsert the row of every user in the batch who has logged in by now."""
     events = batch.rows.where(F.isnotnull("user_id"))
     timed = events.where((F.col("source_table") != LOGINS) & F.isnotnull("event_at"))
-    matches = update_matches(batch, timed)
+    first_matches = _update_first_matches(batch, update_matches(batch, timed))
     users = _update_summaries(batch, events).where(F.isnotnull("login"))
-    own_matches = matches.read_keys(users.select("user_id"))
+    attributed = first_attributed_play(first_matches.read_keys(users.select("user_id")))
     facts = users.select(
         "user_id",
         "login.country",
@@ -43,8 +44,25 @@ def update_dimension(batch: MicroBatch) -> None:
         F.col("last_play.song_name").alias("last_played_song_name"),
         "challenge_times",
     )
-    rows = join_user_features(facts, first_attributed_play(one_per_play_id(own_matches)))
-    batch.upsert(batch.table(DIMENSION_TABLE, _PER_USER), rows)
+    batch.upsert(batch.table(DIMENSION_TABLE, _PER_USER), join_user_features(facts, attributed))
+
+
+def _update_first_matches(batch: MicroBatch, matches: StoredTable) -> StoredTable:
+    """Keep each user's first attributed play.
+
+    Only a new match that is no later, or has the same play id, can displace it. A user's other
+    matches are read just then, so a shared account is not worked through again in every batch.
+    """
+    table = batch.table("first_matches", _PER_USER)
+    new = matches.last_written()
+    if table.exists:
+        held = table.read_keys(new.select("user_id")).select("user_id", F.struct("*").alias("held"))
+        new = lookup(new, held, ["user_id"]).where(
+            "held IS NULL OR played_at <= held.played_at OR play_event_id <=> held.play_event_id"
+        )
+    contested = matches.read_keys(new.select("user_id"))
+    batch.upsert(table, earliest_per_user(one_per_play_id(contested)))
+    return table
 
 
 def _update_summaries(batch: MicroBatch, events: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from adcadence.sources.schemas import (
     CHALLENGES,
     COUNTRY_REPORT,
     GEO_DICTIONARY,
+    LOGINS,
     PLAYS,
     STATE_REPORT,
 )
@@ -94,6 +95,25 @@ def test_a_delayed_event_bridges_two_sessions(spark, tmp_path, warehouse):
     assert rows_of(left_out, "event_id", "reason") == [(3, "late")]
 
 
+def test_late_events_revise_a_first_attribution(spark, tmp_path, warehouse):
+    def attribution_after(label, tables):
+        landing = land_files(tmp_path / "landing", tables, label)
+        users = jobs.stream_user_activity(spark, landing, warehouse.path)
+        return rows_of(users, "first_challenge_song", "first_challenge")
+
+    def matched(event_id, song, hour):
+        play = (event_id, 1, song, at(f"{hour}:00:01"), at("23:00"))
+        opening = (event_id, 1, "Bronze", "bass", at(f"{hour - 1:02d}:59:59.5"), at("23:00"))
+        return {PLAYS: [play], CHALLENGES: [opening]}
+
+    assert attribution_after("before login", matched(1, "Alto", 10)) == []
+    login = {LOGINS: [(1, "FI", at("09:00"), at("23:00"))]}
+    assert attribution_after("later play", matched(2, "Mid", 11) | login) == [("Alto", "Bronze")]
+    closer = {CHALLENGES: [(9, 1, "Gold", "bass", at("09:59:59.9"), at("23:00"))]}
+    assert attribution_after("closer challenge", closer) == [("Alto", "Gold")]
+    assert attribution_after("reused play id", matched(1, "Zulu", 12)) == [("Mid", "Bronze")]
+
+
 def test_report_rows_go_to_exactly_one_of_two_tables(spark, tmp_path, warehouse):
     report = [
         ("2024-01-01", 1, 10, "-0.004", 5, 5, at("04:00")),
