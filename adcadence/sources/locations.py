@@ -13,6 +13,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """Return the full address, which means the same to programs other than Spark."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Tell whether anything is there."""
         return self._files.exists(self._path)
