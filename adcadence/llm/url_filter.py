@@ -32,8 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     wins; then the longer host; then blocking. Where none fits, the verdict is ``default``.
 
     A URL that is null or has no ``://`` has an empty host and path. A port is part of the host. A
-    rule without host or verdict is ignored, and a null path is empty. Repeated rows and rows without
-    id each get their result, other columns are ignored, and no rows give no rows.
+    rule without host or verdict is ignored, and a null path is empty. Repeated rows and rows
+    without id each get their result, other columns are ignored, and no rows give no rows.
     """
     url = F.col("url")
     urls = pages.select(
@@ -72,8 +72,8 @@ def _range_bounds(urls: DataFrame) -> list[Bound]:
     """Choose bounds of about equally full ranges from a small sample; they affect no verdict."""
     count = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = urls.select(F.substring("key", 1, _BOUND_CHARACTERS), "salt")
-    sample = sorted(map(tuple, keys.orderBy("salt").limit(count * SAMPLES_PER_RANGE).collect()))
-    return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    sample = keys.orderBy(F.xxhash64("salt")).limit(count * SAMPLES_PER_RANGE).collect()
+    return sorted(map(tuple, sample))[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
 
 def _ranges(bounds: list[Bound], key: str, salt: int | None) -> list[int]:
