@@ -102,9 +102,12 @@ def _cuts(words: Words) -> np.ndarray:
 def _digests(digest_words: int, docs: pa.RecordBatch) -> tuple:
     words = split_words(docs["text"], between_spaces_or_alone)
     cuts, owners = _cuts(words), words.owners()
-    first = cuts[:-1]
-    first = first[first + digest_words <= bounds_of(words.counts)[owners[first] + 1]]
-    after = cuts[cuts.searchsorted(first + digest_words)]
+    first, text_ends = cuts[:-1], words.counts.cumsum()
+    first = first[first + digest_words <= text_ends[owners[first]]]
+    # A text's last digest comes a second time, stretched to the end, so that no tail is left over.
+    last = first[np.diff(owners[first], append=-1) != 0]
+    after = np.concatenate([cuts[cuts.searchsorted(first + digest_words)], text_ends[owners[last]]])
+    first = np.concatenate([first, last])
 
     # A polynomial in the word hashes, shifted back so that it doesn't depend on the position.
     count, inverse = len(owners), np.uint64(pow(int(GOLDEN), -1, 2**64))
