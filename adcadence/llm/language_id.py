@@ -76,6 +76,7 @@ class LanguageModel:
         sums = [np.bincount(owners[won], own[word_type[won]], len(texts)) for own in scores.T]
         odds = np.exp(sums - np.max(sums, axis=0))
         certainty = odds[winner, np.arange(len(texts))] / odds.sum(axis=0)
+        certainty *= self.languages != [UNDETERMINED]
         names = pa.array([*self.languages, UNDETERMINED])
         columns = {
             "lang": names.take(np.where(words.counts > 0, winner, count)),
@@ -121,7 +122,8 @@ def fit_languages(docs: DataFrame, switch_penalty: float = 10.0) -> LanguageMode
     # Blending in the mean of all languages makes a gram that none has count the same in each.
     smoothed = 0.99 * gram_shares + 0.01 * gram_shares.mean(axis=0) + 1e-9
     scripts = script_shares >= MIN_SCRIPT_SHARE
-    return LanguageModel(languages, np.log(smoothed), scripts | ~scripts.any(axis=0), switch_penalty)
+    scripts |= ~scripts.any(axis=0)
+    return LanguageModel(languages, np.log(smoothed), scripts, switch_penalty)
 
 
 def best_paths(
@@ -129,7 +131,7 @@ def best_paths(
 ) -> np.ndarray:
     """Run the Viterbi algorithm on many sequences in step, and return the label of each element.
 
-    Element ``i`` scores ``scores[rows[i]]`` for the labels, and a change of label costs ``penalty``.
+    Element ``i`` scores ``scores[rows[i]]`` for the labels, and each change costs ``penalty``.
     """
     longest_first = np.argsort(-lengths, kind="stable")
     starts = bounds_of(lengths)[longest_first]
