@@ -105,7 +105,9 @@ def _seeds(windows: DataFrame) -> DataFrame:
 def _verified(hits: DataFrame) -> DataFrame:
     """Keep the hits with enough equal words in a stretch, and give their first and last word."""
     shift, needed = F.col("shift").cast("int"), F.col("needed").cast("int")
-    equal = F.transform("words", lambda word, at: F.when(word == F.get("item_words", at + shift), at))
+    equal = F.transform(
+        "words", lambda word, at: F.when(word == F.get("item_words", at + shift), at)
+    )
     # The place of every equal word, beside that of the one that completes the count from there.
     reaches = F.arrays_zip(
         F.col("equal").alias("first"), F.slice("equal", needed, F.size("equal")).alias("last")

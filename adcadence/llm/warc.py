@@ -40,9 +40,9 @@ def write_archive(
     """Write a record for each row's ``page_id``, ``url`` and ``html``, and an index of them.
 
     ``folder`` is an absolute path or a URI that every executor can reach with PyArrow. Records go
-    to ``records/*.warc.gz``, gzipped one by one. Of equal payloads of at least ``min_revisit_bytes``
-    the one with the largest id is a response and the others revisit it. The archive counts as
-    written once its index is, and an existing one is never replaced.
+    to ``records/*.warc.gz``, gzipped one by one. Of equal payloads with at least
+    ``min_revisit_bytes``, the one with the largest id is a response and the others revisit it. The
+    archive counts as written once its index is, and an existing one is never replaced.
 
     Null html is an empty payload. A null id ranks lowest, and rows that tie for the largest id are
     all responses. Repeated rows and rows without URL each get their record, other columns are
