@@ -16,6 +16,7 @@ from adcadence.plans.ads.reconciled import ReconciliationFailed
 from adcadence.plans.feeds.loading import FilesRefused
 from adcadence.session import build_session
 from adcadence.sources.store import SchemaChanged
+from adcadence.sources.tables import BadExport
 from adcadence.streaming.batches import CheckpointMismatch, Pace
 
 _OPTION_KINDS = {
@@ -23,10 +24,12 @@ _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "*"},
 }
 _REPORTED_PLAINLY = (
+    BadExport,
     CheckpointMismatch,
     FileNotFoundError,
     FilesRefused,

@@ -42,6 +42,13 @@ def day_of(time: Column | str) -> Column:
     return column(time).cast("date")
 
 
+def is_one_of_days(name: str, days: set[str | None]) -> Column:
+    """Make a filter on a date column that reaches the file scan; ``None`` is the null date."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
+    listed = F.expr(f"{name} IN ({literals})") if literals else F.lit(False)
+    return listed | F.isnull(name) if None in days else listed
+
+
 def week_start(time: Column | str) -> Column:
     """Give the Monday on or before a date or time."""
     return F.trunc(day_of(time), "week")

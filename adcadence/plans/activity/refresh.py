@@ -51,11 +51,11 @@ def refresh_by_event_time(table: StoredTable, events: Tables) -> None:
 
 def refresh_by_arrival(table: StoredTable, events: Tables, until: datetime | None = None) -> None:
     """Recompute the users with rows received since the last run, which equals a full rebuild."""
-    bounds = table.progress.get("received_before")
-    arrivals = Arrivals.since(bounds, events, RECEIVED_AT, until)
-    if arrivals.advanced or not bounds:
-        new = arrivals.new if bounds else None
-        _write_run(table, arrivals.seen, new, {"received_before": arrivals.bounds})
+    bookmark = table.progress.get("arrivals")
+    arrivals = Arrivals.since(bookmark, events, RECEIVED_AT, until)
+    if arrivals.advanced or not bookmark:
+        new = arrivals.new if bookmark else None
+        _write_run(table, arrivals.seen, new, {"arrivals": arrivals.bookmark})
 
 
 def changed_users(dimension: DataFrame, events: Tables, built_at: datetime) -> DataFrame:

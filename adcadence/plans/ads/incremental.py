@@ -1,12 +1,14 @@
 """Keeping the stored mart up to date load by load."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.operators.frames import matching, stack
-from adcadence.plans.ads.mart import ad_mart
+from adcadence.functions.times import is_one_of_days
+from adcadence.operators.frames import lookup, matching, stack
+from adcadence.plans.ads.mart import BUILT_FROM, ad_mart
 from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2
 from adcadence.plans.ads.versions import network_of_feed, stack_reports
 from adcadence.sources.arrivals import Arrivals
@@ -19,49 +21,68 @@ from adcadence.sources.schemas import (
     NETWORK2_REPORT,
     Tables,
 )
-from adcadence.sources.scratch import materialized
 from adcadence.sources.store import StoredTable
 
-MART_LAYOUT = Layout(key=("ad_network", "date", "campaign_id"))
+MART_LAYOUT = Layout(key=("ad_network", "date", "campaign_id"), dated_by="date")
 
 
-def refresh_mart(table: StoredTable, feeds: Tables, until: datetime | None = None) -> None:
+def refresh_mart(
+    table: StoredTable,
+    feeds: Tables,
+    until: datetime | None = None,
+    built_from: Mapping[str, str] | None = None,
+) -> None:
     """Bring the stored mart level with the staged rows loaded before ``until``, or with all.
 
     Only the campaign days that new rows affect are recomputed and written. The dictionary has no
     load stamps, so a change to it is noticed by its checksum and leads to a full build.
+    ``built_from`` is the state of the feeds, to be recorded if the run takes in all their rows.
     """
     dictionary = {GEO_DICTIONARY: feeds[GEO_DICTIONARY]}
     stamped = {feed: rows for feed, rows in feeds.items() if feed != GEO_DICTIONARY}
     before = table.progress
-    loads = Arrivals.since(before.get("loaded_before"), stamped, LOADED_AT, until)
-    progress = {"loaded_before": loads.bounds, "dictionary": _checksum(feeds[GEO_DICTIONARY])}
+    loads = Arrivals.since(before.get("loads"), stamped, LOADED_AT, until)
+    checksum = _checksum(feeds[GEO_DICTIONARY])
+    progress = {"loads": loads.bookmark, "dictionary": checksum, BUILT_FROM: built_from}
 
-    if progress["dictionary"] != before.get("dictionary"):
+    if "loads" not in before or checksum != before["dictionary"]:
         mart = ad_mart({**loads.seen, **dictionary})
         table.require_schema(mart)
         table.replace(mart, progress)
-    elif loads.advanced:
-        with materialized(_affected_campaign_days(loads)) as affected:
-            reports = {report: _on_days(loads.seen, report, affected) for report in AD_REPORTS}
-            table.upsert(ad_mart({**loads.seen, **dictionary, **reports}), progress)
+    elif loads.advanced or built_from not in (None, before[BUILT_FROM]):
+        table.upsert(ad_mart({**loads.seen, **dictionary, **affected_reports(loads)}), progress)
 
 
-def _affected_campaign_days(loads: Arrivals) -> DataFrame:
-    """List the campaign days with a new report row, and all days of a newly edited campaign."""
+def affected_reports(loads: Arrivals) -> Tables:
+    """Return the report rows of campaign days with a new row, and all of newly edited campaigns.
 
-    def campaign_days(feeds: Tables) -> DataFrame:
-        return stack_reports(feeds).select(network_of_feed(), "date", "campaign_id")
-
-    known = campaign_days(loads.seen).where(F.col("ad_network") == NETWORK_1).distinct()
-    edited = loads.new[CAMPAIGN_UPDATES].select("campaign_id").distinct()
-    return stack([campaign_days(loads.new), known.join(edited, "campaign_id")]).distinct()
-
-
-def _on_days(feeds: Tables, report: str, campaign_days: DataFrame) -> DataFrame:
-    network = NETWORK_2 if report == NETWORK2_REPORT else NETWORK_1
-    own_days = campaign_days.where(F.col("ad_network") == network).drop("ad_network")
-    return matching(feeds[report], own_days)
+    The scans for the former are limited to the new rows' dates. Other dates are read only if a
+    campaign was edited, and then only within the range of the edited ids.
+    """
+    fresh = stack_reports(loads.new).select(network_of_feed(), "date", "campaign_id")
+    edited = loads.new[CAMPAIGN_UPDATES].select("campaign_id")
+    touched = (
+        stack([fresh, edited])
+        .groupBy("ad_network", F.col("date").cast("string").alias("day"))
+        .agg(F.min("campaign_id").alias("lowest"), F.max("campaign_id").alias("highest"))
+        .collect()
+    )
+    edits = next((row for row in touched if row.ad_network is None), None)
+
+    def affected(report: str) -> DataFrame:
+        network = NETWORK_2 if report == NETWORK2_REPORT else NETWORK_1
+        days = {row.day for row in touched if row.ad_network == network}
+        campaign_days = fresh.where(F.col("ad_network") == network).drop("ad_network")
+        rows = matching(loads.seen[report].where(is_one_of_days("date", days)), campaign_days)
+        if network == NETWORK_2 or not edits:
+            return rows
+        ids = edited.distinct()
+        history = loads.seen[report].where(F.col("campaign_id").between(*edits[2:]))
+        return lookup(rows, ids, ["campaign_id"], "left_anti").unionByName(
+            lookup(history, ids, ["campaign_id"], "left_semi")
+        )
+
+    return {report: affected(report) for report in AD_REPORTS}
 
 
 def _checksum(rows: DataFrame) -> str:

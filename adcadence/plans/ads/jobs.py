@@ -1,6 +1,6 @@
 """Jobs on the ad tables of a data folder. Those that store tables put them in ``out_dir``.
 
-The standard reports read the folder's stored ``ad_mart`` if it has one, and else its feeds.
+The standard reports read the folder's stored ``ad_mart`` if it is up to date, and else its feeds.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,6 +22,7 @@ from adcadence.plans.ads import (
 from adcadence.plans.ads.staging import publish_staging, read_staged
 from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import (
+    AD_FEEDS,
     AD_REPORTS,
     CAMPAIGN_UPDATES,
     COUNTRY_REPORT,
@@ -33,7 +34,7 @@ from adcadence.sources.schemas import (
     Tables,
 )
 from adcadence.sources.store import Warehouse
-from adcadence.sources.tables import publish_view, read_table
+from adcadence.sources.tables import publish_view, read_table, table_states
 
 LOAD_CUTOFFS = (datetime(2024, 6, 1), datetime(2024, 6, 24))
 FRESHNESS_CHECK_DATE = date(2024, 7, 1)
@@ -47,7 +48,8 @@ def ad_mart_build(
     ``by_week`` stores it in a folder per week, which costs a shuffle and makes date ranges cheap.
     """
     layout = Layout(dated_by="date" if by_week else None)
-    return mart.publish_mart(read_staged(spark, data_dir), Warehouse(spark, out_dir), layout)
+    built_from, feeds = table_states(spark, data_dir, AD_FEEDS), read_staged(spark, data_dir)
+    return mart.publish_mart(feeds, Warehouse(spark, out_dir), built_from, layout)
 
 
 def ad_mart_reconciled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,18 +66,19 @@ def ad_mart_incremental(
 ) -> DataFrame:
     """Update the stored mart without a rebuild: up to each cut-off in turn, then with all loads."""
     table = Warehouse(spark, out_dir).table(mart.MART_TABLE, incremental.MART_LAYOUT)
-    feeds = read_staged(spark, data_dir)
-    for until in (*cutoffs, None):
+    built_from, feeds = table_states(spark, data_dir, AD_FEEDS), read_staged(spark, data_dir)
+    for until in cutoffs:
         incremental.refresh_mart(table, feeds, until)
-    return table.read()
+    incremental.refresh_mart(table, feeds, built_from=built_from)
+    return publish_view(table.read(), mart.MART_TABLE)
 
 
 def mart_preview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
 ) -> DataFrame:
-    """Show a few rows of the stored mart, building it first if there is none."""
-    table = Warehouse(spark, out_dir).table(mart.MART_TABLE)
-    return (table.read() if table.exists else ad_mart_build(spark, data_dir, out_dir)).limit(count)
+    """Show a few rows of the mart stored in either folder, or else of what a build would store."""
+    stored = mart.stored_mart(spark, out_dir, data_dir) if out_dir else None
+    return (mart.current_mart(spark, data_dir) if stored is None else stored).limit(count)
 
 
 def stage_campaign_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,8 +288,7 @@ def _staging_view(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def _mart(
     spark: SparkSession, data_dir: str, derive: Callable[[Tables], DataFrame] = mart.folded_mart
 ) -> DataFrame:
-    stored = Warehouse(spark, data_dir).table(mart.MART_TABLE)
-    return stored.read() if stored.exists else derive(read_staged(spark, data_dir))
+    return mart.current_mart(spark, data_dir, derive)
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,21 @@ state survives per day, campaign and country, a row repeats for every edit of it
 ``cpm`` is the cost of a single impression. ``reconciled`` builds the mart without these faults.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+import warnings
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import whole_quotient
 from adcadence.functions.names import country_in_name
 from adcadence.functions.ordering import least_row
 from adcadence.functions.rates import ratio_or_zero
 from adcadence.operators.frames import lookup, stack
-from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2, publish_staging
+from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2, publish_staging, read_staged
 from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import (
+    AD_FEEDS,
     CAMPAIGN_UPDATES,
     COUNTRY_REPORT,
     GEO_DICTIONARY,
@@ -24,9 +29,14 @@ from adcadence.sources.schemas import (
     Tables,
 )
 from adcadence.sources.store import Warehouse
-from adcadence.sources.tables import publish_view
+from adcadence.sources.tables import publish_view, table_states
 
 MART_TABLE = "ad_mart"
+# The entry of a stored mart's progress that holds the state of the feeds behind it.
+BUILT_FROM = "built_from"
+EDITS_PER_LANE = 64
+# Any campaign beyond the so many most edited has under a thousandth of all edits.
+SPREAD_CAMPAIGNS = 1_000
 COUNTRY_DAY = ("date", "campaign_id", "country_id")
 MART_COLUMNS = (
     "date",
@@ -45,6 +55,10 @@ MART_COLUMNS = (
 )
 
 
+class StaleMart(UserWarning):
+    """A stored mart was passed over because the feeds have changed since it was built."""
+
+
 def prefer_detailed_geo(feeds: Tables) -> DataFrame:
     """Keep one network 1 report row per day, campaign and country: the lowest state, if any."""
     reports = stack([feeds[STATE_REPORT], feeds[COUNTRY_REPORT]])
@@ -58,8 +72,39 @@ def prefer_detailed_geo(feeds: Tables) -> DataFrame:
 
 
 def attach_campaign_name(rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """Repeat each row for every update of its campaign, with that update's name."""
-    return lookup(rows, updates.select("campaign_id", "campaign_name"), ["campaign_id"])
+    """Repeat each row for every update of its campaign, with that update's name.
+
+    A much-edited campaign's updates are dealt into lanes, equal ones as a count, and its rows join
+    every lane. So the rows multiply in many tasks rather than in one.
+    """
+    edits = updates.where(F.isnotnull("campaign_id")).select("campaign_id", "campaign_name")
+    busiest = (
+        edits.groupBy("campaign_id")
+        .agg(F.ceil(F.count("*") / EDITS_PER_LANE).alias("lanes"))
+        .where(F.col("lanes") > 1)
+        .orderBy(F.desc("lanes"), "campaign_id")
+        .limit(SPREAD_CAMPAIGNS)
+        .agg(F.map_from_entries(F.collect_list(F.struct("campaign_id", "lanes"))))
+    )
+    lanes = F.coalesce(F.try_element_at(busiest.scalar(), F.col("campaign_id")), F.lit(1))
+    share = F.explode(F.sequence(F.lit(1), F.least("count", "lanes")))
+    dealt = (
+        edits.groupBy("campaign_id", "campaign_name")
+        .count()
+        .withColumn("lanes", lanes)
+        .withColumn("share", share)
+        .select(
+            "campaign_id",
+            "campaign_name",
+            F.pmod(F.hash("campaign_name") + F.col("share"), "lanes").alias("lane"),
+            (whole_quotient(F.col("count") - F.col("share"), F.col("lanes")) + 1).alias("repeats"),
+        )
+    )
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    spread = rows.withColumn("lanes", lanes).withColumn("lane", every_lane)
+    named = lookup(spread, dealt, ["campaign_id", "lane"])
+    repeat = F.explode_outer(F.sequence(F.lit(1), "repeats"))
+    return named.withColumn("repeat", repeat).select(*rows.columns, "campaign_name")
 
 
 def attach_geo(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -149,12 +194,39 @@ def folded_by_campaign(feeds: Tables) -> DataFrame:
     return stack([network1, network2.select(*network1.columns)])
 
 
-def publish_mart(feeds: Tables, warehouse: Warehouse, layout: Layout = Layout()) -> DataFrame:
-    """Publish the staging and intermediate views, store the mart and return the stored rows."""
+def publish_mart(
+    feeds: Tables, warehouse: Warehouse, built_from: Mapping[str, str], layout: Layout = Layout()
+) -> DataFrame:
+    """Store the mart with the feeds' ``table_states``, publish all views, and return its rows."""
     views = publish_staging(feeds)
     network1 = publish_view(network1_unified(views), "network1_unified")
     network2 = publish_view(network2_with_geo(views[NETWORK2_REPORT]), "network2_with_geo")
-    return warehouse.table(MART_TABLE, layout).replace(_combined(network1, network2))
+    rows = _combined(network1, network2)
+    stored = warehouse.table(MART_TABLE, layout).replace(rows, {BUILT_FROM: built_from})
+    return publish_view(stored, MART_TABLE)
+
+
+def stored_mart(spark: SparkSession, folder: str, feeds_dir: str) -> DataFrame | None:
+    """Read the mart stored in ``folder``, unless ``feeds_dir`` has other feeds than its own."""
+    table = Warehouse(spark, folder).table(MART_TABLE)
+    if not table.exists:
+        return None
+    built_from = table.progress.get(BUILT_FROM) or {}
+    if table_states(spark, feeds_dir, AD_FEEDS).items() <= built_from.items():
+        return table.read()
+    warnings.warn(f"{table.path} is behind the feeds in {feeds_dir}", StaleMart, stacklevel=2)
+    return None
+
+
+def current_mart(
+    spark: SparkSession,
+    data_dir: str,
+    derive: Callable[[Tables], DataFrame] = ad_mart,
+    feeds: Sequence[str] = AD_FEEDS,
+) -> DataFrame:
+    """Read a folder's stored mart if it is up to date, and else ``derive`` it from the feeds."""
+    stored = stored_mart(spark, data_dir, data_dir)
+    return derive(read_staged(spark, data_dir, *feeds)) if stored is None else stored
 
 
 def _located(feeds: Tables) -> DataFrame:

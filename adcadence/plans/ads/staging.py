@@ -12,6 +12,7 @@ from adcadence.sources.schemas import (
     NETWORK2_REPORT,
     STATE_REPORT,
     Tables,
+    delivered_columns,
 )
 from adcadence.sources.tables import publish_view, read_tables
 
@@ -31,14 +32,12 @@ def stage_geo_dictionary(raw: DataFrame) -> DataFrame:
 
 def stage_country_report(raw: DataFrame) -> DataFrame:
     """Stage network 1's figures by country, in the same shape as those by state."""
-    return _in_cents(raw).withColumns(
-        {"state_id": F.lit(None).cast("bigint"), "report_granularity": F.lit("country")}
-    )
+    return _network1_report(raw.withColumn("state_id", F.lit(None).cast("bigint")), "country")
 
 
 def stage_state_report(raw: DataFrame) -> DataFrame:
     """Stage network 1's figures by state."""
-    return _in_cents(raw).withColumn("report_granularity", F.lit("state"))
+    return _network1_report(raw, "state")
 
 
 def stage_network2_report(raw: DataFrame) -> DataFrame:
@@ -70,5 +69,11 @@ def publish_staging(feeds: Tables) -> Tables:
     return {feed: publish_view(rows, f"stg_{feed}") for feed, rows in feeds.items()}
 
 
+def _network1_report(raw: DataFrame, granularity: str) -> DataFrame:
+    shared = delivered_columns(STATE_REPORT)
+    extra = [name for name in raw.columns if name not in shared]
+    return _in_cents(raw).select(*shared, *extra, F.lit(granularity).alias("report_granularity"))
+
+
 def _in_cents(report: DataFrame) -> DataFrame:
     return report.withColumn("spend", F.col("spend").cast(MONEY))

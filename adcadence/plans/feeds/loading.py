@@ -1,11 +1,12 @@
 """Loading delivered files into raw tables, and the whole load, build and test run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import sum_or_zero
 from adcadence.functions.ordering import greatest_row
 from adcadence.functions.rates import MONEY_TOTAL
-from adcadence.operators.frames import stack, stack_labelled
+from adcadence.operators.frames import lookup, stack
 from adcadence.plans.ads.mart import publish_mart
 from adcadence.plans.ads.staging import stage
 from adcadence.plans.ads.versions import REPORT_KEY, REPORT_VALUES, key_is_incomplete, stack_reports
@@ -17,11 +18,12 @@ from adcadence.plans.feeds.records import (
     parse_files,
 )
 from adcadence.plans.quality.ad_checks import AD_CHECKS, MART
-from adcadence.plans.quality.checks import run_checks
-from adcadence.sources.deliveries import Deliveries
+from adcadence.plans.quality.checks import check_models
+from adcadence.sources.deliveries import FILE_COLUMNS, Deliveries
 from adcadence.sources.schemas import AD_FEEDS, LOADED_AT, Tables
 from adcadence.sources.scratch import materialized
 from adcadence.sources.store import StoredTable, Warehouse
+from adcadence.sources.tables import table_states
 
 REFUSED_FILES_TABLE = "refused_files"
 
@@ -36,9 +38,11 @@ def raw_feeds(records: DataFrame) -> Tables:
 
 
 def refused_files(deliveries: Deliveries, verdicts: DataFrame) -> DataFrame:
-    """Return the files that don't load with their status and, unless large, their content."""
+    """Return the files that don't load with their status, a row for each of their lines."""
     refusals = verdicts.where(F.col("status") != LOADED).select("file_id", "status")
-    return deliveries.files.join(refusals, "file_id")
+    files = deliveries.files.select(*FILE_COLUMNS).join(refusals, "file_id")
+    lines = lookup(deliveries.lines, refusals, ["file_id"], "left_semi")
+    return lookup(lines, files, ["file_id"], "inner").select(*files.columns, "line_no", "line")
 
 
 def load_files(files: Deliveries, warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -50,7 +54,7 @@ def load_files(files: Deliveries, warehouse: Warehouse, strict: bool = False) ->
     with materialized(parse_files(files)) as records:
         verdicts = warehouse.table("file_verdicts").replace(file_verdicts(records))
         refused = warehouse.table(REFUSED_FILES_TABLE).replace(refused_files(files, verdicts))
-        if strict and (count := refused.count()):
+        if strict and (count := refused.where(F.col("line_no") == 1).count()):
             raise FilesRefused(f"{count} refused; see {warehouse.path}/{REFUSED_FILES_TABLE}")
         warehouse.replace_all(raw_feeds(loadable_records(records, verdicts)))
     return verdicts
@@ -63,25 +67,37 @@ def load_build_test(files: Deliveries, warehouse: Warehouse, strict: bool = Fals
     """
     verdicts = load_files(files, warehouse, strict)
     feeds = stage({feed: warehouse.table(feed).read() for feed in AD_FEEDS})
-    models = {**feeds, MART: publish_mart(feeds, warehouse)}
+    built_from = table_states(warehouse.spark, warehouse.path, AD_FEEDS)
+    models = {**feeds, MART: publish_mart(feeds, warehouse, built_from)}
 
-    sizes = stack_labelled({name: _size(rows) for name, rows in models.items()}, "model")
+    spend = {name: "spend" for name, rows in models.items() if "spend" in rows.columns}
     refusals = (
         verdicts.where(F.col("feed").isin(*AD_FEEDS))
         .groupBy(F.col("feed").alias("model"))
-        .agg(F.count_if(F.col("status") != LOADED).alias("failures"))
+        .agg(F.count_if(F.col("status") != LOADED).alias("refusals"))
     )
-    steps = sizes.join(refusals, "model", "left").select(
-        F.when(F.col("model") == MART, "build").otherwise("load").alias("stage"),
-        F.col("model").alias("item"),
-        "row_count",
-        F.zeroifnull("failures").alias("failures"),
-        "total_spend",
+
+    def entry(stage: Column, item: Column, failures: Column) -> Column:
+        return F.struct(stage.alias("stage"), item.alias("item"), failures.alias("failures"))
+
+    model = F.col("model")
+    step = entry(F.when(model == MART, "build").otherwise("load"), model, sum_or_zero("refusals"))
+    tests = F.transform(
+        F.flatten(F.collect_list("results")),
+        lambda result: entry(F.lit("test"), result["check_name"], result["failures"]),
     )
-    tests = run_checks(models, AD_CHECKS).join(sizes, "model").select(
-        F.lit("test").alias("stage"), F.col("check_name").alias("item"), "row_count", "failures"
+    log = (
+        stack([check_models(models, AD_CHECKS, spend), refusals])
+        .groupBy("model")
+        .agg(
+            F.array_prepend(tests, step).alias("entries"),
+            F.max("row_count").alias("row_count"),
+            F.max("total").cast(MONEY_TOTAL).alias("total_spend"),
+        )
+        .select(F.inline("entries"), "row_count", "total_spend")
+        .select("stage", "item", "row_count", "failures", "total_spend")
     )
-    return warehouse.table("run_log").replace(stack([steps, tests]))
+    return warehouse.table("run_log").replace(log)
 
 
 def apply_report_files(table: StoredTable, files: Deliveries) -> None:
@@ -99,8 +115,3 @@ def apply_report_files(table: StoredTable, files: Deliveries) -> None:
                 F.col("last.file_id").alias("source_file_id"),
             )
         )
-
-
-def _size(rows: DataFrame) -> DataFrame:
-    spend = F.sum("spend") if "spend" in rows.columns else F.lit(None)
-    return rows.agg(F.count("*").alias("row_count"), spend.cast(MONEY_TOTAL).alias("total_spend"))

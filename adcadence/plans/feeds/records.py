@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adcadence.functions.columns import index_in
 from adcadence.functions.csv_text import is_well_quoted, parse_value, split_fields, split_records
 from adcadence.operators.frames import lookup, stack
-from adcadence.sources.deliveries import Deliveries
+from adcadence.sources.deliveries import FILE_COLUMNS, Deliveries
 from adcadence.sources.schemas import AD_FEEDS, Tables, delivered_columns
 from adcadence.sources.scratch import materialize
 
@@ -24,7 +24,6 @@ FAULTS = (BAD_HEADER, BAD_QUOTING, BAD_FIELD_COUNT, BAD_VALUE)
 
 RECORDS_PER_CHUNK = 10_000
 
-_FILE = ("file_id", "feed", "file_name", "delivered_at")
 # A column has the same type in every feed that has it, so all feeds are typed in one pass.
 _FIELD_TYPES = {name: kind for feed in AD_FEEDS for name, kind in delivered_columns(feed).items()}
 
@@ -59,7 +58,7 @@ def parse_files(deliveries: Deliveries) -> DataFrame:
     ]
     fault = shape_fault.when(F.size("bad_values") > 0, BAD_VALUE)
     return typed.withColumn("bad_values", F.array_compact(F.array(*bad_values))).select(
-        *_FILE, "record_no", *_FIELD_TYPES, fault.alias("fault"), "bad_values"
+        *FILE_COLUMNS, "record_no", *_FIELD_TYPES, fault.alias("fault"), "bad_values"
     )
 
 
@@ -115,29 +114,32 @@ def _numbered_records(deliveries: Deliveries) -> DataFrame:
     Of a file with a bad header only the header row is kept. Sorting by feed lets a later read of
     one feed skip the others.
     """
+    files, cut = deliveries.files, deliveries.records
+    records = _records_of_rows(files) if cut is None else _under_headers(files, cut)
+    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
+    return (
+        records.select(*FILE_COLUMNS, "positions", F.col("record_no").cast("bigint"), "record")
+        .repartition("file_id", chunk)
+        .sortWithinPartitions("feed")
+    )
+
+
+def _records_of_rows(files: DataFrame) -> DataFrame:
     kept = F.when(F.isnotnull("positions"), F.col("records")).otherwise(F.lit([""]))
-    records = (
-        deliveries.files.where(F.isnotnull("content"))
-        .select(*_FILE, split_records("content").alias("records"))
+    return (
+        files.select(*FILE_COLUMNS, split_records("content").alias("records"))
         .transform(_with_positions, F.get("records", 0))
-        .select(*_FILE, "positions", F.posexplode(kept).alias("record_no", "record"))
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .select(*FILE_COLUMNS, "positions", F.posexplode(kept).alias("record_no", "record"))
     )
-    if deliveries.large_file_records is not None:
-        records = stack([records, _large_file_records(deliveries).select(*records.columns)])
-    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
-    return records.repartition("file_id", chunk).sortWithinPartitions("feed")
 
 
-def _large_file_records(deliveries: Deliveries) -> DataFrame:
-    records = deliveries.large_file_records
-    headers = materialize(
-        deliveries.files.where(F.isnull("content"))
-        .select(*_FILE, F.lit(0).alias("record_no"))
+def _under_headers(files: DataFrame, records: DataFrame) -> DataFrame:
+    headers = (
+        files.withColumn("record_no", F.lit(0))
         .join(records.where(F.col("record_no") == 0), ["file_id", "record_no"], "left")
         .transform(_with_positions, F.col("record"))
     )
-    readable = headers.where(F.isnotnull("positions")).select(*_FILE, "positions")
+    readable = headers.where(F.isnotnull("positions")).select(*FILE_COLUMNS, "positions")
     data = lookup(records.where(F.col("record_no") > 0), readable, ["file_id"], "inner")
     return stack([headers, data])
 

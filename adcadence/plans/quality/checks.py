@@ -1,12 +1,12 @@
 """Declarative data checks. A check yields the rows that violate it; none means that it passes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcadence.functions.columns import any_null, copies_of, names_where
+from adcadence.functions.columns import any_null, copies_of, names_where, sum_or_zero
 from adcadence.operators.frames import stack
 from adcadence.sources.schemas import Tables
 
@@ -53,6 +53,10 @@ class AcceptedValuesCheck:
         """The check's name within its model."""
         return f"accepted_values.{self.column}"
 
+    def unexpected(self) -> Column:
+        """Give the column's value where it is not accepted, and else null."""
+        return F.when(~F.col(self.column).isin(*self.accepted), F.col(self.column))
+
     def violations(self, rows: DataFrame) -> DataFrame:
         """List each unexpected ``value`` with its ``record_count``."""
         value = F.col(self.column)
@@ -79,31 +83,54 @@ def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def run_checks(models: Tables, checks: Sequence[Check]) -> DataFrame:
-    """Return ``(model, check_name, failures, passed)`` for every check, failed or not.
+    """Return ``(model, check_name, failures, passed)`` for every check, failed or not."""
+    results = check_models(models, checks, {}).select("model", F.inline("results"))
+    return results.withColumn("passed", F.col("failures") == 0)
+
+
+def check_models(models: Tables, checks: Sequence[Check], summed: Mapping[str, str]) -> DataFrame:
+    """Return a row for each scan of a ``model``, with the ``results`` of the checks that it serves.
 
-    All row checks of a model are counted in a single scan of it.
+    Each uniqueness check takes a scan. All others share one, which also gives the ``row_count`` and
+    the ``total`` of the column that ``summed`` names for the model.
     """
-    counts = []
+    scans = []
     for model, rows in models.items():
         own = [check for check in checks if check.model == model]
-        row_checks = [check for check in own if isinstance(check, RowCheck)]
-        if row_checks:
-            counted = [_result(check, F.count_if(F.expr(check.fails_when))) for check in row_checks]
-            counts.append(rows.agg(F.array(*counted).alias("results")))
-        counts += [
+        keyed = [check for check in own if isinstance(check, UniqueCheck)]
+        unkeyed = [check for check in own if check not in keyed]
+        shared = _shared_scan(rows, unkeyed, summed.get(model))
+        others = [
             check.violations(rows).agg(F.array(_result(check, F.count("*"))).alias("results"))
-            for check in own
-            if check not in row_checks
+            for check in keyed
         ]
-    return stack(counts).select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
+        scans += [scan.withColumn("model", F.lit(model)) for scan in (shared, *others)]
+    return stack(scans)
+
+
+def _shared_scan(rows: DataFrame, checks: Sequence[Check], summed: str | None) -> DataFrame:
+    """Count in groups of rows with the same unexpected values, and then over those groups."""
+    unexpected, counts, results = [], [], []
+    for number, check in enumerate(checks):
+        name = f"check_{number}"
+        if isinstance(check, RowCheck):
+            counts.append(F.count_if(F.expr(check.fails_when)).alias(name))
+            results.append(_result(check, sum_or_zero(name)))
+        else:
+            unexpected.append(check.unexpected().alias(name))
+            results.append(_result(check, F.count_distinct(name)))
+    total = F.sum(summed or F.lit(None).cast("decimal")).alias("total")
+    groups = rows.groupBy(*unexpected).agg(F.count("*").alias("row_count"), total, *counts)
+    return groups.agg(
+        F.array(*results).cast("array<struct<check_name string, failures long>>").alias("results"),
+        sum_or_zero("row_count").alias("row_count"),
+        F.sum("total").alias("total"),
+    )
 
 
 def _result(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.model).alias("model"),
-        F.lit(f"{check.model}.{check.rule}").alias("check_name"),
-        failures.alias("failures"),
-    )
+    name = F.lit(f"{check.model}.{check.rule}")
+    return F.struct(name.alias("check_name"), failures.alias("failures"))
 
 
 def _counted(rows: DataFrame, *keys: Column) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Jobs that check the ad tables of a data folder. A ``check_`` job that returns no rows passes."""
+"""Jobs that check the ad tables of a data folder.
+
+A ``check_`` job that returns no rows passes. Like the reports, it reads the folder's stored mart if
+that is up to date, and else the feeds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcadence.operators.frames import stack
 from adcadence.plans.ads.mart import (
-    ad_mart,
+    current_mart,
     folded_mart,
     network1_unified,
     network2_with_geo,
@@ -14,20 +18,21 @@ from adcadence.plans.ads.mart import (
 from adcadence.plans.ads.staging import read_staged
 from adcadence.plans.quality import ad_checks
 from adcadence.plans.quality.checks import missing_values, run_checks
-from adcadence.sources.schemas import GEO_DICTIONARY, NETWORK1_FEEDS, NETWORK2_REPORT
+from adcadence.sources.schemas import AD_FEEDS, GEO_DICTIONARY, NETWORK1_FEEDS, NETWORK2_REPORT
 from adcadence.sources.store import Warehouse
+from adcadence.sources.tables import table_states
 
 
 def ad_quality_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the mart, then count the failures of every check declared for it and its feeds."""
-    feeds = read_staged(spark, data_dir)
-    mart = publish_mart(feeds, Warehouse(spark, out_dir))
+    built_from, feeds = table_states(spark, data_dir, AD_FEEDS), read_staged(spark, data_dir)
+    mart = publish_mart(feeds, Warehouse(spark, out_dir), built_from)
     return run_checks({**feeds, ad_checks.MART: mart}, ad_checks.AD_CHECKS).drop("model")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mart rows that lack a required value, and which one."""
-    return missing_values(ad_mart(read_staged(spark, data_dir)), ad_checks.REQUIRED_IN_MART)
+    return missing_values(current_mart(spark, data_dir), ad_checks.REQUIRED_IN_MART)
 
 
 def check_unique_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,39 +42,46 @@ def check_unique_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the location types, networks and granularities that are not on their declared lists."""
-    feeds = read_staged(spark, data_dir)
-    models = {**feeds, ad_checks.MART: folded_mart(feeds)}
+    """List the location types, networks and granularities that are not on their declared lists.
+
+    In a folder that holds the mart alone, there are no location types to check.
+    """
+    models = {ad_checks.MART: current_mart(spark, data_dir, folded_mart)}
+    if table_states(spark, data_dir, [GEO_DICTIONARY]):
+        models |= read_staged(spark, data_dir, GEO_DICTIONARY)
     return stack(
         check.violations(models[check.model]).select(
             F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), "*"
         )
         for check in ad_checks.ACCEPTED_VALUES
+        if check.model in models
     )
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mart rows with negative spend, impressions or clicks."""
-    return ad_checks.NON_NEGATIVE.violations(ad_mart(read_staged(spark, data_dir)))
+    return ad_checks.NON_NEGATIVE.violations(current_mart(spark, data_dir))
 
 
 def check_clicks_within_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mart rows that claim more clicks than impressions."""
-    return ad_checks.CLICKS_WITHIN_IMPRESSIONS.violations(ad_mart(read_staged(spark, data_dir)))
+    return ad_checks.CLICKS_WITHIN_IMPRESSIONS.violations(current_mart(spark, data_dir))
 
 
 def check_geo_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the network 1 mart rows whose country the dictionary did not resolve."""
-    feeds = read_staged(spark, data_dir, *NETWORK1_FEEDS)
-    return ad_checks.GEO_RESOLVED.violations(network1_unified(feeds))
+    mart = current_mart(spark, data_dir, network1_unified, NETWORK1_FEEDS)
+    return ad_checks.GEO_RESOLVED.violations(mart)
 
 
 def check_country_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the network 2 mart rows left with a null country code."""
-    report = read_staged(spark, data_dir, NETWORK2_REPORT)[NETWORK2_REPORT]
-    return ad_checks.COUNTRY_EXTRACTED.violations(network2_with_geo(report))
+    mart = current_mart(
+        spark, data_dir, lambda feeds: network2_with_geo(feeds[NETWORK2_REPORT]), [NETWORK2_REPORT]
+    )
+    return ad_checks.COUNTRY_EXTRACTED.violations(mart)
 
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days, campaigns and places that have more than one mart row."""
-    return ad_checks.GRAIN.violations(folded_mart(read_staged(spark, data_dir)))
+    return ad_checks.GRAIN.violations(current_mart(spark, data_dir, folded_mart))

@@ -3,47 +3,77 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Self
+from typing import Any, Self
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from adcadence.functions.times import MICROSECOND, instant
+from adcadence.functions.times import MICROSECOND, day_of, instant
 from adcadence.operators.frames import stack_labelled
 from adcadence.sources.schemas import Tables
 
+Bookmark = Mapping[str, Mapping[str, Any]]
+"""Per table, the stamp ``before`` which all was processed, and row counts by ``days``."""
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """One run's view of append-only tables whose rows carry an arrival stamp.
 
     ``seen`` holds all rows up to this run's bounds and ``new`` those beyond the previous run's.
-    Each table has its own bound, so one that lags behind the others loses nothing. Within a table,
-    rows must become visible in stamp order, those with one stamp together.
+    Each table has its own bound, so one that lags behind the others loses nothing. A row may still
+    turn up with a stamp below the bound, as when a run starts in the middle of a load. That changes
+    the count of its stamp's day, and the whole day is new again.
     """
 
     seen: Tables
     new: Tables
-    bounds: dict[str, str]
+    bookmark: Bookmark
     advanced: bool
 
     @classmethod
     def since(
-        cls, bounds: Mapping[str, str] | None, tables: Tables, stamp: str, until: datetime | None
+        cls, bookmark: Bookmark | None, tables: Tables, stamp: str, until: datetime | None
     ) -> Self:
-        """Go on from an earlier run's ``bounds`` to just before ``until``, or to the last row.
-
-        All rows stamped before ``until`` must have arrived, since no later run looks for them.
-        """
-        earlier = {name: datetime.fromisoformat(bound) for name, bound in (bounds or {}).items()}
-        start = {name: earlier.get(name, datetime.min) for name in tables}
-        target = dict.fromkeys(tables, until) if until else _beyond_last_stamp(tables, stamp)
-        end = {name: max(start[name], target.get(name, datetime.min)) for name in tables}
-        seen = {name: tables[name].where(F.col(stamp) < instant(end[name])) for name in tables}
-        new = {name: seen[name].where(F.col(stamp) >= instant(start[name])) for name in tables}
-        return cls(seen, new, {name: end[name].isoformat() for name in tables}, end != start)
-
-
-def _beyond_last_stamp(tables: Tables, stamp: str) -> dict[str, datetime]:
-    stamps = stack_labelled({name: rows.select(stamp) for name, rows in tables.items()}, "table")
-    latest = stamps.groupBy("table").agg(F.max(stamp))
-    return {name: last + MICROSECOND for name, last in latest.collect()}
+        """Go on from an earlier run's ``bookmark`` to just before ``until``, or to the last row."""
+        unread = {"before": datetime.min.isoformat(), "days": {}}
+        earlier = {name: (bookmark or {}).get(name, unread) for name in tables}
+        starts = {name: datetime.fromisoformat(earlier[name]["before"]) for name in tables}
+        tallies = _tallies(tables, stamp, starts, until)
+        seen, new, later = {}, {}, {}
+        for name, start in starts.items():
+            days, known = [day for day in tallies if day.table == name], earlier[name]["days"]
+            end = max(start, until or start, *(day.last + MICROSECOND for day in days))
+            changed = [day.day for day in days if day.earlier != known.get(day.day, 0)]
+            seen[name] = tables[name].where(F.col(stamp) < instant(end))
+            new[name] = _from_or_on(seen[name], stamp, start, changed)
+            later[name] = {"before": end.isoformat(), "days": {day.day: day.rows for day in days}}
+        return cls(seen, new, later, later != earlier)
+
+
+def _tallies(
+    tables: Tables, stamp: str, starts: Mapping[str, datetime], until: datetime | None
+) -> list[Row]:
+    """Count each table's rows per day from their stamps alone; the calendar bounds the result."""
+
+    def stamps(name: str) -> DataFrame:
+        rows = tables[name].select(stamp, (F.col(stamp) < instant(starts[name])).alias("earlier"))
+        return rows.where(F.col(stamp) < instant(max(starts[name], until or datetime.max)))
+
+    return sorted(
+        stack_labelled({name: stamps(name) for name in tables}, "table")
+        .groupBy("table", day_of(stamp).alias("day"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("earlier").alias("earlier"),
+            F.max(stamp).alias("last"),
+        )
+        .withColumn("day", F.col("day").cast("string"))
+        .collect()
+    )
+
+
+def _from_or_on(rows: DataFrame, stamp: str, start: datetime, days: list[str]) -> DataFrame:
+    earliest = min([start, *map(datetime.fromisoformat, days)])
+    wanted = (F.col(stamp) >= instant(start)) | day_of(stamp).cast("string").isin(days)
+    return rows.where((F.col(stamp) >= instant(earliest)) & wanted)

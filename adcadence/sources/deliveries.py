@@ -1,36 +1,49 @@
 """Delivered CSV files, from the table ``feed_files`` or from a landing folder."""
 
 from dataclasses import dataclass
+from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcadence.functions.names import blank_to_null
-from adcadence.operators.frames import stack
-from adcadence.sources.large_files import read_records
+from adcadence.sources.csv_files import is_csv, list_files, numbered_lines, records_of
 from adcadence.sources.locations import Location
 from adcadence.sources.schemas import AD_FEEDS, FEED_FILES
+from adcadence.sources.scratch import materialize
 from adcadence.sources.tables import read_table
 
 UNKNOWN_FEED = "unknown"
-# A file above this size is never held in one row.
-LARGE_FILE_BYTES = 64 * 2**20
+FILE_COLUMNS = ("file_id", "feed", "file_name", "delivered_at")
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 _FEED_IN_NAME = "net(?:work_)?(" + "|".join(feed.removeprefix("net") for feed in AD_FEEDS) + ")"
+_LINE = r"[^\n]*+\n|[^\n]++|\A\z"
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """``files`` has the columns of ``feed_files``.
+    """``files`` has the ``FILE_COLUMNS``, and ``lines`` each file's ``line_no`` and ``line``.
 
-    A large file has no ``content`` there. Its records are in ``large_file_records`` instead.
+    Files from a table also have their ``content``. Files from a folder are never held in one row,
+    and come already cut into ``records``.
     """
 
     files: DataFrame
-    large_file_records: DataFrame | None = None
+    lines: DataFrame
+    records: DataFrame | None = None
+
+    @classmethod
+    def of_table(cls, files: DataFrame) -> Self:
+        """Take rows of ``feed_files``."""
+        cut = F.posexplode(F.regexp_extract_all("content", F.lit(_LINE), 0)).alias("before", "line")
+        lines = files.select("file_id", cut).selectExpr("file_id", "before + 1L AS line_no", "line")
+        return cls(files, lines)
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> Self:
+        """Take the numbered lines of the files that ``list_deliveries`` gives."""
+        files = lines.where(F.col("line_no") == 1).select(*FILE_COLUMNS)
+        return cls(files, lines.select("file_id", "line_no", "line"), records_of(lines))
 
 
 def has_file_table(spark: SparkSession, data_dir: str) -> bool:
@@ -39,60 +52,30 @@ def has_file_table(spark: SparkSession, data_dir: str) -> bool:
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
-    """Read the table ``feed_files`` of a folder, or else the CSV files in it."""
+    """Read the table ``feed_files`` of a folder, or else the files in it."""
     if has_file_table(spark, data_dir):
-        return Deliveries(read_table(spark, data_dir, FEED_FILES))
-    return read_feed_folder(spark, data_dir)
+        return Deliveries.of_table(read_table(spark, data_dir, FEED_FILES))
+    files = list_deliveries(spark, data_dir)
+    if files.where(is_csv(F.col("path"))).isEmpty():
+        raise FileNotFoundError(f"{data_dir} holds no CSV files")
+    with numbered_lines(files, data_dir) as lines:
+        return Deliveries.of_lines(materialize(lines))
 
 
-def read_feed_folder(
-    spark: SparkSession, folder: str, large_bytes: int = LARGE_FILE_BYTES
-) -> Deliveries:
-    """Read the CSV files anywhere under ``folder``.
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files anywhere under ``folder``, with the ``FILE_COLUMNS`` among their columns.
 
     A file belongs to the feed named in its own name or else in its folder's, such as
     ``net2_report_2024-07-08.csv`` or ``net2_report/week28.csv``. ``network_2`` counts as ``net2``.
     """
-    if not Location(spark, folder).exists():
-        raise FileNotFoundError(f"there is no folder {folder}")
-    files = spark.read.format("binaryFile").options(**_OPTIONS).load(folder)
-    paths = files.inputFiles()
-    if not paths:
-        raise FileNotFoundError(f"{folder} holds no CSV files")
-    small = _with_address(files.where(F.col("length") <= large_bytes))
-    large = _with_address(files.where(F.col("length") > large_bytes)).drop("content")
-    # Spark lists files of no bytes but doesn't scan them. They must be refused all the same.
-    listed = spark.createDataFrame(pa.table({"address": paths}))
-    empty = listed.subtract(_with_address(files).select("address")).withColumns(
-        {"modificationTime": F.current_timestamp(), "content": F.lit(b"")}
-    )
-    described = _as_feed_files(stack([small, large, empty]))
-    if large.isEmpty():
-        return Deliveries(described)
-    lines = spark.read.options(**_OPTIONS).text(folder, lineSep="\n")
-    large_lines = lines.where(F.col("_metadata.file_size") > large_bytes)
-    return Deliveries(described, read_records(large_lines, F.xxhash64(F.input_file_name())))
-
-
-def stream_feed_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Stream a folder in the shape of ``feed_files``: each new, non-empty file once and whole."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_feed_files(_with_address(reader.options(**_OPTIONS, **options).load(folder)))
-
-
-def _with_address(files: DataFrame) -> DataFrame:
-    return files.withColumn("address", F.input_file_name())
-
-
-def _as_feed_files(files: DataFrame) -> DataFrame:
-    steps = F.split(F.url_decode(F.replace("address", F.lit("+"), F.lit("%2B"))), "/")
+    steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
     file_name, folder_name = F.element_at(steps, -1), F.element_at(steps, -2)
-    return files.select(
-        F.xxhash64("address").alias("file_id"),
-        F.coalesce(_feed_in(file_name), _feed_in(folder_name), F.lit(UNKNOWN_FEED)).alias("feed"),
-        file_name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("content").cast("string"),
+    return list_files(spark, folder).withColumns(
+        {
+            "feed": F.coalesce(_feed_in(file_name), _feed_in(folder_name), F.lit(UNKNOWN_FEED)),
+            "file_name": file_name,
+            "delivered_at": F.col("modified").cast("timestamp_ntz"),
+        }
     )
 
 

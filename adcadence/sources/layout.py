@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from adcadence.functions.times import day_of, week_start
+from adcadence.functions.times import day_of, is_one_of_days, week_start
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,9 @@ class Layout:
 
     def between(self, first: date, last: date) -> Column:
         """Make a filter for a range of days that prunes both folders and row groups."""
-        in_period = F.col("_period").between(self._period_of(F.lit(first)), last)
-        return in_period & F.col("_day").between(first, last)
+        start, end = (F.lit(day.isoformat()).cast("date") for day in (first, last))
+        in_period = F.col("_period").between(self._period_of(start), end)
+        return in_period & F.col("_day").between(start, end)
 
     def on_days(self, days: DataFrame) -> Column:
         """Make such a filter for the days in a one-column frame.
@@ -59,7 +60,9 @@ class Layout:
         """
         dated = self._with_period(days.toDF("_day").distinct())
         wanted = dated.select(*(F.col(name).cast("string") for name in dated.columns)).collect()
-        on_day, in_period = (_one_of(name, {row[name] for row in wanted}) for name in dated.columns)
+        on_day, in_period = (
+            is_one_of_days(name, {row[name] for row in wanted}) for name in dated.columns
+        )
         return in_period & on_day
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
@@ -67,9 +70,3 @@ class Layout:
 
     def _period_of(self, day: Column) -> Column:
         return week_start(day) if self.period == "week" else day
-
-
-def _one_of(name: str, days: set[str | None]) -> Column:
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
-    listed = F.expr(f"{name} IN ({literals})") if literals else F.lit(False)
-    return listed | F.isnull(name) if None in days else listed

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -22,10 +22,19 @@ class Location:
         """Tell whether anything is there."""
         return self._files.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """Take the path as a glob and return the name of its last match in name order."""
-        matches = self._files.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self) -> list[str]:
+        """Take the path as a glob and return the paths that match it."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._path) or ()]
+
+    def modified_millis(self) -> int:
+        """Return when the file or folder last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def state(self) -> str:
+        """Describe a file or folder in words that change when files are added or rewritten."""
+        summary = self._files.getContentSummary(self._path)
+        sizes = f"{summary.getFileCount()} files, {summary.getLength()} bytes"
+        return f"{sizes}, modified {self.modified_millis()}"
 
     def read_text(self) -> str:
         """Read a small file."""
@@ -62,3 +71,12 @@ class OwnFolder(Location):
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._files.deleteOnExit(self._path)
+
+
+def input_paths(rows: DataFrame) -> DataFrame:
+    """Return the paths that Spark listed for a frame, without passing them through Python."""
+    spark = rows.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)

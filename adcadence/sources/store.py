@@ -13,6 +13,7 @@ reading hides their older rows with one join. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -59,17 +60,30 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._known_version = 0
+        self._last_commit: Commit | None = None
 
     @property
     def version(self) -> int:
-        """The number of the latest commit, 0 before the first."""
-        name = Location(self.spark, f"{self.path}/commits/*.json").last_match()
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the latest commit, 0 before the first.
+
+        Commits are numbered without gaps, so it is found by a few probes rather than a listing.
+        """
+
+        def is_missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        known, step = self._known_version, 1
+        while not is_missing(known + step):
+            known, step = known + step, 2 * step
+        between = range(known + 1, known + step)
+        self._known_version = known + bisect_left(between, True, key=is_missing)
+        return self._known_version
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self.version > 0
+        return (self._known_version or self.version) > 0
 
     @property
     def progress(self) -> Progress:
@@ -77,6 +91,32 @@ class StoredTable:
         version = self.version
         return self._commit(version).progress if version else {}
 
+    @property
+    def state(self) -> str:
+        """A name for the table's present rows that no other write, here or elsewhere, has."""
+        return list(self._commit().parts)[-1]
+
+    @property
+    def dated_by(self) -> str | None:
+        """The column by whose date the stored rows are put in folders, if any."""
+        return self._commit().layout.dated_by
+
+    def unused_parts(self, kept_versions: int = 2) -> list[str]:
+        """List the part folders that none of the latest versions needs, for their owner to delete.
+
+        A part that a running job may still be writing is not listed.
+        """
+        latest = self.version
+        kept = range(max(1, latest - max(1, kept_versions) + 1), latest + 1)
+        named = {part for version in kept for part in self._commit(version).parts}
+        folders = Location(self.spark, self._part_path("*")).matches()
+        parts = {folder: folder.rpartition("=")[2] for folder in folders}
+        return [
+            folder
+            for folder, part in parts.items()
+            if part not in named and int(part.partition("-")[0]) <= latest
+        ]
+
     def read(self, version: int | None = None) -> DataFrame:
         """Read the table as it is, or as it was at an earlier version."""
         return self._rows(self._commit(version))
@@ -197,8 +237,11 @@ class StoredTable:
         version = version or self.version
         if not version:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
-        fields = json.loads(self._commit_file(version).read_text())
-        return Commit(**{**fields, "layout": Layout(**fields["layout"])})
+        commit = self._last_commit
+        if not commit or commit.version != version:
+            fields = json.loads(self._commit_file(version).read_text())
+            commit = self._last_commit = Commit(**{**fields, "layout": Layout(**fields["layout"])})
+        return commit
 
     def _publish(self, commit: Commit) -> None:
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit), indent=2))
@@ -225,6 +268,15 @@ class Warehouse:
         """Return the named table, which need not exist yet."""
         return StoredTable(self.spark, f"{self.path}/{name}", layout)
 
+    def publish_views(self) -> list[str]:
+        """Make each stored table, as it is now, queryable by its name; return the names."""
+        folders = Location(self.spark, f"{self.path}/*/commits").matches()
+        tables = {name: self.table(name) for name in (path.split("/")[-2] for path in folders)}
+        names = [name for name, table in tables.items() if table.exists]
+        for name in names:
+            tables[name].read().createOrReplaceTempView(name)
+        return names
+
     def replace_all(self, tables: Tables) -> Tables:
         """Replace several tables, each on its own, and return what was stored."""
         return for_each_table(tables, lambda name, rows: self.table(name).replace(rows))

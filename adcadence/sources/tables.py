@@ -1,22 +1,23 @@
 """Reading input tables from a data folder, and publishing results as views."""
 
 from collections.abc import Iterable
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcadence.functions.csv_text import parse_value
+from adcadence.functions.columns import index_in
+from adcadence.functions.csv_text import is_well_quoted, parse_value, split_fields
+from adcadence.functions.times import instant
+from adcadence.sources.csv_files import list_files, numbered_lines, records_of
 from adcadence.sources.locations import Location
-from adcadence.sources.schemas import COLUMNS, LOADED_AT, Tables, ddl, delivered_columns
+from adcadence.sources.schemas import COLUMNS, EVENT_TIME, LOADED_AT, Tables, ddl, delivered_columns
+from adcadence.sources.scratch import materialize, materialized
 from adcadence.sources.store import StoredTable
 
-_STRICT_CSV = {
-    "header": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "multiLine": True,
-    "escape": '"',
-}
+
+class BadExport(ValueError):
+    """A file among a table's CSV exports doesn't have that table's header."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,17 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The table is the first of these in ``data_dir``: ``<name>.parquet``, ``<name>.csv`` (each a file
     or a folder), a table ``<name>`` stored by another job, or a folder ``<name>`` of CSV files.
     """
-    path = f"{data_dir}/{name}"
-    if Location(spark, f"{path}.parquet").exists():
-        return spark.read.schema(ddl(name)).parquet(f"{path}.parquet")
-    if Location(spark, f"{path}.csv").exists():
-        return read_csv_table(spark, f"{path}.csv", name)
-    stored = StoredTable(spark, path)
-    if stored.exists:
-        return stored.read().select(*COLUMNS[name])
-    if Location(spark, path).exists():
-        return read_csv_table(spark, path, name)
-    raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    source = _source(spark, data_dir, name)
+    if source is None:
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    if isinstance(source, StoredTable):
+        return source.read().select(*COLUMNS[name])
+    if source.endswith(".parquet"):
+        return spark.read.schema(ddl(name)).parquet(source)
+    return read_csv_table(spark, source, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Tables:
@@ -43,19 +41,53 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Tab
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def read_event_days(
+    spark: SparkSession, data_dir: str, name: str, first: date | None, last: date | None
+) -> DataFrame:
+    """Read the events that happened from day ``first`` to ``last``; without either, all events.
+
+    Of a table stored by day, only those days' folders are opened.
+    """
+    if not first and not last:
+        return read_table(spark, data_dir, name)
+    first, last = first or date.min, last or date.max
+    source = _source(spark, data_dir, name)
+    if isinstance(source, StoredTable) and source.dated_by == EVENT_TIME[name]:
+        return source.read_range(first, last).select(*COLUMNS[name])
+    span = instant(datetime.combine(first, time.min)), instant(datetime.combine(last, time.max))
+    return read_table(spark, data_dir, name).where(F.col(EVENT_TIME[name]).between(*span))
+
+
+def table_states(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
+    """Describe those of the tables that the folder holds, in words that change when they do."""
+    sources = {name: _source(spark, data_dir, name) for name in names}
+    return {
+        name: source.state if isinstance(source, StoredTable) else Location(spark, source).state()
+        for name, source in sources.items()
+        if source is not None
+    }
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read trusted CSV exports of any size, with the columns in their declared order.
+    """Read CSV exports of any size, binding each file's columns by its header.
 
-    A wrong header or a malformed value fails the job rather than turning into null. An ad feed's
+    A wrong header or a malformed record fails the job rather than turning into nulls. An ad feed's
     load stamp is its file's modification time.
     """
     columns = delivered_columns(name)
-    text = spark.read.csv(path, ", ".join(f"{column} string" for column in columns), **_STRICT_CSV)
-    typed = [_parsed_or_error(column, data_type) for column, data_type in columns.items()]
-    if LOADED_AT in COLUMNS[name]:
-        modified = F.col("_metadata.file_modification_time")
-        typed.append(modified.cast("timestamp_ntz").alias(LOADED_AT))
-    return text.select(*typed)
+    files = list_files(spark, path).where(F.col("size") > 0)
+    with numbered_lines(files, path) as lines:
+        fields = F.when(is_well_quoted("record"), split_fields("record"))
+        records = records_of(lines).withColumn("fields", fields)
+        names = records.where(F.col("record_no") == 0).selectExpr("file_id", "fields AS names")
+        with materialized(files.join(names, "file_id", "left")) as headers:
+            as_declared = F.sort_array("names").eqNullSafe(F.lit(sorted(columns)))
+            if wrong := headers.where(~as_declared).first():
+                raise BadExport(f"{wrong.path} is no CSV file with the header {','.join(columns)}")
+            data = records.where(F.col("record_no") > 0).join(headers, "file_id")
+            typed = {column: _parsed_or_error(column, kind) for column, kind in columns.items()}
+            typed[LOADED_AT] = F.col("modified").cast("timestamp_ntz")
+            return materialize(data.withColumns(typed).select(*COLUMNS[name]))
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -64,7 +96,22 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
+def _source(spark: SparkSession, data_dir: str, name: str) -> str | StoredTable | None:
+    path = f"{data_dir}/{name}"
+    for candidate in f"{path}.parquet", f"{path}.csv":
+        if Location(spark, candidate).exists():
+            return candidate
+    if (stored := StoredTable(spark, path)).exists:
+        return stored
+    return path if Location(spark, path).exists() else None
+
+
 def _parsed_or_error(name: str, data_type: str) -> Column:
-    complaint = F.concat(F.lit(f"{name} is not a valid {data_type}: "), F.col(name))
-    value = F.coalesce(parse_value(name, data_type), F.raise_error(complaint).cast(data_type))
-    return F.when(F.col(name) != "", value).alias(name)
+    def error(complaint: str, about: Column) -> Column:
+        return F.raise_error(F.concat("path", F.lit(f": {complaint}: "), about)).cast(data_type)
+
+    text = F.get("fields", index_in("names", name))
+    invalid = error(f"{name} is not a valid {data_type}", text)
+    value = F.coalesce(parse_value(text, data_type), invalid)
+    misshapen = ~F.size("fields").eqNullSafe(F.size("names"))
+    return F.when(misshapen, error("malformed record", F.col("record"))).when(text != "", value)

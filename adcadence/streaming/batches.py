@@ -12,8 +12,11 @@ from adcadence.functions.times import day_of
 from adcadence.operators.frames import matching, not_matching
 from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import Tables, ddl
+from adcadence.sources.scratch import scratch_folder
 from adcadence.sources.store import Progress, StoredTable, Warehouse
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -65,14 +68,18 @@ class MicroBatch:
             raise CheckpointMismatch(f"{table.path} belongs to another streaming query")
         return table
 
+    def is_new_to(self, table: StoredTable) -> bool:
+        """Tell whether a table has yet to get this batch."""
+        return table.progress.get("batch", -1) < self.number
+
     def append(self, table: StoredTable, rows: DataFrame) -> None:
         """Append rows, unless the table has this batch already."""
-        if self._is_new_to(table):
+        if self.is_new_to(table):
             table.append(rows, self._progress)
 
     def upsert(self, table: StoredTable, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Upsert rows, unless the table has this batch already."""
-        if self._is_new_to(table):
+        if self.is_new_to(table):
             table.upsert(rows, self._progress, remove)
 
     def append_unseen(self, table: StoredTable, rows: DataFrame) -> DataFrame:
@@ -96,9 +103,6 @@ class MicroBatch:
     def _progress(self) -> Progress:
         return {"query_id": self.query_id, "batch": self.number}
 
-    def _is_new_to(self, table: StoredTable) -> bool:
-        return table.progress.get("batch", -1) < self.number
-
 
 def stream_tables(spark: SparkSession, data_dir: str, names: Iterable[str], pace: Pace) -> Tables:
     """Read ``<name>.parquet``, a file or a folder that files keep landing in, as a stream each."""
@@ -120,12 +124,18 @@ def batch_writer(
         session = rows.sparkSession
         query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = MicroBatch(rows.persist(), number, query_id, Warehouse(session, warehouse.path))
+        planned = session.conf.get(_ADAPTIVE)
         try:
+            # State is saved only once every row is computed, which a replay might otherwise skip.
+            rows.count()
+            # Spark turns this off for a stream with state, but joins need it to split hot keys.
+            session.conf.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
             process(batch)
         finally:
+            session.conf.set(_ADAPTIVE, planned)
             rows.unpersist()
 
-    return stream.writeStream.foreachBatch(handle)
+    return stream.writeStream.foreachBatch(handle).outputMode("update")
 
 
 def run_batches(
@@ -136,6 +146,16 @@ def run_batches(
     await_all([pace.start(writer, f"{warehouse.path}/checkpoint")])
 
 
+def run_repeatedly(spark: SparkSession, catch_up: Callable[[], None], pace: Pace) -> None:
+    """Call a step that keeps its own progress: once, or on every trigger of a stream of ticks."""
+    if not pace.every:
+        catch_up()
+        return
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    writer = ticks.writeStream.foreachBatch(lambda *_: catch_up())
+    await_all([pace.start(writer, scratch_folder(spark).path)])
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for queries to end. If one fails or the wait is interrupted, stop them all."""
     try:

@@ -1,14 +1,17 @@
 """Keeping the activity dimension current from a stream, without rereading users' histories.
 
-First and last events merge from one batch to the next, so a summary row per user is enough for
-them. Challenge counts go by the set of ids seen so far, and attribution by the stored matches.
+First and last events, and the ids of counted challenges, are folded per user in Spark's state
+store. Attribution goes by the stored matches, of which a batch reads only the days it can change.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.functions.ordering import nulls_last
-from adcadence.operators.frames import lookup, stack
+from adcadence.functions.times import day_of
+from adcadence.operators.frames import lookup, matching, not_matching, stack
 from adcadence.plans.activity.attribution import earliest_per_user, one_per_play_id
 from adcadence.plans.activity.dimension import (
     COUNTED_INSTRUMENT,
@@ -17,6 +20,7 @@ from adcadence.plans.activity.dimension import (
 )
 from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import LOGINS, PLAYS
+from adcadence.sources.scratch import materialized
 from adcadence.sources.store import StoredTable
 from adcadence.streaming.batches import MicroBatch
 from adcadence.streaming.events import update_matches
@@ -27,14 +31,33 @@ _PER_USER = Layout(key=("user_id",))
 _FOLDS = {"login": F.min, "first_play": F.min, "last_play": F.max, "challenge_times": F.sum}
 
 
+def with_summaries(events: DataFrame) -> DataFrame:
+    """Stream the timed plays and challenges and, in update mode, each active user's summary.
+
+    A summary is a row without ``source_table``. Users are folded with or without a login.
+    """
+    events = events.where(F.isnotnull("user_id"))
+    source, play_order = F.col("source_table"), ("event_at", "event_id", "song_name")
+    openings = events.where(F.col("instrument") == COUNTED_INSTRUMENT).select("user_id", "event_id")
+    counts = F.isnotnull("event_id").cast("bigint")
+    contributions = [
+        events.select(
+            "user_id",
+            F.when(source == LOGINS, nulls_last("event_at", "country")).alias("login"),
+            F.when(source == PLAYS, nulls_last(*play_order)).alias("first_play"),
+            F.when(source == PLAYS, F.struct(*play_order)).alias("last_play"),
+        ),
+        openings.dropDuplicates().select("user_id", counts.alias("challenge_times")),
+    ]
+    folded = (fold(name).alias(name) for name, fold in _FOLDS.items())
+    timed = events.where((source != LOGINS) & F.isnotnull("event_at"))
+    return stack([timed, stack(contributions).groupBy("user_id").agg(*folded)])
+
+
 def update_dimension(batch: MicroBatch) -> None:
-    """Upsert the row of every user in the batch who has logged in by now."""
-    events = batch.rows.where(F.isnotnull("user_id"))
-    timed = events.where((F.col("source_table") != LOGINS) & F.isnotnull("event_at"))
-    first_matches = _update_first_matches(batch, update_matches(batch, timed))
-    users = _update_summaries(batch, events).where(F.isnotnull("login"))
-    attributed = first_attributed_play(first_matches.read_keys(users.select("user_id")))
-    facts = users.select(
+    """Upsert the row of every user in a batch of ``with_summaries`` who has logged in by now."""
+    summaries = batch.rows.where(F.isnull("source_table"))
+    facts = summaries.where(F.isnotnull("login")).select(
         "user_id",
         "login.country",
         F.col("login.event_at").alias("first_login"),
@@ -44,45 +67,29 @@ def update_dimension(batch: MicroBatch) -> None:
         F.col("last_play.song_name").alias("last_played_song_name"),
         "challenge_times",
     )
-    batch.upsert(batch.table(DIMENSION_TABLE, _PER_USER), join_user_features(facts, attributed))
+    matches = update_matches(batch, batch.rows.where(F.isnotnull("source_table")))
+    firsts = batch.table("first_matches", _PER_USER)
+    nobody = earliest_per_user(matches.last_written()).limit(0)
+    known = firsts.read_keys(summaries.select("user_id")) if firsts.exists else nobody
+    with materialized(known) as held:
+        batch.upsert(firsts, earliest_per_user(one_per_play_id(_contenders(matches, held))))
+        changed = firsts.last_written()
+        attributed = stack([changed, not_matching(held, changed.select("user_id"))])
+        users = join_user_features(facts, first_attributed_play(attributed))
+        batch.upsert(batch.table(DIMENSION_TABLE, _PER_USER), users)
 
 
-def _update_first_matches(batch: MicroBatch, matches: StoredTable) -> StoredTable:
-    """Keep each user's first attributed play.
+def _contenders(matches: StoredTable, held: DataFrame) -> DataFrame:
+    """Return the matches that may now be their user's first, given the first ones ``held`` so far.
 
-    Only a new match that is no later, or has the same play id, can displace it. A user's other
-    matches are read just then, so a shared account is not worked through again in every batch.
+    Only a new match that is no later, or has the same play id, can displace a held one. A user's
+    stored matches are read just then, and only from that time on: any earlier one has already lost
+    to a later play with its id.
     """
-    table = batch.table("first_matches", _PER_USER)
-    new = matches.last_written()
-    if table.exists:
-        held = table.read_keys(new.select("user_id")).select("user_id", F.struct("*").alias("held"))
-        new = lookup(new, held, ["user_id"]).where(
-            "held IS NULL OR played_at <= held.played_at OR play_event_id <=> held.play_event_id"
-        )
-    contested = matches.read_keys(new.select("user_id"))
-    batch.upsert(table, earliest_per_user(one_per_play_id(contested)))
-    return table
-
-
-def _update_summaries(batch: MicroBatch, events: DataFrame) -> DataFrame:
-    """Fold the events into their users' summaries, with or without a login; return those."""
-    openings = events.where(F.col("instrument") == COUNTED_INSTRUMENT).select("user_id", "event_id")
-    new_openings = batch.append_unseen(batch.table("counted_challenges"), openings)
-    source, play_order = F.col("source_table"), ("event_at", "event_id", "song_name")
-    counts = F.isnotnull("event_id").cast("bigint")
-    contributions = [
-        events.select(
-            "user_id",
-            F.when(source == LOGINS, nulls_last("event_at", "country")).alias("login"),
-            F.when(source == PLAYS, nulls_last(*play_order)).alias("first_play"),
-            F.when(source == PLAYS, F.struct(*play_order)).alias("last_play"),
-        ),
-        new_openings.select("user_id", counts.alias("challenge_times")),
-    ]
-    table = batch.table("user_summaries", _PER_USER)
-    if table.exists:
-        contributions.append(table.read_keys(events.select("user_id")))
-    folded = (fold(name).alias(name) for name, fold in _FOLDS.items())
-    batch.upsert(table, stack(contributions).groupBy("user_id").agg(*folded))
-    return table.last_written()
+    holders = held.select("user_id", F.struct("*").alias("held"))
+    new = lookup(matches.last_written(), holders, ["user_id"])
+    contested = new.where("played_at <= held.played_at OR play_event_id <=> held.play_event_id")
+    contested = contested.where(F.isnotnull("held"))
+    (first_day,) = contested.agg(day_of(F.min(F.least("played_at", "held.played_at")))).first()
+    stored = matching(matches.read_range(first_day or date.max), contested.select("user_id"))
+    return stack([new.where(F.isnull("held")).drop("held"), stored])

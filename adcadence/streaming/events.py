@@ -60,7 +60,7 @@ def update_matches(batch: MicroBatch, events: DataFrame) -> StoredTable:
 
     plays = side(PLAYS, "song_name", own_slot).toDF(*PLAY)
     openings = side(CHALLENGES, "challenge_name", own_slot - 1).toDF(*OPENING)
-    matches = batch.table(MATCHES_TABLE, Layout(key=PLAY))
+    matches = batch.table(MATCHES_TABLE, Layout(key=PLAY, dated_by="played_at"))
     batch.upsert(matches, closest_openings(plays, openings))
     return matches
 

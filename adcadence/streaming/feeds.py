@@ -1,5 +1,8 @@
 """Ingesting feed files as they land."""
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,30 +12,46 @@ from adcadence.operators.frames import lookup, not_matching
 from adcadence.plans.feeds.loading import REFUSED_FILES_TABLE, raw_feeds, refused_files
 from adcadence.plans.feeds.records import LOADED, file_verdicts, loadable_records, parse_files
 from adcadence.sources.concurrency import for_each_table
-from adcadence.sources.deliveries import Deliveries
+from adcadence.sources.csv_files import numbered_lines
+from adcadence.sources.deliveries import Deliveries, list_deliveries
+from adcadence.sources.schemas import AD_FEEDS
 from adcadence.sources.scratch import materialized
-from adcadence.sources.store import StoredTable
-from adcadence.streaming.batches import MicroBatch
+from adcadence.sources.store import StoredTable, Warehouse
+from adcadence.streaming.batches import MicroBatch, Pace
 
 LEDGER_TABLE = "file_ledger"
+RECEIVED_TABLE = "received_lines"
+MAX_FILES_PER_BATCH = 10_000
 
 _DELIVERY = ("feed", "digest")
 
 
-def ingest_files(batch: MicroBatch) -> None:
-    """Append the records of valid files, once for each distinct content.
+def ingest_rows(batch: MicroBatch) -> None:
+    """Ingest a batch of rows of ``feed_files``."""
+    _ingest(batch, Deliveries.of_table(batch.rows))
 
-    Every file is first entered in a ledger that says whether it is the copy to load, so a replayed
-    batch follows the same decisions.
+
+def ingest_folder(folder: str, warehouse: Warehouse, pace: Pace) -> None:
+    """Ingest, oldest first, the files of a folder that the ledger doesn't have.
+
+    Spark's file source goes by path and skips empty files, so it would miss a corrected file sent
+    under its old name. Here a file is known by its path, time and size. A batch's lines are stored
+    before all else, so that it can be finished after a stop even if its files have changed since.
     """
-    ledger = batch.table(LEDGER_TABLE)
-    files = Deliveries(batch.rows)
-    with materialized(parse_files(files)) as records:
-        batch.append(ledger, file_verdicts(records).join(_copies(batch.rows, ledger), "file_id"))
-        entries = ledger.last_written()
-        batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(files, entries))
-        raw = raw_feeds(loadable_records(records, entries.where("first_copy")))
-        for_each_table(raw, lambda feed, rows: batch.append(batch.table(feed), rows))
+    received, ledger = warehouse.table(RECEIVED_TABLE), warehouse.table(LEDGER_TABLE)
+    files = list_deliveries(warehouse.spark, folder)
+    while True:
+        number = received.progress.get("batch", -1)
+        if received.exists:
+            batch = MicroBatch(received.last_written(), number, RECEIVED_TABLE, warehouse)
+            if any(batch.is_new_to(batch.table(feed)) for feed in AD_FEEDS):
+                _ingest(batch, Deliveries.of_lines(batch.rows))
+        waiting = not_matching(files, ledger.read().select("file_id")) if ledger.exists else files
+        chosen = _next_batch(waiting, pace)
+        if not chosen and received.exists:
+            return
+        with numbered_lines(files, folder, chosen) as lines:
+            received.append(lines, {"batch": number + 1})
 
 
 def ingest_summary(ledger: DataFrame) -> DataFrame:
@@ -49,9 +68,35 @@ def ingest_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _copies(files: DataFrame, ledger: StoredTable) -> DataFrame:
+def _next_batch(waiting: DataFrame, pace: Pace) -> list[int]:
+    """Return the ids of the oldest files that fit in a batch, and at least one if any waits."""
+    oldest = waiting.orderBy("modified", "file_id").limit(pace.max_files or MAX_FILES_PER_BATCH)
+    files = oldest.select("file_id", "size").collect()
+    fitting = bisect_right(list(accumulate(file.size for file in files)), pace.max_bytes)
+    return [file.file_id for file in files[: pace.max_files or max(1, fitting)]]
+
+
+def _ingest(batch: MicroBatch, files: Deliveries) -> None:
+    """Append the records of valid files, once for each distinct content.
+
+    Every file is first entered in a ledger that says whether it is the copy to load, so a replayed
+    batch follows the same decisions.
+    """
+    ledger = batch.table(LEDGER_TABLE)
+    with materialized(parse_files(files)) as records:
+        batch.append(ledger, file_verdicts(records).join(_copies(files, ledger), "file_id"))
+        entries = ledger.last_written()
+        batch.append(batch.table(REFUSED_FILES_TABLE), refused_files(files, entries))
+        raw = raw_feeds(loadable_records(records, entries.where("first_copy")))
+        for_each_table(raw, lambda feed, rows: batch.append(batch.table(feed), rows))
+
+
+def _copies(deliveries: Deliveries, ledger: StoredTable) -> DataFrame:
     """Tell for each file whether it is the ``first_copy`` of its feed and content ever seen."""
-    digests = files.withColumn("digest", F.sha2("content", 256)).drop("content")
+    # Sums of hashes of the numbered lines make a digest that many tasks can compute together.
+    hashes = (F.xxhash64(F.lit(seed), "line_no", "line").cast("decimal(38,0)") for seed in (1, 2))
+    digest = F.concat_ws(":", *map(F.sum, hashes)).alias("digest")
+    digests = deliveries.lines.groupBy("file_id").agg(digest).join(deliveries.files, "file_id")
     firsts = digests.groupBy(*_DELIVERY).agg(F.min("file_id").alias("first_id"))
     if ledger.exists:
         firsts = not_matching(firsts, ledger.read().where("first_copy").select(*_DELIVERY))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adcadence.plans.activity.events import stack_events
 from adcadence.plans.ads.staging import read_staged, stage
 from adcadence.plans.ads.versions import stack_reports
-from adcadence.sources.deliveries import has_file_table, stream_feed_folder
+from adcadence.sources.deliveries import has_file_table
 from adcadence.sources.schemas import (
     AD_REPORTS,
     CAMPAIGN_UPDATES,
@@ -25,7 +25,7 @@ from adcadence.sources.schemas import (
 )
 from adcadence.sources.store import Warehouse
 from adcadence.streaming import dimension, events, feeds, reports
-from adcadence.streaming.batches import Pace, run_batches, stream_tables
+from adcadence.streaming.batches import Pace, run_batches, run_repeatedly, stream_tables
 
 
 def stream_feed_ingest(
@@ -35,9 +35,9 @@ def stream_feed_ingest(
     warehouse = Warehouse(spark, out_dir).within("stream_feed_ingest")
     if has_file_table(spark, data_dir):
         files = stream_tables(spark, data_dir, [FEED_FILES], pace)[FEED_FILES]
+        run_batches(files, feeds.ingest_rows, warehouse, pace)
     else:
-        files = stream_feed_folder(spark, data_dir, **pace.source_options)
-    run_batches(files, feeds.ingest_files, warehouse, pace)
+        run_repeatedly(spark, partial(feeds.ingest_folder, data_dir, warehouse, pace), pace)
     return feeds.ingest_summary(warehouse.table(feeds.LEDGER_TABLE).read())
 
 
@@ -103,7 +103,7 @@ def stream_user_activity(
     """Keep the activity dimension equal to a full build while the three event tables stream in."""
     warehouse = Warehouse(spark, out_dir).within("stream_user_activity")
     rows = stack_events(stream_tables(spark, data_dir, EVENT_TABLES, pace))
-    run_batches(rows, dimension.update_dimension, warehouse, pace)
+    run_batches(dimension.with_summaries(rows), dimension.update_dimension, warehouse, pace)
     return warehouse.table(dimension.DIMENSION_TABLE).read()
 
 

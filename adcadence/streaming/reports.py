@@ -79,7 +79,7 @@ def route_by_quality(reports: DataFrame, warehouse: Warehouse, pace: Pace) -> No
     sinks = {
         "clean": to_folder("clean", checked.where(~is_bad).drop("broken_rules")),
         "quarantine": to_folder("quarantine", checked.where(is_bad)),
-        "counts": batch_writer(counts, store_counts, warehouse).outputMode("update"),
+        "counts": batch_writer(counts, store_counts, warehouse),
     }
     await_all([pace.start(sinks[name], f"{warehouse.path}/checkpoint/{name}") for name in sinks])
 

@@ -1,20 +1,34 @@
 """Loading CSV files from a folder, through the library and the command line."""
 
+import gzip
+from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from adcadence.cli import main
 from adcadence.plans.ads.jobs import ad_mart_build
 from adcadence.plans.feeds import jobs
+from adcadence.plans.feeds.loading import refused_files
 from adcadence.plans.feeds.records import file_verdicts, list_faults, loadable_records, parse_files
 from adcadence.sources import schemas
-from adcadence.sources.deliveries import read_feed_folder
+from adcadence.sources.deliveries import read_deliveries
 from adcadence.sources.scratch import materialize
+from adcadence.sources.store import StoredTable
 from adcadence.sources.tables import read_table
+from adcadence.streaming.batches import Pace
 from adcadence.streaming.jobs import stream_feed_ingest
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, database, rows_of, spark_settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    rows_of,
+    spark_settings,
+    write_tables,
+)
 
 HEADER = "id,campaign_name,date,spend,impressions,clicks\n"
 # These files are made up for the test, and all but the first two are corrupted on purpose.
@@ -28,6 +42,19 @@ FILES = {
     "net2_report_short.csv": HEADER + "1,x,2024-07-01,1,1,1\n\n2,x\n3,x,2024-02-30, ,1,1\n",
     "notes.csv": HEADER,
 }
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "50",
+    "spark.sql.files.maxPartitionNum": "8",
+    # Reading any file whole would now fail.
+    "spark.sql.sources.binaryFile.maxLength": "0",
+}
+
+
+def contents(refused) -> dict[str, str]:
+    joined = defaultdict(str)
+    for name, _, line in rows_of(refused, "file_name", "line_no", "line"):
+        joined[name] += line
+    return joined
 
 
 @pytest.fixture
@@ -46,9 +73,9 @@ def test_valid_files_load_and_the_others_are_kept_aside(spark, landing, warehous
         (1, 'a_NA_,"b"\r\nc\\', Decimal("1.01"), 12, 9),
         (2, None, None, None, None),
     ]
-    refused = rows_of(warehouse.table("refused_files").read(), "file_name", "status", "content")
-    assert all(content == FILES[name] for name, _, content in refused)
-    assert {name: status for name, status, _ in refused} == {
+    refused = warehouse.table("refused_files").read()
+    assert contents(refused).items() < FILES.items()
+    assert dict(rows_of(refused, "file_name", "status")) == {
         "net2_report_empty.csv": "bad_header",
         "net2_report_header.csv": "bad_header",
         "net2_report_quote.csv": "bad_quoting",
@@ -70,26 +97,45 @@ def test_the_quarantine_points_at_records_and_fields(spark, landing):
     )
 
 
-def test_files_read_in_many_splits_give_the_same_as_whole_ones(spark, tmp_path):
-    files = [file for seed in (3, 4) for file in awkward_tables(seed)[schemas.FEED_FILES]]
-    for number, (_, feed, *_, content) in enumerate(files):
-        (tmp_path / f"{feed} +{number}%.csv").write_bytes(content.encode())
-
-    def outcome(large_bytes):
-        records = materialize(parse_files(read_feed_folder(spark, str(tmp_path), large_bytes)))
-        return [rows_of(step(records)) for step in (file_verdicts, loadable_records, list_faults)]
-
-    whole = outcome(large_bytes=10**6)
-    assert len(whole[0]) == len(files)
-    assert all((tmp_path / fault[4]).exists() for fault in whole[2])
-    small_splits = {
-        "spark.sql.files.maxPartitionBytes": "50",
-        "spark.sql.files.maxPartitionNum": "8",
-        # Reading any file whole would now fail.
-        "spark.sql.sources.binaryFile.maxLength": "0",
-    }
-    with spark_settings(spark, small_splits):
-        assert outcome(large_bytes=0) == whole
+def test_a_file_fares_the_same_in_a_table_and_in_a_folder_at_any_split_size(spark, tmp_path):
+    files = [(f[1], f[4]) for seed in (3, 4) for f in awkward_tables(seed)[schemas.FEED_FILES]]
+    bodies = ["", HEADER + "1,x,2024-07-01,1,1,1", HEADER + '1,"a\n\r\n\nb",2024-07-01,1,1,1']
+    files += [
+        (schemas.NETWORK2_REPORT, mark + body + ending)
+        for mark in ("", "\ufeff", "\ufeff\ufeff")
+        for body in bodies
+        for ending in ("", "\r", "\n", "\n\r", "\r\r\n", "\r\n\r\n", '"')
+    ]
+    named = {f"{feed} +{number}%.csv": (feed, text) for number, (feed, text) in enumerate(files)}
+    (tmp_path / "folder").mkdir()
+    rows = []
+    for name, (feed, text) in named.items():
+        (tmp_path / "folder" / name).write_bytes(text.encode())
+        known = feed if feed in schemas.AD_FEEDS else "unknown"
+        rows.append((len(rows), known, name, "2024-07-01", text))
+
+    def outcome(folder):
+        deliveries = read_deliveries(spark, folder)
+        records = materialize(parse_files(deliveries))
+        verdicts, names = file_verdicts(records), deliveries.files.select("file_id", "file_name")
+        results = verdicts.join(names, "file_id"), loadable_records(records), list_faults(records)
+        kept = contents(refused_files(deliveries, verdicts))
+        return [kept, *(rows_of(result.drop("file_id", "delivered_at")) for result in results)]
+
+    from_table = outcome(write_tables(tmp_path / "table", {schemas.FEED_FILES: rows}))
+    assert all(text == named[name][1] for name, text in from_table[0].items())
+    assert len(from_table[1]) == len(files)
+    assert outcome(str(tmp_path / "folder")) == from_table
+    with spark_settings(spark, SMALL_SPLITS):
+        assert outcome(str(tmp_path / "folder")) == from_table
+
+
+def test_a_compressed_file_loads_and_any_other_gets_a_verdict(spark, tmp_path):
+    content = FILES["net2_report_good.csv"].encode()
+    (tmp_path / "net2_report.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "net2_report.xlsx").write_bytes(content)
+    verdicts = jobs.ad_feed_load(spark, str(tmp_path))
+    assert rows_of(verdicts, "status", "loaded_rows") == [("bad_header", 0), ("loaded", 2)]
 
 
 def test_only_a_failed_load_fails_the_command(spark, landing, warehouse, capsys):
@@ -115,15 +161,49 @@ def test_the_command_passes_options_and_writes_the_result(spark, awkward_dir, tm
     assert spark.read.parquet(result).count() == 3
 
 
-def test_a_file_sent_again_under_another_name_streams_in_once(spark, landing, warehouse, tmp_path):
-    stream_feed_ingest(spark, landing, warehouse.path)
-    (tmp_path / "landing/net2_report_again.csv").write_bytes(FILES["net2_report_good.csv"].encode())
-    summary = stream_feed_ingest(spark, landing, warehouse.path).where("feed = 'net2_report'")
-    assert rows_of(summary, "repeated_files", "loaded_files", "loaded_rows") == [(1, 1, 2)]
-    assert warehouse.table("stream_feed_ingest/net2_report").read().count() == 2
-
-
-def test_the_mart_builds_the_same_from_csv_folders(spark, awkward_dir, tmp_path):
+def test_the_stream_counts_every_delivery_and_loads_each_content_once(spark, landing, warehouse):
+    def counts(pace):
+        summary = stream_feed_ingest(spark, landing, warehouse.path, pace)
+        return summary.where("feed = 'net2_report'").first()[1:6]
+
+    with spark_settings(spark, SMALL_SPLITS):
+        assert counts(Pace(max_files=4)) == (5, 4, 0, 1, 2)
+    Path(landing, "net2_report_again.csv").write_bytes(FILES["net2_report_good.csv"].encode())
+    Path(landing, "net2_report_short.csv").write_text(HEADER + "1,corrected,2024-07-01,1,1,1\n")
+    assert counts(Pace()) == counts(Pace()) == (7, 4, 1, 2, 3)
+    assert warehouse.table("stream_feed_ingest/net2_report").read().count() == 3
+
+
+def test_a_file_replaced_during_a_stop_loses_neither_version(spark, tmp_path, warehouse):
+    def publish_all_but_raw_tables(table, commit, publish=StoredTable._publish):
+        if table.path.endswith(schemas.NETWORK2_REPORT):
+            raise InterruptedError("stopped for the test")
+        publish(table, commit)
+
+    file = tmp_path / "landing" / "net2_report.csv"
+    file.parent.mkdir()
+    file.write_text(HEADER + "1,first,2024-07-01,1,1,1\n")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_publish", publish_all_but_raw_tables)
+        stream_feed_ingest(spark, str(file.parent), warehouse.path)
+    file.write_text(HEADER + "1,second,2024-07-01,1,1,1\n")
+    stream_feed_ingest(spark, str(file.parent), warehouse.path)
+    loaded = warehouse.table("stream_feed_ingest/net2_report").read()
+    assert rows_of(loaded, "campaign_name") == [("first",), ("second",)]
+
+
+def test_one_export_is_read_by_many_tasks(spark, tmp_path):
+    records = (f'{number},"two\nlines",,1,1,1\n{number},one,,1,1,1\n' for number in range(100))
+    (tmp_path / "net2_report.csv").write_text(HEADER + "".join(records))
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, SMALL_SPLITS | uncoalesced):
+        report = read_table(spark, str(tmp_path), schemas.NETWORK2_REPORT)
+    assert len(report.inputFiles()) > 4
+    names = report.groupBy("campaign_name").agg(F.sum("id"))
+    assert rows_of(names) == [("one", 4950), ("two\nlines", 4950)]
+
+
+def test_the_mart_builds_from_csv_folders_in_any_column_order(spark, awkward_dir, tmp_path):
     tables = database(awkward_dir)
     (tmp_path / "parquet").mkdir()
     for name, columns in schemas.COLUMNS.items():
@@ -132,7 +212,7 @@ def test_the_mart_builds_the_same_from_csv_folders(spark, awkward_dir, tmp_path)
         rows = f"SELECT {', '.join(fields)} FROM {name}"
         tables.execute(f"COPY ({rows}) TO '{tmp_path}/parquet/{name}.parquet'")
         (tmp_path / name).mkdir()
-        delivered = ", ".join(schemas.delivered_columns(name))
+        delivered = ", ".join(reversed(schemas.delivered_columns(name)))
         tables.execute(f"COPY (SELECT {delivered} FROM ({rows})) TO '{tmp_path}/{name}/export.csv'")
     assert_matches_sql(ad_mart_build(spark, str(tmp_path)), f"{tmp_path}/parquet", "ad_mart_build")
 
@@ -142,6 +222,7 @@ def test_the_mart_builds_the_same_from_csv_folders(spark, awkward_dir, tmp_path)
     [
         (HEADER + "1,x,2024-07,1,1,1\n", "not a valid date"),
         ("x" + HEADER + "1,x,,1,1,1\n", "header"),
+        (HEADER + "1,x,,1,1\n", "malformed record"),
     ],
 )
 def test_a_malformed_export_fails_the_read(spark, tmp_path, text, complaint):

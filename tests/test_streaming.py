@@ -114,6 +114,48 @@ def test_late_events_revise_a_first_attribution(spark, tmp_path, warehouse):
     assert attribution_after("reused play id", matched(1, "Zulu", 12)) == [("Mid", "Bronze")]
 
 
+def test_a_batch_of_recent_events_reads_no_old_ones(spark, tmp_path, warehouse):
+    def users_after(label, days):
+        logins = [(1, "FI", at("09:00", day), at("23:00", day)) for day in days]
+        ids = [(int(day.replace("-", "")), day) for day in days]
+        plays = [(key, 1, day, at("10:00:01", day), at("23:00", day)) for key, day in ids]
+        openings = [(key, 1, "Gold", "guitar", at("10:00", day), at("23:00")) for key, day in ids]
+        tables = {LOGINS: logins, PLAYS: plays, CHALLENGES: openings}
+        landing = land_files(tmp_path / "landing", tables, label)
+        users = jobs.stream_user_activity(spark, landing, warehouse.path)
+        return rows_of(users, "first_challenge_song", "last_played_song_name", "challenge_times")
+
+    users_after("history", [f"2024-{month:02d}-01" for month in range(1, 11)])
+    # Every stored event and match is made unreadable on purpose; only per-user rows are left.
+    for file in Path(warehouse.path).rglob("*.parquet"):
+        if not {"first_matches", "user_activity"} & set(file.parts):
+            file.write_bytes(b"damaged")
+    assert users_after("recent", ["2024-11-01"]) == [("2024-01-01", "2024-11-01", 11)]
+
+
+def test_a_watched_folder_is_listed_again_on_every_trigger(spark, tmp_path, warehouse):
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while raw.version < version and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    raw = warehouse.table(f"stream_feed_ingest/{GEO_DICTIONARY}")
+    draft, landing = tmp_path / f"{GEO_DICTIONARY}.csv", tmp_path / "landing"
+    draft.write_text("id,country_code,name,location_type\n1,FI,Finland,Country\n")
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        folders = str(landing), warehouse.path
+        running = pool.submit(jobs.stream_feed_ingest, spark, *folders, Pace(every="1 second"))
+        try:
+            wait_for(version=1)
+            draft.rename(landing / draft.name)
+            wait_for(version=2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "feed", "loaded_rows") == [(GEO_DICTIONARY, 1)]
+
+
 def test_report_rows_go_to_exactly_one_of_two_tables(spark, tmp_path, warehouse):
     report = [
         ("2024-01-01", 1, 10, "-0.004", 5, 5, at("04:00")),
