@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adcadence.functions.columns import all_present, any_of, sum_or_zero
 from adcadence.functions.ordering import greatest_row
 from adcadence.functions.rates import MONEY_TOTAL, ratio
-from adcadence.functions.times import day_of, epoch_micros
+from adcadence.functions.times import day_of
 from adcadence.operators.frames import lookup, stack, stack_labelled
 from adcadence.plans.ads.mart import COUNTRY_DAY, prefer_detailed_geo
 from adcadence.plans.ads.reconciled import country_against_states, one_entry_per_location
@@ -133,18 +133,24 @@ def report_day_gaps(feeds: Tables) -> DataFrame:
 def restatements(feeds: Tables) -> DataFrame:
     """Show how long report figures take to settle and how far their spend moves on the way.
 
-    There is a row for each feed and number of days from a figure's first load to its last.
-    ``settled_pct`` is the share of the feed's figures that were not loaded again after that.
+    There is a row for each feed and number of days from a figure's first load to the last one that
+    changed it. ``settled_pct`` is the share of the feed's figures that did not change after that.
     """
-    # In the first load, as in the last, the greatest of several figures is the one that counts.
-    first = F.max(F.struct(-epoch_micros(LOADED_AT), "spend"))["spend"]
-    last = greatest_row(LOADED_AT, "spend")["spend"]
+    # Within one load, the greatest of several figures is the one that counts.
+    loads = (
+        stack_reports(feeds)
+        .where(~key_is_incomplete())
+        .groupBy(*REPORT_KEY, LOADED_AT)
+        .agg(greatest_row(*METRICS).alias("figure"))
+    )
+    previous = F.lag("figure").over(Window.partitionBy(*REPORT_KEY).orderBy(LOADED_AT))
+    first, last = F.min_by("figure.spend", LOADED_AT), F.max_by("figure.spend", LOADED_AT)
     days = F.datediff(day_of(F.max(LOADED_AT)), day_of(F.min(LOADED_AT)))
     feed = Window.partitionBy("feed")
     settled = F.sum("figures").over(feed.orderBy("days_to_settle"))
     return (
-        stack_reports(feeds)
-        .where(~key_is_incomplete())
+        loads.withColumn("changed", ~F.col("figure").eqNullSafe(previous))
+        .where("changed")
         .groupBy(*REPORT_KEY)
         .agg(days.alias("days_to_settle"), (F.zeroifnull(last) - F.zeroifnull(first)).alias("move"))
         .groupBy("feed", "days_to_settle")

@@ -32,10 +32,11 @@ def first_weeks(events: Tables, signed_up_before: datetime) -> DataFrame:
     def volume(condition: Column) -> Column:
         return F.log1p(F.count_if(observed & condition))
 
-    once = timed_events(events).select("user_id", "source_table", "event_id", "event_at").distinct()
+    timed = timed_events(events).select("user_id", "source_table", "event_id", "event_at")
     return (
-        lookup(once, signups.select("user_id", "first_login"), ["user_id"], "inner")
+        lookup(timed, signups.select("user_id", "first_login"), ["user_id"], "inner")
         .where((age >= F.lit(timedelta(0))) & (age < F.lit(timedelta(OUTCOME_DAYS))))
+        .distinct()
         .withColumn("day", F.extract(F.lit("DAY"), age))
         .groupBy("user_id", "first_login")
         .agg(

@@ -1,9 +1,6 @@
 """Behaviour segments by how much, how often and how widely users practise."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +12,10 @@ from adcadence.sources.schemas import CHALLENGES, LOGINS, PLAYS, Tables
 from adcadence.sources.scratch import materialize
 
 MEASURES = ("plays", "challenges", "distinct_songs", "active_days")
-RESTARTS = 2
-POINTS_PER_PARTITION = 500_000
+START_POINTS = 5_000
+RESTARTS = 8
+MAX_STEPS = 100
+TOLERANCE = 1e-3
 
 
 def practice_profiles(events: Tables) -> DataFrame:
@@ -36,27 +35,63 @@ def practice_profiles(events: Tables) -> DataFrame:
 
 
 def segment_users(events: Tables, count: int, seed: int) -> DataFrame:
-    """Cluster the measures' standardised logarithms by k-means; segment 0 is the least active."""
+    """Cluster the measures' standardised logarithms by k-means; segment 0 is the least active.
+
+    The start comes from ``START_POINTS`` points drawn by a seeded hash. From there every step is an
+    aggregation over all users, so neither size nor partitioning changes how the fit runs.
+    """
     profiles = materialize(practice_profiles(events))
     points = profiles.groupBy(*MEASURES).count()
-    size = points.count()
-    if not size:
-        return profiles.withColumn("segment", F.lit(0))
     coordinates = _standardised(points)
-    # k-means samples its start by partition, so the layout must depend on the points alone.
-    examples = (
-        points.repartition(math.ceil(size / POINTS_PER_PARTITION), *MEASURES)
-        .sortWithinPartitions(*MEASURES)
-        .select(array_to_vector(F.array(*coordinates)).alias("features"), "count")
-    )
-    models = [
-        KMeans(k=count, weightCol="count", maxIter=100, tol=1e-3, seed=seed + restart).fit(examples)
-        for restart in range(RESTARTS)
-    ]
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
-    centres = sorted((centre.round(9).tolist() for centre in best.clusterCenters()), key=sum)
-    distances = F.array(*(_squared_distance(coordinates, centre) for centre in centres))
-    return profiles.withColumn("segment", index_in(distances, F.array_min(distances)))
+    centres = _start(points, coordinates, count, seed)
+    for _ in range(MAX_STEPS):
+        means = (repeatable_sum(value * F.col("count")) / F.sum("count") for value in coordinates)
+        before = centres.copy()
+        for segment, *mean in points.groupBy(_nearest(coordinates, centres)).agg(*means).collect():
+            centres[segment] = mean
+        if np.abs(centres - before).max() < TOLERANCE:
+            break
+    by_activity = centres[centres.sum(axis=1).argsort()]
+    return profiles.withColumn("segment", _nearest(coordinates, by_activity))
+
+
+def _start(points: DataFrame, coordinates: list[Column], count: int, seed: int) -> np.ndarray:
+    """Cluster a priority sample, in which a point's chance follows its number of users."""
+    draw = (F.pmod(F.xxhash64(F.lit(seed), *MEASURES), F.lit(2**32)) + 1) / 2**32
+    drawn = points.select((F.col("count") / draw).alias("priority"), "count", *coordinates)
+    rows = np.array(drawn.orderBy(F.desc("priority"), *MEASURES).limit(START_POINTS + 1).collect())
+    if not len(rows):
+        return np.zeros((1, len(coordinates)))
+    sample, cut = rows[:START_POINTS], rows[START_POINTS:, 0].sum()
+    random = np.random.default_rng(abs(seed))
+    fits = (_k_means(sample[:, 2:], sample[:, 1].clip(cut), count, random) for _ in range(RESTARTS))
+    return min(fits, key=lambda fit: fit[0])[1]
+
+
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """Return the cost and the centres of one run from a k-means++ start on distinct points."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    centres, appeal = points[:0], weights
+    for _ in range(min(count, len(points))):
+        centres = np.vstack([centres, random.choice(points, p=appeal / appeal.sum())])
+        appeal = weights * distances(centres).min(axis=1)
+    for _ in range(MAX_STEPS):
+        before, nearest = centres.copy(), distances(centres).argmin(axis=1)
+        for segment in np.unique(nearest):
+            centres[segment] = np.average(points, axis=0, weights=weights * (nearest == segment))
+        if np.array_equal(centres, before):
+            break
+    return weights @ distances(centres).min(axis=1), centres
+
+
+def _nearest(point: list[Column], centres: np.ndarray) -> Column:
+    distances = F.array(*(_squared_distance(point, centre) for centre in centres.round(9).tolist()))
+    return index_in(distances, F.array_min(distances))
 
 
 def _squared_distance(point: list[Column], centre: list[float]) -> Column:

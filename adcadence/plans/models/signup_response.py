@@ -22,8 +22,9 @@ from adcadence.sources.scratch import materialize
 
 CARRY_OVERS = [0.0, 0.2, 0.4, 0.6, 0.8]
 ELASTICITIES = [0.3, 0.5, 0.7, 0.9]
-MEMORY_DAYS = 28
 HELD_OUT_DAYS = 14
+# The budget moves only once one network is better by this many standard errors.
+EVIDENCE_NEEDED = 2.0
 
 _NETWORKS = {1: NETWORK_1, 2: NETWORK_2}
 _SHAPE = ["carry_over", "elasticity"]
@@ -41,12 +42,15 @@ _COVARIANCES = {
 def signup_response(mart: DataFrame, signups: DataFrame) -> DataFrame:
     """Return per country and network the fitted effect and what it means for the budget.
 
-    ``marginal_cost_per_signup`` is the price of one more sign-up at the mean daily spend, and
-    ``suggested_spend_share`` the split of a country's budget that makes this price equal in both
-    networks. The last two weeks are not learned from: ``held_out_error`` is the root mean square
-    error on them, and ``constant_error`` that of always predicting the earlier mean.
+    ``effect_error`` is the effect's standard error, and ``marginal_cost_per_signup`` the price of
+    one more sign-up at the mean daily spend. ``suggested_spend_share`` moves from the
+    ``current_spend_share`` towards the split that makes this price equal in both networks, but only
+    as far as the evidence for a difference in price goes.
+
+    The last two weeks are not learned from: ``held_out_error`` is the root mean square error on
+    them, and ``constant_error`` that of always predicting the earlier mean.
     """
-    panel = materialize(_with_pressure(_daily_panel(mart, signups)))
+    panel = materialize(with_pressure(_daily_panel(mart, signups)))
     moments = materialize(_moments(panel.where(~F.col("held_out"))))
     # The noise in a count grows with its mean, so dividing by it gives small countries their say.
     merit = repeatable_sum(F.try_divide(_solution()["explained"], "mean_signups")).alias("merit")
@@ -81,18 +85,25 @@ def _daily_panel(mart: DataFrame, signups: DataFrame) -> DataFrame:
     )
 
 
-def _with_pressure(panel: DataFrame) -> DataFrame:
+def with_pressure(panel: DataFrame) -> DataFrame:
     """Repeat the panel for each shape on the grid, with ``pressure ** elasticity`` in x1 and x2."""
-    recent = Window.partitionBy("country_code").orderBy("date").rowsBetween(1 - MEMORY_DAYS, 0)
     kept = F.col("carry_over")
 
-    def next_pressure(pressure: Column, spend: Column) -> Column:
-        return pressure * kept + F.greatest(spend.cast("double"), F.lit(0.0)) * (1 - kept)
+    def with_next(pressures: Column, spend: Column) -> Column:
+        fresh = F.greatest(spend.cast("double"), F.lit(0.0))
+        return F.array_append(pressures, F.element_at(pressures, -1) * kept + fresh * (1 - kept))
+
+    def pressure(network: int) -> Column:
+        from_zero = F.aggregate(f"day.spend{network}", F.array(F.lit(0.0)), with_next)
+        return F.slice(from_zero, 2, F.size("day")).alias(f"x{network}")
 
+    in_order = F.struct("date", *(name for name in panel.columns if name != "date"))
     return (
-        panel.withColumns({f"x{n}": F.collect_list(f"spend{n}").over(recent) for n in _NETWORKS})
+        panel.groupBy("country_code")
+        .agg(F.sort_array(F.collect_list(in_order)).alias("day"))
         .withColumn("carry_over", F.explode(F.lit(CARRY_OVERS)))
-        .withColumns({f"x{n}": F.aggregate(f"x{n}", F.lit(0.0), next_pressure) for n in _NETWORKS})
+        .select("carry_over", F.inline(F.arrays_zip("day", *map(pressure, _NETWORKS))))
+        .select("day.*", "carry_over", "x1", "x2")
         .withColumn("elasticity", F.explode(F.lit(ELASTICITIES)))
         .withColumns({f"x{n}": F.col(f"x{n}") ** F.col("elasticity") for n in _NETWORKS})
     )
@@ -153,7 +164,7 @@ def _with_prior(moments: DataFrame) -> DataFrame:
     pull = F.col("pull")
     return (
         moments.join(beliefs, "country_code")
-        .withColumn("pull", noise / (spread**2 + 1e-12))
+        .withColumns({"noise": F.abs(noise), "pull": noise / (spread**2 + 1e-12)})
         .withColumns({f"s{n}{n}": F.col(f"s{n}{n}") + pull for n in _NETWORKS})
         .withColumns({f"t{n}": F.col(f"t{n}") + pull * F.col(f"usual{n}") for n in _NETWORKS})
     )
@@ -162,34 +173,56 @@ def _with_prior(moments: DataFrame) -> DataFrame:
 def _advice(fitted_days: DataFrame) -> DataFrame:
     """Sum each country's days up into a row per network."""
     effect = {n: F.col(f"effect{n}") for n in _NETWORKS}
-    elasticity, constant = F.col("elasticity"), F.col("mean_signups")
-    appeal = {n: effect[n] ** (1 / (1 - elasticity)) for n in _NETWORKS}
+    constant = F.col("mean_signups")
     lift = sum(effect[n] * (F.col(f"x{n}") - F.col(f"mean_x{n}")) for n in _NETWORKS)
 
     def error(prediction: Column) -> Column:
         squares = F.when(F.col("held_out"), (F.col("signups") - prediction) ** 2)
         return F.sqrt(F.try_divide(repeatable_sum(squares), F.count_if("held_out")))
 
-    def figures(n: int) -> Column:
-        spend = F.sum(f"spend{n}")
-        daily_spend = F.when(spend > 0, spend.cast("double") / F.count("*"))
-        slope = effect[n] * elasticity * daily_spend ** (elasticity - 1)
-        return F.struct(
-            F.lit(_NETWORKS[n]).alias("ad_network"),
-            spend.cast(MONEY_TOTAL).alias("total_spend"),
-            effect[n].alias("effect"),
-            repeatable_sum(effect[n] * F.col(f"x{n}")).alias("attributed_signups"),
-            F.try_divide(F.lit(1), slope).alias("marginal_cost_per_signup"),
-            F.try_divide(appeal[n], sum(appeal.values())).alias("suggested_spend_share"),
-        )
+    def steepness(n: int) -> Column:
+        spend, elasticity = F.sum(f"spend{n}").cast("double"), F.col("elasticity")
+        return elasticity * F.when(spend > 0, spend / F.count("*")) ** (elasticity - 1)
 
     per_country = {
         "country_signups": F.sum("signups"),
         "held_out_error": error(constant + lift),
         "constant_error": error(constant),
     }
-    countries = fitted_days.groupBy("country_code", *_SHAPE, *effect.values()).agg(
-        F.array(*map(figures, _NETWORKS)).alias("networks"),
+    fit = [*_SHAPE, *effect.values(), "noise", "s11", "s12", "s22"]
+    countries = fitted_days.groupBy("country_code", *fit).agg(
+        *(F.sum(f"spend{n}").alias(f"spend{n}") for n in _NETWORKS),
+        *(steepness(n).alias(f"steepness{n}") for n in _NETWORKS),
+        *(repeatable_sum(effect[n] * F.col(f"x{n}")).alias(f"attributed{n}") for n in _NETWORKS),
         *(value.alias(name) for name, value in per_country.items()),
     )
-    return countries.select("country_code", F.inline("networks"), *_SHAPE, *per_country)
+    networks = F.inline(F.array(*map(_network_figures, _NETWORKS)))
+    return countries.select("country_code", networks, *_SHAPE, *per_country)
+
+
+def _network_figures(network: int) -> Column:
+    def share(amounts: dict[int, Column]) -> Column:
+        return F.try_divide(amounts[network], sum(amounts.values()))
+
+    slope = {n: F.col(f"effect{n}") * F.col(f"steepness{n}") for n in _NETWORKS}
+    doubt = _variance(F.col("steepness1"), -F.col("steepness2")) * EVIDENCE_NEEDED**2
+    trust = F.greatest(1 - F.try_divide(doubt, (slope[1] - slope[2]) ** 2), F.lit(0.0))
+    current = share({n: F.greatest(F.col(f"spend{n}"), F.lit(0.0)) for n in _NETWORKS})
+    ideal = share({n: F.col(f"effect{n}") ** (1 / (1 - F.col("elasticity"))) for n in _NETWORKS})
+    return F.struct(
+        F.lit(_NETWORKS[network]).alias("ad_network"),
+        F.col(f"spend{network}").cast(MONEY_TOTAL).alias("total_spend"),
+        F.col(f"effect{network}").alias("effect"),
+        F.sqrt(_variance(*(F.lit(float(n == network)) for n in _NETWORKS))).alias("effect_error"),
+        F.col(f"attributed{network}").alias("attributed_signups"),
+        F.try_divide(F.lit(1), slope[network]).alias("marginal_cost_per_signup"),
+        current.alias("current_spend_share"),
+        (current + F.zeroifnull(trust * (ideal - current))).alias("suggested_spend_share"),
+    )
+
+
+def _variance(one: Column, two: Column) -> Column:
+    """Give the variance of ``one * effect1 + two * effect2``, from the fit and the prior."""
+    s11, s12, s22 = map(F.col, ("s11", "s12", "s22"))
+    spread = one**2 * s22 - 2 * one * two * s12 + two**2 * s11
+    return F.col("noise") * F.try_divide(spread, s11 * s22 - s12 * s12)

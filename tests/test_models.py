@@ -8,9 +8,9 @@ import pytest
 
 from adcadence.catalog import JOBS
 from adcadence.plans.models import attribution_window
-from adcadence.plans.models.signup_response import signup_response
+from adcadence.plans.models.signup_response import signup_response, with_pressure
 from adcadence.sources import schemas
-from tests.support import assert_same_rows, database, rows_of, sql_rows
+from tests.support import assert_same_rows, database, rows_of, spark_settings, sql_rows
 
 MODELS = [name for name, job in JOBS.items() if ".models." in job.__module__]
 
@@ -100,7 +100,9 @@ def test_return_probabilities_rank_users_and_are_calibrated(spark, sample_dir, t
     assert [row[3] for row in rows_of(JOBS["user_return_model"](spark, blind))] == list(chance)
 
 
-def test_segments_are_tight_and_repeatable(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("start_points", [5_000, 30])
+def test_segments_are_tight_and_repeatable(spark, sample_dir, tmp_path, monkeypatch, start_points):
+    monkeypatch.setattr("adcadence.plans.models.segments.START_POINTS", start_points)
     users = rows_of(JOBS["user_segments"](spark, sample_dir))
     assert_same_rows([row[:5] for row in users], sql_rows(sample_dir, "practice_profiles"))
     points, segment = np.log1p([row[1:5] for row in users]), np.array([row[5] for row in users])
@@ -108,7 +110,8 @@ def test_segments_are_tight_and_repeatable(spark, sample_dir, tmp_path):
     means = np.array([points[segment == number].mean(axis=0) for number in range(4)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segment).mean() >= 0.95
     assert ((points - means[segment]) ** 2).sum() <= 0.2 * (points**2).sum()
-    assert rows_of(JOBS["user_segments"](spark, altered_copy(sample_dir, tmp_path))) == users
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(JOBS["user_segments"](spark, altered_copy(sample_dir, tmp_path))) == users
 
 
 @pytest.mark.parametrize("folder, least_lift", [("sample_dir", 2), ("awkward_dir", 1)])
@@ -131,27 +134,54 @@ def test_recommendations_are_new_and_beat_popularity(spark, request, folder, lea
     assert suggested.played_later.sum() >= least_lift * popular_hits
 
 
-def test_a_planted_signup_response_is_recovered(spark):
+def test_recommendations_are_repeatable_and_blind_to_later_plays(spark, sample_dir, tmp_path):
+    earlier = "FROM song_played WHERE event_happened_at < '2024-06-01'"
+    full, blind = (
+        rows_of(JOBS["song_recommendations"](spark, folder).drop("played_later"))
+        for folder in (sample_dir, altered_copy(sample_dir, tmp_path, song_played=earlier))
+    )
+    assert_same_rows(blind, full)
+
+
+def fitted_response(spark, effects_by_country, noisy):
+    """Fit made-up sign-ups that respond to spend with carry-over 0.6 and elasticity 0.5."""
     random = np.random.default_rng(0)
     days = pd.date_range("2024-01-01", periods=150)
     ads, signups = [], []
-    for country, effects in {"FI": (3, 1), "SE": (0, 2)}.items():
+    for country, effects in effects_by_country.items():
         expected = np.full(len(days), 5.0)
         for network, effect in zip(("ad_network_1", "ad_network_2"), effects):
             spend = random.integers(0, 20, len(days)) ** 2
-            expected += effect * np.convolve(spend, 0.4 * 0.6 ** np.arange(28))[: len(days)] ** 0.5
+            expected += effect * np.convolve(spend, 0.4 * 0.6 ** np.arange(150))[:150] ** 0.5
             ads += [(day.date(), network, country, int(amount)) for day, amount in zip(days, spend)]
-        signup_days = days.repeat(expected.round().astype(int))
-        signups += [(day.date(), f" {country.lower()}") for day in signup_days]
+        counts = random.poisson(expected) if noisy else expected.round().astype(int)
+        signups += [(day.date(), f" {country.lower()}") for day in days.repeat(counts)]
     mart = spark.createDataFrame(ads, ["date", "ad_network", "country_code", "spend"])
     users = spark.createDataFrame(signups, ["first_login", "country"])
-    fits = signup_response(mart, users).toPandas().sort_values(["country_code", "ad_network"])
+    return signup_response(mart, users).toPandas().sort_values(["country_code", "ad_network"])
+
+
+def test_a_planted_signup_response_is_recovered(spark):
+    fits = fitted_response(spark, {"FI": (3, 1), "SE": (0, 2)}, noisy=False)
     assert set(zip(fits.carry_over, fits.elasticity)) == {(0.6, 0.5)}
     assert list(fits.effect) == pytest.approx([3, 1, 0, 2], abs=0.05)
     assert list(fits.suggested_spend_share) == pytest.approx([0.9, 0.1, 0, 1], abs=0.02)
     assert (fits.held_out_error < 0.2 * fits.constant_error).all()
 
 
+def test_weak_evidence_leaves_the_budget_where_it_is(spark):
+    fits = fitted_response(spark, dict.fromkeys(["DK", "FI", "NO", "SE"], (0.05, 0.05)), noisy=True)
+    assert list(fits.suggested_spend_share) == pytest.approx(list(fits.current_spend_share))
+    assert (fits.effect < 4 * fits.effect_error).all()
+
+
+def test_spend_carries_over_however_long_ago_it_was(spark):
+    days = [("FI", date(2024, 1, 1) + timedelta(day), 1000 * (day == 0), 0) for day in range(41)]
+    panel = with_pressure(spark.createDataFrame(days, ["country_code", "date", "spend1", "spend2"]))
+    last = panel.where("date = '2024-02-10' AND carry_over = 0.8 AND elasticity = 0.5").first()
+    assert last.x1 == pytest.approx((1000 * 0.2 * 0.8**40) ** 0.5)
+
+
 def test_a_planted_gap_mixture_is_told_apart_better_than_by_two_seconds():
     random = np.random.default_rng(0)
     prompted = random.random(40_000) < 0.2
