@@ -15,8 +15,9 @@ from adcadence.functions.times import epoch_micros, epoch_millis
 from adcadence.operators.frames import stack
 from adcadence.operators.running import running_before
 from adcadence.operators.sketches import with_percentiles
-from adcadence.operators.temporal import asof_join, band_join
+from adcadence.operators.temporal import asof_join, band_join, band_semi_join
 from adcadence.plans.activity.events import OPENING, PLAY, timed_openings, timed_plays
+from adcadence.sources.scratch import materialize
 
 WINDOW_MS = 2_000
 MATCH = (*PLAY, *OPENING[1:], "gap_ms")
@@ -65,8 +66,15 @@ def one_per_play_id(matches: DataFrame) -> DataFrame:
 
 
 def attribute_plays(plays: DataFrame, challenges: DataFrame) -> DataFrame:
-    """Return one row per play that came from a challenge, with that challenge."""
-    return one_per_play_id(closest_openings(timed_plays(plays), timed_openings(challenges)))
+    """Return one row per play that came from a challenge, with that challenge.
+
+    Most plays have no challenge just before them. Those that do are picked out once, and only they
+    are sorted and matched.
+    """
+    played, opened = epoch_micros("played_at"), epoch_micros("opened_at")
+    plays, openings = timed_plays(plays), timed_openings(challenges)
+    near = band_semi_join(plays, openings, ["user_id"], played, opened, within=REACH_MICROS)
+    return one_per_play_id(closest_openings(materialize(near), openings))
 
 
 def earliest_per_user(attributed: DataFrame) -> DataFrame:

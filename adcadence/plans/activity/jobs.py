@@ -1,7 +1,7 @@
 """Jobs on the event tables of a data folder. Those that store tables put them in ``out_dir``."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from adcadence.plans.ads.reconciled import reconciled_figures
 from adcadence.plans.ads.staging import read_staged
 from adcadence.sources.schemas import CHALLENGES, EVENT_TABLES, LOGINS, PLAYS, Tables
 from adcadence.sources.store import Warehouse
-from adcadence.sources.tables import read_table, read_tables
+from adcadence.sources.tables import read_event_days, read_table, read_tables
 
 FIRST_BUILD_AT = datetime(2024, 6, 1)
 ARRIVAL_CUTOFFS = (datetime(2024, 5, 1), datetime(2024, 6, 1))
@@ -159,9 +159,15 @@ def challenge_play_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.nearby_pairs(*_plays_and_challenges(spark, data_dir))
 
 
-def challenge_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each play to the closest challenge opened in the two seconds before it."""
-    return attribution.attribute_plays(*_plays_and_challenges(spark, data_dir))
+def challenge_attribution(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Attribute each play, of all or some days, to the challenge opened just before it."""
+    eve = first_day and first_day - timedelta(days=1)
+    return attribution.attribute_plays(
+        read_event_days(spark, data_dir, PLAYS, first_day, last_day),
+        read_event_days(spark, data_dir, CHALLENGES, eve, last_day),
+    )
 
 
 def challenge_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,14 +236,22 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.active_users(_events(spark, data_dir))
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the accounts and songs that take an outsized share of all plays."""
-    return usage.heavy_hitters(read_table(spark, data_dir, PLAYS), share)
+def approx_heavy_hitters(
+    spark: SparkSession,
+    data_dir: str,
+    share: float = 0.002,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Find the accounts and songs that take an outsized share of all plays, or of some days'."""
+    return usage.heavy_hitters(read_event_days(spark, data_dir, PLAYS, first_day, last_day), share)
 
 
-def song_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank songs by how strongly practice flows towards them from other songs."""
-    return usage.song_flow_rank(read_table(spark, data_dir, PLAYS))
+def song_flow_rank(
+    spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Rank songs by how strongly practice, on all or some days, flows towards them from others."""
+    return usage.song_flow_rank(read_event_days(spark, data_dir, PLAYS, first_day, last_day))
 
 
 def _events(spark: SparkSession, data_dir: str) -> Tables:

@@ -7,7 +7,7 @@ from adcadence.functions.columns import any_of, sum_or_zero
 from adcadence.functions.names import blank_to_null
 from adcadence.functions.ordering import least_row
 from adcadence.functions.rates import MONEY
-from adcadence.operators.frames import stack, stack_labelled
+from adcadence.operators.frames import stack
 from adcadence.plans.ads.campaigns import attach_name_in_force
 from adcadence.plans.ads.mart import (
     COUNTRY_DAY,
@@ -30,8 +30,6 @@ from adcadence.sources.schemas import (
 from adcadence.sources.scratch import materialized
 from adcadence.sources.store import Warehouse
 
-GRAIN = ("date", "ad_network", "campaign_id", "country_id", "state_id")
-
 
 class ReconciliationFailed(RuntimeError):
     """The built mart breaks its grain or doesn't add up to the country report."""
@@ -108,20 +106,25 @@ def reconciled_figures(feeds: Tables) -> DataFrame:
 
 
 def verify(mart: DataFrame, current: DataFrame) -> None:
-    """Raise unless the mart is unique on its grain and adds up to every current country row."""
-    built = mart.where(F.col("ad_network") == NETWORK_1)
+    """Raise unless the mart is unique by campaign, day and place and adds up to each country."""
     reported = current.where(F.col("feed") == COUNTRY_REPORT).select(
-        *COUNTRY_DAY, *(F.col(metric).alias(f"reported_{metric}") for metric in METRICS)
+        F.lit(NETWORK_1).alias("ad_network"),
+        *COUNTRY_DAY,
+        *(F.col(metric).alias(f"reported_{metric}") for metric in METRICS),
     )
+    # A country has few states, so one aggregate per country and day serves both checks.
+    repeats = F.count("place") - F.size(F.collect_set("place"))
     differs = any_of(F.sum(f"reported_{metric}") != sum_or_zero(metric) for metric in METRICS)
-    balances = stack([built, reported]).groupBy(*COUNTRY_DAY).agg(differs.alias("differs"))
-    faults = {
-        "repeated keys": mart.groupBy(*GRAIN).count().where("count > 1"),
-        "country totals off": balances.where("differs"),
-    }
-    found = stack_labelled(faults, "fault").groupBy("fault").count().collect()
-    if found:
-        raise ReconciliationFailed(", ".join(f"{count} {fault}" for fault, count in found))
+    counts = (
+        stack([mart.withColumn("place", F.struct("state_id")), reported])
+        .groupBy("ad_network", *COUNTRY_DAY)
+        .agg(repeats.alias("repeats"), differs.alias("differs"))
+        .agg(F.sum("repeats"), F.count_if("differs"))
+        .toDF("repeated keys", "country totals off")
+        .first()
+    )
+    if found := [f"{count} {fault}" for fault, count in counts.asDict().items() if count]:
+        raise ReconciliationFailed(", ".join(found))
 
 
 def publish_reconciled_mart(feeds: Tables, warehouse: Warehouse) -> DataFrame:

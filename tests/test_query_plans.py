@@ -1,5 +1,7 @@
 """The physical plans have the properties that let the jobs scale."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,11 +9,25 @@ from adcadence.catalog import JOBS
 from adcadence.operators.frames import lookup
 from adcadence.plans.activity.dimension import user_activity
 from adcadence.plans.ads import reports
+from adcadence.plans.ads.incremental import affected_reports
+from adcadence.plans.ads.mart import attach_campaign_name
+from adcadence.plans.ads.staging import read_staged
 from adcadence.plans.quality.checks import not_null, run_checks
-from adcadence.sources.schemas import COLUMNS, EVENT_TABLES, STATE_REPORT
-from adcadence.sources.tables import read_tables
-from tests.support import final_plan, spark_settings
+from adcadence.sources.arrivals import Arrivals
+from adcadence.sources.schemas import (
+    AD_REPORTS,
+    CAMPAIGN_UPDATES,
+    COLUMNS,
+    COUNTRY_REPORT,
+    EVENT_TABLES,
+    LOADED_AT,
+    PLAYS,
+    STATE_REPORT,
+)
+from adcadence.sources.tables import read_event_days, read_tables
+from tests.support import final_plan, rows_of, spark_settings, write_tables
 
+WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "2000"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -73,3 +89,55 @@ def test_many_counts_share_one_scan(spark, awkward_dir):
     checks = not_null(STATE_REPORT, *COLUMNS[STATE_REPORT])
     results = run_checks(read_tables(spark, awkward_dir, [STATE_REPORT]), checks)
     assert final_plan(results).count("FileScan") == 1
+
+
+def test_the_suite_scans_the_mart_twice(spark, awkward_dir):
+    with spark_settings(spark, WHOLE_FILTERS):
+        plan = final_plan(JOBS["ad_quality_suite"](spark, awkward_dir))
+    assert sum("FileScan" in line and "/ad_mart/" in line for line in plan.splitlines()) == 2
+
+
+def test_a_much_edited_campaign_multiplies_in_many_tasks(spark):
+    facts = spark.range(3_000).selectExpr("id % 300 AS campaign_id", "id AS fact")
+    name = "if(id % 30 = 0, string(id), 'same') AS campaign_name"
+    edits = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id % 290) AS campaign_id", name)
+    wide = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with spark_settings(spark, NO_BROADCASTS | wide):
+        named = attach_campaign_name(facts, edits)
+        loads = [count for _, count in named.groupBy(F.spark_partition_id()).count().collect()]
+    plain = facts.join(edits, "campaign_id", "left")
+    assert max(loads) < sum(loads) / 7
+    assert named.exceptAll(plain).isEmpty() and sum(loads) == plain.count()
+
+
+def test_an_incremental_run_scans_reports_only_on_the_new_rows_dates(spark, tmp_path):
+    stamps = {"2024-01-01": "2024-01-02", "2024-01-05": "2024-02-01", None: "2024-02-01"}
+    tables = {
+        COUNTRY_REPORT: [(day, 1, 10, 1, 1, 1, stamp) for day, stamp in stamps.items()],
+        STATE_REPORT: [(day, 1, 10, 11, 1, 1, 1, "2024-01-06") for day in stamps],
+    }
+    feeds = read_staged(spark, write_tables(tmp_path, tables), CAMPAIGN_UPDATES, *AD_REPORTS)
+    bookmark = Arrivals.since(None, feeds, LOADED_AT, datetime(2024, 1, 20)).bookmark
+    states = affected_reports(Arrivals.since(bookmark, feeds, LOADED_AT, None))[STATE_REPORT]
+    with spark_settings(spark, WHOLE_FILTERS):
+        (scan,) = (line for line in final_plan(states).splitlines() if STATE_REPORT in line)
+    assert "Or(EqualTo(date,2024-01-05),IsNull(date))" in scan.partition("PushedFilters")[2]
+    assert rows_of(states, "date") == [(date(2024, 1, 5),), (None,)]
+
+
+def test_plays_without_a_nearby_challenge_skip_the_window(spark, sample_dir):
+    attributed = JOBS["challenge_attribution"](spark, sample_dir)
+    picked = [path for path in attributed.inputFiles() if "challenge_opened" not in path]
+    assert PLAYS not in "".join(picked)
+    assert spark.read.parquet(*picked).count() < 1.1 * attributed.count()
+
+
+def test_a_range_of_days_opens_only_their_folders(spark, awkward_dir, warehouse):
+    JOBS["event_tables_layout"](spark, awkward_dir, warehouse.path)
+    day = date(2024, 6, 2)
+    plays = read_event_days(spark, warehouse.path, PLAYS, day, day)
+    attributed = JOBS["challenge_attribution"](spark, warehouse.path, day, day)
+    assert rows_of(plays) == rows_of(read_event_days(spark, awkward_dir, PLAYS, day, day))
+    assert {played.date() for (played,) in rows_of(attributed, "played_at")} == {day}
+    for rows in plays, attributed:
+        assert "PartitionFilters: [isnotnull(_period" in final_plan(rows)
