@@ -1,4 +1,7 @@
-"""Every job with a plain SQL statement returns exactly what that statement returns."""
+"""Every job with a plain SQL statement returns what that statement does, in the declared types."""
+
+import tomllib
+from pathlib import Path
 
 import pytest
 
@@ -6,9 +9,13 @@ from adcadence import plain_sql
 from adcadence.catalog import JOBS
 from tests.support import assert_matches_sql
 
+COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", [name for name in JOBS if name in plain_sql.statements()])
 def test_job_matches_its_statement(spark, request, job, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, job)
+    result = JOBS[job](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)).split() == COLUMNS[job].split()
+    assert_matches_sql(result, data_dir, job)
