@@ -110,7 +110,8 @@ def _close_signatures(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _clusters(buckets: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     """Split buckets into clusters of signatures that are connected by steps within the radius."""
     sizes, entries = buckets["entries"].value_lengths().to_numpy(), buckets["entries"].flatten()
-    ids, signatures = entries.field("id").to_numpy(), as_matrix(entries.field("signature"))
+    ids = entries.field("id").to_numpy()
+    signatures = as_matrix(entries.field("signature")).view(np.uint64)
     bucket, pairs = owners_of(sizes), []
     for step in range(1, sizes.max()):
         left = np.flatnonzero(bucket[step:] == bucket[:-step])
