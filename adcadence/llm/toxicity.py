@@ -46,8 +46,8 @@ def fit_toxicity(
     near copies among them count once. The models keep the ``max_entries`` commonest words and as
     many bigrams; the others' counts go to the backoff.
 
-    Null labels, ids and texts teach nothing, and a document with both labels is toxic. Without
-    examples of both classes, every text with words gets the same score.
+    Null labels, ids and texts teach nothing. Rows with one id are one example, with the greatest
+    of their texts and labels. Without examples of both classes, all texts with words score alike.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     labelled = (
@@ -62,6 +62,8 @@ def fit_toxicity(
     distinct = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
         .groupBy("toxic", text_function(_least_shingle, "long")("text").alias("sketch"))
         .agg(F.min("text").alias("text"))
     )
@@ -70,7 +72,11 @@ def fit_toxicity(
         margin = text_function(models.margins, "double")("text")
         scored = examples.select(margin.alias("margin"), "toxic").toArrow()
     scored = scored.filter(pc.is_finite(scored["margin"])).sort_by("margin")
-    return ToxicityModel(models, _fit_curve(*(column.to_numpy() for column in scored.columns)))
+    curve = _fit_curve(*(column.to_numpy() for column in scored.columns))
+    # The odds are corrected for how far the sample has thinned out each class.
+    for label, count in labelled.groupBy("toxic").count().collect():
+        curve[0] += (1 if label else -1) * np.log(max(1, count / max_examples))
+    return ToxicityModel(models, curve)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
