@@ -21,7 +21,7 @@ class MemberWriter:
     """Writes a file of separately gzipped members, any of which can be read on its own.
 
     The file gets its name, a digest of its content, only when it is complete. So a lost task leaves
-    no partial file under a real name, and a second attempt replaces the file with an equal one.
+    no partial file under a real name, and no attempt can spoil a file that another reported.
     """
 
     def __init__(self, folder: str):

@@ -14,7 +14,7 @@ from adcadence.llm.capture_index import BLOCK_LINES, search_index, write_index
 from adcadence.llm.files import MemberReader, MemberWriter
 from adcadence.llm.urls import ascii_lower, host_key, url_key
 from adcadence.llm.warc_records import Record, format_record, parse_record
-from adcadence.operators.frames import lookup, stack
+from adcadence.operators.frames import lookup, matching, stack
 from adcadence.sources.locations import Location
 from adcadence.sources.scratch import materialized
 
@@ -112,7 +112,7 @@ def _index_entries(written: DataFrame) -> DataFrame:
     """Say where each record is and, for a revisit, where its response is."""
     placed = written.withColumn("place", F.struct("file", "offset", "length"))
     responses, revisits = placed.where("NOT is_revisit"), placed.where("is_revisit")
-    revisited = responses.join(revisits, "digest", "left_semi")
+    revisited = matching(responses, revisits.select("digest"))
     sources = revisited.groupBy("digest").agg(F.min("place").alias("response"))
     return stack([responses, lookup(revisits, sources, ["digest"])]).select(
         url_key(F.col("url")).alias("key"),
