@@ -14,8 +14,15 @@ from adcadence.plans.models.forecast import forecast_week
 from adcadence.plans.models.recommendations import recommend_songs
 from adcadence.plans.models.returning import return_probabilities
 from adcadence.plans.models.segments import segment_users
-from adcadence.plans.models.signup_response import signup_response
-from adcadence.sources.schemas import CHALLENGES, COUNTRY_REPORT, EVENT_TABLES, LOGINS, PLAYS
+from adcadence.plans.models.signup_response import experiment_response, signup_response
+from adcadence.sources.schemas import (
+    CHALLENGES,
+    COUNTRY_REPORT,
+    EVENT_TABLES,
+    LOGINS,
+    PLAYS,
+    SPEND_EXPERIMENT,
+)
 from adcadence.sources.tables import read_table, read_tables
 
 
@@ -40,6 +47,11 @@ def signup_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return signup_response(reconciled_figures(read_staged(spark, data_dir)), signups)
 
 
+def spend_experiment_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from randomised budgets what each network's spend adds in each test market."""
+    return experiment_response(read_table(spark, data_dir, SPEND_EXPERIMENT))
+
+
 def user_return_model(
     spark: SparkSession,
     data_dir: str,

@@ -1,23 +1,27 @@
-"""How each network's spend drives a country's sign-ups.
+"""How each network's spend drives the sign-ups of a market: a country, or a test region.
 
     sign-ups = organic + sum over networks of effect * pressure ** elasticity
 
-Pressure is a weighted mean of recent spend, a day's weight shrinking by ``carry_over`` for each day
-of age. An elasticity below 1 gives diminishing returns. These two are shared by all countries and
-picked from a grid. Effects are fitted per country by non-negative least squares, which for two
+Pressure is a weighted mean of earlier spend, a day's weight shrinking by ``carry_over`` for each
+day of age. An elasticity below 1 gives diminishing returns. These two are shared by all markets and
+picked from a grid. Effects are fitted per market by non-negative least squares, which for two
 networks has a closed form in a few sums, so the whole grid is fitted in one aggregation. Where a
-country's own days say little, its effects lean on those typical for a market of its size.
+market's own days say little, its effects lean on those typical for a market of its size.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.functions.columns import all_present, repeatable_sum, sum_or_zero
 from adcadence.functions.names import tidy_country_code
+from adcadence.functions.ordering import greatest_row
 from adcadence.functions.rates import MONEY_TOTAL
 from adcadence.functions.times import day_of
 from adcadence.operators.frames import stack
 from adcadence.plans.ads.staging import NETWORK_1, NETWORK_2
+from adcadence.sources.schemas import LOADED_AT
 from adcadence.sources.scratch import materialize
 
 CARRY_OVERS = [0.0, 0.2, 0.4, 0.6, 0.8]
@@ -25,6 +29,8 @@ ELASTICITIES = [0.3, 0.5, 0.7, 0.9]
 HELD_OUT_DAYS = 14
 # The budget moves only once one network is better by this many standard errors.
 EVIDENCE_NEEDED = 2.0
+# A day this many interquartile ranges above the upper quartile is a burst.
+BURST_SPREADS = 3
 
 _NETWORKS = {1: NETWORK_1, 2: NETWORK_2}
 _SHAPE = ["carry_over", "elasticity"]
@@ -50,13 +56,62 @@ def signup_response(mart: DataFrame, signups: DataFrame) -> DataFrame:
     The last two weeks are not learned from: ``held_out_error`` is the root mean square error on
     them, and ``constant_error`` that of always predicting the earlier mean.
     """
-    panel = materialize(with_pressure(_daily_panel(mart, signups)))
-    moments = materialize(_moments(panel.where(~F.col("held_out"))))
-    # The noise in a count grows with its mean, so dividing by it gives small countries their say.
+    names = {"market": "country_code", "market_signups": "country_signups"}
+    return _fitted(_daily_panel(mart, signups)).withColumnsRenamed(names)
+
+
+def experiment_response(experiment: DataFrame) -> DataFrame:
+    """Like ``signup_response``, per test market, where random budgets make the effects causal.
+
+    The last load of a market's day counts. A day that is missing or has a null or negative figure,
+    or a burst of sign-ups far beyond the market's usual range, is neither learned from nor scored.
+    A market without any day to learn from has no rows.
+    """
+    return _fitted(_experiment_panel(experiment)).withColumnRenamed("market", "market_id")
+
+
+def _fitted(panel: DataFrame) -> DataFrame:
+    panel = materialize(panel)
+    grid = with_pressure(panel, CARRY_OVERS, ELASTICITIES)
+    moments = materialize(_moments(grid.where("NOT held_out AND signups IS NOT NULL")))
+    # The noise in a count grows with its mean, so dividing by it gives small markets their say.
     merit = repeatable_sum(F.try_divide(_solution()["explained"], "mean_signups")).alias("merit")
-    best_shape = moments.groupBy(*_SHAPE).agg(merit).orderBy(F.desc("merit"), *_SHAPE).limit(1)
-    fits = _with_prior(moments.join(best_shape, _SHAPE, "left_semi")).withColumn("fit", _solution())
-    return _advice(panel.join(fits.select("*", "fit.*"), ["country_code", *_SHAPE]))
+    best = moments.groupBy(*_SHAPE).agg(merit).orderBy(F.desc("merit"), *_SHAPE).first()
+    carry_over, elasticity = best[:2] if best else (CARRY_OVERS[0], ELASTICITIES[0])
+    is_best = (F.col("carry_over") == carry_over) & (F.col("elasticity") == elasticity)
+    fits = _with_prior(moments.where(is_best)).withColumn("fit", _solution()).select("*", "fit.*")
+    days = with_pressure(panel, [carry_over], [elasticity]).drop(*_SHAPE)
+    return _advice(days.join(fits, "market"))
+
+
+def _experiment_panel(experiment: DataFrame) -> DataFrame:
+    """Give each test market one row per day from its first to its last."""
+    latest = greatest_row(LOADED_AT, "signups", "net1_spend", "net2_spend").alias("latest")
+    days = materialize(
+        experiment.where(all_present("market_id", "date"))
+        .groupBy(F.col("market_id").alias("market"), "date")
+        .agg(latest)
+        .select("market", "date", "latest.net1_spend", "latest.net2_spend", "latest.signups")
+        .withColumnsRenamed({f"net{n}_spend": f"spend{n}" for n in _NETWORKS})
+    )
+    held_out = F.datediff(days.agg(F.max("date")).scalar(), "date") < HELD_OUT_DAYS
+    low, high = (F.percentile("learned", share) for share in (0.25, 0.75))
+    calendar = (
+        days.withColumn("learned", F.when(~held_out, F.col("signups")))
+        .groupBy("market")
+        .agg(
+            F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"),
+            (high + BURST_SPREADS * (high - low + 1)).alias("ceiling"),
+        )
+    )
+    sound = F.expr("spend1 >= 0 AND spend2 >= 0 AND signups BETWEEN 0 AND ceiling")
+    return calendar.join(days, ["market", "date"], "left").select(
+        "market",
+        "date",
+        *(F.zeroifnull(f"spend{n}").alias(f"spend{n}") for n in _NETWORKS),
+        F.when(sound, F.col("signups")).alias("signups"),
+        held_out.alias("held_out"),
+    )
 
 
 def _daily_panel(mart: DataFrame, signups: DataFrame) -> DataFrame:
@@ -78,14 +133,16 @@ def _daily_panel(mart: DataFrame, signups: DataFrame) -> DataFrame:
     countries = advertised.select("country_code").distinct()
     calendar = countries.withColumn("date", F.explode(F.sequence(first, last)))
     return calendar.join(days, ["country_code", "date"], "left").select(
-        "country_code",
+        F.col("country_code").alias("market"),
         "date",
         *(F.zeroifnull(name).alias(name) for name in ("spend1", "spend2", "signups")),
         (F.datediff(last, "date") < HELD_OUT_DAYS).alias("held_out"),
     )
 
 
-def with_pressure(panel: DataFrame) -> DataFrame:
+def with_pressure(
+    panel: DataFrame, carry_overs: Sequence[float], elasticities: Sequence[float]
+) -> DataFrame:
     """Repeat the panel for each shape on the grid, with ``pressure ** elasticity`` in x1 and x2."""
     kept = F.col("carry_over")
 
@@ -99,12 +156,12 @@ def with_pressure(panel: DataFrame) -> DataFrame:
 
     in_order = F.struct("date", *(name for name in panel.columns if name != "date"))
     return (
-        panel.groupBy("country_code")
+        panel.groupBy("market")
         .agg(F.sort_array(F.collect_list(in_order)).alias("day"))
-        .withColumn("carry_over", F.explode(F.lit(CARRY_OVERS)))
+        .withColumn("carry_over", F.explode(F.lit(list(carry_overs))))
         .select("carry_over", F.inline(F.arrays_zip("day", *map(pressure, _NETWORKS))))
         .select("day.*", "carry_over", "x1", "x2")
-        .withColumn("elasticity", F.explode(F.lit(ELASTICITIES)))
+        .withColumn("elasticity", F.explode(F.lit(list(elasticities))))
         .withColumns({f"x{n}": F.col(f"x{n}") ** F.col("elasticity") for n in _NETWORKS})
     )
 
@@ -116,7 +173,7 @@ def _moments(panel: DataFrame) -> DataFrame:
     def covariance(left: str, right: str) -> Column:
         return mean(F.col(left) * F.col(right)) - mean(left) * mean(right)
 
-    return panel.groupBy("country_code", *_SHAPE).agg(
+    return panel.groupBy("market", *_SHAPE).agg(
         F.count("*").alias("days"),
         *(mean(name).alias(f"mean_{name}") for name in ("x1", "x2", "signups")),
         *(covariance(*pair).alias(name) for name, pair in _COVARIANCES.items()),
@@ -144,26 +201,24 @@ def _solution() -> Column:
 
 
 def _with_prior(moments: DataFrame) -> DataFrame:
-    """Add the belief that a country's effects differ from the typical ones by about their size.
+    """Add the belief that a market's effects differ from the typical ones by about their size.
 
-    Typical effects come from fitting all countries at once, with spend measured against market
-    size. There is one row per country, so a window can take them all.
+    Typical effects come from fitting all markets at once, with spend measured against market
+    size.
     """
-    size, everywhere = F.col("mean_signups"), Window.partitionBy(*_SHAPE)
+    size = F.col("mean_signups")
     scale = size ** (1 - F.col("elasticity"))
 
     def pooled(name: str) -> Column:
         rescaled = F.col(name) * scale ** sum(side != "signups" for side in _COVARIANCES[name])
-        return repeatable_sum(F.try_divide(rescaled, size), over=everywhere)
+        return repeatable_sum(F.try_divide(rescaled, size)).alias(name)
 
-    beliefs = moments.withColumns({name: pooled(name) for name in _COVARIANCES}).select(
-        "country_code", *((_solution()[f"effect{n}"] * scale).alias(f"usual{n}") for n in _NETWORKS)
-    )
+    (typical,) = moments.agg(*map(pooled, _COVARIANCES)).select(_solution()).first()
     noise = (F.col("variance") - _solution()["explained"]) / F.col("days")
     spread = (F.col("usual1") + F.col("usual2")) / 2
     pull = F.col("pull")
     return (
-        moments.join(beliefs, "country_code")
+        moments.withColumns({f"usual{n}": scale * typical[f"effect{n}"] for n in _NETWORKS})
         .withColumns({"noise": F.abs(noise), "pull": noise / (spread**2 + 1e-12)})
         .withColumns({f"s{n}{n}": F.col(f"s{n}{n}") + pull for n in _NETWORKS})
         .withColumns({f"t{n}": F.col(f"t{n}") + pull * F.col(f"usual{n}") for n in _NETWORKS})
@@ -171,7 +226,7 @@ def _with_prior(moments: DataFrame) -> DataFrame:
 
 
 def _advice(fitted_days: DataFrame) -> DataFrame:
-    """Sum each country's days up into a row per network."""
+    """Sum each market's days up into a row per network."""
     effect = {n: F.col(f"effect{n}") for n in _NETWORKS}
     constant = F.col("mean_signups")
     lift = sum(effect[n] * (F.col(f"x{n}") - F.col(f"mean_x{n}")) for n in _NETWORKS)
@@ -184,20 +239,20 @@ def _advice(fitted_days: DataFrame) -> DataFrame:
         spend, elasticity = F.sum(f"spend{n}").cast("double"), F.col("elasticity")
         return elasticity * F.when(spend > 0, spend / F.count("*")) ** (elasticity - 1)
 
-    per_country = {
-        "country_signups": F.sum("signups"),
+    per_market = {
+        "market_signups": F.sum("signups"),
         "held_out_error": error(constant + lift),
         "constant_error": error(constant),
     }
     fit = [*_SHAPE, *effect.values(), "noise", "s11", "s12", "s22"]
-    countries = fitted_days.groupBy("country_code", *fit).agg(
+    markets = fitted_days.groupBy("market", *fit).agg(
         *(F.sum(f"spend{n}").alias(f"spend{n}") for n in _NETWORKS),
         *(steepness(n).alias(f"steepness{n}") for n in _NETWORKS),
         *(repeatable_sum(effect[n] * F.col(f"x{n}")).alias(f"attributed{n}") for n in _NETWORKS),
-        *(value.alias(name) for name, value in per_country.items()),
+        *(value.alias(name) for name, value in per_market.items()),
     )
     networks = F.inline(F.array(*map(_network_figures, _NETWORKS)))
-    return countries.select("country_code", networks, *_SHAPE, *per_country)
+    return markets.select("market", networks, *_SHAPE, *per_market)
 
 
 def _network_figures(network: int) -> Column:

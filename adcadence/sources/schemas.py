@@ -13,6 +13,7 @@ STATE_REPORT = "net1_detailed_report"
 NETWORK2_REPORT = "net2_report"
 FEED_FILES = "feed_files"
 FX_RATES = "fx_rates"
+SPEND_EXPERIMENT = "spend_experiment"
 LOGINS = "logins"
 PLAYS = "song_played"
 CHALLENGES = "challenge_opened"
@@ -80,6 +81,15 @@ COLUMNS = {
         "currency": "string",
         "per_usd": "decimal(18,6)",
     },
+    SPEND_EXPERIMENT: {
+        "market_id": "bigint",
+        "country_code": "string",
+        "date": "date",
+        "net1_spend": "decimal(18,6)",
+        "net2_spend": "decimal(18,6)",
+        "signups": "bigint",
+        LOADED_AT: "timestamp_ntz",
+    },
     LOGINS: {
         "user_id": "bigint",
         "country": "string",

@@ -51,7 +51,7 @@ BAD_TEXT = [*BAD_NUMBERS, "2023-02-29", "2024-1-01"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Draw all ten tables."""
+    """Draw all the tables."""
     random = Random(seed)
 
     def draw(count, *domains, stamps=None):
@@ -89,6 +89,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         schemas.PLAYS: draw(320, ids, users, NAMES, times, stamps=received),
         schemas.CHALLENGES: draw(240, ids, users, NAMES, instruments, times, stamps=received),
         schemas.FEED_FILES: _feed_files(random),
+        schemas.SPEND_EXPERIMENT: draw(
+            90, [1, 2], CODES, DAYS, SPENDS, SPENDS, COUNTS, stamps=loaded
+        ),
     }
 
 

@@ -36,6 +36,7 @@ def test_no_input_gives_no_rows(spark, empty_dir, job):
         ("click_rate_model", {"scored_from": date(2000, 1, 1)}, "expected_ctr", 1e-9, 100 - 1e-9),
         ("spend_forecast", {}, "forecast_spend", 0, 1e9),
         ("signup_response_model", {}, "effect", 0, 1e9),
+        ("spend_experiment_response", {}, "effect", 0, 1e9),
         ("user_return_model", {}, "return_probability", 0, 1),
         ("user_segments", {}, "segment", 0, 3),
         ("attribution_window_model", {}, "challenge_probability", 0, 1),
@@ -175,10 +176,17 @@ def test_weak_evidence_leaves_the_budget_where_it_is(spark):
     assert (fits.effect < 4 * fits.effect_error).all()
 
 
+def test_the_experiment_predicts_held_out_days_better_than_a_constant(spark, sample_dir):
+    fits = JOBS["spend_experiment_response"](spark, sample_dir).toPandas()
+    assert not fits.duplicated(["market_id", "ad_network"]).any()
+    assert fits.held_out_error.sum() < 0.8 * fits.constant_error.sum()
+    assert list(fits.groupby("market_id").suggested_spend_share.sum().round(9).unique()) == [1]
+
+
 def test_spend_carries_over_however_long_ago_it_was(spark):
     days = [("FI", date(2024, 1, 1) + timedelta(day), 1000 * (day == 0), 0) for day in range(41)]
-    panel = with_pressure(spark.createDataFrame(days, ["country_code", "date", "spend1", "spend2"]))
-    last = panel.where("date = '2024-02-10' AND carry_over = 0.8 AND elasticity = 0.5").first()
+    panel = spark.createDataFrame(days, ["market", "date", "spend1", "spend2"])
+    last = with_pressure(panel, [0.8], [0.5]).where("date = '2024-02-10'").first()
     assert last.x1 == pytest.approx((1000 * 0.2 * 0.8**40) ** 0.5)
 
 
