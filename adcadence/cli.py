@@ -6,12 +6,10 @@ Every job is a sub-command, and its keyword parameters are the options.
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
-
-from adcadence.catalog import JOBS
+from adcadence.catalog import JOBS, Job
 from adcadence.plans.ads.reconciled import ReconciliationFailed
 from adcadence.plans.feeds.loading import FilesRefused
 from adcadence.session import build_session
@@ -38,10 +36,10 @@ _REPORTED_PLAINLY = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = vars(_parser().parse_args(argv))
-    job, result, show = JOBS[options.pop("job")], options.pop("result"), options.pop("show")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
+    """Run one of the jobs and return the exit status."""
+    options = vars(_parser(jobs).parse_args(argv))
+    job, result, show = jobs[options.pop("job")], options.pop("result"), options.pop("show")
     if "every" in options:
         options["pace"] = Pace(*map(options.pop, ("max_bytes", "max_files", "every")))
     try:
@@ -56,10 +54,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adcadence", description="Run an ad or activity job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input")
@@ -69,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     option = command.add_argument
     for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
