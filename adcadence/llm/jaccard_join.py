@@ -45,24 +45,20 @@ def jaccard_join(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFram
         raise ValueError("percent must be from 1 to 100 and width at least 1")
     with shuffles_freed(docs.sparkSession):
         texts = one_row_per_id(docs, "doc_id", "text").withColumnRenamed("doc_id", "id")
-        sets = map_texts(
-            texts, partial(_describe_sets, width), "id long, n_shingles long, fingerprint binary"
-        )
+        schema = "id long, n_shingles long, fingerprint binary, spare array<long>"
+        sets = map_texts(texts, partial(_describe_sets, percent, width), schema)
         weight = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / PART_DOCUMENTS))
         items = with_originals(sets).withColumn("weight", weight)
 
-        blocks = map_texts(
-            texts.where("id IS NOT NULL"),
-            partial(_sketch_blocks, percent, width),
-            "id long, band int, spare int, key long",
-        )
+        named = texts.where("id IS NOT NULL")
+        blocks = map_texts(named, partial(_block_keys, percent, width), "id long, key long")
         holders = blocks.groupBy("key").agg(
             F.count("*").alias("holders"), F.min("id").alias("lowest")
         )
         with materialized(holders.where("holders > 1")) as shared:
             linked = link_items(
                 items,
-                _rarest(blocks.join(shared, "key")),
+                _rarest(blocks.join(shared, "key"), items),
                 texts.select("id", valid_text().alias("payload")),
                 partial(_are_similar, percent, width),
             )
@@ -81,21 +77,30 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     return named.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _rarest(shared_blocks: DataFrame) -> DataFrame:
-    """Leave out the most common blocks of each sketch, as many as it can spare."""
-    commonest_first = Window.partitionBy("id", "band").orderBy(F.desc("holders"), "key")
-    ranked = shared_blocks.repartition("id").withColumn("rank", F.rank().over(commonest_first))
-    return ranked.where("rank > spare").select("id", "key", "lowest")
+def _rarest(shared_blocks: DataFrame, items: DataFrame) -> DataFrame:
+    """Leave out the most common blocks of each original's sketches, as many as they can spare."""
+    side = F.col("key").bitwiseAND(1).cast("int")
+    commonest_first = Window.partitionBy("id", side).orderBy(F.desc("holders"), "key")
+    is_needed = F.rank().over(commonest_first) > F.get("spare", side)
+    blocks = shared_blocks.join(items.where("id = original"), "id")
+    return blocks.withColumn("needed", is_needed).where("needed").select("id", "key", "lowest")
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_sets(split_words(pc.ascii_lower(texts), between_spaces), width)
 
 
-def _describe_sets(width: int, docs: pa.RecordBatch) -> tuple:
+def _describe_sets(percent: int, width: int, docs: pa.RecordBatch) -> tuple:
     shingles, sizes = _sets(docs["text"], width)
     sets = np.split(shingles, sizes.cumsum()[:-1])
-    return docs["id"], sizes, [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
+    fingerprints = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
+    *_, spare = sketch_blocks(shingles, sizes, percent)
+    return docs["id"], sizes, fingerprints, spare.tolist()
+
+
+def _block_keys(percent: int, width: int, docs: pa.RecordBatch) -> tuple:
+    owners, keys, _ = sketch_blocks(*_sets(docs["text"], width), percent)
+    return docs["id"].take(owners), keys
 
 
 def _sketch_shapes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
@@ -116,23 +121,25 @@ def _sketch_shapes(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     return doc, band, length, distance
 
 
-def _sketch_blocks(percent: int, width: int, docs: pa.RecordBatch) -> tuple:
-    """Return a key for each block that any shingle fell into, and how many its sketch can spare.
+def sketch_blocks(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Return the set and key of each block that a shingle fell into, and what each set can spare.
 
-    Two sketches that agree on empty blocks alone have no more filled ones than their distance.
-    Such sketches get one further key that stands for all empty blocks, so that they meet as well.
+    A key's last bit tells a set's two sketches apart, and picks one of its two spare counts. Two
+    sketches that agree on empty blocks alone have no more filled ones than their distance. Such
+    sketches get one further key that stands for all empty blocks, so that they meet as well.
     """
-    shingles, sizes = _sets(docs["text"], width)
     doc, band, length, distance = _sketch_shapes(sizes, percent)
     sketch = owners_of(sizes[doc])
     shingles = shingles[ranges(bounds_of(sizes)[doc], sizes[doc])]
     blocks = run_starts(sketch, (shingles >> 32) * length.view(np.uint64)[sketch] >> 32)
     filled = np.bincount(sketch[blocks], minlength=len(doc))
+    spare = np.zeros((len(sizes), 2), np.int64)
+    spare[doc, band % 2] = filled - distance - 1
+
     sparse = np.flatnonzero(filled <= distance)
     parities = np.pad(np.bitwise_xor.reduceat(mix(shingles), blocks), (0, len(sparse)))
     sketch = np.concatenate([sketch[blocks], sparse])
-    keys = (parities ^ mix(band)[sketch]).view(np.int64)
-    return docs["id"].to_numpy()[doc[sketch]], band[sketch], (filled - distance - 1)[sketch], keys
+    return doc[sketch], (parities ^ mix(band)[sketch]).view(np.int64) << 1 | band[sketch] % 2, spare
 
 
 def _are_similar(
