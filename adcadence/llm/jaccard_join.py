@@ -78,12 +78,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
 
 
 def _rarest(shared_blocks: DataFrame, items: DataFrame) -> DataFrame:
-    """Leave out the most common blocks of each original's sketches, as many as they can spare."""
+    """Blank the keys of the most common blocks of each original, as many as it can spare."""
     side = F.col("key").bitwiseAND(1).cast("int")
     commonest_first = Window.partitionBy("id", side).orderBy(F.desc("holders"), "key")
     is_needed = F.rank().over(commonest_first) > F.get("spare", side)
     blocks = shared_blocks.join(items.where("id = original"), "id")
-    return blocks.withColumn("needed", is_needed).where("needed").select("id", "key", "lowest")
+    return blocks.select("id", F.when(is_needed, F.col("key")).alias("key"), "lowest")
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

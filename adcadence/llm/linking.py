@@ -43,13 +43,15 @@ def link_items(
 
     ``items`` comes from ``with_originals`` and has a ``weight``: the share of a part that the item
     fills. ``postings`` has ``id``, ``key`` and the ``lowest`` id with that key; any two originals
-    with a common key are verified. ``payloads`` has ``id`` and the ``payload`` to verify them by.
+    with a common key are verified, and a posting whose key is null only helps to choose a group.
+    ``payloads`` has ``id`` and the ``payload`` to verify by.
     """
     originals = items.where("id = original").select("id", "copies", "weight")
     candidates = (
         postings.join(originals, "id")
         .groupBy("id", "copies", "weight")
         .agg(F.mode("lowest", True).alias("group"), F.collect_list("key").alias("keys"))
+        .where(F.size("keys") > 0)
     )
 
     def verified(tile: pa.Table) -> pa.Table:
