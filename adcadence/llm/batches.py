@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,18 @@ from adcadence.llm.arrays import bounds_of, run_starts
 
 SLICE_SIZE = 1 << 20
 ROWS_AT_ONCE = 256
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, where executors have the least room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def valid_text(column: Column | str = "text") -> Column:
@@ -42,6 +54,7 @@ def map_texts(
             for part in slices(batch["text"]):
                 yield pa.record_batch(list(work(batch[part])), schema=arrow_schema)
 
+    use_small_batches(rows.sparkSession)
     return rows.withColumn("text", valid_text()).mapInArrow(in_slices, schema)
 
 
@@ -56,6 +69,7 @@ def text_function(
         parts = [pa.array(work(texts[part])).cast(arrow_type) for part in slices(texts, size)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
+    use_small_batches(SparkSession.active())
     return lambda text: in_slices(valid_text(text))
 
 
@@ -76,4 +90,5 @@ def map_rows(
         while some := list(islice(results, ROWS_AT_ONCE)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(in_batches, schema)
