@@ -39,7 +39,8 @@ def embedding_near_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     with shuffles_freed(embeddings.sparkSession):
-        rows = one_row_per_id(embeddings, "vec_id", "embedding").toDF("id", "payload")
+        rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "payload")
+        rows = one_row_per_id(rows, "id", "payload")
         usable = F.col("id").isNotNull() & _has_direction(F.col("payload"))
         lengths = rows.where(usable).groupBy(F.size("payload").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -61,7 +62,8 @@ def embedding_near_duplicates(
                 items.withColumn("weight", F.lit(1 / PART_VECTORS)),
                 _postings(entries, crowded, book.radius),
                 vectors,
-                partial(_are_close, threshold),
+                verify=partial(_are_close, threshold),
+                in_core=partial(_are_close, np.cos(np.arccos(threshold) / 2) + 1e-12),
             )
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))

@@ -41,10 +41,28 @@ def jaccard_join(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFram
     Rows with one id are one document, with the greatest of their texts. Columns other than
     ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
+    docs = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
+    return _linked(docs, percent, width, core_percent=(100 + percent) / 2)
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
+    """Keep, with all its columns, the document with the lowest id in each component of the join.
+
+    Of rows that repeat an id, one with the greatest text stays. Rows without id stay, as do null
+    and empty texts, which link with nothing.
+    """
+    docs = one_row_per_id(docs, "doc_id", "text")
+    # Links aren't counted here, so documents that link with the same one need no comparing.
+    components = _linked(docs, percent, width, core_percent=percent)
+    dropped = components.where("doc_id != component_id")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
+def _linked(docs: DataFrame, percent: int, width: int, core_percent: float) -> DataFrame:
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100 and width at least 1")
     with shuffles_freed(docs.sparkSession):
-        texts = one_row_per_id(docs, "doc_id", "text").withColumnRenamed("doc_id", "id")
+        texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
         schema = "id long, n_shingles long, fingerprint binary, spare array<long>"
         sets = map_texts(texts, partial(_describe_sets, percent, width), schema)
         weight = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / PART_DOCUMENTS))
@@ -60,23 +78,12 @@ def jaccard_join(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFram
                 items,
                 _rarest(blocks.join(shared, "key"), items),
                 texts.select("id", valid_text().alias("payload")),
-                partial(_are_similar, percent, width),
+                verify=partial(_are_similar, percent, width),
+                in_core=partial(_are_similar, core_percent, width),
             )
     return linked.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """Keep, with all its columns, one row of the lowest id in each component of the join.
-
-    Rows without id, and documents that link with nothing, all stay.
-    """
-    kept = jaccard_join(docs, percent, width).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    named = rows.join(kept, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
-    return named.select("row.*").union(docs.where("doc_id IS NULL"))
-
-
 def _rarest(shared_blocks: DataFrame, items: DataFrame) -> DataFrame:
     """Blank the keys of the most common blocks of each original, as many as it can spare."""
     side = F.col("key").bitwiseAND(1).cast("int")
@@ -143,7 +150,7 @@ def sketch_blocks(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tupl
 
 
 def _are_similar(
-    percent: int, width: int, texts: pa.Array, rows: np.ndarray, columns: np.ndarray
+    percent: float, width: int, texts: pa.Array, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
     """Count intersections as products of a matrix that says which text has which shared shingle."""
     shingles, sizes = _sets(texts, width)

@@ -14,6 +14,7 @@ from adcadence.llm.language_id import fit_languages
 from adcadence.llm.secret_scan import BASE_KINDS, scan_secrets
 from adcadence.llm.sentence_pieces import encode_documents
 from adcadence.llm.substring_dedup import remove_repeated_passages
+from adcadence.llm.tables import is_held_out, read_corpus_table
 from adcadence.llm.toxicity import THRESHOLD, fit_toxicity
 from adcadence.llm.url_filter import ALLOW, BLOCK, judge_urls
 from adcadence.llm.warc import read_urls, write_archive
@@ -29,16 +30,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def is_held_out() -> Column:
-    """Tell whether ``doc_id`` is in the quarter of documents that is kept for evaluation."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
-
-
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
@@ -108,7 +99,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Without ``out_dir`` the archive is written to scratch space and lasts as long as the session.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
-    folder = out_dir or scratch_folder(spark).uri
+    folder = out_dir or scratch_folder(spark).path
     write_archive(pages, folder)
     size = F.length("payload").cast("long").alias("payload_bytes")
     captures = read_urls(pages, folder)

@@ -5,17 +5,20 @@ id that it shares most keys with, so near copies end up together however many th
 cut into parts of bounded weight. Two parts meet in a tile if their groups share a key, and one task
 verifies a tile as a matrix. An item is in one part only, so no link is counted twice, and a tile
 returns a row per linked item instead of a row per link.
+
+Tiles grow with the square of a group's parts. So a group of several parts is first compared with
+its lowest id. Those so close to it that they must all link form a core, with no tiles of its own.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.llm.arrays import lowest_reachable
-from adcadence.operators.frames import lookup
+from adcadence.operators.frames import lookup, stack
 from adcadence.operators.graphs import connected_components
 from adcadence.sources.scratch import materialize, materialized
 
@@ -37,14 +40,15 @@ def with_originals(items: DataFrame) -> DataFrame:
 
 
 def link_items(
-    items: DataFrame, postings: DataFrame, payloads: DataFrame, verify: Verifier
+    items: DataFrame, postings: DataFrame, payloads: DataFrame, verify: Verifier, in_core: Verifier
 ) -> DataFrame:
     """Add ``component_id``, the lowest id reachable by links, and ``n_links`` to ``items``.
 
     ``items`` comes from ``with_originals`` and has a ``weight``: the share of a part that the item
     fills. ``postings`` has ``id``, ``key`` and the ``lowest`` id with that key; any two originals
     with a common key are verified, and a posting whose key is null only helps to choose a group.
-    ``payloads`` has ``id`` and the ``payload`` to verify by.
+    ``payloads`` has ``id`` and the ``payload`` to verify by. Two items that pass ``in_core`` with
+    the same third are taken to link, as those within half the distance of a metric do.
     """
     originals = items.where("id = original").select("id", "copies", "weight")
     candidates = (
@@ -53,13 +57,13 @@ def link_items(
         .agg(F.mode("lowest", True).alias("group"), F.collect_list("key").alias("keys"))
         .where(F.size("keys") > 0)
     )
-
-    def verified(tile: pa.Table) -> pa.Table:
-        return _verify_tile(verify, tile)
-
     with materialized(candidates) as stored:
-        tiles = _in_tiles(stored, payloads).groupBy("tile")
-        links = materialize(tiles.applyInArrow(verified, "id long, links long, lowest long"))
+        cores = _cores(stored, payloads, in_core)
+        tiles = _in_tiles(stored.join(cores.select("id", "core"), "id", "left"), payloads)
+        verified = tiles.groupBy("tile").applyInArrow(
+            lambda tile: _verify_tile(verify, tile), "id long, links long, lowest long"
+        )
+        links = materialize(verified).unionByName(_links_within(cores))
     counts = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
     linked = counts.join(connected_components(links, "id", "lowest"), "node", "left")
     return lookup(items, linked.withColumnRenamed("node", "original"), ["original"]).select(
@@ -69,27 +73,64 @@ def link_items(
     )
 
 
+def _sizes(candidates: DataFrame) -> DataFrame:
+    """Count each group's members and parts. Decimals add up alike in a retry's other order."""
+    weight = F.ceil(F.sum(F.col("weight").cast("decimal(18,9)"))).cast("long")
+    parts = F.least(weight, F.count("*"))
+    return candidates.groupBy("group").agg(parts.alias("parts"), F.count("*").alias("size"))
+
+
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("id"), "parts")
+
+
+def _every_part(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _cores(candidates: DataFrame, payloads: DataFrame, in_core: Verifier) -> DataFrame:
+    """Return the members of large groups that pass ``in_core`` with their group's lowest id."""
+    large = _sizes(candidates).where("parts > 1 AND size > 2")
+    members = lookup(candidates, large, ["group"], "inner").withColumn("part", _own_part())
+    centres = large.withColumn("id", F.col("group")).withColumn("part", _every_part("parts"))
+
+    def near_centre(part: pa.Table) -> pa.Table:
+        is_centre = part["copies"].is_null().to_numpy()
+        centre, others = np.flatnonzero(is_centre), np.flatnonzero(~is_centre)
+        (is_near,) = in_core(part["payload"].combine_chunks(), centre, others)
+        return part.select(["group", "id", "copies"]).take(others[is_near])
+
+    with materialized(stack([members, centres]).select("id", "group", "part", "copies")) as placed:
+        parts = placed.join(payloads, "id").groupBy("group", "part")
+        cores = parts.applyInArrow(near_centre, "group long, id long, copies long")
+        return materialize(cores).withColumn("core", F.lit(True))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("group").agg(F.sum("copies").alias("all"), F.min("id").alias("lowest"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return lookup(cores, totals, ["group"], "inner").select("id", links, "lowest")
+
+
 def _meetings(candidates: DataFrame) -> DataFrame:
     """Pair the groups that share a key, both ways round, with the number of parts of each."""
-    parts = F.least(F.ceil(F.sum("weight")).cast("long"), F.count("*"))
-    groups = candidates.groupBy("group").agg(parts.alias("parts"), F.count("*").alias("size"))
+    sizes = _sizes(candidates)
     held = candidates.select("group", F.explode("keys").alias("key")).distinct()
     pairs = held.join(held.toDF("other", "key"), "key").select("group", "other").distinct()
-    pairs = lookup(pairs, groups, ["group"], "inner").where("group != other OR size > 1")
-    others = groups.toDF("other", "other_parts", "other_size")
+    pairs = lookup(pairs, sizes, ["group"], "inner").where("group != other OR size > 1")
+    others = sizes.toDF("other", "other_parts", "other_size")
     return lookup(pairs, others, ["other"], "inner").drop("size", "other_size")
 
 
 def _in_tiles(candidates: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Copy each candidate, with its payload, to the tiles of its part."""
-    # Decimal weights add up to the same number of parts in whatever order a retry reads them.
-    candidates = candidates.withColumn("weight", F.col("weight").cast("decimal(18,9)"))
+    """Copy each candidate, with its payload, to the tiles of its part. A core is a group apart."""
+    candidates = candidates.withColumn("group", F.xxhash64("group", "core"))
     routed = lookup(candidates.drop("keys"), _meetings(candidates), ["group"], "inner")
-    own = F.array("group", F.pmod(F.xxhash64("id"), "parts"))
-    facing = F.array("other", "other_part")
+    own, facing = F.array("group", _own_part()), F.array("other", "other_part")
     return (
-        routed.join(payloads, "id")
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+        routed.where("group != other OR core IS NULL")
+        .join(payloads, "id")
+        .withColumn("other_part", _every_part("other_parts"))
         .select(
             F.concat(F.least(own, facing), F.greatest(own, facing)).alias("tile"),
             (own <= facing).alias("in_rows"),

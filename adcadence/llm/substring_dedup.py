@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words <= EDGE_WORDS:
         raise ValueError(f"min_words must be more than {EDGE_WORDS}")
     with shuffles_freed(docs.sparkSession):
-        texts = one_row_per_id(docs, "doc_id", "text")
+        texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
         chunks = chunk_digests(texts.where("doc_id IS NOT NULL"), min_words - EDGE_WORDS)
         key = ["digest", "length"]
         counted = chunks.groupBy(*key).agg(

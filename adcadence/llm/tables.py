@@ -6,11 +6,22 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adcadence.operators.frames import lookup
 from adcadence.sources.scratch import materialize
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<name>.parquet``, a file or a folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def is_held_out() -> Column:
+    """Tell whether ``doc_id`` is in the quarter of documents that is kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within the block, have Spark delete a step's shuffle files as soon as the step is done.
@@ -27,18 +38,19 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
 
 
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Return ``key`` as a long and ``value``; of rows that share a key, the greatest value stays.
+    """Of rows that share a ``key``, keep the one with the greatest ``value``.
 
     Rows without a key all stay. Only the keys are shuffled unless some do repeat.
     """
-    rows = rows.select(F.col(key).cast("long").alias(key), value)
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     repeated = counts.where("count > 1").select(key)
     if repeated.isEmpty():
         return rows
     repeated = materialize(repeated)
-    merged = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.max(value).alias(value))
-    return rows.join(repeated, key, "left_anti").unionByName(materialize(merged))
+    whole = rows.select(key, F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct(f"row.{value}", F.col("row").cast("string"))).alias("row")
+    merged = materialize(lookup(whole, repeated, [key], "left_semi").groupBy(key).agg(greatest))
+    return whole.join(repeated, key, "left_anti").union(merged).select("row.*")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,7 +38,7 @@ def test_recall_just_above_the_threshold(spark, dimensions, offset):
 def test_a_crowd_is_counted_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(module, "PART_VECTORS", 64)
     random = np.random.default_rng(2)
-    crowd = 1 + 0.1 * random.standard_normal((400, 32))
+    crowd = 1 + random.uniform(0, 0.25, (400, 1)) * random.standard_normal((400, 32))
     vectors = random.permutation(np.vstack([crowd, crowd[:50], random.standard_normal((600, 32))]))
     found, close = deduplicated(spark, vectors)
     assert found[:, 1].tolist() == close.sum(axis=1).tolist()

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adcadence.llm import jaccard_join as module
+from adcadence.llm import linking
 from adcadence.llm.jaccard_join import drop_near_duplicates, jaccard_join, sketch_blocks
 from adcadence.llm.jobs import near_duplicate_documents
 from adcadence.llm.words import between_spaces, shingle_sets, split_words
@@ -50,8 +51,17 @@ def tangled_documents() -> list[tuple]:
 def test_groups_that_span_many_tiles_lose_no_link(spark, monkeypatch, percent, width):
     monkeypatch.setattr(module, "PART_DOCUMENTS", 16)
     docs = tangled_documents()
-    found = jaccard_join(frame(spark, "documents", docs), percent, width)
-    assert rows_of(found) == brute_force(docs, percent, width)
+    rows, expected = frame(spark, "documents", docs), brute_force(docs, percent, width)
+    assert rows_of(jaccard_join(rows, percent, width)) == expected
+    kept = drop_near_duplicates(rows, percent, width)
+    assert rows_of(kept, "doc_id") == sorted({(row[2],) for row in expected})
+
+
+def test_a_crowd_of_close_copies_is_linked_without_any_tile(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_verify_tile", None)
+    docs = [(number, text(prose(1, 200), [f"visit{number % 2500}"])) for number in range(3000)]
+    found = jaccard_join(frame(spark, "documents", docs))
+    assert rows_of(found) == [(number, 197, 0, 2999) for number in range(3000)]
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
