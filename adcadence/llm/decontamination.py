@@ -60,7 +60,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the rows, with all their columns, that overlap no item of the benchmark."""
+    """Keep the rows, with all their columns, in which ``find_contamination`` finds nothing.
+
+    Null and empty texts stay, repeated rows fare alike, and a row needs no id to be judged.
+    """
     rows = docs.select(*_text_key(), F.struct("*").alias("row"))
     tainted = _overlaps(docs, benchmark).select(*_TEXT_KEY).distinct()
     return lookup(rows, tainted, _TEXT_KEY, "left_anti", match_nulls=True).select("row.*")

@@ -117,6 +117,7 @@ def redact_secrets(
     """Return all rows and columns, with ``mask`` in ``text`` for each value that a scan reports.
 
     Overlapping values share a mask. With ``keep_examples``, widely copied values stay as they are.
+    A null text stays null, repeated rows fare alike, and a row needs no id to be masked.
     """
     findings = _findings(docs, ownership, F.octet_length)
     if keep_examples:

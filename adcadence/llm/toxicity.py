@@ -80,7 +80,10 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the rows, with all their columns, whose ``text`` scores below the threshold."""
+    """Keep the rows, with all their columns, whose ``text`` scores below the threshold.
+
+    Only the text counts, so repeated rows fare alike, and null and empty texts stay.
+    """
     return docs.where(model.score("text") < threshold)
 
 

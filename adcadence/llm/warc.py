@@ -39,7 +39,7 @@ def write_archive(
 ) -> None:
     """Write a record for each row's ``page_id``, ``url`` and ``html``, and an index of them.
 
-    ``folder`` is an absolute path or a URI that every executor can reach with PyArrow. Records go
+    ``folder`` must be on storage that every executor can reach with PyArrow. The records go
     to ``records/*.warc.gz``, gzipped one by one. Of equal payloads with at least
     ``min_revisit_bytes``, the one with the largest id is a response and the others revisit it. The
     archive counts as written once its index is, and an existing one is never replaced.
@@ -48,6 +48,7 @@ def write_archive(
     all responses. Repeated rows and rows without URL each get their record, other columns are
     ignored, and no rows give an empty archive.
     """
+    folder = Location(pages.sparkSession, folder).uri
     if Location(pages.sparkSession, f"{folder}/index/shards").exists():
         raise FileExistsError(f"{folder} already holds an archive")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -83,13 +84,13 @@ def read_urls(urls: DataFrame, folder: str) -> DataFrame:
     A payload that doesn't match its record's digest fails the job.
     """
     keys = urls.select(url_key(F.col("url")).alias("key"))
-    return _read_captures(search_index(keys, f"{folder}/index"), folder)
+    return _read_captures(keys, folder, as_prefix=False)
 
 
 def read_domains(domains: DataFrame, folder: str) -> DataFrame:
     """Like ``read_urls``, for each distinct ``host`` given and its subdomains."""
     keys = domains.select(host_key(ascii_lower(F.col("host"))).alias("key")).dropna()
-    return _read_captures(search_index(keys, f"{folder}/index", as_prefix=True), folder)
+    return _read_captures(keys, folder, as_prefix=True)
 
 
 def _write_records(
@@ -120,8 +121,10 @@ def _index_entries(written: DataFrame) -> DataFrame:
     )
 
 
-def _read_captures(entries: DataFrame, folder: str) -> DataFrame:
+def _read_captures(keys: DataFrame, folder: str, as_prefix: bool) -> DataFrame:
     """Deal neighbouring records to one task, which reads them in the order of the file."""
+    folder = Location(keys.sparkSession, folder).uri
+    entries = search_index(keys, f"{folder}/index", as_prefix)
     parsed = entries.select(F.from_json("entry", _ENTRY).alias("entry")).select("entry.*")
     stretch = F.floor(F.col("place.offset") / _READ_TOGETHER_BYTES)
     in_order = parsed.repartition(F.col("place.file"), stretch).sortWithinPartitions("place")
