@@ -55,6 +55,7 @@ class PieceModel:
         unknown = self.kinds.index(UNKNOWN)
         build = self._unigram if self.algorithm == UNIGRAM else self._bpe
         tokenizer = Tokenizer(build(names, unknown))
+        tokenizer.add_tokens(list(self.pieces_of(USER_DEFINED)))
         steps = [
             decoders.ByteFallback(),
             decoders.Fuse(),

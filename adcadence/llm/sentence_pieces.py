@@ -4,29 +4,27 @@ No piece of a usual model reaches across the start of a word. So a task encodes
 once, in multithreaded batches, and can afford to have SentencePiece confirm every one of them.
 """
 
+import operator
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from adcadence.llm.arrays import as_lists
-from adcadence.llm.batches import slices, valid_text
-from adcadence.llm.piece_model import MARKER, USER_DEFINED, PieceModel, for_marked_text, parse_model
+from adcadence.llm.arrays import bounds_of
+from adcadence.llm.batches import slices, use_small_batches, valid_text
+from adcadence.llm.piece_model import MARKER, PieceModel, for_marked_text, parse_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CACHE_BYTES = 40 << 20
-_ENTRY_BYTES = 180
-_SLICE_SIZE = 1 << 18
+CACHE_BYTES = 24 << 20
+_CALL_SIZE = 1 << 17
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None, threads: int = 2) -> DataFrame:
@@ -43,6 +41,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, threads: in
     rows = docs.select("doc_id", F.coalesce(valid_text(), F.lit("")).alias("text"))
     id_type = dict(rows.dtypes)["doc_id"]
     schema = f"doc_id {id_type}, ids array<int>, n_tokens long, parity boolean, round_trip boolean"
+    use_small_batches(docs.sparkSession)
     return rows.mapInArrow(partial(_encode_batches, _read_model(model_path), threads), schema)
 
 
@@ -53,10 +52,7 @@ def decode_ids(ids: Column | str, model_path: str | None = None, threads: int =
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(parse_model(serialized), threads)
-        for lists in batches:
-            parts = (_as_python(lists[part]) for part in slices(lists, _SLICE_SIZE))
-            texts = [text for part in parts for text in tokenizer.decode_batch(part, False)]
-            yield pa.array(texts, pa.string(), mask=lists.is_null())
+        return (_decoded(tokenizer, lists) for lists in batches)
 
     return decode(F.filter(ids, lambda number: number >= 0))
 
@@ -73,57 +69,64 @@ def _tokenizer(model: PieceModel, threads: int) -> Tokenizer:
 
 
 class _Encoder:
-    """Encodes texts word by word, with a cache of bounded size."""
+    """Encodes texts word by word, with a table of known words of bounded size."""
 
     def __init__(self, serialized: bytes, threads: int):
         model = parse_model(serialized)
         self.tokenizer, self._normalizer = _tokenizer(model, threads), model.normalizer()
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._original_on_words = SentencePieceProcessor(model_proto=for_marked_text(serialized))
-        symbols = sorted(model.pieces_of(USER_DEFINED), key=len, reverse=True)
-        self._symbols = {symbol: [self.tokenizer.token_to_id(symbol)] for symbol in symbols}
-        self._split = _word_pattern(model, symbols).findall
-        self._forget()
+        self._by_word = not any(MARKER in piece.lstrip(MARKER) for piece in model.pieces)
+        self._known = self._encoded(pa.array([], pa.string()))
 
-    def encode(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
+    def encode(self, texts: list[str]) -> tuple[pa.ListArray, np.ndarray]:
         """Return the ids of each text, and whether SentencePiece agrees."""
         marked = list(map(self._normalizer.normalize_str, texts))
-        words = list(map(self._split, marked))
-        if self._cached_bytes > CACHE_BYTES:
-            self._forget()
-        self._learn(list(set(chain.from_iterable(words)).difference(self._packed)))
-        packed = [b"".join(map(self._packed.__getitem__, own)) for own in words]
-        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), [len(own) // 4 for own in packed])
-        return ids, [
-            ours == self._original.normalize(text) and self._disputed.isdisjoint(own)
-            for text, ours, own in zip(texts, marked, words)
-        ]
-
-    def _learn(self, words: list[str]) -> None:
-        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        expected = self._original_on_words.encode(words, num_threads=1)
-        for word, encoding, theirs in zip(words, encodings, expected):
-            ours = self._symbols.get(word) or encoding.ids
-            self._packed[word] = array("i", ours).tobytes()
-            if ours != theirs:
-                self._disputed.add(word)
-        self._cached_bytes += _ENTRY_BYTES * len(words) + 4 * sum(map(len, words))
-
-    def _forget(self) -> None:
-        self._packed: dict[str, bytes] = {}
-        self._disputed: set[str] = set()
-        self._cached_bytes = 0
-
-
-def _word_pattern(model: PieceModel, symbols: list[str]) -> re.Pattern:
-    """Match the stretches of a marked string that no piece can reach out of."""
-    symbol = "|".join(map(re.escape, symbols))
-    free = f"(?!{symbol})" if symbols else ""
-    if any(MARKER in piece.lstrip(MARKER) for piece in model.pieces):
-        word = f"(?:{free}.)+"
-    else:
-        word = f"(?:{free}{MARKER})*+(?:{free}[^{MARKER}])+|(?:{free}{MARKER})+"
-    return re.compile(f"{symbol}|{word}" if symbols else word, re.DOTALL)
+        alike = [ours == self._original.normalize(text) for ours, text in zip(marked, texts)]
+        words, bounds = _cut_words(pa.array(marked), self._by_word)
+        rows = self._rows_of(words)
+        ids, disputed = (self._known[name].take(rows) for name in ("ids", "disputed"))
+        disputes = np.diff(bounds_of(disputed.to_numpy(zero_copy_only=False))[bounds])
+        joined = pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+        return joined, (disputes == 0) & alike
+
+    def _rows_of(self, words: pa.Array) -> pa.Array:
+        """Return each word's row among the known ones, after adding those that are new."""
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 4]
+        coded = words.dictionary_encode()
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        added = (self._encoded(new[part]) for part in slices(new, _CALL_SIZE))
+        self._known = pa.concat_batches([self._known, *added])
+        return pa.array(rows).take(coded.indices)
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        encodings = self.tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
+        ours = [encoding.ids for encoding in encodings]
+        disputed = map(operator.ne, ours, self._original_on_words.encode(spelt, num_threads=1))
+        columns = [words, pa.array(ours, pa.list_(pa.int32())), pa.array(disputed, pa.bool_())]
+        return pa.record_batch(columns, ["word", "ids", "disputed"])
+
+
+def _cut_words(marked: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each run of markers, or not at all; also give the bounds of their words."""
+    _, offsets, data = marked.buffers()
+    text_bounds = np.frombuffer(offsets, np.int32, len(marked) + 1)
+    is_cut = np.zeros(text_bounds[-1] + 1, bool)
+    is_cut[text_bounds] = True
+    if by_word:
+        encoded, (lead, second, third) = np.frombuffer(data, np.uint8), MARKER.encode()
+        leads = np.flatnonzero(encoded == lead)
+        markers = leads[(encoded[leads + 1] == second) & (encoded[leads + 2] == third)]
+        is_cut[markers[np.diff(markers, prepend=-4) > 3]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return words, cuts.searchsorted(text_bounds)
 
 
 def _encode_batches(
@@ -132,21 +135,24 @@ def _encode_batches(
     encoder = None
     for batch in batches:
         encoder = encoder or _Encoder(serialized, threads)
-        for part in slices(batch["text"], _SLICE_SIZE):
-            texts = batch["text"][part].to_pylist()
-            ids, parity = encoder.encode(texts)
-            decoded = encoder.tokenizer.decode_batch(_as_python(ids), False)
+        for part in slices(batch["text"]):
+            doc_ids, texts = batch[part].columns
+            ids, parity = encoder.encode(texts.to_pylist())
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][part],
+                    "doc_id": doc_ids,
                     "ids": ids,
                     "n_tokens": ids.value_lengths().cast(pa.int64()),
                     "parity": parity,
-                    "round_trip": [text == again for text, again in zip(texts, decoded)],
+                    "round_trip": pc.equal(_decoded(encoder.tokenizer, ids), texts),
                 }
             )
 
 
-def _as_python(lists: pa.ListArray) -> list[list[int]]:
-    lengths = lists.value_lengths().fill_null(0).to_numpy()
-    return [own.tolist() for own in np.split(lists.flatten().to_numpy(), lengths.cumsum()[:-1])]
+def _decoded(tokenizer: Tokenizer, lists: pa.ListArray) -> pa.Array:
+    texts = []
+    for part in slices(lists, _CALL_SIZE):
+        ends = lists[part].value_lengths().fill_null(0).to_numpy().cumsum()
+        sequences = np.split(lists[part].flatten().to_numpy(), ends[:-1])
+        texts += tokenizer.decode_batch([ids.tolist() for ids in sequences], False)
+    return pa.array(texts, pa.string(), mask=lists.is_null())
