@@ -95,6 +95,7 @@ def load_build_test(files: Deliveries, warehouse: Warehouse, strict: bool = Fals
             F.max("total").cast(MONEY_TOTAL).alias("total_spend"),
         )
         .select(F.inline("entries"), "row_count", "total_spend")
+        .withColumn("total_spend", F.when(F.col("stage") != "test", F.col("total_spend")))
         .select("stage", "item", "row_count", "failures", "total_spend")
     )
     return warehouse.table("run_log").replace(log)

@@ -1,8 +1,5 @@
 """A stored mart can be queried by name and checked, and is never shown when out of date."""
 
-import shutil
-from urllib.parse import urlparse
-
 import pytest
 
 from adcadence.catalog import JOBS
@@ -68,7 +65,6 @@ def test_only_parts_that_no_kept_version_names_are_listed_as_unused(spark, data_
     assert table.unused_parts(kept_versions=1) == []
     jobs.ad_mart_build(spark, data_dir, warehouse.path)
     assert table.unused_parts(kept_versions=2) == []
-    unused = table.unused_parts(kept_versions=1)
-    for folder in unused:
-        shutil.rmtree(urlparse(folder).path)
-    assert len(unused) == 2 and table.read().count() == 7
+    unused = {folder.split("/")[-1] for folder in table.unused_parts(kept_versions=1)}
+    in_use = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert len(unused) == 2 and unused.isdisjoint(in_use)
