@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from adcadence.functions.times import day_of
 from adcadence.operators.frames import matching, not_matching
@@ -38,10 +38,15 @@ class Pace:
             return {**any_age, "maxFilesPerTrigger": str(self.max_files)}
         return {**any_age, "maxBytesPerTrigger": str(self.max_bytes)}
 
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        """Start a query, or resume it from its checkpoint."""
+    def run(self, writer: DataStreamWriter, checkpoint: str) -> None:
+        """Run a query from its checkpoint until it ends; stop it if the wait is interrupted."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        try:
+            while not query.awaitTermination(1):
+                continue
+        finally:
+            query.stop()
 
 
 class CheckpointMismatch(RuntimeError):
@@ -115,10 +120,10 @@ def stream_tables(spark: SparkSession, data_dir: str, names: Iterable[str], pace
     return {name: stream(name) for name in names}
 
 
-def batch_writer(
-    stream: DataFrame, process: Callable[[MicroBatch], None], warehouse: Warehouse
-) -> DataStreamWriter:
-    """Make a sink that hands each micro-batch to ``process``."""
+def run_batches(
+    stream: DataFrame, process: Callable[[MicroBatch], None], warehouse: Warehouse, pace: Pace
+) -> None:
+    """Process a stream batch by batch, with the checkpoint beside the tables."""
 
     def handle(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
@@ -135,15 +140,8 @@ def batch_writer(
             session.conf.set(_ADAPTIVE, planned)
             rows.unpersist()
 
-    return stream.writeStream.foreachBatch(handle).outputMode("update")
-
-
-def run_batches(
-    stream: DataFrame, process: Callable[[MicroBatch], None], warehouse: Warehouse, pace: Pace
-) -> None:
-    """Process a stream batch by batch, with the checkpoint beside the tables."""
-    writer = batch_writer(stream, process, warehouse)
-    await_all([pace.start(writer, f"{warehouse.path}/checkpoint")])
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update")
+    pace.run(writer, f"{warehouse.path}/checkpoint")
 
 
 def run_repeatedly(spark: SparkSession, catch_up: Callable[[], None], pace: Pace) -> None:
@@ -152,18 +150,7 @@ def run_repeatedly(spark: SparkSession, catch_up: Callable[[], None], pace: Pace
         catch_up()
         return
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-    writer = ticks.writeStream.foreachBatch(lambda *_: catch_up())
-    await_all([pace.start(writer, scratch_folder(spark).path)])
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for queries to end. If one fails or the wait is interrupted, stop them all."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
+    pace.run(ticks.writeStream.foreachBatch(lambda *_: catch_up()), scratch_folder(spark).path)
 
 
 def days_of(rows: DataFrame, time: str, margin: timedelta | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def stream_report_quality(
     """Route arriving report rows to a clean or a quarantine table, with daily failure counts."""
     warehouse = Warehouse(spark, out_dir).within("stream_report_quality")
     rows = stack_reports(stage(stream_tables(spark, data_dir, AD_REPORTS, pace)))
-    reports.route_by_quality(rows, warehouse, pace)
+    run_batches(rows, reports.route_by_quality, warehouse, pace)
     return warehouse.table(reports.FAILURE_COUNTS_TABLE).read()
 
 

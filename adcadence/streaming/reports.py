@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from adcadence.functions.columns import any_null, any_of, names_where
 from adcadence.functions.rates import ratio
@@ -19,8 +18,7 @@ from adcadence.plans.ads.versions import (
 )
 from adcadence.sources.layout import Layout
 from adcadence.sources.schemas import LOADED_AT, METRICS, NETWORK2_REPORT
-from adcadence.sources.store import Warehouse
-from adcadence.streaming.batches import MicroBatch, Pace, await_all, batch_writer, days_of
+from adcadence.streaming.batches import MicroBatch, days_of
 
 MART_TABLE = "ad_mart_reconciled"
 DAILY_SPEND_TABLE = "daily_spend"
@@ -56,10 +54,13 @@ def update_daily_spend(batch: MicroBatch) -> None:
     batch.upsert(batch.table(DAILY_SPEND_TABLE, Layout(key=("date", "ad_network"))), daily)
 
 
-def route_by_quality(reports: DataFrame, warehouse: Warehouse, pace: Pace) -> None:
-    """Stream rows to the Parquet folders ``clean`` and ``quarantine``; count failures per day."""
-    checked = reports.withColumn("broken_rules", _broken_rules())
+def route_by_quality(batch: MicroBatch) -> None:
+    """Append each row to the table ``clean`` or ``quarantine``, and add to the daily counts."""
+    checked = batch.rows.withColumn("broken_rules", _broken_rules())
     is_bad = F.size("broken_rules") > 0
+    batch.append(batch.table("clean"), checked.where(~is_bad).drop("broken_rules"))
+    batch.append(batch.table("quarantine"), checked.where(is_bad))
+
     counts = checked.groupBy("feed", F.col(LOADED_AT).cast("date").alias("load_day")).agg(
         F.count("*").alias("row_count"),
         *(
@@ -68,20 +69,12 @@ def route_by_quality(reports: DataFrame, warehouse: Warehouse, pace: Pace) -> No
         ),
         F.count_if(is_bad).alias("bad_rows"),
     )
-
-    def store_counts(batch: MicroBatch) -> None:
-        table = batch.table(FAILURE_COUNTS_TABLE, Layout(key=("feed", "load_day")))
-        batch.upsert(table, batch.rows)
-
-    def to_folder(name: str, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{warehouse.path}/{name}")
-
-    sinks = {
-        "clean": to_folder("clean", checked.where(~is_bad).drop("broken_rules")),
-        "quarantine": to_folder("quarantine", checked.where(is_bad)),
-        "counts": batch_writer(counts, store_counts, warehouse),
-    }
-    await_all([pace.start(sinks[name], f"{warehouse.path}/checkpoint/{name}") for name in sinks])
+    key, counters = counts.columns[:2], counts.columns[2:]
+    table = batch.table(FAILURE_COUNTS_TABLE, Layout(key=key))
+    if table.exists:
+        both = stack([counts, table.read_keys(counts.select(*key))])
+        counts = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counters))
+    batch.upsert(table, counts)
 
 
 def _update_current(batch: MicroBatch) -> DataFrame:

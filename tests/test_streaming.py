@@ -164,9 +164,9 @@ def test_report_rows_go_to_exactly_one_of_two_tables(spark, tmp_path, warehouse)
     landing = land_files(tmp_path / "landing", {COUNTRY_REPORT: report}, "only")
     for _ in range(2):
         jobs.stream_report_quality(spark, landing, warehouse.path)
-    folder = f"{warehouse.path}/stream_report_quality"
-    assert rows_of(spark.read.parquet(f"{folder}/clean"), "campaign_id") == [(1,)]
-    assert rows_of(spark.read.parquet(f"{folder}/quarantine"), "campaign_id", "broken_rules") == [
+    tables = warehouse.within("stream_report_quality")
+    assert rows_of(tables.table("clean").read(), "campaign_id") == [(1,)]
+    assert rows_of(tables.table("quarantine").read(), "campaign_id", "broken_rules") == [
         (2, ["null_value", "negative_metric", "excess_clicks"])
     ]
 
