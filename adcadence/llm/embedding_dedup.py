@@ -62,6 +62,7 @@ def embedding_near_duplicates(
                 items.withColumn("weight", F.lit(1 / PART_VECTORS)),
                 _postings(entries, crowded, book.radius),
                 vectors,
+                group=F.min("lowest"),
                 verify=partial(_are_close, threshold),
                 in_core=partial(_are_close, np.cos(np.arccos(threshold) / 2) + 1e-12),
             )

@@ -78,6 +78,8 @@ def _linked(docs: DataFrame, percent: int, width: int, core_percent: float) -> D
                 items,
                 _rarest(blocks.join(shared, "key"), items),
                 texts.select("id", valid_text().alias("payload")),
+                # The commonest rather than the least, which one shared line could decide.
+                group=F.mode("lowest", deterministic=True),
                 verify=partial(_are_similar, percent, width),
                 in_core=partial(_are_similar, core_percent, width),
             )

@@ -1,13 +1,13 @@
 """From candidates that share keys to verified links and components, without a row per pair.
 
-Exact copies are first reduced to one original. Each candidate then joins the group of the lowest
-id that it shares most keys with, so near copies end up together however many they are. Groups are
+Exact copies are first reduced to one original. Each candidate then joins the group of a low id
+that it shares keys with, so that near copies end up together however many they are. Groups are
 cut into parts of bounded weight. Two parts meet in a tile if their groups share a key, and one task
 verifies a tile as a matrix. An item is in one part only, so no link is counted twice, and a tile
 returns a row per linked item instead of a row per link.
 
 Tiles grow with the square of a group's parts. So a group of several parts is first compared with
-its lowest id. Those so close to it that they must all link form a core, with no tiles of its own.
+its centre. Those so close to it that they must all link form a core, with no tiles of its own.
 """
 
 from collections.abc import Callable
@@ -40,13 +40,21 @@ def with_originals(items: DataFrame) -> DataFrame:
 
 
 def link_items(
-    items: DataFrame, postings: DataFrame, payloads: DataFrame, verify: Verifier, in_core: Verifier
+    items: DataFrame,
+    postings: DataFrame,
+    payloads: DataFrame,
+    *,
+    group: Column,
+    verify: Verifier,
+    in_core: Verifier,
 ) -> DataFrame:
     """Add ``component_id``, the lowest id reachable by links, and ``n_links`` to ``items``.
 
     ``items`` comes from ``with_originals`` and has a ``weight``: the share of a part that the item
     fills. ``postings`` has ``id``, ``key`` and the ``lowest`` id with that key; any two originals
-    with a common key are verified, and a posting whose key is null only helps to choose a group.
+    with a common key that isn't null are verified. ``group`` is an aggregate that picks one of an
+    item's ``lowest`` ids. The choice affects the cost, but no such pair is missed for it.
+
     ``payloads`` has ``id`` and the ``payload`` to verify by. Two items that pass ``in_core`` with
     the same third are taken to link, as those within half the distance of a metric do.
     """
@@ -54,7 +62,7 @@ def link_items(
     candidates = (
         postings.join(originals, "id")
         .groupBy("id", "copies", "weight")
-        .agg(F.mode("lowest", True).alias("group"), F.collect_list("key").alias("keys"))
+        .agg(group.alias("group"), F.collect_list("key").alias("keys"))
         .where(F.size("keys") > 0)
     )
     with materialized(candidates) as stored:
