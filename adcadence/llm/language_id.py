@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adcadence.functions.columns import index_in
 from adcadence.llm.arrays import as_lists, bounds_of, mix, owners_of, ranges, run_starts
 from adcadence.llm.batches import map_texts, text_function
 from adcadence.llm.words import COMBINING, GAP, Words, split_words
@@ -101,18 +102,20 @@ def fit_languages(docs: DataFrame, switch_penalty: float = 10.0) -> LanguageMode
     Counts are summed over all rows into a table of fixed size per language, and there may be at
     most ``MAX_LANGUAGES``. ``switch_penalty`` is what a change of language costs, in nats.
     """
-    examples = docs.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
-    names = examples.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(names) > MAX_LANGUAGES:
+    examples = docs.select(F.col("lang").cast("string").alias("lang"), "text").dropna(subset="lang")
+    listed = examples.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
+    if len(listed) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    languages = sorted(row.lang for row in names) or [UNDETERMINED]
+    names = [*sorted(row.lang for row in listed), UNDETERMINED]
     counted = (
         map_texts(examples, _count_features, "lang string, feature int, count double")
         .groupBy("lang", "feature")
         .agg(F.sum("count").cast("float"))
-        .withColumn("lang", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("short"))
+        .withColumn("lang", index_in(F.lit(names), F.col("lang")).cast("short"))
     )
     language, feature, count = (column.to_numpy() for column in counted.toArrow().columns)
+    learned, language = np.unique(language, return_inverse=True)
+    languages = [names[number] for number in learned] or [UNDETERMINED]
     counts = np.zeros((len(languages), _FEATURES), np.float32)
     counts[language, feature] = count
 
