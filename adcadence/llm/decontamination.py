@@ -6,78 +6,87 @@ are joined on their seeds, and each hit is verified by comparing the words along
 Bloom filter of the benchmark's seeds, of bounded size, lets only promising seeds into the join.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcadence.llm.arrays import as_lists, bounds_of, ranges, run_starts
 from adcadence.llm.batches import map_texts
-from adcadence.llm.tables import merge_spans
+from adcadence.llm.tables import TEXT_KEY, merge_spans, text_hash
 from adcadence.llm.words import letters_and_digits, sequence_hashes, split_words
 from adcadence.operators.frames import lookup
 from adcadence.sources.scratch import materialize, materialized
 
-# Together these hit every 14 words with two replaced, and 98 % of all 16 words with four replaced.
-MASKS = ("111111", "11101011", "1110010011", "100010100111")
-STRETCH_WORDS = 16
-MIN_MATCHES = 12
-MIN_ITEM_WORDS = 8
 WINDOW_WORDS = 64
 MAX_SIEVE_BITS = 1 << 28
 
 _SIEVE_SHIFTS = (0, 12, 24, 36)
-_TEXT_KEY = ["doc_id", "text_hash"]
 _WINDOW = (
     "id long, text_hash long, n_words long, words array<long>, starts array<long>,"
     " ends array<long>, seeds array<struct<seed: long, at: long>>"
 )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Matching:
+    """When a document overlaps an item: where ``min_matches`` of ``stretch`` words in a row agree.
+
+    For a shorter item, four fifths of its words suffice. Items of under ``min_item_words`` words,
+    which any text may hold by chance, overlap nothing. The default ``masks`` hit every 14 words
+    with two replaced, and 98 % of all 16 words with four replaced.
+    """
+
+    masks: tuple[str, ...] = ("111111", "11101011", "1110010011", "100010100111")
+    stretch: int = 16
+    min_matches: int = 12
+    min_item_words: int = 8
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """Return ``doc_id`` and the list of ``overlaps`` with ``benchmark`` for each row of ``docs``.
 
-    Words are runs of letters and digits in any case. A document overlaps an item where at least
-    ``MIN_MATCHES`` of ``STRETCH_WORDS`` successive words are equal; for a shorter item, four fifths
-    of its words suffice. An overlap has the ``item_id`` and its ``start`` and ``end`` in the
-    document, in code points with the end excluded.
+    Words are runs of letters and digits in any case. An overlap has the ``item_id`` and its
+    ``start`` and ``end`` in the document, in code points with the end excluded.
 
-    Null texts, and items of under ``MIN_ITEM_WORDS`` words, which any text may hold by chance,
-    overlap nothing. Repeated items count once. Repeated documents and those without id each get
-    their result, other columns are ignored, and an empty table on either side is fine.
+    Null and empty texts overlap nothing. Repeated items count once, and one without id is reported
+    as null. Repeated documents and those without id each get their result, other columns are
+    ignored, and an empty table on either side is fine.
     """
     listed = (
-        merge_spans(_overlaps(docs, benchmark), [*_TEXT_KEY, "item_id"])
-        .groupBy(*_TEXT_KEY)
+        merge_spans(_overlaps(docs, benchmark, matching), [*TEXT_KEY, "item_id"])
+        .groupBy(*TEXT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "start", "end"))).alias("overlaps"))
     )
     nothing = F.array().cast("array<struct<item_id: long, start: long, end: long>>")
-    found = lookup(docs.select(*_text_key()), listed, _TEXT_KEY, match_nulls=True)
+    found = lookup(docs.select("doc_id", text_hash()), listed, TEXT_KEY, match_nulls=True)
     return found.select("doc_id", F.coalesce("overlaps", nothing).alias("overlaps"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """Keep the rows, with all their columns, in which ``find_contamination`` finds nothing.
 
     Null and empty texts stay, repeated rows fare alike, and a row needs no id to be judged.
     """
-    rows = docs.select(*_text_key(), F.struct("*").alias("row"))
-    tainted = _overlaps(docs, benchmark).select(*_TEXT_KEY).distinct()
-    return lookup(rows, tainted, _TEXT_KEY, "left_anti", match_nulls=True).select("row.*")
-
-
-def _text_key() -> list[Column]:
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
+    tainted = _overlaps(docs, benchmark, matching).select(*TEXT_KEY).distinct()
+    return lookup(rows, tainted, TEXT_KEY, "left_anti", match_nulls=True).select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Return the verified overlap, if any, of each pair of windows in each alignment."""
+    is_telling = F.col("n_words") >= matching.min_item_words
     with (
-        materialized(_windows(benchmark, "item_id", None)) as tests,
-        materialized(_windows(docs, "doc_id", _sieve(tests))) as training,
+        materialized(_windows(benchmark, "item_id", matching, None).where(is_telling)) as tests,
+        materialized(_windows(docs, "doc_id", matching, _sieve(tests))) as training,
     ):
         # Windows are named by their words, so all copies of a passage are verified as one.
         hits = (
@@ -86,11 +95,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .select("window", "item_window", (F.col("item_at") - F.col("at")).alias("shift"))
             .distinct()
         )
-        needed = F.least(F.lit(MIN_MATCHES), F.ceil(F.col("n_words") * 4 / 5)).alias("needed")
+        needed = F.least(F.lit(matching.min_matches), F.ceil(F.col("n_words") * 4 / 5))
         items = tests.select("window", "id", "words", needed).distinct()
         items = items.toDF("item_window", "item_id", "item_words", "needed")
         hits = lookup(hits, training.select("window", "words").distinct(), ["window"], "inner")
-        verified = _verified(lookup(hits, items, ["item_window"], "inner"))
+        verified = _verified(lookup(hits, items, ["item_window"], "inner"), matching.stretch)
         located = lookup(training, verified, ["window"], "inner").select(
             F.col("id").alias("doc_id"),
             "text_hash",
@@ -98,14 +107,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.get("starts", F.col("first")).alias("start"),
             F.get("ends", F.col("last")).alias("end"),
         )
-        return materialize(located)
+        return materialize(located.distinct())
 
 
 def _seeds(windows: DataFrame) -> DataFrame:
     return windows.select("window", F.inline("seeds")).distinct()
 
 
-def _verified(hits: DataFrame) -> DataFrame:
+def _verified(hits: DataFrame, stretch: int) -> DataFrame:
     """Keep the hits with enough equal words in a stretch, and give their first and last word."""
     shift, needed = F.col("shift").cast("int"), F.col("needed").cast("int")
     equal = F.transform(
@@ -115,7 +124,7 @@ def _verified(hits: DataFrame) -> DataFrame:
     reaches = F.arrays_zip(
         F.col("equal").alias("first"), F.slice("equal", needed, F.size("equal")).alias("last")
     )
-    close = F.filter(reaches, lambda reach: reach["last"] - reach["first"] < STRETCH_WORDS)
+    close = F.filter(reaches, lambda reach: reach["last"] - reach["first"] < stretch)
     return (
         hits.withColumn("equal", F.array_compact(equal))
         .select("window", "item_id", "shift", F.inline(close))
@@ -140,9 +149,9 @@ def _sieve(tests: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _windows(texts: DataFrame, key: str, sieve: np.ndarray | None) -> DataFrame:
-    rows = texts.select(F.col(key).cast("long").alias("id"), _text_key()[1], "text")
-    windows = map_texts(rows, partial(_cut_windows, sieve), _WINDOW)
+def _windows(texts: DataFrame, key: str, matching: Matching, sieve: np.ndarray | None) -> DataFrame:
+    rows = texts.select(F.col(key).cast("long").alias("id"), text_hash(), "text")
+    windows = map_texts(rows, partial(_cut_windows, matching, sieve), _WINDOW)
     return windows.withColumn("window", F.xxhash64("words"))
 
 
@@ -156,16 +165,15 @@ def _passing(seeds: np.ndarray, sieve: np.ndarray | None) -> np.ndarray:
     return positions
 
 
-def _cut_windows(sieve: np.ndarray | None, texts: pa.RecordBatch) -> tuple:
+def _cut_windows(matching: Matching, sieve: np.ndarray | None, texts: pa.RecordBatch) -> tuple:
     """Return the windows in which a seed starts, each with a stretch of words on either side."""
     words = split_words(pc.utf8_lower(texts["text"]), letters_and_digits)
     hashes, owners, bounds = words.hashes(), words.owners(), bounds_of(words.counts)
     found = []
-    for mask in MASKS:
+    for mask in matching.masks:
         seeds = sequence_hashes(hashes, [step for step, bit in enumerate(mask) if bit == "1"])
         at = _passing(seeds, sieve)
-        text = owners[at]
-        at = at[(at + len(mask) <= bounds[text + 1]) & (words.counts[text] >= MIN_ITEM_WORDS)]
+        at = at[at + len(mask) <= bounds[owners[at] + 1]]
         found.append(np.stack([at, seeds[at].view(np.int64)]))
     found = np.hstack(found)
     at, seeds = found[:, found[0].argsort(kind="stable")]
@@ -174,8 +182,8 @@ def _cut_windows(sieve: np.ndarray | None, texts: pa.RecordBatch) -> tuple:
     opening = run_starts(core)
     seed_counts, core = np.diff(opening, append=len(at)), core[opening]
     text = owners[core]
-    first = np.maximum(core - STRETCH_WORDS, bounds[text])
-    lengths = np.minimum(core + WINDOW_WORDS + STRETCH_WORDS, bounds[text + 1]) - first
+    first = np.maximum(core - matching.stretch, bounds[text])
+    lengths = np.minimum(core + WINDOW_WORDS + matching.stretch, bounds[text + 1]) - first
     within = ranges(first, lengths)
     placed = pa.record_batch({"seed": seeds, "at": at - np.repeat(first, seed_counts)})
     return (

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adcadence.llm.tables import merge_spans, replace_spans
+from adcadence.llm.tables import TEXT_KEY, merge_spans, replace_spans, text_hash
 from adcadence.operators.frames import lookup
 from adcadence.sources.scratch import materialize, materialized
 
@@ -79,7 +79,6 @@ _FINDING = {
     "owners": "long",
     "verdict": "string",
 }
-_TEXT_KEY = ["doc_id", "text_hash"]
 
 Measure = Callable[[Column], Column]
 
@@ -99,12 +98,12 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     entry = F.struct("start", "detector", F.struct(*_FINDING).alias("finding"))
     listed = (
         _findings(docs, ownership, F.length)
-        .groupBy(*_TEXT_KEY)
+        .groupBy(*TEXT_KEY)
         .agg(F.sort_array(F.collect_list(entry))["finding"].alias("findings"))
     )
     fields = ", ".join(f"{name} {data_type}" for name, data_type in _FINDING.items())
     findings = F.coalesce("findings", F.array().cast(f"array<struct<{fields}>>"))
-    scanned = lookup(docs.select(*_text_key()), listed, _TEXT_KEY, match_nulls=True)
+    scanned = lookup(docs.select("doc_id", text_hash()), listed, TEXT_KEY, match_nulls=True)
     return scanned.select("doc_id", findings.alias("findings"))
 
 
@@ -122,27 +121,23 @@ def redact_secrets(
     findings = _findings(docs, ownership, F.octet_length)
     if keep_examples:
         findings = findings.where("verdict != 'example'")
-    values = merge_spans(findings.selectExpr(*_TEXT_KEY, "value_start AS start", "end"), _TEXT_KEY)
+    values = merge_spans(findings.selectExpr(*TEXT_KEY, "value_start AS start", "end"), TEXT_KEY)
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
-    cuts = values.groupBy(*_TEXT_KEY).agg(spans.alias("spans"))
+    cuts = values.groupBy(*TEXT_KEY).agg(spans.alias("spans"))
     row = F.col("row").withField("text", replace_spans(F.col("row.text"), F.col("spans"), mask))
-    rows = docs.select(*_text_key(), F.struct("*").alias("row"))
-    return lookup(rows, cuts, _TEXT_KEY, match_nulls=True).select(row.alias("row")).select("row.*")
-
-
-def _text_key() -> list[Column]:
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
+    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
+    return lookup(rows, cuts, TEXT_KEY, match_nulls=True).select(row.alias("row")).select("row.*")
 
 
 def _findings(docs: DataFrame, ownership: Ownership, measure: Measure) -> DataFrame:
     """Return a row for each finding of each distinct id and text, with offsets by ``measure``."""
     lists = F.array(*(_matches(detector, measure) for detector in DETECTORS))
     found = docs.select(
-        *_text_key(),
+        "doc_id", text_hash(),
         F.col(ownership.repository).alias("repository"),
         F.col(ownership.owner).alias("owner"),
         "text",
-    ).select(*_TEXT_KEY, "repository", "owner", F.inline(F.flatten(F.array_compact(lists))))
+    ).select(*TEXT_KEY, "repository", "owner", F.inline(F.flatten(F.array_compact(lists))))
     with materialized(found) as matches:
         holders = matches.groupBy("digest").agg(
             F.count_distinct("repository").alias("repositories"),
@@ -183,7 +178,7 @@ def _matches(detector: Detector, measure: Measure) -> Column:
 
 def _located(matches: DataFrame) -> DataFrame:
     """Add up the advances to offsets, then drop the matches whose value is too short."""
-    in_order = Window.partitionBy(*_TEXT_KEY, "detector").orderBy("place")
+    in_order = Window.partitionBy(*TEXT_KEY, "detector").orderBy("place")
     return (
         matches.drop("repository", "owner")
         .distinct()

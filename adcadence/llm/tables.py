@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from adcadence.operators.frames import lookup
 from adcadence.sources.scratch import materialize
 
+# Results are joined back by these, which also tell apart rows with a repeated or missing id.
+TEXT_KEY = ("doc_id", "text_hash")
+
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,6 +25,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
 
 
+def text_hash() -> Column:
+    """Give the second column of ``TEXT_KEY``."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within the block, have Spark delete a step's shuffle files as soon as the step is done.

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from adcadence.llm import decontamination
-from adcadence.llm.decontamination import MASKS, drop_contaminated, find_contamination
+from adcadence.llm.decontamination import Matching, drop_contaminated, find_contamination
 from adcadence.llm.jobs import benchmark_overlaps
 from tests.llm.corpus import frame, prose, replaced, sample_rows, text
 from tests.support import rows_of
@@ -16,7 +16,7 @@ from tests.support import rows_of
 def is_hit(length: int, substituted: tuple[int, ...]) -> bool:
     return any(
         all(bit == "0" or start + step not in substituted for step, bit in enumerate(mask))
-        for mask in MASKS
+        for mask in Matching().masks
         for start in range(length - len(mask) + 1)
     )
 
