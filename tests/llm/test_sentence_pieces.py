@@ -6,7 +6,7 @@ import struct
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from adcadence.llm import piece_model
 from adcadence.llm.jobs import token_ids
@@ -86,6 +86,30 @@ def test_other_kinds_of_model(spark, tmp_path, algorithm, fallback):
         assert row.decoded == reference.decode(row.ids)
 
 
+def test_a_model_with_normalisation_rules(spark, tmp_path, original):
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    path = tmp_path / "normalising.model"
+    path.write_bytes(original.serialized_model_proto() + rules.serialized_model_proto())
+    texts = ["  The ﬁrst\tＬＩＮＥ\n\nof ½ a Cafe\u0301 ", "\u00a0", "plain"]
+    reference = SentencePieceProcessor(model_file=str(path))
+    encoded = encode_documents(frame(spark, "documents", list(enumerate(texts))), str(path))
+    assert rows_of(encoded, "doc_id", "ids", "parity", "round_trip") == [
+        (number, reference.encode(own), True, own == "plain") for number, own in enumerate(texts)
+    ]
+
+
+def test_forgetting_known_words_changes_nothing(spark, monkeypatch, original):
+    monkeypatch.setattr("adcadence.llm.sentence_pieces.CACHE_BYTES", 1)
+    texts = [text(prose(seed % 3, 2_000) * 40) for seed in range(6)]
+    encoded = encode_documents(frame(spark, "documents", list(enumerate(texts))).coalesce(1))
+    assert rows_of(encoded, "doc_id", "ids") == list(enumerate(original.encode(texts)))
+
+
 def test_a_wrong_rebuild_shows_as_lost_parity(spark, monkeypatch):
     monkeypatch.setattr(piece_model, "_SCORE", 99)
     docs = frame(spark, "documents", [(1, "unmerged words"), (2, "")])
