@@ -32,13 +32,13 @@ class CodeBook:
     key_bits: int
     radius: int
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return each vector's key in every table, and its signature as 64-bit words."""
-        bits = (unit_rows(vectors) - self.centre) @ self.projection > 0
-        substrings = bits[:, : self.tables * self.key_bits].reshape(len(bits), self.tables, -1)
-        keys = substrings @ (1 << np.arange(self.key_bits))
-        signatures = np.packbits(bits[:, :SIGNATURE_BITS], axis=1).view(np.int64)
-        return keys + (np.arange(self.tables) << self.key_bits), signatures
+    def encode(self, vectors: np.ndarray, tables: range) -> tuple[np.ndarray, np.ndarray]:
+        """Return each vector's key in some of the tables, and its signature as 64-bit words."""
+        centred, width = unit_rows(vectors) - self.centre, self.key_bits
+        bits = centred @ self.projection[:, tables.start * width : tables.stop * width] > 0
+        keys = bits.reshape(len(bits), -1, width) @ (1 << np.arange(width))
+        signatures = np.packbits(centred @ self.projection[:, :SIGNATURE_BITS] > 0, axis=1)
+        return keys + (np.array(tables) << width), signatures.view(np.int64)
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -13,10 +13,13 @@ from adcadence.llm.batches import slices
 from adcadence.llm.binary_codes import CodeBook, fit_code_book, rescaled
 from adcadence.llm.linking import link_items, with_originals
 from adcadence.llm.tables import one_row_per_id, shuffles_freed
-from adcadence.sources.scratch import materialized
+from adcadence.operators.frames import stack
+from adcadence.sources.scratch import materialize, materialized
 
 PART_VECTORS = 1024
 CROWDED = 128
+# More vectors need more tables. Taking a few at a time keeps disk use in proportion to the input.
+TABLES_PER_PASS = 16
 _ROWS_AT_ONCE = 1024
 _ENTRIES_AT_ONCE = 1 << 14
 
@@ -53,19 +56,16 @@ def embedding_near_duplicates(
 
         fingerprint = F.struct(F.xxhash64("payload"), F.xxhash64(F.lit(1), "payload"))
         items = with_originals(rows.select("id", F.when(usable, fingerprint).alias("fingerprint")))
-        entries = vectors.mapInArrow(
-            partial(_encode, book), "id long, keys array<long>, signature array<long>"
-        ).select("id", F.explode("keys").alias("key"), "signature")
-        buckets = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("lowest"))
-        with materialized(buckets.where(F.col("n") > CROWDED).drop("n")) as crowded:
-            linked = link_items(
-                items.withColumn("weight", F.lit(1 / PART_VECTORS)),
-                _postings(entries, crowded, book.radius),
-                vectors,
-                group=F.min("lowest"),
-                verify=partial(_are_close, threshold),
-                in_core=partial(_are_close, np.cos(np.arccos(threshold) / 2) + 1e-12),
-            )
+        tables = range(book.tables)
+        passes = (tables[first : first + TABLES_PER_PASS] for first in tables[::TABLES_PER_PASS])
+        linked = link_items(
+            items.withColumn("weight", F.lit(1 / PART_VECTORS)),
+            stack(_postings(vectors, book, some) for some in passes),
+            vectors,
+            group=F.min("lowest"),
+            verify=partial(_are_close, threshold),
+            in_core=partial(_are_close, np.cos(np.arccos(threshold) / 2) + 1e-12),
+        )
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 
@@ -75,31 +75,38 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _postings(entries: DataFrame, crowded: DataFrame, radius: int) -> DataFrame:
-    """Give a common key to the vectors of a bucket whose signatures are close.
+def _postings(vectors: DataFrame, book: CodeBook, tables: range) -> DataFrame:
+    """In some of the tables, give a common key to a bucket's vectors whose signatures are close.
 
     A crowded bucket is never gathered. All its vectors are passed on, to be verified in tiles.
     """
-    buckets = (
-        entries.join(crowded, "key", "left_anti")
-        # Grouping by another expression than the join's leaves Spark free to split the join.
-        .groupBy(F.xxhash64("key").alias("bucket"))
-        .agg(F.collect_list(F.struct("id", "signature")).alias("entries"))
-        .where(F.size("entries") > 1)
-    )
-    close = buckets.select("bucket", F.sort_array("entries").alias("entries")).mapInArrow(
-        partial(_close_signatures, radius), "id long, key long, lowest long"
-    )
-    return close.unionByName(entries.join(crowded, "key").drop("signature"))
-
-
-def _encode(book: CodeBook, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = vectors.mapInArrow(
+        partial(_encode, book, tables), "id long, keys array<long>, signature array<long>"
+    ).select("id", F.explode("keys").alias("key"), "signature")
+    sizes = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("lowest"))
+    with materialized(sizes.where(F.col("size") > CROWDED).drop("size")) as crowded:
+        buckets = (
+            entries.join(crowded, "key", "left_anti")
+            # Grouping by another expression than the join's leaves Spark free to split the join.
+            .groupBy(F.xxhash64("key").alias("bucket"))
+            .agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("entries"))
+            .where(F.size("entries") > 1)
+        )
+        close = buckets.mapInArrow(
+            partial(_close_signatures, book.radius), "id long, key long, lowest long"
+        )
+        return materialize(close.unionByName(entries.join(crowded, "key").drop("signature")))
+
+
+def _encode(
+    book: CodeBook, tables: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch.slice(first, _ROWS_AT_ONCE)
             keys, signatures = (
                 as_lists(matrix.ravel(), np.full(*matrix.shape))
-                for matrix in book.encode(as_matrix(part["payload"]))
+                for matrix in book.encode(as_matrix(part["payload"]), tables)
             )
             yield pa.record_batch({"id": part["id"], "keys": keys, "signature": signatures})
 

@@ -63,7 +63,8 @@ def test_a_larger_table_gets_longer_keys_and_the_same_recall():
     small, large = (fit_code_book(sample, count, 0.9, 0.98) for count in (10**3, 10**6))
     assert large.key_bits == small.key_bits + 10
     for book in small, large:
-        assert (book.encode(unseen)[0] == book.encode(others)[0]).any(axis=1).mean() > 0.96
+        own, theirs = (book.encode(side, range(book.tables))[0] for side in (unseen, others))
+        assert (own == theirs).any(axis=1).mean() > 0.96
 
 
 def test_odd_rows(spark):
