@@ -112,13 +112,16 @@ def verify(mart: DataFrame, current: DataFrame) -> None:
         *COUNTRY_DAY,
         *(F.col(metric).alias(f"reported_{metric}") for metric in METRICS),
     )
-    # A country has few states, so one aggregate per country and day serves both checks.
-    repeats = F.count("place") - F.size(F.collect_set("place"))
+    figures = [*METRICS, *(f"reported_{metric}" for metric in METRICS)]
     differs = any_of(F.sum(f"reported_{metric}") != sum_or_zero(metric) for metric in METRICS)
     counts = (
-        stack([mart.withColumn("place", F.struct("state_id")), reported])
+        stack([mart, reported])
+        # A country has few states, so one shuffle by country serves both aggregates.
+        .repartition(*COUNTRY_DAY)
+        .groupBy("ad_network", *COUNTRY_DAY, "state_id")
+        .agg(F.count("geo_granularity").alias("rows"), *(F.sum(n).alias(n) for n in figures))
         .groupBy("ad_network", *COUNTRY_DAY)
-        .agg(repeats.alias("repeats"), differs.alias("differs"))
+        .agg(F.count_if(F.col("rows") > 1).alias("repeats"), differs.alias("differs"))
         .agg(F.sum("repeats"), F.count_if("differs"))
         .toDF("repeated keys", "country totals off")
         .first()
