@@ -16,6 +16,8 @@ MAX_ROTATIONS = 192
 SIGNATURE_BITS = 256
 VECTORS_PER_KEY = 4
 _PROBES = 4096
+# The mean of a few vectors may lie between near copies, so it is drawn towards zero by so many.
+_CENTRE_PRIOR = 32
 
 
 @dataclass
@@ -36,7 +38,7 @@ class CodeBook:
         """Return each vector's key in some of the tables, and its signature as 64-bit words."""
         centred, width = unit_rows(vectors) - self.centre, self.key_bits
         bits = centred @ self.projection[:, tables.start * width : tables.stop * width] > 0
-        keys = bits.reshape(len(bits), -1, width) @ (1 << np.arange(width))
+        keys = bits.reshape(len(bits), len(tables), width) @ (1 << np.arange(width))
         signatures = np.packbits(centred @ self.projection[:, :SIGNATURE_BITS] > 0, axis=1)
         return keys + (np.array(tables) << width), signatures.view(np.int64)
 
@@ -57,21 +59,24 @@ def fit_code_book(sample: np.ndarray, count: int, threshold: float, recall: floa
     """Learn codes for ``count`` vectors from half of a sample, and size the tables on the rest.
 
     Keys are long enough to leave a few vectors each. Rotations, and so tables, are added until a
-    share ``recall`` of pairs at exactly the cosine ``threshold`` meets in one; closer pairs meet
-    more often. Should ``MAX_ROTATIONS`` not be enough, the keys are shortened instead.
+    share ``recall`` meets in one, both of pairs made at exactly the cosine ``threshold`` and of the
+    weakest real links that brute force finds. Should that take more than ``MAX_ROTATIONS``, or more
+    tables than a table has keys, the keys are shortened instead, at worst to a single bucket.
     """
     random = np.random.default_rng(0)
     sample = unit_rows(sample)
     fitting, held_out = sample[: (len(sample) + 1) // 2], sample[len(sample) // 2 :]
-    centre = fitting.mean(axis=0)
+    centre = fitting.sum(axis=0) / (len(fitting) + _CENTRE_PRIOR)
     centred = fitting - centre
     components = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -ROTATION_BITS:]
-    left, right = (side - centre for side in _pairs_at(held_out, threshold, random))
+    pairs = _pairs_at(held_out, threshold, random), _weakest_links(held_out, threshold)
+    left, right = (np.vstack(side) - centre for side in zip(*pairs))
 
-    key_bits = max(1, (count // VECTORS_PER_KEY).bit_length())
-    projections, agree = [], np.empty((_PROBES, 0), bool)
+    key_bits = (count // VECTORS_PER_KEY).bit_length()
+    projections, agree = [], np.empty((len(left), 0), bool)
     while agree.shape[1] < SIGNATURE_BITS or not (tables := _tables_for(agree, key_bits, recall)):
-        if len(projections) < MAX_ROTATIONS:
+        wanted_bits = max(SIGNATURE_BITS, key_bits * 2**key_bits)
+        if len(projections) < MAX_ROTATIONS and agree.shape[1] < wanted_bits:
             projection = components @ learn_rotation(centred @ components, random)
             projections.append(projection)
             agree = np.hstack([agree, (left @ projection > 0) == (right @ projection > 0)])
@@ -103,9 +108,21 @@ def _pairs_at(
     return base, unit_rows(cosine * base + np.sqrt(1 - cosine**2) * unit_rows(away))
 
 
+def _weakest_links(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pair each vector that has any link with the least similar of its partners."""
+    partners = []
+    for block in np.array_split(vectors, 32):
+        cosines = block @ vectors.T
+        partners.append(np.where(cosines >= min(cosine, 1 - 1e-9), cosines, np.inf).argmin(axis=1))
+    partner = np.concatenate(partners)
+    is_linked = partner != np.arange(len(vectors))
+    return vectors[is_linked], vectors[partner[is_linked]]
+
+
 def _tables_for(agree: np.ndarray, key_bits: int, recall: float) -> int | None:
     """Return how many substrings it takes for enough pairs to agree on one, if there are enough."""
-    available = agree.shape[1] // key_bits
+    available = min(2**key_bits, agree.shape[1] // max(1, key_bits))
     meets = agree[:, : available * key_bits].reshape(len(agree), available, key_bits).all(axis=2)
-    enough = np.logical_or.accumulate(meets, axis=1).mean(axis=0) >= recall
+    made, real = np.split(np.logical_or.accumulate(meets, axis=1), [_PROBES])
+    enough = (made.mean(axis=0) >= recall) & (real.sum(axis=0) >= recall * len(real))
     return int(enough.argmax()) + 1 if enough.any() else None

@@ -67,6 +67,28 @@ def test_a_larger_table_gets_longer_keys_and_the_same_recall():
         assert (own == theirs).any(axis=1).mean() > 0.96
 
 
+@pytest.mark.parametrize("offset", [2.5, 30])
+def test_links_are_found_where_all_vectors_point_much_the_same_way(offset):
+    vectors = unit_rows(np.random.default_rng(5).standard_normal((1000, 64)) + offset)
+    book = fit_code_book(vectors, len(vectors), 0.9, 0.98)
+    keys, signatures = book.encode(vectors, range(book.tables))
+    left, right = np.nonzero(np.triu(vectors @ vectors.T >= 0.9, 1))
+    distance = np.bitwise_count((signatures[left] ^ signatures[right]).view(np.uint64)).sum(axis=1)
+    assert ((keys[left] == keys[right]).any(axis=1) & (distance <= book.radius)).mean() > 0.95
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 64])
+@pytest.mark.parametrize("others", [0, 2, 10])
+def test_a_close_pair_is_found_in_a_tiny_table(dimensions, others):
+    random = np.random.default_rng(others)
+    rest = unit_rows(random.standard_normal((1 + others, dimensions)))
+    vectors = np.vstack([partners(rest[:1], np.array([0.99]), random), rest])
+    book = fit_code_book(vectors, len(vectors), 0.9, 0.98)
+    keys, signatures = book.encode(vectors[:2], range(book.tables))
+    assert book.tables <= 4 and (keys[0] == keys[1]).any()
+    assert np.bitwise_count((signatures[0] ^ signatures[1]).view(np.uint64)).sum() <= book.radius
+
+
 def test_odd_rows(spark):
     vectors = [
         (1, [3, 1, 0]),
