@@ -98,6 +98,11 @@ IN_ANY_ORDER = {
         (2, FIRST, THIRD, "Beta", 1),
         (2, THIRD, None, "Beta v2", 2),
     ],
+    "network2_country_names": [
+        (DAY, 1, "promo_iOS_US_Broad", "US", "United States", "resolved", 20),
+        (DAY, 7, "promo_iOS_Worldwide", "", None, "no_code", 0),
+        (DAY, 8, None, None, None, "no_code", 6),
+    ],
     "check_non_negative": [(DAY, N1, 3, -5, 10, 20)],
     "check_clicks_within_impressions": [(DAY, N1, 3, 10, 20)],
     "check_geo_resolved": [(DAY, N1, 3, None, None)],
@@ -146,6 +151,34 @@ IN_ANY_ORDER = {
         (1, 101, "Zulu", at("10:00:02"), 2, "Silver", at("10:00:01.5"), 500),
         (1, 102, "Alto", at("11:00:02"), 3, "Gold", at("11:00"), 2000),
     ],
+    "cohort_retention": [(FIRST, 0, 2, 3, 200 / 3)],
+    "cost_per_signup": [
+        (FIRST, "US", 120, 60, 0, 0, None, None),
+        (FIRST, "NA", 30, 0, 0, 0, None, None),
+        (FIRST, None, 1, 23, 0, 0, None, None),
+        (FIRST, "FI", 0, 0, 1, 1, 0.0, 0.0),
+        (FIRST, "DE", 0, 0, 1, 1, 0.0, 0.0),
+        (FIRST, "CA", 0, 0, 1, 0, 0.0, None),
+    ],
+    "top_songs_by_country": [
+        ("FI", 1, "Alto", 1, 1, 0),
+        ("FI", 2, "Zulu", 1, 1, 1),
+        ("DE", 1, "Mid", 1, 1, 1),
+    ],
+    "challenge_conversion": [
+        ("Bronze", 2, 2, 0, 0, 0.0, None),
+        ("Silver", 1, 1, 1, 1, 100.0, 500.0),
+        ("Gold", 2, 2, 1, 1, 50.0, 2000.0),
+    ],
+    "play_challenge_gap_counts": [
+        (1, 2, 3, 1, 3, 0, 0, 2, 500),
+        (3, 1, 2, 1, 0, 1, 0, 0, 2001),
+        (4, 1, 0, 0, 0, 0, 0, 0, None),
+    ],
+    "user_activity_version_diff": [
+        (1, 1, False, True, True, False),
+        (2, 2, True, False, False, False),
+    ],
     "user_activity_checks": [(4, "no_login")],
     "event_delivery_audit": [
         (LOGINS, FIRST, 3, 0, 0, 0, 0),
@@ -222,3 +255,28 @@ def test_each_place_gets_its_first_problem(spark, tmp_path):
         (20, 11, 2, 4, january(5), "foreign_state"),
         (99, 98, 1, 2, january(1), "unknown_country"),
     ]
+
+
+def test_shared_names_chain_campaigns_into_a_family(spark, tmp_path):
+    names = [(3, "A"), (2, "A"), (2, "B"), (5, "B"), (5, ""), (1, "")]
+    tables = {
+        CAMPAIGN_UPDATES: [(campaign, DAY, name, LOADED) for campaign, name in names],
+        COUNTRY_REPORT: [(DAY, campaign, 10, campaign, 1, 1, LOADED) for campaign in (3, 5, 9)],
+    }
+    assert rows_of(JOBS["campaign_lineage"](spark, write_tables(tmp_path, tables))) == [
+        (1, 1, 1, 0, 0),
+        (2, 2, 3, 0, 8),
+        (3, 2, 3, 3, 8),
+        (5, 2, 3, 5, 8),
+        (9, 9, 1, 9, 9),
+    ]
+
+
+def test_only_a_conforming_name_is_split_into_attributes(spark, tmp_path):
+    names = ["ad_network_2_iOS_FI__Broad_v_2", "ad_network_2_iOS_fi_Teens"]
+    report = [(1, name, day, 1, 1, 1, LOADED) for name in names for day in (FIRST, THIRD)]
+    folder = write_tables(tmp_path, {NETWORK2_REPORT: report})
+    assert rows_of(JOBS["campaign_name_attributes"](spark, folder)) == [
+        (1, names[0], True, "iOS", "FI", None, "Broad", "v_2", FIRST, THIRD),
+        (1, names[1], False, None, None, None, None, None, FIRST, THIRD),
+    ]
