@@ -97,7 +97,7 @@ def _every_part(count: str) -> Column:
 
 
 def _cores(candidates: DataFrame, payloads: DataFrame, in_core: Verifier) -> DataFrame:
-    """Return the members of large groups that pass ``in_core`` with their group's lowest id."""
+    """Return the members of large groups that pass ``in_core`` with their group's centre."""
     large = _sizes(candidates).where("parts > 1 AND size > 2")
     members = lookup(candidates, large, ["group"], "inner").withColumn("part", _own_part())
     centres = large.withColumn("id", F.col("group")).withColumn("part", _every_part("parts"))
