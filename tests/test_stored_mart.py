@@ -58,6 +58,14 @@ def test_reports_pass_over_a_mart_that_is_behind_its_feeds(spark, tmp_path, data
         assert rows_of(jobs.daily_trend(spark, data_dir), "daily_spend") == [(30,), (95,)]
 
 
+def test_a_new_load_makes_the_mart_beside_it_stale(spark, awkward_dir, warehouse):
+    JOBS["ad_load_build_test"](spark, awkward_dir, warehouse.path)
+    assert all("/ad_mart/" in path for path in jobs.top_states(spark, warehouse.path).inputFiles())
+    JOBS["ad_feed_load"](spark, awkward_dir, warehouse.path)
+    with pytest.warns(StaleMart):
+        jobs.top_states(spark, warehouse.path)
+
+
 def test_only_parts_that_no_kept_version_names_are_listed_as_unused(spark, data_dir, warehouse):
     table = warehouse.table("ad_mart")
     jobs.ad_mart_build(spark, data_dir, warehouse.path)
