@@ -1,5 +1,6 @@
-"""Stacking, joining and ranking that the plans have in common."""
+"""Stacking, spreading, joining and ranking that the plans have in common."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from adcadence.functions.columns import all_present
 
+# An aggregate holds several hundred bytes for each group of its task.
+ROWS_PER_TASK = 400_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames under one another by column name; a column that a frame lacks is null."""
@@ -19,6 +23,21 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """Deal rows by ``keys`` over as many tasks as it takes to give each about ``ROWS_PER_TASK``.
+
+    Spark sizes a shuffle by its compressed bytes, up to the session's number of partitions, which
+    leaves millions of small groups to one task. Aggregates and windows by these keys, or by more,
+    use this shuffle in place of their own. Nothing is combined before it, so no key may be hot.
+
+    The rows are counted unless ``row_count`` gives roughly their number.
+    """
+    tasks = math.ceil((rows.count() if row_count is None else row_count) / ROWS_PER_TASK)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -7,7 +7,7 @@ from adcadence.functions.columns import any_of, sum_or_zero
 from adcadence.functions.names import blank_to_null
 from adcadence.functions.ordering import least_row
 from adcadence.functions.rates import MONEY
-from adcadence.operators.frames import stack
+from adcadence.operators.frames import spread, stack
 from adcadence.plans.ads.campaigns import attach_name_in_force
 from adcadence.plans.ads.mart import (
     COUNTRY_DAY,
@@ -57,11 +57,12 @@ def country_against_states(current: DataFrame, *finer: str) -> DataFrame:
     )
 
 
-def network1_figures(current: DataFrame) -> DataFrame:
+def network1_figures(current: DataFrame, row_count: int | None = None) -> DataFrame:
     """Return every state row, and a stateless row for whatever the country reports beyond them.
 
     A state row counts once for itself and once against its country, so one pass gives both.
     """
+    by_country = spread(current, COUNTRY_DAY, row_count)
     places = F.explode(F.array_distinct(F.array("state_id", F.lit(None))))
     is_state = F.isnotnull("state_id")
 
@@ -71,7 +72,7 @@ def network1_figures(current: DataFrame) -> DataFrame:
 
     something_left = any_of(F.col(metric) != 0 for metric in METRICS)
     return (
-        country_against_states(current.withColumn("state_id", places), "state_id")
+        country_against_states(by_country.withColumn("state_id", places), "state_id")
         .withColumns({metric: figure(metric) for metric in METRICS})
         .where(is_state | (F.col("states") == 0) | something_left)
         .withColumn("spend", F.col("spend").cast(MONEY))
@@ -85,10 +86,19 @@ def one_entry_per_location(dictionary: DataFrame) -> DataFrame:
     return dictionary.groupBy("location_id").agg(entry).select("location_id", "entry.*")
 
 
-def reconcile(current: DataFrame, dictionary: DataFrame, updates: DataFrame | None) -> DataFrame:
-    """Build the mart from current report rows; without ``updates`` network 1 goes unnamed."""
+def reconcile(
+    current: DataFrame,
+    dictionary: DataFrame,
+    updates: DataFrame | None,
+    row_count: int | None = None,
+) -> DataFrame:
+    """Build the mart from current report rows; without ``updates`` network 1 goes unnamed.
+
+    Tasks are sized by the number of rows. Where those aren't stored, give an estimate as
+    ``row_count`` to spare computing them twice.
+    """
     locations = one_entry_per_location(dictionary)
-    network1 = network1_figures(current)
+    network1 = network1_figures(current, row_count)
     if updates is not None:
         network1 = attach_name_in_force(network1, updates)
     network2 = network2_with_geo(current.where(F.col("feed") == NETWORK2_REPORT))
@@ -115,9 +125,8 @@ def verify(mart: DataFrame, current: DataFrame) -> None:
     figures = [*METRICS, *(f"reported_{metric}" for metric in METRICS)]
     differs = any_of(F.sum(f"reported_{metric}") != sum_or_zero(metric) for metric in METRICS)
     counts = (
-        stack([mart, reported])
         # A country has few states, so one shuffle by country serves both aggregates.
-        .repartition(*COUNTRY_DAY)
+        spread(stack([mart, reported]), COUNTRY_DAY)
         .groupBy("ad_network", *COUNTRY_DAY, "state_id")
         .agg(F.count("geo_granularity").alias("rows"), *(F.sum(n).alias(n) for n in figures))
         .groupBy("ad_network", *COUNTRY_DAY)

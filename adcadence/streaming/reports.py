@@ -39,7 +39,7 @@ def update_mart(batch: MicroBatch, updates: DataFrame, dictionary: DataFrame) ->
     unit = (network_of_feed(), *COUNTRY_DAY)
     touched = batch.rows.where(~key_is_incomplete()).select(*unit).distinct()
     current = batch.affected(_update_current(batch).select("*", network_of_feed()), touched)
-    rows = reconcile(current, dictionary, updates)
+    rows = reconcile(current, dictionary, updates, batch.rows.count())
     batch.upsert(batch.table(MART_TABLE, _MART_LAYOUT), rows, remove=touched)
 
 
