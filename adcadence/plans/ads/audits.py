@@ -9,12 +9,13 @@ from adcadence.functions.columns import all_present, any_of, sum_or_zero
 from adcadence.functions.ordering import greatest_row
 from adcadence.functions.rates import MONEY_TOTAL, ratio
 from adcadence.functions.times import day_of
-from adcadence.operators.frames import lookup, stack, stack_labelled
+from adcadence.operators.frames import lookup, spread, stack, stack_labelled
 from adcadence.plans.ads.mart import COUNTRY_DAY, prefer_detailed_geo
 from adcadence.plans.ads.reconciled import country_against_states, one_entry_per_location
 from adcadence.plans.ads.reports import totals
 from adcadence.plans.ads.versions import (
     REPORT_KEY,
+    count_reports,
     current_reports,
     key_is_incomplete,
     stack_reports,
@@ -149,7 +150,8 @@ def restatements(feeds: Tables) -> DataFrame:
     feed = Window.partitionBy("feed")
     settled = F.sum("figures").over(feed.orderBy("days_to_settle"))
     return (
-        loads.withColumn("changed", ~F.col("figure").eqNullSafe(previous))
+        spread(loads, REPORT_KEY, count_reports(feeds))
+        .withColumn("changed", ~F.col("figure").eqNullSafe(previous))
         .where("changed")
         .groupBy(*REPORT_KEY)
         .agg(days.alias("days_to_settle"), (F.zeroifnull(last) - F.zeroifnull(first)).alias("move"))

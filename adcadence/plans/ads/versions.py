@@ -36,6 +36,11 @@ def stack_reports(feeds: Tables) -> DataFrame:
     return rows.withColumns({name: nulls[name] for name in nulls if name not in rows.columns})
 
 
+def count_reports(feeds: Tables) -> int:
+    """Count the staged report rows, which reads no column and bounds the number of current ones."""
+    return stack_reports(feeds).count()
+
+
 def key_is_incomplete() -> Column:
     """Tell whether a stacked row lacks one of its own report's key columns."""
     return any_of((F.col("feed") == feed) & any_null(*key) for feed, key in _REQUIRED.items())

@@ -55,3 +55,9 @@ def test_the_mart_is_built_and_verified_in_small_tasks(spark, data_dir):
     assert max(written) <= 3 * ROWS_PER_TASK
     current = current_reports(read_staged(spark, data_dir))
     assert most_tasks(spark, lambda: verify(mart, current)) >= FIGURES / ROWS_PER_TASK
+
+
+def test_restatements_are_traced_in_small_tasks(spark, data_dir):
+    found = JOBS["report_restatements"](spark, data_dir)
+    assert most_tasks(spark, found.collect) >= FIGURES / ROWS_PER_TASK
+    assert_matches_sql(found, data_dir, "report_restatements")
