@@ -11,15 +11,13 @@ from adcadence.functions.rates import MONEY_TOTAL, ratio
 from adcadence.functions.times import day_of
 from adcadence.operators.frames import lookup, spread, stack, stack_labelled
 from adcadence.plans.ads.mart import COUNTRY_DAY, prefer_detailed_geo
-from adcadence.plans.ads.reconciled import country_against_states, one_entry_per_location
-from adcadence.plans.ads.reports import totals
-from adcadence.plans.ads.versions import (
-    REPORT_KEY,
-    count_reports,
-    current_reports,
-    key_is_incomplete,
-    stack_reports,
+from adcadence.plans.ads.reconciled import (
+    country_against_states,
+    current_by_country,
+    one_entry_per_location,
 )
+from adcadence.plans.ads.reports import totals
+from adcadence.plans.ads.versions import REPORT_KEY, count_reports, key_is_incomplete, stack_reports
 from adcadence.sources.schemas import CAMPAIGN_UPDATES, GEO_DICTIONARY, LOADED_AT, METRICS, Tables
 
 
@@ -82,7 +80,7 @@ def mart_spend_audit(feeds: Tables) -> DataFrame:
         kept = counted.withColumn("in_mart", F.col("in_mart") * F.col("count")).drop("count")
 
     # Reconciled rows add up to the country's spend where there is one, else to that of its states.
-    reconciled = country_against_states(current_reports(feeds)).select(
+    reconciled = country_against_states(current_by_country(feeds)).select(
         "campaign_id", F.coalesce("country_spend", "state_spend").alias("reconciled")
     )
     right, once, repeated = map(sum_or_zero, ("reconciled", "spend", "in_mart"))

@@ -257,7 +257,7 @@ def feed_freshness(
 def geo_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that network 1's state figures add up to its country figures."""
     feeds = read_staged(spark, data_dir, COUNTRY_REPORT, STATE_REPORT)
-    return audits.geo_reconciliation(versions.current_reports(feeds))
+    return audits.geo_reconciliation(reconciled.current_by_country(feeds))
 
 
 def mart_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from adcadence.plans.ads.mart import (
     network2_with_geo,
 )
 from adcadence.plans.ads.staging import NETWORK_1
-from adcadence.plans.ads.versions import current_reports, quarantine_incomplete
+from adcadence.plans.ads.versions import count_reports, current_reports, quarantine_incomplete
 from adcadence.sources.schemas import (
     CAMPAIGN_UPDATES,
     COUNTRY_REPORT,
@@ -35,6 +35,11 @@ class ReconciliationFailed(RuntimeError):
     """The built mart breaks its grain or doesn't add up to the country report."""
 
 
+def current_by_country(feeds: Tables) -> DataFrame:
+    """Return the current report rows in small tasks that each hold whole countries of a day."""
+    return spread(current_reports(feeds), COUNTRY_DAY, count_reports(feeds))
+
+
 def country_against_states(current: DataFrame, *finer: str) -> DataFrame:
     """Set each current country row beside the sums of its states, either of which may be missing.
 
@@ -112,7 +117,8 @@ def reconcile(
 
 def reconciled_figures(feeds: Tables) -> DataFrame:
     """Build the mart without campaign names, sparing aggregates a join that they don't need."""
-    return reconcile(current_reports(feeds), feeds[GEO_DICTIONARY], None).drop("campaign_name")
+    mart = reconcile(current_reports(feeds), feeds[GEO_DICTIONARY], None, count_reports(feeds))
+    return mart.drop("campaign_name")
 
 
 def verify(mart: DataFrame, current: DataFrame) -> None:

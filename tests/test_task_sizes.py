@@ -61,3 +61,16 @@ def test_restatements_are_traced_in_small_tasks(spark, data_dir):
     found = JOBS["report_restatements"](spark, data_dir)
     assert most_tasks(spark, found.collect) >= FIGURES / ROWS_PER_TASK
     assert_matches_sql(found, data_dir, "report_restatements")
+
+
+def test_the_figures_behind_quantiles_are_reconciled_in_small_tasks(spark, data_dir):
+    found = JOBS["approx_cpc_quantiles"](spark, data_dir)
+    assert most_tasks(spark, found.collect) >= FIGURES / ROWS_PER_TASK
+    assert found.collect() == [("ad_network_1", None, FIGURES, 1.0, 1.0, 1.0, (12 - 6) / (9 - 6))]
+
+
+@pytest.mark.parametrize("job", ["geo_report_reconciliation", "mart_spend_audit"])
+def test_audits_compare_countries_and_states_in_small_tasks(spark, data_dir, job):
+    found = JOBS[job](spark, data_dir)
+    assert most_tasks(spark, found.collect) >= FIGURES / ROWS_PER_TASK
+    assert_matches_sql(found, data_dir, job)
