@@ -1,7 +1,7 @@
 """Reading a SentencePiece model file and rebuilding it from parts of the tokenizers library."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
@@ -36,17 +36,25 @@ class PieceModel:
         entries = zip(self.pieces, self.scores, self.kinds)
         return {piece: score for piece, score, own_kind in entries if own_kind == kind}
 
-    def normalizer(self) -> normalizers.Normalizer:
+    def normalizer(self) -> Callable[[str], str]:
         """Return the steps from a text to the marked string that is cut into pieces."""
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|(?<= ) +|[ {MARKER}]+\z"), ""))
-        if self.add_prefix:
-            steps.append(normalizers.Prepend(MARKER))
-        return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+        rules, prefix = normalizers.Sequence(steps), MARKER * self.add_prefix
 
-    def tokenizer(self) -> Tokenizer:
-        """Return a tokenizer that encodes marked strings and decodes ids to plain text."""
+        def normalize(text: str) -> str:
+            # A normalizer tracks the origin of every byte, which is too dear for marking spaces.
+            text = rules.normalize_str(text) if steps else text
+            return prefix + text.replace(" ", MARKER) if text else ""
+
+        return normalize
+
+    def tokenizer(self, keep_prefix: bool = False) -> Tokenizer:
+        """Return a tokenizer that encodes marked strings and decodes ids to plain text.
+
+        With ``keep_prefix`` a leading space stays, so that parts of a text can be decoded apart.
+        """
         # A space never survives normalisation, so no text can spell a reserved piece named so.
         names = [
             f" {piece}" if kind in (UNKNOWN, CONTROL, UNUSED) else piece
@@ -62,7 +70,7 @@ class PieceModel:
             decoders.Replace(names[unknown], _UNKNOWN_SURFACE.replace(" ", MARKER)),
             *(decoders.Replace(f" {piece}", "") for piece in self.pieces_of(CONTROL)),
             decoders.Replace(MARKER, " "),
-            decoders.Strip(" ", left=int(self.add_prefix)),
+            decoders.Strip(" ", left=int(self.add_prefix and not keep_prefix)),
         ]
         tokenizer.decoder = decoders.Sequence(steps)
         return tokenizer

@@ -2,6 +2,7 @@
 
 No piece of a usual model reaches across the start of a word. So a task encodes each distinct word
 once, in multithreaded batches, and can afford to have SentencePiece confirm every one of them.
+For the round trip it likewise decodes each piece once, and joins the pieces of every text.
 """
 
 import operator
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 from adcadence.llm.arrays import bounds_of
 from adcadence.llm.batches import slices, use_small_batches, valid_text
-from adcadence.llm.piece_model import MARKER, PieceModel, for_marked_text, parse_model
+from adcadence.llm.piece_model import BYTE, MARKER, PieceModel, for_marked_text, parse_model
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CACHE_BYTES = 24 << 20
@@ -63,9 +64,9 @@ def _read_model(model_path: str | None) -> bytes:
     return serialized
 
 
-def _tokenizer(model: PieceModel, threads: int) -> Tokenizer:
+def _tokenizer(model: PieceModel, threads: int, keep_prefix: bool = False) -> Tokenizer:
     os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
-    return model.tokenizer()
+    return model.tokenizer(keep_prefix)
 
 
 class _Encoder:
@@ -73,7 +74,9 @@ class _Encoder:
 
     def __init__(self, serialized: bytes, threads: int):
         model = parse_model(serialized)
-        self.tokenizer, self._normalizer = _tokenizer(model, threads), model.normalizer()
+        self._tokenizer = _tokenizer(model, threads, keep_prefix=True)
+        self._normalize, self._has_prefix = model.normalizer(), model.add_prefix
+        self._spellings = _decoded_pieces(model, self._tokenizer)
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._original_on_words = SentencePieceProcessor(model_proto=for_marked_text(serialized))
         self._by_word = not any(MARKER in piece.lstrip(MARKER) for piece in model.pieces)
@@ -81,7 +84,7 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, np.ndarray]:
         """Return the ids of each text, and whether SentencePiece agrees."""
-        marked = list(map(self._normalizer.normalize_str, texts))
+        marked = list(map(self._normalize, texts))
         alike = [ours == self._original.normalize(text) for ours, text in zip(marked, texts)]
         words, bounds = _cut_words(pa.array(marked), self._by_word)
         rows = self._rows_of(words)
@@ -90,6 +93,16 @@ class _Encoder:
         joined = pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
         return joined, (disputes == 0) & alike
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Return the text of each list of ids that ``encode`` gave, as UTF-8 bytes."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
+        # A model without a piece for the marker spells it in bytes.
+        texts = pc.replace_substring(pc.binary_join(pieces, b""), MARKER, " ")
+        if not self._has_prefix:
+            return texts
+        stripped = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), stripped, texts)
+
     def _rows_of(self, words: pa.Array) -> pa.Array:
         """Return each word's row among the known ones, after adding those that are new."""
         if self._known.nbytes > CACHE_BYTES:
@@ -106,13 +119,23 @@ class _Encoder:
 
     def _encoded(self, words: pa.Array) -> pa.RecordBatch:
         spelt = words.to_numpy(zero_copy_only=False).tolist()
-        encodings = self.tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
+        encodings = self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
         ours = [encoding.ids for encoding in encodings]
         disputed = map(operator.ne, ours, self._original_on_words.encode(spelt, num_threads=1))
         columns = [words, pa.array(ours, pa.list_(pa.int32())), pa.array(disputed, pa.bool_())]
         return pa.record_batch(columns, ["word", "ids", "disputed"])
 
 
+def _decoded_pieces(model: PieceModel, tokenizer: Tokenizer) -> pa.Array:
+    """Decode each id on its own, to bytes because a byte piece may be part of a character."""
+    texts = tokenizer.decode_batch([[number] for number in range(len(model.pieces))], False)
+    spellings = [
+        bytes([int(piece.strip("<>"), 16)]) if kind == BYTE else text.encode()
+        for piece, kind, text in zip(model.pieces, model.kinds, texts)
+    ]
+    return pa.array(spellings, pa.binary())
+
+
 def _cut_words(marked: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each run of markers, or not at all; also give the bounds of their words."""
     _, offsets, data = marked.buffers()
@@ -144,7 +167,7 @@ def _encode_batches(
                     "ids": ids,
                     "n_tokens": ids.value_lengths().cast(pa.int64()),
                     "parity": parity,
-                    "round_trip": pc.equal(_decoded(encoder.tokenizer, ids), texts),
+                    "round_trip": pc.equal(encoder.decode(ids), texts.cast(pa.binary())),
                 }
             )
 

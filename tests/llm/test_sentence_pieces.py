@@ -4,11 +4,13 @@ import os
 import random
 import struct
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from adcadence.llm import piece_model
+from adcadence.llm import piece_model, sentence_pieces
 from adcadence.llm.jobs import token_ids
 from adcadence.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED
 from adcadence.llm.sentence_pieces import DEFAULT_MODEL, decode_ids, encode_documents
@@ -110,6 +112,35 @@ def test_forgetting_known_words_changes_nothing(spark, monkeypatch, original):
     assert rows_of(encoded, "doc_id", "ids") == list(enumerate(original.encode(texts)))
 
 
+def test_the_tokenizer_decodes_no_piece_twice(monkeypatch, original):
+    build, built = piece_model.PieceModel.tokenizer, []
+
+    def watched(*arguments):
+        built.append(Mock(wraps=build(*arguments)))
+        return built[-1]
+
+    monkeypatch.setattr(piece_model.PieceModel, "tokenizer", watched)
+    docs = pa.record_batch({"doc_id": [1, 2], "text": [" a naïve 🦄" * 20_000, "the end " * 20_000]})
+    (encoded,) = sentence_pieces._encode_batches(original.serialized_model_proto(), 2, [docs])
+    assert encoded["round_trip"].to_pylist() == [True, True]
+    calls = [call for tokenizer in built for call in tokenizer.decode_batch.call_args_list]
+    assert 0 < sum(len(ids) for call in calls for ids in call.args[0]) <= original.vocab_size()
+
+
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize("names, fallback", [("▁ab", False), ("▁ab", True), ("ab", True)])
+def test_the_round_trip_agrees_with_decoding(spark, tmp_path, algorithm, names, fallback):
+    chance = random.Random(3)
+    path = model_file(tmp_path, [(name, -1, NORMAL) for name in names], algorithm, fallback, False)
+    parts = ["a", "b", " ", "é", "▁", " ⁇ ", "<s>", "<0xE2>"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 4))) for _ in range(300)]
+    encoded = encode_documents(frame(spark, "documents", list(enumerate(texts))), path)
+    rows = encoded.withColumn("decoded", decode_ids("ids", path)).collect()
+    assert {row.round_trip for row in rows} == {False, True}
+    for row in rows:
+        assert row.round_trip == (row.decoded == texts[row.doc_id]), repr(texts[row.doc_id])
+
+
 def test_a_wrong_rebuild_shows_as_lost_parity(spark, monkeypatch):
     monkeypatch.setattr(piece_model, "_SCORE", 99)
     docs = frame(spark, "documents", [(1, "unmerged words"), (2, "")])
